@@ -46,14 +46,9 @@ def nan_to_null(vector: Column) -> Column:
     return F.transform(vector, lambda value: F.when(~F.isnan(value), value))
 
 
-def rescale(vector: Column, bounds: Column) -> Column:
-    """`(x - min) / (max - min)` per element, unclipped. A zero range counts as 1."""
-
-    def scale(value: Column, bound: Column) -> Column:
-        span = bound["max_value"] - bound["min_value"]
-        return (value - bound["min_value"]) / F.when(span > 0, span).otherwise(1.0)
-
-    return F.zip_with(vector, bounds, scale)
+def rescale(vector: Column, origins: Column, units: Column) -> Column:
+    """`(x - origin) / unit` per element."""
+    return F.zip_with(F.zip_with(vector, origins, lambda x, origin: x - origin), units, lambda x, unit: x / unit)
 
 
 def minkowski(left: Column, right: Column, p: float) -> Column:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,20 +41,28 @@ def winner(cast: Column) -> Column:
     return F.array_min(standings)["label"]
 
 
-def running_winners(cast: Column) -> Column:
-    """For labels 0 and 1: the winner after the first ballot, after the first two, and so on.
+def winners_by_k(neighbours: Column, ks: Sequence[int], weights: Sequence[str]) -> Column:
+    """The `winner` among the nearest k neighbours for every weight and k, in one array that runs through `ks` fastest.
 
-    This gives the prediction of every smaller k from one search at the largest k.
+    Running sums give all of them at once. Spark's array functions have none, and folding them by hand costs more than
+    the search itself, so this is a vectorised UDF.
     """
 
-    def count(state: Column, ballot: Column) -> Column:
-        against = state["against"] + F.when(ballot["label"] == 1, 0.0).otherwise(ballot["weight"])
-        in_favour = state["in_favour"] + F.when(ballot["label"] == 1, ballot["weight"]).otherwise(0.0)
-        return _standing(against, in_favour, F.concat(state["winners"], F.array((in_favour > against).cast("int"))))
-
-    start = _standing(F.lit(0.0), F.lit(0.0), F.array().cast("array<int>"))
-    return F.aggregate(cast, start, count)["winners"]
-
-
-def _standing(against: Column, in_favour: Column, winners: Column) -> Column:
-    return F.struct(against.alias("against"), in_favour.alias("in_favour"), winners.alias("winners"))
+    @F.arrow_udf("array<int>")
+    def count_votes(lists: pa.Array) -> pa.Array:
+        sizes, flat = lists.value_lengths().to_numpy(), lists.flatten()
+        present = np.arange(max(*ks, sizes.max())) < sizes[:, None]
+        labels, distances = np.zeros(present.shape, np.int32), np.full(present.shape, np.inf)
+        labels[present], distances[present] = flat.field("label").to_numpy(), flat.field("distance").to_numpy()
+        with np.errstate(divide="ignore", over="ignore"):
+            shares = {"uniform": present, "distance": np.where(distances[:, :1] == 0, distances == 0, 1 / distances)}
+        weighed = np.stack([shares[weight] for weight in weights], axis=1)
+        shape = (len(lists), len(weights), len(ks))
+        leading, most = np.zeros(shape, np.int32), np.full(shape, -1.0)
+        for label in np.unique(labels[present]):
+            support = np.where(labels[:, None] == label, weighed, 0).cumsum(axis=2)[:, :, np.subtract(ks, 1)]
+            leading[support > most] = label
+            most = np.maximum(most, support)
+        return pa.FixedSizeListArray.from_arrays(leading.ravel(), len(weights) * len(ks)).cast(pa.list_(pa.int32()))
+
+    return count_votes(neighbours)

@@ -29,12 +29,11 @@ class Classifier:
         scaler: MinMaxScaler | None = None,
     ) -> None:
         self.config = config
-        self._scaler = scaler or MinMaxScaler.fit(train, by)
-        self._search = NeighbourSearch(self._scaler.transform(train), config.k, by, recall)
+        self._search = NeighbourSearch(train, config.k, by, recall, scaler or MinMaxScaler.fit(train, by))
 
     def predict(self, queries: DataFrame) -> DataFrame:
         """The queries' columns but `features`, the neighbours' `ballots` and the `prediction`."""
-        return _vote(self._search.nearest(self._scaler.transform(queries), [self.config.p]), self.config.weight)
+        return _vote(self._search.nearest(queries, [self.config.p]), self.config.weight)
 
 
 def knn_predict(queries: DataFrame, train: DataFrame, config: Config = Config(), by: Sequence[str] = ()) -> DataFrame:

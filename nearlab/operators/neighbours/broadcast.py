@@ -19,7 +19,6 @@ from nearlab.operators.neighbours.blocks import (
     vectors_of,
 )
 from nearlab.operators.neighbours.cells import SAMPLE_ROWS_PER_CELL, Cells, Layout
-from nearlab.sources.scratch import task_slots
 
 
 class BroadcastSearch:
@@ -58,9 +57,7 @@ class BroadcastSearch:
                         yield pa.record_batch(columns, [*carried, "p", "neighbours"])
 
         shape = queries.select(*carried, F.lit(0).alias("p"), F.lit(None).cast(NEIGHBOURS_TYPE).alias("neighbours"))
-        # A query costs far more to search than to shuffle, so they are spread over all cores, however few bytes they are.
-        spread = queries.repartition(task_slots(queries.sparkSession), F.xxhash64(*queries.columns))
-        return spread.mapInArrow(search_batches, shape.schema)
+        return queries.mapInArrow(search_batches, shape.schema)
 
 
 def _nearest(cells: Cells, blocks: list[Block], vectors: np.ndarray, k: int, p: int, probes: int | None) -> Matches:

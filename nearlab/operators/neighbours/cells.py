@@ -107,7 +107,9 @@ def probes_for(recall: float, layouts: Mapping[str, Layout], queries: pa.Table,
                 ranks[p].append(rank_of_cell[near.query, near.label])
     if not all(ranks.values()):
         return None
-    return 1 + max(int(np.quantile(np.concatenate(found), recall, method="higher")) for found in ranks.values())
+    # Two standard errors cover the luck of which queries were sampled.
+    target = min(recall + 2 * math.sqrt(recall * (1 - recall) / len(queries)), 1)
+    return 1 + max(int(np.quantile(np.concatenate(found), target, method="higher")) for found in ranks.values())
 
 
 def _chunks(n_rows: int) -> list[slice]:

@@ -20,7 +20,7 @@ class SearchLimits:
     broadcast_bytes: int = 128 * 2**20
     # The number of training rows to aim for in a cell, in an exact and in an approximate search.
     cell_rows: int = 8192
-    probed_cell_rows: int = 1024
+    probed_cell_rows: int = 2048
     # Cells grow instead of multiplying beyond this number, which bounds the centres and the sample that places them.
     max_cells: int = 4096
     # A shuffled task holds about this many training rows and this many queries at most; larger cells are salted.

@@ -12,11 +12,13 @@ from nearlab.operators.neighbours.broadcast import BroadcastSearch
 from nearlab.operators.neighbours.cells import probes_for
 from nearlab.operators.neighbours.limits import SearchLimits
 from nearlab.operators.neighbours.shuffled import ShuffledSearch
+from nearlab.operators.scaling import MinMaxScaler
 from nearlab.protocol import METRICS
+from nearlab.sources.scratch import task_slots
 
 _CALIBRATION_QUERIES = 2048
-# What a training row takes besides its features and its group's name: id, label, draws and shuffle key.
-_ROW_OVERHEAD_BYTES = 24
+# What a training row takes besides its features: group, id, label, draws and shuffle key.
+_ROW_OVERHEAD_BYTES = 64
 
 
 class NeighbourSearch:
@@ -25,15 +27,21 @@ class NeighbourSearch:
     `train` has a unique integer `id`, an integer `label`, the array `features` and, optionally, `draws`: how many
     neighbours the row counts as. With `by`, a query sees only the training rows that equal it in those columns, and
     null equals nothing. A `recall` below 1 makes the search approximate: each query then visits only as many cells as
-    a sample shows are needed to find that share of the true neighbours.
+    a sample shows are needed to find that share of the true neighbours. A `scaler` is applied to both sides.
     """
 
-    def __init__(self, train: DataFrame, k: int, by: Sequence[str] = (), recall: float = 1.0) -> None:
+    def __init__(
+        self, train: DataFrame, k: int, by: Sequence[str] = (), recall: float = 1.0, scaler: MinMaxScaler | None = None
+    ) -> None:
         if k < 1 or not 0 < recall <= 1:
             raise ValueError(f"need k >= 1 and 0 < recall <= 1, not k={k} and recall={recall}")
-        self.k, self.by, self.recall = k, list(by), recall
+        self.k, self.by, self.recall, self._scaler = k, list(by), recall, scaler
         limits = SearchLimits.of(train.sparkSession)
-        rows = self._with_group(train).select(
+        rows = self._with_group(train)
+        size = rows.agg(F.sum(F.size("features") * 8 + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+        # Of rows with equal values, which a 128-bit hash stands for, only the k smallest ids can ever be neighbours.
+        values = [F.xxhash64(F.lit(half), "_group", "features") for half in range(2)]
+        candidates = self._scaled(first_per_key(rows, values, ["id"], k)).select(
             "_group",
             F.col("id").cast("bigint"),
             F.col("label").cast("int"),
@@ -41,9 +49,6 @@ class NeighbourSearch:
             "features",
             F.xxhash64("id").alias("_shuffle"),
         )
-        size = rows.agg(F.sum(F.size("features") * 8 + F.length("_group") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-        # Of rows with equal values, only the k with the smallest ids can ever be neighbours.
-        candidates = first_per_key(rows, [F.xxhash64("features"), "_group", "features"], ["id"], k)
         cell_rows = limits.cell_rows if recall == 1 else limits.probed_cell_rows
         if size <= limits.broadcast_bytes:
             self._strategy = BroadcastSearch(candidates, k, cell_rows)
@@ -59,12 +64,18 @@ class NeighbourSearch:
         if not set(ps) <= set(METRICS):
             raise ValueError(f"p must be one of {METRICS}, not {ps}")
         queries = self._with_group(queries)
+        shuffle = F.xxhash64(*queries.columns)
         probes = None
-        if self.recall < 1:
-            chosen = F.pmod(F.xxhash64(*queries.columns), F.lit(max(queries.count(), 1))) < _CALIBRATION_QUERIES
-            sample = queries.where(chosen).select("_group", "features").limit(2 * _CALIBRATION_QUERIES).toArrow()
+        if self.recall < 1 and any(len(layout.centres) > 1 for layout in self._strategy.layouts.values()):
+            chosen = queries.where(F.pmod(shuffle, F.lit(max(queries.count(), 1))) < _CALIBRATION_QUERIES)
+            sample = self._scaled(chosen).select("_group", "features").limit(2 * _CALIBRATION_QUERIES).toArrow()
             probes = probes_for(self.recall, self._strategy.layouts, sample, self.k, ps)
-        return self._strategy.search(queries, ps, probes)
+        # A query costs far more to search than to shuffle.
+        spread = queries.repartition(task_slots(queries.sparkSession), shuffle)
+        return self._strategy.search(self._scaled(spread), ps, probes)
+
+    def _scaled(self, rows: DataFrame) -> DataFrame:
+        return self._scaler.transform(rows) if self._scaler else rows
 
     def _with_group(self, rows: DataFrame) -> DataFrame:
         group = F.to_json(F.struct(*self.by)) if self.by else F.lit("")
@@ -72,25 +83,31 @@ class NeighbourSearch:
         return complete.withColumns({"_group": group, "features": F.col("features").cast("array<double>")})
 
 
-def knn_join(queries: DataFrame, train: DataFrame, k: int, p: int, by: Sequence[str] = (), recall: float = 1.0) -> DataFrame:
-    """One row per query and neighbour: the query's columns, `rank` from 1, `neighbour_id`, `neighbour_label`, `distance`."""
-    return _one_row_per_neighbour(NeighbourSearch(train, k, by, recall).nearest(queries, [p]))
+def knn_join(
+    queries: DataFrame,
+    train: DataFrame,
+    k: int,
+    p: int,
+    by: Sequence[str] = (),
+    recall: float = 1.0,
+    scaler: MinMaxScaler | None = None,
+) -> DataFrame:
+    """One row per query and neighbour: the query's columns, `rank`, `neighbour_id`, `neighbour_label`, `distance`."""
+    return _one_row_per_neighbour(NeighbourSearch(train, k, by, recall, scaler).nearest(queries, [p]))
 
 
-def knn_self_join(rows: DataFrame, k: int, p: int, by: Sequence[str] = (), recall: float = 1.0) -> DataFrame:
+def knn_self_join(
+    rows: DataFrame, k: int, p: int, by: Sequence[str] = (), recall: float = 1.0, scaler: MinMaxScaler | None = None
+) -> DataFrame:
     """`knn_join` of training rows with themselves. A row is never its own neighbour, but its copies are."""
-    return _one_row_per_neighbour(nearest_others(rows, k, [p], by, recall))
-
-
-def nearest_others(rows: DataFrame, k: int, ps: Sequence[int], by: Sequence[str] = (), recall: float = 1.0) -> DataFrame:
-    """`NeighbourSearch.nearest` for the training rows themselves, each leaving itself out."""
+    found = NeighbourSearch(rows, k + 1, by, recall, scaler).nearest(rows, [p])
     others = F.filter("neighbours", lambda neighbour: neighbour["id"] != F.col("id"))
-    return NeighbourSearch(rows, k + 1, by, recall).nearest(rows, ps).withColumn("neighbours", F.slice(others, 1, k))
+    return _one_row_per_neighbour(found.withColumn("neighbours", F.slice(others, 1, k)))
 
 
 def _one_row_per_neighbour(found: DataFrame) -> DataFrame:
     carried = [name for name in found.columns if name not in ("p", "neighbours")]
-    return found.select(*carried, F.posexplode("neighbours").alias("_position", "_neighbour")).select(
+    return found.select(*carried, F.posexplode_outer("neighbours").alias("_position", "_neighbour")).select(
         *carried,
         (F.col("_position") + 1).alias("rank"),
         F.col("_neighbour.id").alias("neighbour_id"),

@@ -5,7 +5,9 @@ from __future__ import annotations
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +18,12 @@ from nearlab.protocol import FENCE_FACTOR, FENCE_QUANTILES
 
 REASONS = ("not_finite", "below", "above")
 
+Number = TypeVar("Number", Column, float)
+
 
 @dataclass(frozen=True)
 class FenceRule:
-    """Where the fences stand.
+    """Where the fences stand. It is also the gate of the quantile search that fits them in sequence.
 
     A value within the relative `tolerance` of a fence counts as on it, so that rounding never decides a row's fate.
     A `rank_error` lets each quantile be off by that share of the rows, which saves passes over the data.
@@ -30,10 +34,32 @@ class FenceRule:
     tolerance: float = 1e-12
     rank_error: float = 0.0
 
-    def fences(self, q_low: Column, q_high: Column) -> tuple[Column, Column]:
+    def fences(self, q_low: Number, q_high: Number) -> tuple[Number, Number]:
         reach = (q_high - q_low) * self.factor
         return q_low - reach, q_high + reach
 
+    def lets_through(self, values: np.ndarray, q_low: float, q_high: float) -> np.ndarray:
+        lo, hi = self.fences(q_low, q_high)
+        return (values >= lo - abs(lo) * self.tolerance) & (values <= hi + abs(hi) * self.tolerance)
+
+    def truncate(self, rows: DataFrame, estimates: DataFrame, by: Sequence[str]) -> DataFrame:
+        values = F.col("values")
+        reached = F.slice(values, 1, _first_failure(values) + 1)
+        return self.with_limits(rows, estimates, by).select(*by, reached.alias("values"))
+
+    def with_limits(self, rows: DataFrame, estimates: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Add `_limits`, each feature's range of passing values: the finite ones within its fences, if it has any."""
+        largest = sys.float_info.max
+
+        def passing_range(entry: Column) -> Column:
+            lo, hi = self.fences(entry["q_low"], entry["q_high"])
+            return F.struct(
+                F.greatest(lo * (1 - F.signum(lo) * self.tolerance), F.lit(-largest)).alias("lowest"),
+                F.least(hi * (1 + F.signum(hi) * self.tolerance), F.lit(largest)).alias("highest"),
+            )
+
+        return attach(rows, estimates.select(*by, F.transform("stats", passing_range).alias("_limits")), by)
+
 
 class Fences:
     """The fitted fences of every feature, for the whole table or for each group of `by`."""
@@ -59,17 +85,10 @@ class Fences:
 
         Instead of several scans per feature, each pass refits all features at once on the rows that the previous
         pass's fences let through to them. The first feature depends on no fence, the second only on the first, and so
-        on, so fences that reproduce themselves are exactly those of the one-by-one procedure. That takes about seven
-        passes, however many features and rows there are, because a small move of one fence hardly moves the next.
+        on, so fences that reproduce themselves are exactly those of the one-by-one procedure. A small move of one fence
+        hardly moves the next, so this takes a handful of passes, however many features there are.
         """
-        limits, values = _limits(rule), F.col("values")
-        reached = F.slice(values, 1, F.coalesce(_first_failure(values) + 1, F.size(values)))
-
-        def up_to_first_failure(rows: DataFrame, estimates: DataFrame, groups: Sequence[str]) -> DataFrame:
-            return attach(rows, estimates.withColumn("_limits", limits), groups).withColumn("values", reached)
-
-        stats = quantile_pairs(df, features, rule.quantiles, by, rule.rank_error, up_to_first_failure)
-        return cls(stats, features, rule, by)
+        return cls(quantile_pairs(df, features, rule.quantiles, by, rule.rank_error, gate=rule), features, rule, by)
 
     def table(self) -> DataFrame:
         """One row per group and feature: `n`, the values it was fitted on, `q_low`, `q_high`, `lo` and `hi`."""
@@ -86,16 +105,17 @@ class Fences:
 
     def keep(self, df: DataFrame) -> DataFrame:
         """The rows whose features are all finite and within their fences."""
-        return self._with_limits(df).where(_first_failure(pack(self.features)).isNull()).drop("_limits")
+        return self._with_limits(df).where(_first_failure(pack(self.features)) == len(self.features)).drop("_limits")
 
     def flag(self, df: DataFrame) -> DataFrame:
         """Add `removed_by`, the first feature that a row fails, and the `reason`. Both are null if it passes all."""
         values, position = pack(self.features), F.col("_position")
+        reason = _reason(F.get(values, position), F.get("_limits", position))
         return (
             self._with_limits(df)
             .withColumn("_position", _first_failure(values))
             .withColumn("removed_by", name_at(position, self.features))
-            .withColumn("reason", F.when(position.isNotNull(), _reason(values[position], F.col("_limits")[position])))
+            .withColumn("reason", F.when(position < len(self.features), reason))
             .drop("_limits", "_position")
         )
 
@@ -124,7 +144,7 @@ class Fences:
         )
 
     def _with_limits(self, df: DataFrame) -> DataFrame:
-        return attach(df, self._stats.select(*self.by, _limits(self.rule).alias("_limits")), self.by)
+        return self.rule.with_limits(df, self._stats, self.by)
 
     def _tally(self, failures: DataFrame) -> DataFrame:
         keys = [*self.by, "feature"]
@@ -181,26 +201,12 @@ def remove_outliers(
     return Fences.sequential(df, features, rule, by).keep(df)
 
 
-def _limits(rule: FenceRule) -> Column:
-    """From `stats`, each feature's range of passing values. It is always finite, and without fences it has no other limit."""
-    largest = F.lit(sys.float_info.max)
-
-    def passing_range(entry: Column) -> Column:
-        lo, hi = rule.fences(entry["q_low"], entry["q_high"])
-        return F.struct(
-            F.greatest(lo * (1 - F.signum(lo) * rule.tolerance), -largest).alias("lowest"),
-            F.least(hi * (1 + F.signum(hi) * rule.tolerance), largest).alias("highest"),
-        )
-
-    return F.transform("stats", passing_range)
-
-
 def _first_failure(values: Column) -> Column:
-    """The position of the first value outside its `_limits`, or null."""
+    """The position of the first value outside its `_limits`, or the number of values if all pass."""
     passed = F.zip_with(
         values, "_limits", lambda value, limit: value.between(limit["lowest"], limit["highest"]).eqNullSafe(True)
     )
-    return (F.nullifzero(F.array_position(passed, False)) - 1).cast("int")
+    return (F.array_position(F.array_append(passed, False), False) - 1).cast("int")
 
 
 def _reason(value: Column, limit: Column) -> Column:

@@ -1,16 +1,21 @@
 """Exact quantiles of many features without sorting or gathering their values.
 
-A pass counts each feature's values in buckets whose width grows with the distance from the current estimate, like a
-logarithmic histogram centred there. The running counts tell which bucket holds the wanted rank, and the estimate moves
-into it. Every pass narrows that bucket about sixtyfold, until it is a single value: two passes for thousands of rows,
-four or five for billions. A pass is one partially aggregated `groupBy`, so repeated values and large groups cost
-nothing extra, and the result does not depend on the partitioning.
+A bounded sample gives a first estimate. A pass over the data then counts each feature's values in buckets whose width
+grows with the distance from the estimate, like a logarithmic histogram centred there. The running counts tell which
+bucket holds the wanted rank, and the estimate moves into it. Every pass narrows that bucket about thirtyfold, until it
+is a single value: one pass for a small table, about four for billions of rows. A pass is one partially aggregated
+`groupBy`, so repeated values and large groups cost nothing extra. The sample decides only how many passes it takes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +23,21 @@ from nearlab.functions.vectors import is_finite, pack
 from nearlab.operators.joins import attach
 from nearlab.sources.scratch import settle
 
-BUCKETS_PER_E_FOLD = 64
+BUCKETS_PER_E_FOLD = 32
+# The expected number of values in a group's sample: 32 MB of doubles.
+SAMPLE_VALUES = 4_000_000
 
-Restriction = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+_GUESSES_TYPE = "array<struct<q_low:double,q_high:double>>"
+
+
+class Gate(Protocol):
+    """Decides from a feature's quantiles which rows go on to count for the features after it."""
+
+    def lets_through(self, values: np.ndarray, q_low: float, q_high: float) -> np.ndarray:
+        """Which of a feature's sampled values pass."""
+
+    def truncate(self, rows: DataFrame, estimates: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Cut each row's `values` off after the first that does not pass, given its group's `stats` in `estimates`."""
 
 
 def quantile_pairs(
@@ -29,30 +46,61 @@ def quantile_pairs(
     quantiles: tuple[float, float],
     by: Sequence[str] = (),
     rank_error: float = 0.0,
-    restrict: Restriction = attach,
+    gate: Gate | None = None,
 ) -> DataFrame:
     """Two quantiles of every feature's finite values, interpolated linearly as in pandas.
 
     Returns one settled row per group with `stats`, an array that holds for each feature
-    `(n, min_value, max_value, q_low, q_high)`, or null if it has no finite value. `df` is scanned once per pass.
-
-    With a `rank_error`, any value will do whose rank is off by at most that share of the values.
+    `(n, min_value, max_value, q_low, q_high)`, or null if it has no finite value. `df` is scanned several times.
 
-    `restrict(rows, estimates, by)` must attach the current `stats` to the rows, and may shorten their `values` arrays
-    in the light of them. The passes then go on until the estimates reproduce themselves.
+    With a `rank_error`, any value will do whose rank is off by at most that share of the values. With a `gate`, the
+    estimates decide which values count, so the passes go on until the estimates reproduce themselves.
     """
     rows = df.select(*by, pack(features).alias("values"))
-    improve = _pass(len(features), quantiles, by, rank_error, until_stable=restrict is not attach)
-    estimates = settle(improve(rows.withColumn("stats", F.lit(None).cast("array<struct<q_low:double,q_high:double>>"))))
-    while not estimates.where(~F.col("final")).isEmpty():
-        estimates = settle(improve(restrict(rows, estimates.drop("final"), by)))
-    return estimates.drop("final")
+    estimates = settle(_from_sample(rows, len(features), quantiles, by, gate))
+    improve = _pass(len(features), quantiles, by, rank_error, until_stable=gate is not None)
+    while True:
+        counted = gate.truncate(rows, estimates, by) if gate else rows
+        estimates = settle(improve(attach(counted, estimates.select(*by, "stats"), by)))
+        if estimates.where(~F.col("final")).isEmpty():
+            return estimates.drop("final")
 
 
 def by_position(entry: Column, width: int) -> Column:
     """Aggregate one `entry` per `position` into an array of length `width`, with null for the absent positions."""
     entries = F.map_from_entries(F.collect_list(F.struct("position", entry)))
-    return F.transform(F.array_repeat(F.lit(0), width), lambda _, position: entries[position])
+    return F.transform(F.array_repeat(entries, width), lambda found, position: found[position])
+
+
+def _from_sample(
+    rows: DataFrame, width: int, quantiles: tuple[float, float], by: Sequence[str], gate: Gate | None
+) -> DataFrame:
+    """First `stats` per group, from a sample of its rows."""
+
+    def estimate(sample: pa.Table) -> pa.Table:
+        matrix = pc.list_flatten(sample["values"]).to_numpy(zero_copy_only=False).reshape(-1, width)
+        counts, guesses = np.ones(len(matrix), bool), np.empty((width, 2))
+        for values, guess in zip(matrix.T, guesses):
+            ordered = np.sort(values[counts & np.isfinite(values)])
+            guess[:] = [_sorted_quantile(ordered, quantile) for quantile in quantiles]
+            if gate:
+                counts &= gate.lets_through(values, *guess.tolist())
+        stats = pa.ListArray.from_arrays([0, width], pa.StructArray.from_arrays(guesses.T, ["q_low", "q_high"]))
+        return pa.table({**{name: sample[name][:1] for name in by}, "stats": stats})
+
+    sizes = settle(rows.groupBy(*by).agg(F.count("*").alias("_size")))
+    sample = attach(rows, sizes, by).where(F.rand(0) * F.col("_size") < SAMPLE_VALUES / width).drop("_size")
+    schema = rows.select(*by, F.lit(None).cast(_GUESSES_TYPE).alias("stats")).schema
+    return sample.groupBy(*by).applyInArrow(estimate, schema)
+
+
+def _sorted_quantile(ordered: np.ndarray, quantile: float) -> float:
+    """The same arithmetic as in `_estimate`, so that a guess that is right is right to the last bit."""
+    if not len(ordered):
+        return 0.0
+    place = (len(ordered) - 1) * quantile
+    start, end, share = ordered[math.floor(place)], ordered[math.ceil(place)], place % 1
+    return float(min(max(start * (1 - share) + end * share, start), end))
 
 
 def _pass(
@@ -60,20 +108,24 @@ def _pass(
 ) -> Callable[[DataFrame], DataFrame]:
     """The step from rows with their current `stats` to better `stats` per group, and whether those are `final`."""
     value, guess = F.col("value"), F.col("stats")[F.col("position")]
-    guesses = {"guess_low": guess["q_low"], "guess_high": guess["q_high"]}
-    low, high = F.col("guess_low"), F.col("guess_high")
+    low, high = guess["q_low"], guess["q_high"]
     centre = F.coalesce(F.when(value <= low / 2 + high / 2, low), high, F.lit(0.0))
     gap = value - centre
     bucket = [centre, F.signum(gap), F.floor(F.log(F.abs(gap)) * BUCKETS_PER_E_FOLD)]
-    carried = [F.first(name).alias(name) for name in guesses]
-    contents = [F.count("*").alias("size"), F.min(value).alias("smallest"), F.max(value).alias("largest"), *carried]
-
-    ascending = Window.partitionBy(*by, "position").orderBy("smallest")
+    contents = [
+        F.count("*").alias("size"),
+        F.min(value).alias("smallest"),
+        F.max(value).alias("largest"),
+        F.first(low).alias("guess_low"),
+        F.first(high).alias("guess_high"),
+    ]
+
+    ascending = Window.partitionBy(*by, "position").orderBy("smallest").rowsBetween(Window.unboundedPreceding, 0)
     everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranks = {"before": F.sum("size").over(ascending) - F.col("size"), "n": F.sum("size").over(everything)}
 
-    q_low, low_final = _estimate(quantiles[0], low, rank_error, until_stable)
-    q_high, high_final = _estimate(quantiles[1], high, rank_error, until_stable)
+    q_low, low_final = _estimate(quantiles[0], F.col("guess_low"), rank_error, until_stable)
+    q_high, high_final = _estimate(quantiles[1], F.col("guess_high"), rank_error, until_stable)
     entry = F.struct(
         F.max("n").alias("n"),
         F.min("smallest").alias("min_value"),
@@ -86,9 +138,8 @@ def _pass(
 
     def improve(rows: DataFrame) -> DataFrame:
         return (
-            rows.select(*by, "stats", F.posexplode("values").alias("position", "value"))
+            rows.select(*by, "stats", F.posexplode_outer("values").alias("position", "value"))
             .where(is_finite(value))
-            .withColumns(guesses)
             .groupBy(*by, "position", *bucket)
             .agg(*contents)
             .withColumns(ranks)
@@ -102,20 +153,23 @@ def _pass(
 
 
 def _estimate(quantile: float, guess: Column, rank_error: float, until_stable: bool) -> tuple[Column, Column]:
-    """Aggregates over one feature's buckets: the next estimate of the quantile, and whether the search may end on it."""
-    n = F.col("n")
-    place = (n - 1) * quantile
+    """Aggregates over one feature's buckets: the next estimate of the quantile, and whether it is final."""
+    place = (F.col("n") - 1) * quantile
     below, below_known = _value_at(F.floor(place))
     above, above_known = _value_at(F.ceil(place))
-    estimate = _between(below, above, F.max(place - F.floor(place)))
+    estimate = _between(below, above, F.max(place % 1))
     final = below_known & above_known
     if until_stable:
         final &= estimate.eqNullSafe(F.max(guess))
     if not rank_error:
         return estimate, final
-    n_under = F.sum(F.when(F.col("largest") < guess, F.col("size")).otherwise(0))
-    n_up_to = F.sum(F.when(F.col("largest") <= guess, F.col("size")).otherwise(0))
-    near_enough = (n_under < F.max(n) * min(quantile + rank_error, 1)) & (n_up_to > F.max(n) * max(quantile - rank_error, 0))
+
+    def share_of_values(among: Column) -> Column:
+        return F.sum(F.when(among, F.col("size")).otherwise(0)) / F.max("n")
+
+    not_too_high = share_of_values(F.col("largest") < guess) < min(quantile + rank_error, 1)
+    not_too_low = share_of_values(F.col("largest") <= guess) > max(quantile - rank_error, 0)
+    near_enough = not_too_high & not_too_low
     return F.when(near_enough, F.max(guess)).otherwise(estimate), near_enough | final
 
 

@@ -17,9 +17,9 @@ from nearlab.operators.ordering import dense_row_index
 from nearlab.protocol import BOOTSTRAP_ITERATIONS, BOOTSTRAP_SHARE, FOLDS, SEED, TEST_SHARE
 from nearlab.sources.scratch import checkpoint, settle
 
-# Hex digits of the hash that name a bucket.
-_PREFIX_DIGITS = 4
+_BUCKETS_PER_E_FOLD = 4
 _DRAWS_PER_TASK = 5_000_000
+_HASH_BITS = 60
 
 
 def train_test_split(df: DataFrame, key: str = "id", test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -29,19 +29,25 @@ def train_test_split(df: DataFrame, key: str = "id", test_share: float = TEST_SH
     def test_size(n: Column) -> list[Column]:
         return [_whole(n * share.numerator + (share.denominator - 1), share.denominator)]
 
-    dealt = _deal(df, _shuffle_hash(seed, "split", key), test_size, ())
+    dealt = _deal(df, _shuffle_hash(seed, "split", key), test_share, test_size)
     return dealt.withColumn("role", F.when(F.col("_pile") == 0, "test").otherwise("train")).drop("_pile")
 
 
-def kfold_assign(df: DataFrame, key: str = "id", folds: int = FOLDS, seed: int = SEED, by: Sequence[str] = ()) -> DataFrame:
-    """Add `fold`, from 1. Within each group, the folds' sizes differ by one at most, and the larger ones come first."""
+def kfold_assign(
+    df: DataFrame, key: str = "id", folds: int = FOLDS, seed: int = SEED, by: Sequence[str] = (), min_rows: int = 1
+) -> DataFrame:
+    """Add `fold`, from 1. Within each group, the folds' sizes differ by one at most, and the larger ones come first.
+
+    Groups of fewer than `min_rows` rows are left out.
+    """
     if folds < 2:
         raise ValueError("cross-validation needs at least two folds")
 
     def fold_ends(n: Column) -> list[Column]:
         return [_whole(n, folds) * fold + F.least(n % folds, F.lit(fold)) for fold in range(1, folds)]
 
-    return _deal(df, _shuffle_hash(seed, "fold", key), fold_ends, by).withColumn("fold", F.col("_pile") + 1).drop("_pile")
+    dealt = _deal(df, _shuffle_hash(seed, "fold", key), 1 / folds, fold_ends, by, min_rows)
+    return dealt.withColumn("fold", F.col("_pile") + 1).drop("_pile")
 
 
 def kfold_expand(assigned: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -117,7 +123,7 @@ def _draws(df: DataFrame, key: str, share: float, iterations: int, seed: int) ->
     n = numbered.count()
     size = int(_fraction(share) * n)
     tasks = max(spark.sparkContext.defaultParallelism, size * iterations // _DRAWS_PER_TASK)
-    pick = F.conv(F.left(_shuffle_hash(seed, "boot", "iteration", "draw"), F.lit(15)), 16, 10).cast("bigint") % max(n, 1)
+    pick = _leading_bits(_shuffle_hash(seed, "boot", "iteration", "draw")) % max(n, 1)
     draws = (
         spark.range(1, size + 1, numPartitions=tasks)
         .select(F.explode(F.sequence(F.lit(1), F.lit(iterations))).alias("iteration"), F.col("id").alias("draw"))
@@ -126,36 +132,52 @@ def _draws(df: DataFrame, key: str, share: float, iterations: int, seed: int) ->
     return numbered, draws
 
 
-def _deal(df: DataFrame, order: Column, pile_ends: Callable[[Column], list[Column]], by: Sequence[str]) -> DataFrame:
+def _deal(
+    df: DataFrame,
+    order: Column,
+    pile_share: float,
+    pile_ends: Callable[[Column], list[Column]],
+    by: Sequence[str] = (),
+    min_rows: int = 1,
+) -> DataFrame:
     """Add `_pile`, from 0: cut each group's rows, in the order of a hex hash, after the ranks `pile_ends(group size)`.
 
-    The rows themselves are neither sorted nor shuffled. Counts per hash prefix tell which bucket holds each cut, only
-    those buckets are sorted to find the hashes at the cuts, and every row then compares its own hash with them.
+    The rows themselves are neither sorted nor shuffled. Hashes are uniform, so the cuts fall near the multiples of
+    `pile_share` of the hash range, and hashes are counted in buckets that get narrower towards those. Only the buckets
+    that hold a cut are sorted, each with about the square root of the group's rows. That gives the hashes at the cuts,
+    and every row compares its own with them.
     """
-    hashes = df.select(*by, order.alias("_hash")).withColumn("_prefix", F.left("_hash", F.lit(_PREFIX_DIGITS)))
+    place = _leading_bits(F.col("_hash")) / (2.0**_HASH_BITS * pile_share)
+    gap = F.col("_place") - F.rint("_place")
+    bucket = F.struct(F.rint("_place"), F.signum(gap), F.floor(F.log(F.abs(gap)) * _BUCKETS_PER_E_FOLD))
+    hashes = df.select(*by, order.alias("_hash")).withColumn("_place", place).withColumn("_bucket", bucket)
+
     ends = pile_ends(F.col("_n"))
-    ascending = Window.partitionBy(*by, "_cut").orderBy("_prefix")
+    ascending = Window.partitionBy(*by, "_cut").orderBy("_place")
     everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     buckets = (
-        hashes.groupBy(*by, "_prefix")
-        .count()
-        .withColumn("_cut", F.explode(F.sequence(F.lit(0), F.lit(len(ends) - 1))))
-        .withColumns({"_before": F.sum("count").over(ascending) - F.col("count"), "_n": F.sum("count").over(everything)})
-        .withColumn("_wanted", F.array(*ends)[F.col("_cut")] - F.col("_before"))
-        .where(F.col("_wanted").between(1, F.col("count")))
-        .select(*by, "_prefix", "_cut", "_wanted")
+        hashes.groupBy(*by, "_bucket")
+        .agg(F.count("*").alias("_size"), F.min("_place").alias("_place"))
+        .withColumn("_cut", F.explode(F.lit(list(range(len(ends))))))
+        .withColumns({"_through": F.sum("_size").over(ascending), "_n": F.sum("_size").over(everything)})
+        .withColumn("_wanted", F.array(*ends)[F.col("_cut")] - F.col("_through") + F.col("_size"))
+        .where(F.col("_wanted").between(1, F.col("_size")) & (F.col("_n") >= min_rows))
+        .select(*by, "_bucket", "_cut", "_wanted")
     )
     cuts = (
-        attach(hashes, settle(buckets), [*by, "_prefix"])
+        attach(hashes, settle(buckets), [*by, "_bucket"])
         .where(F.col("_cut").isNotNull())
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*by, "_cut").orderBy("_hash")))
         .where(F.col("_rank") == F.col("_wanted"))
         .groupBy(*by)
         .agg(F.collect_list("_hash").alias("_cuts"))
     )
-    # Sorted in among the cuts, a row's hash first appears after exactly those that are smaller.
-    pile = F.array_position(F.sort_array(F.array_append("_cuts", order)), order) - 1
-    return attach(df, settle(cuts), by).withColumn("_pile", pile.cast("int")).drop("_cuts")
+    pile = sum((order > F.col("_cuts")[cut]).cast("int") for cut in range(len(ends)))
+    return attach(df, settle(cuts), by).where(F.size("_cuts") > 0).withColumn("_pile", pile).drop("_cuts")
+
+
+def _leading_bits(hex_hash: Column) -> Column:
+    return F.conv(F.left(hex_hash, F.lit(_HASH_BITS // 4)), 16, 10).cast("bigint")
 
 
 def _shuffle_hash(seed: int, purpose: str, *keys: str) -> Column:

@@ -37,29 +37,32 @@ class MinMaxScaler:
 
     def __init__(self, bounds: DataFrame, by: Sequence[str] = ()) -> None:
         """`bounds` is a result of `feature_bounds`, fresh or stored."""
-        in_order = F.sort_array(F.collect_list(F.struct("position", "min_value", "max_value")))
-        self._bounds = settle(bounds.groupBy(*by).agg(in_order.alias("_bounds")))
+        span = F.col("max_value") - F.col("min_value")
+        unit = F.when(span > 0, span).otherwise(1.0).alias("unit")
+        in_order = F.sort_array(F.collect_list(F.struct("position", "min_value", unit)))
+        arrays = in_order["min_value"].alias("_origins"), in_order["unit"].alias("_units")
+        self._bounds = settle(bounds.groupBy(*by).agg(*arrays))
         self._by = list(by)
 
     @classmethod
     def fit(cls, rows: DataFrame, by: Sequence[str] = ()) -> MinMaxScaler:
         return cls(feature_bounds(rows, by), by)
 
+    @classmethod
+    def for_splits(cls, splits: DataFrame, scaling: Scaling, by: Sequence[str] = ()) -> MinMaxScaler:
+        """The scaler for both sides of each split of `by`. The training side is the one whose `role` is "train"."""
+        if scaling not in get_args(Scaling):
+            raise ValueError(f"scaling must be one of {get_args(Scaling)}, not {scaling!r}")
+        if scaling == "per_split":
+            return cls.fit(splits, [*by, "role"])
+        return cls.fit(splits.where(F.col("role") == "train"), by)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Scale `features`. It becomes null for a row whose group has no bounds."""
-        scaled = rescale(F.col("features"), F.col("_bounds"))
-        return attach(rows, self._bounds, self._by).withColumn("features", scaled).drop("_bounds")
+        scaled = rescale(F.col("features"), F.col("_origins"), F.col("_units"))
+        return attach(rows, self._bounds, self._by).withColumn("features", scaled).drop("_origins", "_units")
 
 
 def minmax_scale(rows: DataFrame, fit_on: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Scale `rows` on their own bounds, or on those of `fit_on`."""
     return MinMaxScaler.fit(rows if fit_on is None else fit_on, by).transform(rows)
-
-
-def scale_splits(splits: DataFrame, scaling: Scaling, by: Sequence[str] = ()) -> DataFrame:
-    """Scale both sides of each split, which the column `role` tells apart. The training side is called "train"."""
-    if scaling not in get_args(Scaling):
-        raise ValueError(f"scaling must be one of {get_args(Scaling)}, not {scaling!r}")
-    if scaling == "per_split":
-        return minmax_scale(splits, by=[*by, "role"])
-    return minmax_scale(splits, fit_on=splits.where(F.col("role") == "train"), by=by)

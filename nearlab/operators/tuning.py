@@ -7,40 +7,39 @@ largest k; every smaller k and both weightings are read off those neighbour list
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearlab.functions import scores
-from nearlab.functions.votes import ballots, running_winners, winner
-from nearlab.operators.joins import attach
+from nearlab.functions.vectors import name_at
+from nearlab.functions.votes import ballots, winner, winners_by_k
 from nearlab.operators.metrics import COUNTS, confusion_counts
 from nearlab.operators.neighbours import NeighbourSearch
 from nearlab.operators.ranking import CONFIG, leaderboard, planned_fits, score_log
 from nearlab.operators.sampling import bootstrap_splits, kfold_assign, kfold_expand
-from nearlab.operators.scaling import scale_splits
-from nearlab.protocol import Config, Grid, Protocol
-from nearlab.sources.scratch import checkpoint, settle
+from nearlab.operators.scaling import MinMaxScaler
+from nearlab.protocol import WEIGHTS, Config, Grid, Protocol
+from nearlab.sources.scratch import checkpoint
 
 
 def split_neighbours(splits: DataFrame, k: int, ps: Sequence[int], protocol: Protocol, by: Sequence[str]) -> DataFrame:
     """Scale each split of `by`, and find the neighbours of its other rows among those whose `role` is "train"."""
-    scaled, is_train = scale_splits(splits, protocol.scaling, by), F.col("role") == "train"
-    search = NeighbourSearch(scaled.where(is_train), k, by, protocol.recall)
-    return search.nearest(scaled.where(~is_train).select(*by, "id", "label", "features"), ps)
+    scaler, is_train = MinMaxScaler.for_splits(splits, protocol.scaling, by), F.col("role") == "train"
+    search = NeighbourSearch(splits.where(is_train), k, by, protocol.recall, scaler)
+    return search.nearest(splits.where(~is_train).select(*by, "role", "id", "label", "features"), ps).drop("role")
 
 
 def grid_predictions(found: DataFrame, grid: Grid) -> DataFrame:
-    """From `neighbours` with labels 0 and 1 at the grid's largest k: one `prediction` per row, `k` and `weight`."""
-    per_weight = (
-        F.struct(F.lit(weight).alias("weight"), running_winners(ballots(F.col("neighbours"), weight)).alias("winners"))
-        for weight in grid.weights
-    )
+    """From `neighbours` at the grid's largest k: one `prediction` per row, `k` and `weight`."""
+    slot, per_weight = F.col("_slot"), len(grid.ks)
+    calls = F.posexplode_outer(winners_by_k(F.col("neighbours"), grid.ks, grid.weights))
     return (
-        found.select("*", F.inline(F.array(*per_weight)))
-        .withColumn("k", F.explode(F.lit(list(grid.ks))))
-        .withColumn("prediction", F.col("winners")[F.least("k", F.size("winners")) - 1])
-        .drop("neighbours", "winners")
+        found.select("*", calls.alias("_slot", "prediction"))
+        .withColumn("k", F.lit(list(grid.ks))[slot % per_weight])
+        .withColumn("weight", name_at((slot / per_weight).cast("int"), grid.weights))
+        .drop("neighbours", "_slot")
     )
 
 
@@ -52,8 +51,7 @@ def split_scores(splits: DataFrame, split: str, protocol: Protocol, by: Sequence
 
 def assign_folds(rows: DataFrame, protocol: Protocol, by: Sequence[str] = ()) -> DataFrame:
     """`kfold_assign` for the groups that have a row for every fold. Smaller groups cannot be cross-validated."""
-    assigned = kfold_assign(rows, "id", protocol.folds, protocol.seed, by)
-    return _large_enough(assigned, rows, protocol.folds, by)
+    return kfold_assign(rows, "id", protocol.folds, protocol.seed, by, min_rows=protocol.folds)
 
 
 def cv_scores(rows: DataFrame, protocol: Protocol = Protocol(), by: Sequence[str] = ()) -> DataFrame:
@@ -70,7 +68,7 @@ def bootstrap_scores(rows: DataFrame, protocol: Protocol = Protocol()) -> DataFr
     splits = checkpoint(bootstrap_splits(rows, iterations=protocol.iterations, seed=protocol.seed))
     planned = planned_fits(rows.sparkSession, protocol.grid, "iteration", protocol.iterations)
     return (
-        _large_enough(planned, rows, protocol.folds)
+        planned.where(rows.select(F.count("*")).scalar() >= protocol.folds)
         .join(split_scores(splits, "iteration", protocol), [*CONFIG, "iteration"], "left")
         .fillna({"n_scored": 0, "f1": 0.0})
     )
@@ -90,18 +88,16 @@ def holdout_predictions(split: DataFrame, configs: Sequence[Config], protocol: P
     """Each configuration's `prediction` for the test rows of a `train_test_split`, among any number of classes."""
     ps = sorted({config.p for config in configs})
     found = split_neighbours(split, max(config.k for config in configs), ps, protocol, ())
-    calls = (
-        F.when(
-            F.col("p") == config.p,
-            F.struct(
-                F.lit(config.k).alias("k"),
-                F.lit(config.weight).alias("weight"),
-                winner(ballots(F.slice("neighbours", 1, config.k), config.weight)).alias("prediction"),
-            ),
-        )
-        for config in dict.fromkeys(configs)
+    choices = [F.struct(*(F.lit(value).alias(name) for name, value in asdict(config).items())) for config in set(configs)]
+    voters = F.col("neighbours")
+    weighed = F.coalesce(*(F.when(F.col("weight") == weight, ballots(voters, weight)) for weight in WEIGHTS))
+    return (
+        found.withColumn("config", F.explode(F.array(*choices)))
+        .where(F.col("config.p") == F.col("p"))
+        .select("id", "label", "config.*", F.slice(voters, 1, F.col("config.k")).alias("neighbours"))
+        .withColumn("ballots", weighed)
+        .select("id", "label", *CONFIG, winner(F.col("ballots")).alias("prediction"))
     )
-    return found.select("id", "label", "p", F.inline(F.array_compact(F.array(*calls))))
 
 
 def holdout_evaluate(split: DataFrame, configs: Sequence[Config], protocol: Protocol = Protocol()) -> DataFrame:
@@ -115,9 +111,3 @@ def holdout_evaluate(split: DataFrame, configs: Sequence[Config], protocol: Prot
         scores.accuracy_pct().alias("accuracy_pct"),
         scores.f1_pct().alias("f1_pct"),
     )
-
-
-def _large_enough(df: DataFrame, rows: DataFrame, minimum: int, by: Sequence[str] = ()) -> DataFrame:
-    """The part of `df` that belongs to groups with at least `minimum` of `rows`."""
-    sizes = settle(rows.groupBy(*by).agg(F.count("*").alias("_size")))
-    return attach(df, sizes, by).where(F.col("_size") >= minimum).drop("_size")

@@ -9,7 +9,7 @@ from nearlab.functions.vectors import all_finite
 from nearlab.operators.features import coerce_numeric, labelled_vectors
 from nearlab.protocol import FEATURES
 from nearlab.sources.scratch import scratch_folder
-from nearlab.sources.tables import read_table
+from nearlab.sources.tables import read_table, spread_table
 from nearlab.sources.uploads import unpack_uploads
 
 
@@ -24,9 +24,14 @@ def complete_requests(spark: SparkSession, data_dir: str, *carry: str) -> DataFr
     return requests.select("request_id", "features", *carry).dropDuplicates(["request_id"])
 
 
+def intake_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered records, for the queries that look into every cell."""
+    return spread_table(spark, data_dir, "intake_rows", "row_id")
+
+
 def intake_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered records with their features as doubles."""
-    return coerce_numeric(read_table(spark, data_dir, "intake_rows"), FEATURES)
+    return coerce_numeric(intake_text(spark, data_dir), FEATURES)
 
 
 def uploaded_files(spark: SparkSession, data_dir: str) -> str:

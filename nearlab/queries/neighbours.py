@@ -15,7 +15,7 @@ from nearlab.operators.classify import Classifier
 from nearlab.operators.joins import salted_lookup
 from nearlab.operators.labels import attach_labels, latest_labels
 from nearlab.operators.metrics import COUNTS, count_outcomes
-from nearlab.operators.scaling import MinMaxScaler, minmax_scale
+from nearlab.operators.scaling import MinMaxScaler
 from nearlab.protocol import FEATURES, MAX_NEIGHBOURS, Config
 from nearlab.queries.inputs import complete_requests, labelled_specimens, with_lab_name
 from nearlab.sources.tables import read_table
@@ -62,7 +62,8 @@ def knn_join_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled specimen's 30 nearest others by Manhattan distance, and whether they share its label."""
-    pairs = neighbours.knn_self_join(minmax_scale(labelled_specimens(spark, data_dir)), MAX_NEIGHBOURS, p=1)
+    rows = labelled_specimens(spark, data_dir)
+    pairs = neighbours.knn_self_join(rows, MAX_NEIGHBOURS, p=1, scaler=MinMaxScaler.fit(rows))
     same_label = F.col("label") == F.col("neighbour_label")
     return pairs.select("id", "rank", "neighbour_id", "distance", same_label.alias("same_label"))
 
@@ -100,10 +101,9 @@ def served_quality_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _nearest_specimens(spark: SparkSession, data_dir: str, k: int, by: Sequence[str] = (), recall: float = 1.0) -> DataFrame:
-    train = labelled_specimens(spark, data_dir, *by)
-    scaler = MinMaxScaler.fit(train, by)
-    queries = scaler.transform(complete_requests(spark, data_dir, *by))
-    return neighbours.knn_join(queries, scaler.transform(train), k, 2, by, recall).withColumnRenamed("neighbour_label", "label")
+    train, queries = labelled_specimens(spark, data_dir, *by), complete_requests(spark, data_dir, *by)
+    pairs = neighbours.knn_join(queries, train, k, 2, by, recall, MinMaxScaler.fit(train, by))
+    return pairs.withColumnRenamed("neighbour_label", "label")
 
 
 def _classify(spark: SparkSession, data_dir: str, config: Config, recall: float = 1.0) -> DataFrame:

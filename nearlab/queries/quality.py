@@ -11,7 +11,7 @@ from nearlab.operators import audit, ordering
 from nearlab.operators.features import encode_label
 from nearlab.plans.registry import create_registry, merge_intake
 from nearlab.protocol import FEATURES
-from nearlab.queries.inputs import intake_numbers, with_lab_name
+from nearlab.queries.inputs import intake_numbers, intake_text, with_lab_name
 from nearlab.sources.store import Store
 from nearlab.sources.tables import read_table
 
@@ -98,4 +98,4 @@ def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the registry after each patient's latest valid delivered record has been merged into it."""
     store = Store.scratch(spark, "registry")
     create_registry(read_table(spark, data_dir, "specimens"), store)
-    return merge_intake(read_table(spark, data_dir, "intake_rows"), store)
+    return merge_intake(intake_text(spark, data_dir), store)

@@ -136,7 +136,7 @@ def correlations(name: str, values: str) -> str:
 def pruning(rows: str) -> str:
     """`first_order`, `second_order`, `keep_mask`, and `kept` with the list `places` and the text `kept_names`."""
     return f"""
-{long_form("correlated_values", rows)},
+{long_form("correlated_values", f"(SELECT id::TEXT AS id, v FROM {rows} UNION ALL SELECT 'blank', NULL)")},
 {correlations("first_order", "correlated_values")},
 {correlations("second_order", "(SELECT feature_a AS id, feature_b AS feature, r AS x FROM first_order)")},
 keep_mask AS (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUMMARY_ROWS = 10_000
 
+_TASKS_PER_CORE = 4
 _folder_lock = threading.Lock()
 
 
@@ -38,16 +39,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def settle(summary: DataFrame, max_rows: int = SUMMARY_ROWS) -> DataFrame:
+def settle(summary: DataFrame) -> DataFrame:
     """Compute a summary once for repeated use: marked for broadcast if it proves small, else checkpointed."""
-    head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
+    # Arrow refuses a null struct whose fields are declared non-null.
+    schema = summary.schema.toNullable()
+    relaxed = summary.select(*(summary[at].cast(field.dataType).alias(field.name) for at, field in enumerate(schema)))
+    head = relaxed.limit(SUMMARY_ROWS + 1).toArrow()
+    if head.num_rows > SUMMARY_ROWS:
         return checkpoint(summary)
-    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+    return F.broadcast(summary.sparkSession.createDataFrame(head, schema))
 
 
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks it takes to occupy the cluster, counting executors that dynamic allocation has yet to add."""
-    cores = spark.sparkContext.defaultParallelism
-    elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))) if elastic else cores
+    """How many tasks keep the cluster busy with work that is heavy on computation, however few bytes it has."""
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    can_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(cores, partitions if can_grow else min(partitions, _TASKS_PER_CORE * cores))

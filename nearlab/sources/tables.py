@@ -12,6 +12,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def spread_table(spark: SparkSession, data_dir: str, table: str, key: str) -> DataFrame:
+    """`read_table` for work that is heavy per row. A table too small to give each core a split is shuffled by `key`."""
+    rows, cores = read_table(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table's files as a stream: those that are there, then those that arrive."""
     schema = read_table(spark, data_dir, table).schema

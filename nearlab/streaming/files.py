@@ -19,7 +19,7 @@ from nearlab.streaming.tables import AppendTable
 
 TYPED = AppendTable("typed")
 MALFORMED = AppendTable("malformed")
-LEDGER = AppendTable("ledger")
+LEDGER = AppendTable("ledger", "upload_id bigint, n_records bigint, n_quarantined bigint, n_usable bigint")
 
 
 def ingest_arriving_files(

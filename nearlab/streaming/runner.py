@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from nearlab.sources.store import Store
@@ -16,7 +18,9 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = threading.Lock()
 
 
 def start(
@@ -28,13 +32,19 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).option("checkpointLocation", store.path("progress"))
-    conf = store.spark.conf
-    defaults = {name: value for name, value in _STATE_SETTINGS.items() if conf.get(name, None) is None}
-    try:
-        for name, value in defaults.items():
-            conf.set(name, value)
+    with _state_settings(stream.sparkSession):
         return writer.foreachBatch(write_batch).start()
-    finally:
-        # The query has copied the session's settings by now.
-        for name in defaults:
-            conf.unset(name)
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they need to hold only for that moment."""
+    with _settings_lock:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

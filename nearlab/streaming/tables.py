@@ -19,14 +19,17 @@ _SNAPSHOT = "-snapshot"
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that only gains rows."""
+    """A table that only gains rows. With a `schema`, it can be read even before its first batch."""
 
     name: str
+    schema: str | None = None
 
     def write(self, store: Store, rows: DataFrame, batch: int) -> DataFrame:
         return store.save(_part(self.name, batch), rows)
 
     def read(self, store: Store) -> DataFrame:
+        if self.schema and not store.parts(self.name):
+            return store.spark.createDataFrame([], self.schema)
         return store.load_parts(self.name)
 
 

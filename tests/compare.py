@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -15,7 +16,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -42,3 +43,9 @@ def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
+
+
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples in ascending order, nulls first."""
+    chosen = df.select(*columns) if columns else df
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
