@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearlab.functions import scores
+from nearlab.operators.joins import attach
+from nearlab.sources.scratch import checkpoint
 
 COUNTS = ("tn", "fp", "fn", "tp")
 
@@ -29,18 +31,15 @@ def confusion_matrix(predictions: DataFrame, classes: Column, by: Sequence[str]
 
     A group without predictions gives no rows.
     """
-    cell = F.struct("label", "prediction")
-    return (
-        predictions.groupBy(*by, "label", "prediction")
-        .count()
-        .groupBy(*by)
-        .agg(F.map_from_entries(F.collect_list(F.struct(cell, "count"))).alias("cells"))
-        .where(F.size("cells") > 0)
-        .withColumn("classes", classes)
+    cell = [*by, "label", "prediction"]
+    counts = checkpoint(predictions.groupBy(*cell).agg(F.count("*").alias("n_rows")))
+    zeros = (
+        counts.select(*by, classes.alias("classes"))
+        .distinct()
         .withColumn("label", F.explode("classes"))
         .withColumn("prediction", F.explode("classes"))
-        .select(*by, "label", "prediction", F.coalesce(F.col("cells")[cell], F.lit(0)).alias("n_rows"))
     )
+    return attach(zeros, counts, cell).select(*cell, F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
 
 
 def counts_as_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

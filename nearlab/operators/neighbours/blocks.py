@@ -6,7 +6,7 @@ summed in doubles in feature order, so equal vectors are at distance exactly 0 a
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +16,10 @@ import pyarrow.compute as pc
 NEIGHBOURS_TYPE = "array<struct<distance:double,id:bigint,label:int>>"
 
 # Scores are computed for at most this many rows and pairs at a time, which keeps them in the processor's cache.
-_STRIP_ROWS = 8192
-_TILE_PAIRS = 262_144
+_STRIP_ROWS = 16_384
+_TILE_PAIRS = 524_288
 _LANES = 256
+_BUFFER_ELEMENTS = 64
 
 
 class Matches(NamedTuple):
@@ -33,7 +34,14 @@ class Matches(NamedTuple):
     def best(parts: Sequence[Matches], k: int) -> Matches:
         """Each query's `k` nearest pairs in order; ties go to the smaller id."""
         pairs = Matches(*map(np.concatenate, zip(*parts)))
-        order = np.lexsort((pairs.id, pairs.distance, pairs.query))
+        # One integer of query and single-precision distance sorts far faster than three keys; only its ties need those.
+        with np.errstate(over="ignore"):
+            coarse = pairs.query << 32 | pairs.distance.astype(np.float32).view(np.uint32)
+        order = np.argsort(coarse, kind="stable")
+        is_new = np.diff(coarse[order], prepend=-1, append=-1) != 0
+        in_a_tie = ~(is_new[:-1] & is_new[1:])
+        tied = order[in_a_tie]
+        order[in_a_tie] = tied[np.lexsort((pairs.id[tied], pairs.distance[tied], pairs.query[tied]))]
         query = pairs.query[order]
         kept = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
         return Matches(*(column[kept] for column in pairs))
@@ -67,6 +75,8 @@ class Block:
         if queries.shape[1] != self.vectors.shape[1]:
             raise ValueError(f"queries have {queries.shape[1]} features, but training rows {self.vectors.shape[1]}")
         with np.errstate(all="ignore"):
+            # With its usual buffer, NumPy copies broadcast operands of small blocks instead of using its scalar loops.
+            np.setbufsize(_BUFFER_ELEMENTS)
             if p not in self._screens:
                 self._screens[p] = (_ManhattanScreen if p == 1 else _EuclideanScreen)(self.vectors)
             codes, error, reach = self._screens[p].encode(queries, radius)
@@ -90,20 +100,23 @@ class Block:
         and much cheaper to find.
         """
 
-        def widen(score: np.ndarray) -> np.ndarray:
-            return (score + error) * (1 + screen.relative_error)
+        def widen(score: np.ndarray, among: np.ndarray | slice) -> np.ndarray:
+            return (score + error[among]) * (1 + screen.relative_error)
 
         lanes = min(len(self.vectors), max(_LANES, 4 * k))
-        limit, minima, hits = np.fmin(widen(reach), screen.top_score), screen.top_score, []
+        limit = np.fmin(widen(reach, slice(None)), screen.top_score)
+        minima, hits = np.full((len(codes), lanes), screen.top_score), []
         for start in range(0, len(self.vectors), _STRIP_ROWS):
             scores = screen.scores(codes, slice(start, start + _STRIP_ROWS))
-            width = scores.shape[1]
+            near = np.flatnonzero(scores.min(axis=1) <= limit)
+            scores, width = scores[near], scores.shape[1]
             if k <= lanes <= width:
-                in_lanes = scores[:, : width - width % lanes].reshape(len(codes), -1, lanes)
-                minima = np.minimum(in_lanes.min(axis=1), minima)
-                limit = np.fmin(limit, widen(widen(np.partition(minima, k - 1, axis=1)[:, k - 1])))
-            query, row = np.divmod(np.flatnonzero(scores <= limit.astype(scores.dtype)[:, None]), width)
-            hits.append((query, row + start, scores[query, row]))
+                in_lanes = scores[:, : width - width % lanes].reshape(len(near), width // lanes, lanes)
+                minima[near] = np.minimum(in_lanes.min(axis=1), minima[near])
+                kth = np.partition(minima[near], k - 1, axis=1)[:, k - 1]
+                limit[near] = np.fmin(limit[near], widen(widen(kth, near), near))
+            query, row = np.divmod(np.flatnonzero(scores <= limit[near, None].astype(scores.dtype)), width)
+            hits.append((near[query], row + start, scores[query, row]))
         query, row, score = map(np.concatenate, zip(*hits))
         close = score <= limit[query]
         return query[close], row[close]
@@ -121,7 +134,7 @@ class Block:
 class _EuclideanScreen:
     """Squared distances as one single-precision matrix product."""
 
-    top_score = float(np.finfo(np.float32).max)
+    top_score = np.finfo(np.float32).max
 
     def __init__(self, vectors: np.ndarray) -> None:
         self.origin = vectors.mean(axis=0)
@@ -146,14 +159,14 @@ class _EuclideanScreen:
 class _ManhattanScreen:
     """Distances on a 16-bit grid over the block's bounding box."""
 
-    top_score = np.iinfo(np.uint16).max
+    top_score = np.uint16(np.iinfo(np.uint16).max)
     relative_error = 0.0
 
     def __init__(self, vectors: np.ndarray) -> None:
         self.low, self.high = vectors.min(axis=0), vectors.max(axis=0)
-        spans = self.high - self.low
-        self.unit = max(spans.sum(), 2 * spans.max()) / (self.top_score - 1) or 1.0
+        self.unit = (self.high - self.low).sum() / (self.top_score - 1) or 1.0
         self.columns = np.ascontiguousarray(self._on_grid(vectors).T)
+        self.sums = self.columns.sum(axis=0, dtype=np.uint16)
 
     def encode(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The queries as `scores` takes them, the absolute error of their scores, and their radius as a score."""
@@ -164,16 +177,19 @@ class _ManhattanScreen:
         return self._on_grid(inside), error, (radius / self.unit - outside).clip(min=0)
 
     def scores(self, codes: np.ndarray, strip: slice) -> np.ndarray:
+        """By `|x - q| = 2 max(x, q) - x - q`. Only the steps in between can wrap around, which does no harm."""
         columns = self.columns[:, strip]
         total = np.zeros((len(codes), columns.shape[1]), np.uint16)
-        gap = np.empty(total.shape, np.int16)
+        larger = np.empty_like(total)
         for column, code in zip(columns, codes.T):
-            np.subtract(column, code[:, None], out=gap)
-            total += np.abs(gap, out=gap).view(np.uint16)
+            total += column.clip(code[:, None], self.top_score, out=larger)
+        total += total
+        total -= self.sums[strip]
+        total -= codes.sum(axis=1, dtype=np.uint16, keepdims=True)
         return total
 
     def _on_grid(self, vectors: np.ndarray) -> np.ndarray:
-        return np.nan_to_num((vectors - self.low) / self.unit).astype(np.int16)
+        return np.nan_to_num((vectors - self.low) / self.unit).astype(np.uint16)
 
 
 def split_by(codes: np.ndarray, n_codes: int) -> list[np.ndarray]:
@@ -181,12 +197,19 @@ def split_by(codes: np.ndarray, n_codes: int) -> list[np.ndarray]:
     return np.split(np.argsort(codes, kind="stable"), np.bincount(codes, minlength=n_codes).cumsum()[:-1])
 
 
-def groups_in(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """The rows of each value of the column `_group`."""
-    encoded = batch["_group"].dictionary_encode()
-    groups = encoded.dictionary.to_pylist()
-    for group, rows in zip(groups, split_by(encoded.indices.to_numpy(), len(groups))):
-        yield group, batch.take(rows)
+def groups_in(batches: Iterable[pa.RecordBatch], max_rows: int | None = None) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Cut each batch into pieces that have a single value in the column `_group`."""
+    for batch in filter(len, batches):
+        encoded = batch["_group"].dictionary_encode()
+        groups, step = encoded.dictionary.to_pylist(), max_rows or len(batch)
+        for group, rows in zip(groups, split_by(encoded.indices.to_numpy(), len(groups))):
+            for start in range(0, len(rows), step):
+                yield group, batch.take(rows[start : start + step])
+
+
+def whole_groups(table: pa.Table) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """All rows of each `_group`, in the table's order."""
+    return groups_in(table.combine_chunks().to_batches())
 
 
 def vectors_of(rows: pa.RecordBatch | pa.Table) -> np.ndarray:

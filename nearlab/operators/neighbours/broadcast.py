@@ -17,6 +17,7 @@ from nearlab.operators.neighbours.blocks import (
     groups_in,
     split_by,
     vectors_of,
+    whole_groups,
 )
 from nearlab.operators.neighbours.cells import SAMPLE_ROWS_PER_CELL, Cells, Layout
 
@@ -28,13 +29,13 @@ class BroadcastSearch:
         self.k = k
         self.layouts: dict[str, Layout] = {}
         groups = {}
-        for batch in train.toArrow().sort_by("_shuffle").combine_chunks().to_batches():
-            for group, rows in groups_in(batch):
-                columns = block_columns(rows)
-                sample = columns[0][: max(1, len(rows) // cell_rows) * SAMPLE_ROWS_PER_CELL]
-                layout = self.layouts[group] = Layout.fit(sample, len(rows))
-                members = split_by(Cells(layout.centres).home(columns[0]), len(layout.centres))
-                groups[group] = (layout.centres, [[column[inside] for column in columns] for inside in members])
+        for group, rows in whole_groups(train.toArrow()):
+            columns = block_columns(rows)
+            vectors, shuffled = columns[0], rows["_shuffle"].to_numpy().argsort()
+            sample = vectors[shuffled[: max(1, len(rows) // cell_rows) * SAMPLE_ROWS_PER_CELL]]
+            layout = self.layouts[group] = Layout.fit(sample, len(rows))
+            members = split_by(Cells(layout.centres).home(vectors), len(layout.centres))
+            groups[group] = (layout.centres, [[column[inside] for column in columns] for inside in members])
         self._groups = train.sparkSession.sparkContext.broadcast(groups)
 
     def search(self, queries: DataFrame, ps: Sequence[int], probes: int | None) -> DataFrame:
@@ -43,18 +44,17 @@ class BroadcastSearch:
 
         def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             opened = {}
-            for batch in batches:
-                for group, rows in groups_in(batch):
-                    if group not in groups.value:
-                        continue
-                    if group not in opened:
-                        centres, contents = groups.value[group]
-                        opened[group] = Cells(centres), [Block(*columns) for columns in contents]
-                    vectors = vectors_of(rows)
-                    for p in ps:
-                        neighbours = _nearest(*opened[group], vectors, k, p, probes).to_arrow(len(rows))
-                        columns = [*rows.select(carried).columns, np.full(len(rows), p, np.int32), neighbours]
-                        yield pa.record_batch(columns, [*carried, "p", "neighbours"])
+            for group, rows in groups_in(batches):
+                if group not in groups.value:
+                    continue
+                if group not in opened:
+                    centres, contents = groups.value[group]
+                    opened[group] = Cells(centres), [Block(*columns) for columns in contents]
+                vectors = vectors_of(rows)
+                for p in ps:
+                    neighbours = _nearest(*opened[group], vectors, k, p, probes).to_arrow(len(rows))
+                    columns = [*rows.select(carried).columns, np.full(len(rows), p, np.int32), neighbours]
+                    yield pa.record_batch(columns, [*carried, "p", "neighbours"])
 
         shape = queries.select(*carried, F.lit(0).alias("p"), F.lit(None).cast(NEIGHBOURS_TYPE).alias("neighbours"))
         return queries.mapInArrow(search_batches, shape.schema)

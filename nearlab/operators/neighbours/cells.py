@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from nearlab.operators.neighbours.blocks import Block, groups_in, split_by, vectors_of
+from nearlab.operators.neighbours.blocks import Block, split_by, vectors_of, whole_groups
 
 SAMPLE_ROWS_PER_CELL = 64
 _K_MEANS_STEPS = 6
@@ -94,17 +94,16 @@ def probes_for(recall: float, layouts: Mapping[str, Layout], queries: pa.Table,
     on the side of more cells. None means that the samples give no evidence, and no cell may be left out.
     """
     ranks: dict[int, list[np.ndarray]] = {p: [] for p in ps}
-    for batch in queries.combine_chunks().to_batches():
-        for group, rows in groups_in(batch):
-            if group not in layouts:
-                continue
-            centres, sample, n_rows = layouts[group]
-            cells, vectors = Cells(centres), vectors_of(rows)
-            block = Block(sample, np.arange(len(sample)), cells.home(sample), np.ones(len(sample), int))
-            rank_of_cell = cells.remoteness(vectors).argsort(axis=1).argsort(axis=1)
-            for p in ps:
-                near = block.nearest(vectors, math.ceil(k * len(sample) / n_rows), p, np.full(len(rows), np.inf))
-                ranks[p].append(rank_of_cell[near.query, near.label])
+    for group, rows in whole_groups(queries):
+        if group not in layouts:
+            continue
+        centres, sample, n_rows = layouts[group]
+        cells, vectors = Cells(centres), vectors_of(rows)
+        labelled_by_cell = Block(sample, np.arange(len(sample)), cells.home(sample), np.ones(len(sample), int))
+        rank_of_cell = cells.remoteness(vectors).argsort(axis=1).argsort(axis=1)
+        for p in ps:
+            near = labelled_by_cell.nearest(vectors, math.ceil(k * len(sample) / n_rows), p, np.full(len(rows), np.inf))
+            ranks[p].append(rank_of_cell[near.query, near.label])
     if not all(ranks.values()):
         return None
     # Two standard errors cover the luck of which queries were sampled.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearlab.operators.joins import first_per_key
-from nearlab.operators.neighbours.blocks import Block, Matches, block_columns, groups_in, vectors_of
+from nearlab.operators.neighbours.blocks import Block, Matches, block_columns, groups_in, vectors_of, whole_groups
 from nearlab.operators.neighbours.cells import SAMPLE_ROWS_PER_CELL, Cells, Layout
 from nearlab.operators.neighbours.limits import SearchLimits
 from nearlab.sources.scratch import checkpoint, settle, task_slots
@@ -23,6 +23,8 @@ _SEARCH = ["_query", "p"]
 _PAIRS = "_query bigint, p int, distance double, id bigint, label int"
 # Tiles differ in cost, so there are several tasks per core to even that out.
 _TASKS_PER_SLOT = 4
+# Searches are routed this many at a time, as each may list thousands of cells.
+_ROUTED_ROWS = 1024
 
 
 class ShuffledSearch:
@@ -64,11 +66,10 @@ class ShuffledSearch:
         centres = self._centres
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for group, part in groups_in(batch):
-                    laid_out = group in centres.value
-                    home = Cells(centres.value[group]).home(vectors_of(part)) if laid_out else np.zeros(len(part))
-                    yield part.append_column("_cell", pa.array(home.astype(np.int32)))
+            layouts = {group: Cells(points) for group, points in centres.value.items()}
+            for group, part in groups_in(batches):
+                home = layouts[group].home(vectors_of(part)) if group in layouts else np.zeros(len(part))
+                yield part.append_column("_cell", pa.array(home.astype(np.int32)))
 
         return rows.mapInArrow(place, rows.withColumn("_cell", F.lit(0)).schema)
 
@@ -78,13 +79,14 @@ class ShuffledSearch:
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             layouts = {group: Cells(points) for group, points in centres.value.items()}
-            for batch in batches:
-                for group, rows in groups_in(batch):
-                    for p, part in _metrics_in(rows) if group in layouts else ():
-                        home, radius = part["_cell"].to_numpy(), part["_radius"].to_numpy()
-                        query, cell = layouts[group].within_reach(vectors_of(part), home, radius, p, probes)
-                        offsets = np.searchsorted(query, np.arange(len(part) + 1)).astype(np.int32)
-                        yield part.append_column("_cells", pa.ListArray.from_arrays(offsets, cell.astype(np.int32)))
+            for group, rows in groups_in(batches, _ROUTED_ROWS):
+                if group not in layouts:
+                    continue
+                for p, part in _metrics_in(rows):
+                    home, radius = part["_cell"].to_numpy(), part["_radius"].to_numpy()
+                    query, cell = layouts[group].within_reach(vectors_of(part), home, radius, p, probes)
+                    offsets = np.searchsorted(query, np.arange(len(part) + 1)).astype(np.int32)
+                    yield part.append_column("_cells", pa.ListArray.from_arrays(offsets, cell.astype(np.int32)))
 
         return searches.mapInArrow(route, searches.withColumn("_cells", F.lit(None).cast("array<int>")).schema)
 
@@ -138,11 +140,7 @@ def _fit_layouts(train: DataFrame, cell_rows: int) -> dict[str, Layout]:
     large = settle(train.groupBy("_group").agg(F.count("*").alias("_size")).where(F.col("_size") >= 2 * cell_rows))
     sampled = train.where(F.pmod("_shuffle", F.lit(cell_rows)) < SAMPLE_ROWS_PER_CELL).join(large, "_group")
     sample = sampled.select("_group", "_size", "_shuffle", "features").toArrow().sort_by("_shuffle")
-    return {
-        group: Layout.fit(vectors_of(rows), rows["_size"][0].as_py())
-        for batch in sample.combine_chunks().to_batches()
-        for group, rows in groups_in(batch)
-    }
+    return {group: Layout.fit(vectors_of(rows), rows["_size"][0].as_py()) for group, rows in whole_groups(sample)}
 
 
 def _salts(count: str) -> Column:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearlab.operators.joins import attach
-from nearlab.sources.scratch import checkpoint, settle
+from nearlab.sources.scratch import checkpoint
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -43,11 +44,12 @@ def sorted_slices(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
 def dense_row_index(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Add `row_index`, which numbers the rows from 0 without gaps in the total order `order_by`."""
     rows = sorted_slices(df, order_by)
-    # The window runs over one row per slice, not over the data.
-    start = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
-    starts = settle(rows.groupBy("_slice").count().select("_slice", start.alias("_start")))
+    # One count per partition is all that is gathered and broadcast.
+    sizes = rows.groupBy("_slice").count().toArrow().sort_by("_slice")
+    before = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
+    starts = df.sparkSession.createDataFrame(pa.table({"_slice": sizes["_slice"], "_start": before}))
     return (
-        attach(rows, starts, ["_slice"])
+        rows.join(F.broadcast(starts), "_slice")
         .withColumn("row_index", F.col("_start") + F.col("_offset"))
         .drop("_slice", "_offset", "_start")
     )

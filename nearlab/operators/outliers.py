@@ -131,7 +131,9 @@ class Fences:
 
     def count_outside(self, df: DataFrame) -> DataFrame:
         """`table`, with the number of each feature's values in `df` that are not finite, below and above its fences."""
-        return self._tally(self.screen(df, pack(self.features)).select(*self.by, F.inline_outer("failures")))
+        values = self._with_limits(df).select("*", F.posexplode(pack(self.features)).alias("_position", "_value"))
+        reason = _reason(F.col("_value"), F.col("_limits")[F.col("_position")])
+        return self._tally(values.select(*self.by, name_at("_position", self.features).alias("feature"), reason.alias("reason")))
 
     def trace(self, df: DataFrame) -> DataFrame:
         """`table` of sequential fences, with the rows of `df` that enter each step, fall at it, and leave it."""
@@ -148,7 +150,8 @@ class Fences:
 
     def _tally(self, failures: DataFrame) -> DataFrame:
         keys = [*self.by, "feature"]
-        counts = failures.groupBy(*keys).agg(*(F.count_if(F.col("reason") == why).alias(f"n_{why}") for why in REASONS))
+        per_reason = (F.count_if(F.col("reason") == why).alias(f"n_{why}") for why in REASONS)
+        counts = failures.groupBy(*keys).agg(*per_reason)
         return (
             self.table()
             .unionByName(counts, allowMissingColumns=True)

@@ -27,6 +27,7 @@ def resumable_cv_scores(
         splits = kfold_expand(store.stage("folds", lambda: assign_folds(rows, protocol)), protocol.folds)
         store.save(_part(fold), split_scores(splits.where(F.col("fold") == fold), "fold", protocol))
 
+    store.reserve(protocol)
     missing = [fold for fold in range(1, protocol.folds + 1) if not store.has(_part(fold))]
     together(store.spark, *(partial(score, fold) for fold in missing[:max_folds]))
     return store.load_parts("scores")

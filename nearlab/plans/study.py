@@ -34,6 +34,7 @@ class Study:
     """
 
     def __init__(self, patients: DataFrame, store: Store, protocol: Protocol = Protocol()) -> None:
+        store.reserve(protocol)
         self.store = store
         self.protocol = protocol
         self.features = protocol.features

@@ -25,7 +25,8 @@ _MODEL = ["study_id", *CONFIG]
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout confusion matrix of every study and configuration."""
-    return metrics.confusion_matrix(holdout_rows(read_table(spark, data_dir, "tuning_log")), F.lit([0, 1]), _MODEL)
+    counts = metrics.confusion_counts(holdout_rows(read_table(spark, data_dir, "tuning_log")), _MODEL)
+    return metrics.counts_as_matrix(counts, _MODEL)
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,9 +60,10 @@ def stream_knn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scan request paired with each diagnosis reported for its patient within two weeks."""
-    store = Store.scratch(spark, "pairs")
-    requests, reports = (stream_table(spark, data_dir, table) for table in ("scan_requests", "pathology_reports"))
-    labels.pair_with_reports(requests, reports, store).awaitTermination()
+    store, tables = Store.scratch(spark, "pairs"), ("scan_requests", "pathology_reports")
+    busy = labels.busy_patients(*(read_table(spark, data_dir, table) for table in tables))
+    requests, reports = (stream_table(spark, data_dir, table) for table in tables)
+    labels.pair_with_reports(requests, reports, busy, store).awaitTermination()
     return labels.PAIRS.read(store)
 
 

@@ -1,4 +1,4 @@
-"""Looking at folders through Hadoop, so that they can be on any file system that Spark reads."""
+"""Reaching folders through Hadoop, so that they can be on any file system that Spark reads."""
 
 from __future__ import annotations
 
@@ -12,6 +12,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
 def mounted_path(spark: SparkSession, folder: str) -> str | None:
     """The operating system's name for `folder`, or None if it lies in HDFS or an object store."""
     file_system, path = _locate(spark, folder)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearlab.sources.folders import matching_paths
+from nearlab.sources.folders import make_folder, matching_paths
 from nearlab.sources.scratch import scratch_folder
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -36,9 +37,12 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def section(self, name: str) -> Store:
-        """The store in a subfolder."""
-        return Store(self.spark, self.path(name))
+    def reserve(self, settings: object) -> None:
+        """Tie the store to a job's settings, so that a run with other settings cannot pick up its stages."""
+        marker = "_settings-" + hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
+        if not all(path.endswith(marker) for path in matching_paths(self.spark, self.path("_settings-*"))):
+            raise ValueError(f"{self.folder} holds the results of a run with other settings; choose a new folder")
+        make_folder(self.spark, self.path(marker))
 
     def has(self, table: str) -> bool:
         return bool(self._finished(table))

@@ -18,36 +18,56 @@ from nearlab.streaming.tables import AppendTable, UpsertTable
 PAIRS = AppendTable("pairs")
 CURRENT_LABELS = UpsertTable("labels", ("id",))
 
+_SALTS_PER_TASK = 2
+
+
+def busy_patients(requests: DataFrame, reports: DataFrame) -> DataFrame:
+    """From past requests and reports: the ids too frequent for one task, with their `request_salts` and `report_salts`.
+
+    There are at most `_SALTS_PER_TASK` such ids per shuffle partition and side, so the result is safe to broadcast.
+    """
+    salts_in_all = _SALTS_PER_TASK * int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def busy(rows: DataFrame, salts: str) -> DataFrame:
+        share = F.col("count") / rows.select(F.count("*")).scalar()
+        per_id = rows.groupBy("id").count().select("id", F.ceil(share * salts_in_all).cast("int").alias(salts))
+        return per_id.where(F.col("id").isNotNull() & (F.col(salts) > 1))
+
+    return busy(requests, "request_salts").join(busy(reports, "report_salts"), "id", "full")
+
 
 def pair_with_reports(
-    requests: DataFrame, reports: DataFrame, store: Store, days: int = 14, salts: int = 8, every: str | None = None
+    requests: DataFrame, reports: DataFrame, busy: DataFrame, store: Store, days: int = 14, every: str | None = None
 ) -> StreamingQuery:
     """Append to `PAIRS` each request with every diagnosis reported for its patient up to `days` later.
 
-    Either side may arrive first, and arbitrarily late. The join key holds the period of `days` days besides the id, so
-    a much-tested patient's requests meet only the reports near them in time, and a salt, so they are spread over
-    `salts` tasks. Both are part of the stored state and must stay the same when the job is resumed.
+    Either side may arrive first, and arbitrarily late. Besides the id, the join key holds the period of `days` days,
+    so a much-tested patient's requests meet only the reports near them in time. The ids in `busy`, a result of
+    `busy_patients`, are also salted over many tasks. The first run's `busy` is stored and holds for all later ones.
     """
+    salts = F.broadcast(store.stage("busy_patients", lambda: busy))
 
     def period(time: str) -> Column:
         return F.floor(F.unix_date(F.to_date(time)) / days)
 
-    asked = (
-        requests.where(F.col("id").isNotNull())
-        .select("request_id", "id", "requested_at")
-        .dropDuplicates(["request_id"])
-        .withColumn("salt", F.pmod(F.hash("request_id"), F.lit(salts)))
-        .withColumn("period", F.explode(F.array(period("requested_at"), period("requested_at") + 1)))
-    )
-    reported = (
-        usable_reports(reports)
-        .dropDuplicates(["report_id"])
-        .withColumn("period", period("reported_at"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
+    def salted(rows: DataFrame, side: str, other_side: str) -> DataFrame:
+        """Each distinct row gets one of its own side's salts, and is copied to all of the other side's."""
+        return (
+            rows.dropDuplicates([f"{side}_id"])
+            .join(salts, "id", "left")
+            .fillna(1, ["request_salts", "report_salts"])
+            .withColumn(f"{side}_salt", F.pmod(F.hash(f"{side}_id"), F.col(f"{side}_salts")))
+            .withColumn(f"{other_side}_salt", F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_salts") - 1)))
+            .drop("request_salts", "report_salts")
+        )
+
+    named = requests.where(F.col("id").isNotNull()).select("request_id", "id", "requested_at")
+    own_and_next = F.explode(F.array(period("requested_at"), period("requested_at") + 1))
+    asked = salted(named, "request", "report").withColumn("period", own_and_next)
+    reported = salted(usable_reports(reports), "report", "request").withColumn("period", period("reported_at"))
     wait = F.col("reported_at") - F.col("requested_at")
     pairs = (
-        asked.join(reported, ["id", "period", "salt"])
+        asked.join(reported, ["id", "period", "request_salt", "report_salt"])
         .where(wait.between(F.lit(timedelta(0)), F.lit(timedelta(days=days))))
         .select("request_id", "report_id", "id", "label", wait.cast("bigint").alias("wait_seconds"))
     )

@@ -56,6 +56,8 @@ def test_a_search_computes_only_the_folds_that_it_lacks(spark, odd_dir, store):
     resumed = resumable_cv_scores(rows, Store(spark, store.folder), protocol)
     assert versions(store) == {"folds/v000001", "scores/fold-1/v000001", "scores/fold-2/v000002", "scores/fold-3/v000001"}
     assert rows_of(resumed) == rows_of(cv_scores(rows, protocol))
+    with pytest.raises(ValueError, match="other settings"):
+        resumable_cv_scores(rows, store, Protocol())
 
 
 def test_pruning_every_feature_leaves_only_the_full_search(spark, odd_dir, store):

@@ -55,9 +55,9 @@ def test_low_precision_scores_never_lose_a_neighbour(vectors, queries, k, p):
 @pytest.mark.parametrize("outlier", [1.0, 1e9])
 def test_blocks_of_many_strips(p, outlier):
     random = np.random.default_rng(p)
-    vectors, queries = clusters(random, 16_500).round(1), clusters(random, 40).round(1)
+    vectors, queries = clusters(random, 32_900).round(1), clusters(random, 40).round(1)
     vectors[5] *= outlier
-    assert block_search(vectors, queries, 30, p) == [brute_force(query, vectors, range(16_500), 30, p) for query in queries]
+    assert block_search(vectors, queries, 30, p) == [brute_force(query, vectors, range(32_900), 30, p) for query in queries]
 
 
 @pytest.mark.parametrize("p", [1, 2])

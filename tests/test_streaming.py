@@ -17,6 +17,7 @@ from nearlab.queries.inputs import labelled_specimens
 from nearlab.sources.tables import read_table, stream_table
 from nearlab.streaming import files, labels, monitors, scoring, searches
 from tests.compare import assert_same_table, rows_of, run_sql
+from tests.odd_tables import CONTROL_ID
 
 INSTALMENTS = 3
 
@@ -99,12 +100,14 @@ def test_each_request_is_answered_once(spark, odd_dir, store, deliver):
     assert_same_table(scoring.ANSWERS.read(store).toArrow(), run_sql(streams_sql.STREAM_KNN_SCORING, odd_dir))
 
 
-def test_pairs_form_whichever_side_comes_first(odd_dir, store, deliver):
+def test_pairs_form_whichever_side_comes_first(spark, odd_dir, store, deliver, landing):
     def start_job(instalment: int):
         requests, reports = deliver("scan_requests", instalment), deliver("pathology_reports", instalment)
-        return labels.pair_with_reports(requests, reports, store)
+        so_far = (read_table(spark, str(landing), table) for table in ("scan_requests", "pathology_reports"))
+        return labels.pair_with_reports(requests, reports, labels.busy_patients(*so_far), store)
 
     run_with_stops(store, start_job)
+    assert (CONTROL_ID,) in rows_of(store.load("busy_patients").dropna(), "id")
     assert_same_table(labels.PAIRS.read(store).toArrow(), run_sql(streams_sql.STREAM_ATTACH_LABELS, odd_dir))
 
 
