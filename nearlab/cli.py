@@ -49,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--out", help="a new folder to write the whole result to")
 
     for job in (study, explore, prepare, ingest, fit):
-        job.add_argument("--features", nargs="+", help="the feature columns; for CSV files, by default all but id and diagnosis")
+        job.add_argument("--features", nargs="+", help="for CSV files, by default all columns but id and diagnosis")
     for job in (study, explore, prepare, fit):
         job.add_argument("--seed", type=int, default=SEED)
         job.add_argument("--max-k", type=int, default=MAX_NEIGHBOURS, help="the most neighbours to try")

@@ -55,5 +55,5 @@ def canonical_text(cells: Column) -> Column:
 
 
 def fingerprint(cells: Column) -> Column:
-    """The SHA-256 of an array of text cells. It stands in for a long record when records are shuffled to be compared."""
+    """The SHA-256 of an array of text cells. It stands in for a long record that is shuffled only to be compared."""
     return F.unhex(F.sha2(F.to_json(canonical_text(cells)), 256))

@@ -46,6 +46,11 @@ def nan_to_null(vector: Column) -> Column:
     return F.transform(vector, lambda value: F.when(~F.isnan(value), value))
 
 
+def value_hash(*columns: str) -> list[Column]:
+    """Two 64-bit hashes that together stand for the values of `columns`, which must hold no null. 0.0 equals -0.0."""
+    return [F.xxhash64(F.lit(half), *columns) for half in range(2)]
+
+
 def rescale(vector: Column, origins: Column, units: Column) -> Column:
     """`(x - origin) / unit` per element."""
     return F.zip_with(F.zip_with(vector, origins, lambda x, origin: x - origin), units, lambda x, unit: x / unit)

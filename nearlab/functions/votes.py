@@ -27,16 +27,21 @@ def ballots(neighbours: Column, weight: str) -> Column:
     )
 
 
-def tally(cast: Column, label: Column | int | None = None) -> Column:
+def tally(votes: Column, label: Column | int | None = None) -> Column:
     """The weight of the ballots for `label`, or of all ballots."""
-    counted = cast if label is None else F.filter(cast, lambda ballot: ballot["label"] == label)
+    counted = votes if label is None else F.filter(votes, lambda ballot: ballot["label"] == label)
     return F.aggregate(counted, F.lit(0.0), lambda total, ballot: total + ballot["weight"])
 
 
-def winner(cast: Column) -> Column:
+def share(votes: Column, label: int) -> Column:
+    """The part of all the weight that goes to `label`."""
+    return tally(votes, label) / tally(votes)
+
+
+def winner(votes: Column) -> Column:
     """The label with the most weight, among any number of classes. A tie goes to the smallest label."""
     standings = F.transform(
-        F.array_distinct(cast["label"]), lambda label: F.struct(-tally(cast, label), label.alias("label"))
+        F.array_distinct(votes["label"]), lambda label: F.struct(-tally(votes, label), label.alias("label"))
     )
     return F.array_min(standings)["label"]
 

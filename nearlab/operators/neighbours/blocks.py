@@ -6,13 +6,15 @@ summed in doubles in feature order, so equal vectors are at distance exactly 0 a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from nearlab.operators.neighbours.screens import EuclideanScreen, ManhattanScreen, Screen
+
 NEIGHBOURS_TYPE = "array<struct<distance:double,id:bigint,label:int>>"
 
 # Scores are computed for at most this many rows and pairs at a time, which keeps them in the processor's cache.
@@ -68,7 +70,7 @@ class Block:
 
     def __init__(self, vectors: np.ndarray, ids: np.ndarray, labels: np.ndarray, draws: np.ndarray) -> None:
         self.vectors, self.ids, self.labels, self.draws = vectors, ids, labels, draws
-        self._screens: dict[int, _ManhattanScreen | _EuclideanScreen] = {}
+        self._screens: dict[int, Screen] = {}
 
     def nearest(self, queries: np.ndarray, k: int, p: int, radius: np.ndarray) -> Matches:
         """Each query's `k` nearest rows among those no further away than its `radius`."""
@@ -78,7 +80,7 @@ class Block:
             # With its usual buffer, NumPy copies broadcast operands of small blocks instead of using its scalar loops.
             np.setbufsize(_BUFFER_ELEMENTS)
             if p not in self._screens:
-                self._screens[p] = (_ManhattanScreen if p == 1 else _EuclideanScreen)(self.vectors)
+                self._screens[p] = (ManhattanScreen if p == 1 else EuclideanScreen)(self.vectors)
             codes, error, reach = self._screens[p].encode(queries, radius)
             found, step = [], _TILE_PAIRS // min(len(self.vectors), _STRIP_ROWS)
             for start in range(0, len(queries), step):
@@ -92,7 +94,7 @@ class Block:
         return Matches(*map(np.concatenate, zip(*found)))
 
     def _shortlist(
-        self, screen: _ManhattanScreen | _EuclideanScreen, codes: np.ndarray, error: np.ndarray, reach: np.ndarray, k: int
+        self, screen: Screen, codes: np.ndarray, error: np.ndarray, reach: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The (query, row) pairs that the scores cannot rule out.
 
@@ -131,87 +133,11 @@ class Block:
         return total if p == 1 else np.sqrt(total)
 
 
-class _EuclideanScreen:
-    """Squared distances as one single-precision matrix product."""
-
-    top_score = np.finfo(np.float32).max
-
-    def __init__(self, vectors: np.ndarray) -> None:
-        self.origin = vectors.mean(axis=0)
-        centred = vectors - self.origin
-        self.unit = np.abs(centred).max() or 1.0
-        rows = np.nan_to_num(centred / self.unit)
-        self.columns = np.vstack([-2 * rows.T, (rows * rows).sum(axis=1), np.ones(len(rows))]).astype(np.float32)
-        self.relative_error = 3 * (vectors.shape[1] + 8) * float(np.finfo(np.float32).eps)
-
-    def encode(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The queries as `scores` takes them, the absolute error of their scores, and their radius as a score."""
-        # A query that needs clipping is so far out that its error admits every row anyway.
-        rows = np.nan_to_num((queries - self.origin) / self.unit).clip(-1e15, 1e15)
-        norms = (rows * rows).sum(axis=1)
-        codes = np.column_stack([rows, np.ones(len(rows)), norms]).astype(np.float32)
-        return codes, norms * self.relative_error + 1e-30, (radius / self.unit) ** 2
-
-    def scores(self, codes: np.ndarray, strip: slice) -> np.ndarray:
-        return codes @ self.columns[:, strip]
-
-
-class _ManhattanScreen:
-    """Distances on a 16-bit grid over the block's bounding box."""
-
-    top_score = np.uint16(np.iinfo(np.uint16).max)
-    relative_error = 0.0
-
-    def __init__(self, vectors: np.ndarray) -> None:
-        self.low, self.high = vectors.min(axis=0), vectors.max(axis=0)
-        self.unit = (self.high - self.low).sum() / (self.top_score - 1) or 1.0
-        self.columns = np.ascontiguousarray(self._on_grid(vectors).T)
-        self.sums = self.columns.sum(axis=0, dtype=np.uint16)
-
-    def encode(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The queries as `scores` takes them, the absolute error of their scores, and their radius as a score."""
-        # The way from a query to the box is part of its way to every row, so the scores leave it out.
-        inside = queries.clip(self.low, self.high)
-        outside = np.abs(queries - inside).sum(axis=1) / self.unit
-        error = (queries.shape[1] + 1) * (1 + outside * 1e-15)
-        return self._on_grid(inside), error, (radius / self.unit - outside).clip(min=0)
-
-    def scores(self, codes: np.ndarray, strip: slice) -> np.ndarray:
-        """By `|x - q| = 2 max(x, q) - x - q`. Only the steps in between can wrap around, which does no harm."""
-        columns = self.columns[:, strip]
-        total = np.zeros((len(codes), columns.shape[1]), np.uint16)
-        larger = np.empty_like(total)
-        for column, code in zip(columns, codes.T):
-            total += column.clip(code[:, None], self.top_score, out=larger)
-        total += total
-        total -= self.sums[strip]
-        total -= codes.sum(axis=1, dtype=np.uint16, keepdims=True)
-        return total
-
-    def _on_grid(self, vectors: np.ndarray) -> np.ndarray:
-        return np.nan_to_num((vectors - self.low) / self.unit).astype(np.uint16)
-
-
 def split_by(codes: np.ndarray, n_codes: int) -> list[np.ndarray]:
     """The positions that hold each of the codes 0 to `n_codes` - 1."""
     return np.split(np.argsort(codes, kind="stable"), np.bincount(codes, minlength=n_codes).cumsum()[:-1])
 
 
-def groups_in(batches: Iterable[pa.RecordBatch], max_rows: int | None = None) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Cut each batch into pieces that have a single value in the column `_group`."""
-    for batch in filter(len, batches):
-        encoded = batch["_group"].dictionary_encode()
-        groups, step = encoded.dictionary.to_pylist(), max_rows or len(batch)
-        for group, rows in zip(groups, split_by(encoded.indices.to_numpy(), len(groups))):
-            for start in range(0, len(rows), step):
-                yield group, batch.take(rows[start : start + step])
-
-
-def whole_groups(table: pa.Table) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """All rows of each `_group`, in the table's order."""
-    return groups_in(table.combine_chunks().to_batches())
-
-
 def vectors_of(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     """The column `features` as a matrix."""
     features = rows["features"]

@@ -6,53 +6,47 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearlab.operators.neighbours.blocks import (
-    NEIGHBOURS_TYPE,
-    Block,
-    Matches,
-    block_columns,
-    groups_in,
-    split_by,
-    vectors_of,
-    whole_groups,
-)
-from nearlab.operators.neighbours.cells import SAMPLE_ROWS_PER_CELL, Cells, Layout
+from nearlab.operators.neighbours.blocks import NEIGHBOURS_TYPE, Block, Matches, block_columns, split_by, vectors_of
+from nearlab.operators.neighbours.cells import SAMPLE_ROWS_PER_CELL, Cells
+from nearlab.operators.neighbours.limits import SearchLimits
 
 
 class BroadcastSearch:
     """Every task holds all cells, and takes its queries through their home cells and then the others within reach."""
 
-    def __init__(self, train: DataFrame, k: int, cell_rows: int) -> None:
-        self.k = k
-        self.layouts: dict[str, Layout] = {}
+    def __init__(self, train: DataFrame, k: int, recall: float, limits: SearchLimits) -> None:
+        self.k, self.recall = k, recall
         groups = {}
-        for group, rows in whole_groups(train.toArrow()):
+        for group, rows in _groups_in(train.toArrow().combine_chunks()):
             columns = block_columns(rows)
             vectors, shuffled = columns[0], rows["_shuffle"].to_numpy().argsort()
-            sample = vectors[shuffled[: max(1, len(rows) // cell_rows) * SAMPLE_ROWS_PER_CELL]]
-            layout = self.layouts[group] = Layout.fit(sample, len(rows))
-            members = split_by(Cells(layout.centres).home(vectors), len(layout.centres))
-            groups[group] = (layout.centres, [[column[inside] for column in columns] for inside in members])
+            n_cells = max(1, len(rows) // limits.rows_per_cell(recall))
+            cells = Cells.fit(vectors[shuffled[: n_cells * SAMPLE_ROWS_PER_CELL]], len(rows))
+            members = split_by(cells.home(vectors), len(cells))
+            contents = [[column[inside] for column in columns] for inside in members]
+            groups[group] = (cells.centres, cells.sample, cells.n_rows), contents
+        # Plain arrays, because executors unpickle a broadcast without this package's classes at hand.
         self._groups = train.sparkSession.sparkContext.broadcast(groups)
 
-    def search(self, queries: DataFrame, ps: Sequence[int], probes: int | None) -> DataFrame:
-        k, groups = self.k, self._groups
+    def search(self, queries: DataFrame, ps: Sequence[int]) -> DataFrame:
+        k, recall, groups = self.k, self.recall, self._groups
         carried = [name for name in queries.columns if name not in ("_group", "features")]
 
         def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             opened = {}
-            for group, rows in groups_in(batches):
+            for group, rows in (piece for batch in batches for piece in _groups_in(batch)):
                 if group not in groups.value:
                     continue
                 if group not in opened:
-                    centres, contents = groups.value[group]
-                    opened[group] = Cells(centres), [Block(*columns) for columns in contents]
+                    division, contents = groups.value[group]
+                    opened[group] = Cells(*division), [Block(*columns) for columns in contents]
                 vectors = vectors_of(rows)
                 for p in ps:
-                    neighbours = _nearest(*opened[group], vectors, k, p, probes).to_arrow(len(rows))
+                    neighbours = _nearest(*opened[group], vectors, k, p, recall).to_arrow(len(rows))
                     columns = [*rows.select(carried).columns, np.full(len(rows), p, np.int32), neighbours]
                     yield pa.record_batch(columns, [*carried, "p", "neighbours"])
 
@@ -60,18 +54,24 @@ class BroadcastSearch:
         return queries.mapInArrow(search_batches, shape.schema)
 
 
-def _nearest(cells: Cells, blocks: list[Block], vectors: np.ndarray, k: int, p: int, probes: int | None) -> Matches:
-    def visit(query: np.ndarray, cell: np.ndarray, radius: np.ndarray) -> Iterator[Matches]:
-        for block, pairs in zip(blocks, split_by(cell, len(blocks))):
-            if len(pairs) and len(block.ids):
-                visitors = query[pairs]
-                found = block.nearest(vectors[visitors], k, p, radius[visitors])
+def _nearest(cells: Cells, blocks: list[Block], queries: np.ndarray, k: int, p: int, recall: float) -> Matches:
+    def visit(chosen: np.ndarray, radius: np.ndarray) -> Iterator[Matches]:
+        for block, visitors in zip(blocks, map(np.flatnonzero, chosen.T)):
+            if len(visitors) and len(block.ids):
+                found = block.nearest(queries[visitors], k, p, radius[visitors])
                 yield found._replace(query=visitors[found.query])
 
-    anywhere = np.full(len(vectors), np.inf)
+    anywhere = np.full(len(queries), np.inf)
     if len(blocks) == 1:
-        return blocks[0].nearest(vectors, k, p, anywhere)
-    home = cells.home(vectors)
-    at_home = Matches.best(list(visit(np.arange(len(vectors)), home, anywhere)), k)
-    radius = at_home.radius(len(vectors), k)
-    return Matches.best([at_home, *visit(*cells.within_reach(vectors, home, radius, p, probes), radius)], k)
+        return blocks[0].nearest(queries, k, p, anywhere)
+    is_home = cells.home(queries)[:, None] == np.arange(len(cells))
+    at_home = Matches.best(list(visit(is_home, anywhere)), k)
+    radius = at_home.radius(len(queries), k)
+    return Matches.best([at_home, *visit(cells.within_reach(queries, radius, k, p, recall) & ~is_home, radius)], k)
+
+
+def _groups_in(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[str, pa.RecordBatch | pa.Table]]:
+    """The rows of each value of the column `_group`."""
+    groups = pc.unique(rows["_group"])
+    members = split_by(pc.index_in(rows["_group"], groups).to_numpy(), len(groups))
+    return zip(groups.to_pylist(), map(rows.take, members))

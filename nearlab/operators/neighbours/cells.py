@@ -3,113 +3,102 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from nearlab.operators.neighbours.blocks import Block, split_by, vectors_of, whole_groups
+from nearlab.operators.neighbours.blocks import Block, split_by
 
 SAMPLE_ROWS_PER_CELL = 64
+
 _K_MEANS_STEPS = 6
+# A centre with fewer sampled rows is dropped: a query whose home holds less than k rows has to search everywhere.
+_MIN_SAMPLE_ROWS = 8
 _CHUNK_ROWS = 1024
+# Fewer queries than this say too little about how many cells they need, so they are searched exactly.
+_MIN_TRIAL_QUERIES = 32
 
 
 class Cells:
-    """The regions around a set of centres. A training row belongs to the cell of its nearest centre."""
+    """The regions around a set of `centres`. A training row belongs to the cell of its nearest centre.
+
+    `sample` is a uniform sample of the `n_rows` training rows that the cells divide.
+    """
 
-    def __init__(self, centres: np.ndarray) -> None:
+    def __init__(self, centres: np.ndarray, sample: np.ndarray, n_rows: int) -> None:
+        self.centres, self.sample, self.n_rows = centres, sample, n_rows
         self._origin = centres.mean(axis=0)
-        self._centres = centres - self._origin
-        self._norms = (self._centres**2).sum(axis=1)
+        self._offsets = centres - self._origin
+        self._norms = (self._offsets**2).sum(axis=1)
         self._slopes: dict[tuple[int, int], np.ndarray] = {}
 
+    @classmethod
+    def fit(cls, sample: np.ndarray, n_rows: int) -> Cells:
+        """Place one centre per `SAMPLE_ROWS_PER_CELL` sampled rows by k-means. The sample must be in random order."""
+        cells = cls(sample[: max(1, round(len(sample) / SAMPLE_ROWS_PER_CELL))], sample, n_rows)
+        for _ in range(_K_MEANS_STEPS if len(cells) > 1 else 0):
+            members = split_by(cells.home(sample), len(cells))
+            centres = [sample[rows].mean(axis=0) for rows in members if len(rows) >= _MIN_SAMPLE_ROWS]
+            cells = cls(np.stack(centres), sample, n_rows)
+        return cells
+
     def __len__(self) -> int:
-        return len(self._centres)
+        return len(self.centres)
 
     def home(self, vectors: np.ndarray) -> np.ndarray:
         """The cell that each vector lies in."""
-        return np.concatenate([self.remoteness(vectors[part]).argmin(axis=1) for part in _chunks(len(vectors))])
+        return np.concatenate([self._remoteness(vectors[part]).argmin(axis=1) for part in _chunks(len(vectors))])
 
-    def remoteness(self, vectors: np.ndarray) -> np.ndarray:
-        """The squared distance from each vector to each centre, but for a constant per vector."""
-        with np.errstate(all="ignore"):
-            return self._norms - 2 * (vectors - self._origin) @ self._centres.T
-
-    def within_reach(
-        self, vectors: np.ndarray, home: np.ndarray, radius: np.ndarray, p: int, probes: int | None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The (query, cell) pairs, in order of query, where a cell other than `home` may hold a row within `radius`.
+    def within_reach(self, queries: np.ndarray, radius: np.ndarray, k: int, p: int, recall: float) -> np.ndarray:
+        """At [query, cell]: whether the cell may hold a row within the query's `radius`.
 
-        A cell lies wholly behind the plane halfway between its centre and the home centre, so it is out of reach if
-        that plane is. With `probes`, a query whose radius is known also leaves out all but that many nearest cells.
+        A cell lies wholly behind the plane halfway between its centre and the query's home centre, so it is out of
+        reach if that plane is. With a `recall` below 1, a query whose radius is known also leaves out all but its
+        nearest few cells.
         """
-        pairs = []
-        for part in _chunks(len(vectors)):
-            remoteness, limit = self.remoteness(vectors[part]), radius[part, None]
-            slopes = np.stack([self._slope(cell, p) for cell in home[part]])
+        probes = self._probes(queries, k, p, recall)
+        reachable = np.empty((len(queries), len(self)), bool)
+        for part in _chunks(len(queries)):
+            remoteness, limit = self._remoteness(queries[part]), radius[part, None]
+            slopes = np.stack([self._slope(home, p) for home in remoteness.argmin(axis=1)])
             with np.errstate(all="ignore"):
-                lead = remoteness - np.take_along_axis(remoteness, home[part, None], axis=1)
-                extent = np.abs(vectors[part] - self._origin).sum(axis=1, keepdims=True) + limit
-                excluded = lead > slopes * limit + 1e-9 * (extent**2 + self._norms.max())
-            if probes is not None and probes < len(self):
+                extent = np.abs(queries[part] - self._origin).sum(axis=1, keepdims=True) + limit
+                rounding = 1e-9 * (extent**2 + self._norms.max())
+                excluded = remoteness - remoteness.min(axis=1, keepdims=True) > slopes * limit + rounding
+            if probes < len(self):
                 last_probe = np.partition(remoteness, probes - 1, axis=1)[:, probes - 1, None]
                 excluded |= (remoteness > last_probe) & np.isfinite(limit)
-            np.put_along_axis(excluded, home[part, None], True, axis=1)
-            query, cell = np.nonzero(~excluded)
-            pairs.append((query + part.start, cell))
-        query, cell = map(np.concatenate, zip(*pairs))
-        return query, cell
+            reachable[part] = ~excluded
+        return reachable
+
+    def _probes(self, queries: np.ndarray, k: int, p: int, recall: float) -> int:
+        """How many of their nearest cells the queries must search to find `recall` of their `k` neighbours.
+
+        Some of them are tried on the sample. Their neighbours there lie no nearer than the true ones, so the answer
+        errs on the side of more cells.
+        """
+        if recall == 1 or len(queries) < _MIN_TRIAL_QUERIES:
+            return len(self)
+        trial = queries[:: math.ceil(len(queries) / _CHUNK_ROWS)]
+        size = len(self.sample)
+        labelled_by_cell = Block(self.sample, np.arange(size), self.home(self.sample), np.ones(size, int))
+        near = labelled_by_cell.nearest(trial, math.ceil(k * size / self.n_rows), p, np.full(len(trial), np.inf))
+        rank_of_cell = self._remoteness(trial).argsort(axis=1).argsort(axis=1)
+        # Two standard errors cover the luck of which queries were tried.
+        target = min(recall + 2 * math.sqrt(recall * (1 - recall) / len(trial)), 1)
+        return 1 + int(np.quantile(rank_of_cell[near.query, near.label], target, method="higher"))
+
+    def _remoteness(self, vectors: np.ndarray) -> np.ndarray:
+        """The squared distance from each vector to each centre, but for a constant per vector."""
+        with np.errstate(all="ignore"):
+            return self._norms - 2 * (vectors - self._origin) @ self._offsets.T
 
     def _slope(self, home: int, p: int) -> np.ndarray:
         """How much each centre's remoteness can fall against the home centre's over one unit of distance."""
         if (home, p) not in self._slopes:
             dual_norm = np.inf if p == 1 else 2
-            self._slopes[home, p] = 2 * np.linalg.norm(self._centres - self._centres[home], dual_norm, axis=1)
+            self._slopes[home, p] = 2 * np.linalg.norm(self._offsets - self._offsets[home], dual_norm, axis=1)
         return self._slopes[home, p]
 
 
-class Layout(NamedTuple):
-    """The cell centres of one group of training rows, with the uniform sample that placed them."""
-
-    centres: np.ndarray
-    sample: np.ndarray
-    n_rows: int
-
-    @staticmethod
-    def fit(sample: np.ndarray, n_rows: int) -> Layout:
-        """Place one centre per `SAMPLE_ROWS_PER_CELL` sampled rows by k-means. The sample must be in random order."""
-        centres = sample[: max(1, len(sample) // SAMPLE_ROWS_PER_CELL)]
-        for _ in range(_K_MEANS_STEPS if len(centres) > 1 else 0):
-            members = split_by(Cells(centres).home(sample), len(centres))
-            centres = np.stack([sample[rows].mean(axis=0) for rows in members if len(rows)])
-        return Layout(centres, sample, n_rows)
-
-
-def probes_for(recall: float, layouts: Mapping[str, Layout], queries: pa.Table, k: int, ps: Sequence[int]) -> int | None:
-    """How many of its nearest cells a query must search to find `recall` of its neighbours, judged by sample queries.
-
-    Their neighbours are taken from the layouts' samples. Those lie no nearer than the true ones, so the answer errs
-    on the side of more cells. None means that the samples give no evidence, and no cell may be left out.
-    """
-    ranks: dict[int, list[np.ndarray]] = {p: [] for p in ps}
-    for group, rows in whole_groups(queries):
-        if group not in layouts:
-            continue
-        centres, sample, n_rows = layouts[group]
-        cells, vectors = Cells(centres), vectors_of(rows)
-        labelled_by_cell = Block(sample, np.arange(len(sample)), cells.home(sample), np.ones(len(sample), int))
-        rank_of_cell = cells.remoteness(vectors).argsort(axis=1).argsort(axis=1)
-        for p in ps:
-            near = labelled_by_cell.nearest(vectors, math.ceil(k * len(sample) / n_rows), p, np.full(len(rows), np.inf))
-            ranks[p].append(rank_of_cell[near.query, near.label])
-    if not all(ranks.values()):
-        return None
-    # Two standard errors cover the luck of which queries were sampled.
-    target = min(recall + 2 * math.sqrt(recall * (1 - recall) / len(queries)), 1)
-    return 1 + max(int(np.quantile(np.concatenate(found), target, method="higher")) for found in ranks.values())
-
-
 def _chunks(n_rows: int) -> list[slice]:
     return [slice(start, start + _CHUNK_ROWS) for start in range(0, n_rows, _CHUNK_ROWS)]

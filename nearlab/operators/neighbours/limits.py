@@ -21,11 +21,14 @@ class SearchLimits:
     # The number of training rows to aim for in a cell, in an exact and in an approximate search.
     cell_rows: int = 8192
     probed_cell_rows: int = 2048
-    # Cells grow instead of multiplying beyond this number, which bounds the centres and the sample that places them.
-    max_cells: int = 4096
+    # A cell is divided into this many parts at most, which bounds their centres and the sample that places them.
+    fan_out: int = 1024
     # A shuffled task holds about this many training rows and this many queries at most; larger cells are salted.
     task_rows: int = 32768
 
+    def rows_per_cell(self, recall: float) -> int:
+        return self.cell_rows if recall == 1 else self.probed_cell_rows
+
     @classmethod
     def of(cls, spark: SparkSession) -> SearchLimits:
         return cls(*(int(spark.conf.get(SETTING_PREFIX + field.name, str(field.default))) for field in fields(cls)))

@@ -7,16 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearlab.functions.vectors import value_hash
 from nearlab.operators.joins import first_per_key
 from nearlab.operators.neighbours.broadcast import BroadcastSearch
-from nearlab.operators.neighbours.cells import probes_for
 from nearlab.operators.neighbours.limits import SearchLimits
 from nearlab.operators.neighbours.shuffled import ShuffledSearch
 from nearlab.operators.scaling import MinMaxScaler
 from nearlab.protocol import METRICS
 from nearlab.sources.scratch import task_slots
 
-_CALIBRATION_QUERIES = 2048
 # What a training row takes besides its features: group, id, label, draws and shuffle key.
 _ROW_OVERHEAD_BYTES = 64
 
@@ -35,13 +34,12 @@ class NeighbourSearch:
     ) -> None:
         if k < 1 or not 0 < recall <= 1:
             raise ValueError(f"need k >= 1 and 0 < recall <= 1, not k={k} and recall={recall}")
-        self.k, self.by, self.recall, self._scaler = k, list(by), recall, scaler
+        self.by, self._scaler = list(by), scaler
         limits = SearchLimits.of(train.sparkSession)
         rows = self._with_group(train)
         size = rows.agg(F.sum(F.size("features") * 8 + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-        # Of rows with equal values, which a 128-bit hash stands for, only the k smallest ids can ever be neighbours.
-        values = [F.xxhash64(F.lit(half), "_group", "features") for half in range(2)]
-        candidates = self._scaled(first_per_key(rows, values, ["id"], k)).select(
+        # Of rows with equal values, only the k with the smallest ids can ever be neighbours.
+        candidates = self._scaled(first_per_key(rows, value_hash("_group", "features"), ["id"], k)).select(
             "_group",
             F.col("id").cast("bigint"),
             F.col("label").cast("int"),
@@ -49,11 +47,8 @@ class NeighbourSearch:
             "features",
             F.xxhash64("id").alias("_shuffle"),
         )
-        cell_rows = limits.cell_rows if recall == 1 else limits.probed_cell_rows
-        if size <= limits.broadcast_bytes:
-            self._strategy = BroadcastSearch(candidates, k, cell_rows)
-        else:
-            self._strategy = ShuffledSearch(candidates, k, cell_rows, limits)
+        strategy = BroadcastSearch if size <= limits.broadcast_bytes else ShuffledSearch
+        self._strategy = strategy(candidates, k, recall, limits)
 
     def nearest(self, queries: DataFrame, ps: Sequence[int]) -> DataFrame:
         """One row per query and Minkowski exponent `p`: the query's columns but `features`, `p` and `neighbours`.
@@ -64,15 +59,9 @@ class NeighbourSearch:
         if not set(ps) <= set(METRICS):
             raise ValueError(f"p must be one of {METRICS}, not {ps}")
         queries = self._with_group(queries)
-        shuffle = F.xxhash64(*queries.columns)
-        probes = None
-        if self.recall < 1 and any(len(layout.centres) > 1 for layout in self._strategy.layouts.values()):
-            chosen = queries.where(F.pmod(shuffle, F.lit(max(queries.count(), 1))) < _CALIBRATION_QUERIES)
-            sample = self._scaled(chosen).select("_group", "features").limit(2 * _CALIBRATION_QUERIES).toArrow()
-            probes = probes_for(self.recall, self._strategy.layouts, sample, self.k, ps)
         # A query costs far more to search than to shuffle.
-        spread = queries.repartition(task_slots(queries.sparkSession), shuffle)
-        return self._strategy.search(self._scaled(spread), ps, probes)
+        spread = queries.repartition(task_slots(queries.sparkSession), F.xxhash64(*queries.columns))
+        return self._strategy.search(self._scaled(spread), ps)
 
     def _scaled(self, rows: DataFrame) -> DataFrame:
         return self._scaler.transform(rows) if self._scaler else rows

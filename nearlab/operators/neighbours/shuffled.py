@@ -3,163 +3,159 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearlab.operators.joins import first_per_key
-from nearlab.operators.neighbours.blocks import Block, Matches, block_columns, groups_in, vectors_of, whole_groups
-from nearlab.operators.neighbours.cells import SAMPLE_ROWS_PER_CELL, Cells, Layout
+from nearlab.operators.neighbours.blocks import NEIGHBOURS_TYPE, Block, Matches, block_columns, vectors_of
+from nearlab.operators.neighbours.cells import SAMPLE_ROWS_PER_CELL, Cells
 from nearlab.operators.neighbours.limits import SearchLimits
-from nearlab.sources.scratch import checkpoint, settle, task_slots
+from nearlab.operators.neighbours.tiles import CELL, Placed
+from nearlab.sources.scratch import checkpoint
 
-_CELL = ["_group", "_cell"]
-_TILE = [*_CELL, "_block", "_shard"]
 _SEARCH = ["_query", "p"]
-_PAIRS = "_query bigint, p int, distance double, id bigint, label int"
-# Tiles differ in cost, so there are several tasks per core to even that out.
-_TASKS_PER_SLOT = 4
-# Searches are routed this many at a time, as each may list thousands of cells.
-_ROUTED_ROWS = 1024
+_LISTS = f"_query bigint, p int, neighbours {NEIGHBOURS_TYPE}"
+_DIVISIONS = "_cell bigint, _group string, _size bigint, centres binary, sample binary"
+
+Choice = Callable[[Cells, pa.Table], np.ndarray]
 
 
 class ShuffledSearch:
-    """Two equi-joins on the cell, after Lu, Shen, Chen and Ooi, "Efficient processing of k nearest neighbor joins" (2012).
+    """Two equi-joins on the cell, after the k-nearest-neighbour join of Lu, Shen, Chen and Ooi (VLDB 2012).
 
     The first meets each query with its home cell. The k-th distance found there bounds how far away a neighbour can
-    be, and the second sends the query only to the cells within that radius. Crowded cells are salted on both sides, so
-    no task holds more than a bounded block of training rows and a bounded shard of queries.
+    be, and the second sends the query only to the cells within that radius.
+
+    Each group starts as cell 0, and cells are divided level by level until they are small. The centres that divide
+    them are a table as well, so the number of cells grows with the data while no task holds more than one tile.
     """
 
-    def __init__(self, train: DataFrame, k: int, cell_rows: int, limits: SearchLimits) -> None:
-        self.k, self.limits = k, limits
-        train = checkpoint(train)
-        self._n_rows = train.count()
-        self.layouts = _fit_layouts(train, max(cell_rows, math.ceil(self._n_rows / limits.max_cells)))
-        centres = {group: layout.centres for group, layout in self.layouts.items()}
-        self._centres = train.sparkSession.sparkContext.broadcast(centres)
-        placed = checkpoint(self._with_home(train))
-        self._blocks = self._crowded(placed, "_blocks")
-        self._train = placed.join(self._blocks, _CELL, "left").withColumn("_block", _salt("id", "_blocks"))
-
-    def search(self, queries: DataFrame, ps: Sequence[int], probes: int | None) -> DataFrame:
+    def __init__(self, train: DataFrame, k: int, recall: float, limits: SearchLimits) -> None:
+        self.k, self.recall, self.limits = k, recall, limits
+        self._train = self._placed(checkpoint(_at_the_top(train)), "id")
+        self._levels: list[DataFrame] = []
+        cell_rows = limits.rows_per_cell(recall)
+        n_cells = max(self._train.largest // cell_rows, 1)
+        for levels_left in range(math.ceil(math.log(n_cells, limits.fan_out)), 0, -1):
+            self._levels.append(checkpoint(_divide(self._train, cell_rows, levels_left, limits.fan_out)))
+            self._train = self._placed(self._step_down(self._train, self._levels[-1]), "id")
+
+    def search(self, queries: DataFrame, ps: Sequence[int]) -> DataFrame:
         carried = [name for name in queries.columns if name not in ("_group", "features")]
-        asked = checkpoint(self._with_home(queries).withColumn("_query", F.monotonically_increasing_id()))
-        searches = asked.select("_query", *_CELL, "features", F.explode(F.lit(list(ps))).alias("p"))
-        at_home = checkpoint(self._best(self._visit(searches.withColumn("_radius", F.lit(math.inf)))))
-
-        radii = at_home.groupBy(*_SEARCH).agg(F.when(F.count("*") == self.k, F.max("distance")).alias("_radius"))
-        bounded = searches.join(radii, _SEARCH, "left").fillna(math.inf, "_radius")
-        routed = checkpoint(self._with_cells_in_reach(bounded, probes))
-        elsewhere = self._visit(routed.withColumn("_cell", F.explode("_cells")).drop("_cells"))
-
-        neighbours = F.sort_array(F.collect_list(F.struct("distance", "id", "label"))).alias("neighbours")
-        found = self._best(at_home.unionByName(elsewhere)).groupBy(*_SEARCH).agg(neighbours)
+        asked = checkpoint(_at_the_top(queries).withColumn("_query", F.monotonically_increasing_id()))
+        searches = self._descend(asked.select(*CELL, "_query", "features")).withColumn("p", F.explode(F.lit(list(ps))))
+        found = self._merge(self._visit(searches.withColumn("_radius", F.lit(math.inf))))
+        if self._levels:
+            at_home = checkpoint(found)
+            found = self._merge(at_home.unionByName(self._visit(self._further_visits(searches, at_home))))
         return asked.select("_query", *carried).join(found, "_query").select(*carried, "p", "neighbours")
 
-    def _with_home(self, rows: DataFrame) -> DataFrame:
-        """Add `_cell`. A group too small to have a layout is a single cell."""
-        centres = self._centres
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            layouts = {group: Cells(points) for group, points in centres.value.items()}
-            for group, part in groups_in(batches):
-                home = layouts[group].home(vectors_of(part)) if group in layouts else np.zeros(len(part))
-                yield part.append_column("_cell", pa.array(home.astype(np.int32)))
-
-        return rows.mapInArrow(place, rows.withColumn("_cell", F.lit(0)).schema)
-
-    def _with_cells_in_reach(self, searches: DataFrame, probes: int | None) -> DataFrame:
-        """Add `_cells`, the other cells that a search must visit. Searches in a single-cell group are done and left out."""
-        centres = self._centres
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            layouts = {group: Cells(points) for group, points in centres.value.items()}
-            for group, rows in groups_in(batches, _ROUTED_ROWS):
-                if group not in layouts:
-                    continue
-                for p, part in _metrics_in(rows):
-                    home, radius = part["_cell"].to_numpy(), part["_radius"].to_numpy()
-                    query, cell = layouts[group].within_reach(vectors_of(part), home, radius, p, probes)
-                    offsets = np.searchsorted(query, np.arange(len(part) + 1)).astype(np.int32)
-                    yield part.append_column("_cells", pa.ListArray.from_arrays(offsets, cell.astype(np.int32)))
-
-        return searches.mapInArrow(route, searches.withColumn("_cells", F.lit(None).cast("array<int>")).schema)
+    def _further_visits(self, searches: DataFrame, at_home: DataFrame) -> DataFrame:
+        """Each search once per cell, other than its home, that is within the radius of what it found at home."""
+        # A neighbour can be missed at any level, so the levels share the allowance.
+        k, recall = self.k, self.recall ** (1 / len(self._levels))
+
+        def within_reach(cells: Cells, rows: pa.Table) -> np.ndarray:
+            reachable = np.empty((len(rows), len(cells)), bool)
+            for p, among, queries, radius in _searches_by_metric(rows):
+                reachable[among] = cells.within_reach(queries, radius, k, p, recall)
+            return reachable
+
+        radii = at_home.select(*_SEARCH, F.get("neighbours", k - 1)["distance"].alias("_radius"))
+        bounded = searches.join(radii, _SEARCH, "left").fillna(math.inf, "_radius").withColumn("_home", F.col("_cell"))
+        return self._descend(checkpoint(_at_the_top(bounded)), within_reach).where(F.col("_cell") != F.col("_home"))
+
+    def _descend(self, queries: DataFrame, choose: Choice | None = None) -> DataFrame:
+        for divisions in self._levels:
+            queries = self._step_down(self._placed(queries, "_query"), divisions, choose)
+        return queries
+
+    def _step_down(self, placed: Placed, divisions: DataFrame, choose: Choice | None = None) -> DataFrame:
+        """Move the rows of each divided cell into the parts that `choose` marks, or else into the one they lie in."""
+        fan_out = self.limits.fan_out
+
+        def route(rows: pa.Table, division: pa.Table) -> pa.Table:
+            row, cell = np.arange(len(rows)), rows["_cell"].to_numpy()
+            if len(rows) and len(division):
+                cells = _cells_of(division, width=len(rows["features"][0]))
+                row, part = np.nonzero(choose(cells, rows)) if choose else (row, cells.home(vectors_of(rows)))
+                cell = cell[row] * fan_out + part + 1
+            offsets = np.searchsorted(row, np.arange(len(rows) + 1)).astype(np.int32)
+            return rows.append_column("_cells", pa.ListArray.from_arrays(offsets, cell))
+
+        needed = divisions if choose and self.recall < 1 else divisions.withColumn("sample", F.lit(b""))
+        schema = placed.rows.withColumn("_cells", F.lit(None).cast("array<bigint>")).schema
+        routed = checkpoint(placed.meet(self._placed(needed, "_cell"), route, schema))
+        return routed.withColumn("_cell", F.explode("_cells")).drop("_cells")
 
     def _visit(self, visits: DataFrame) -> DataFrame:
-        """For each visit of a search to a cell, the nearest rows within its radius in each block of that cell."""
+        """Per visit of a search to a cell, and block of that cell: its `neighbours` within the radius, if any."""
         k = self.k
 
         def search_tile(visitors: pa.Table, rows: pa.Table) -> pa.Table:
-            found = [_pairs(Matches(), np.empty(0, np.int64), 0)]
+            found = [_lists(Matches(), np.empty(0, np.int64), 0)]
             if len(visitors) and len(rows):
-                block = Block(*block_columns(rows))
-                for p, part in _metrics_in(visitors):
-                    matches = block.nearest(vectors_of(part), k, p, part["_radius"].to_numpy())
-                    found.append(_pairs(matches, part["_query"].to_numpy(), p))
+                block, numbers = Block(*block_columns(rows)), visitors["_query"].to_numpy()
+                for p, among, queries, radius in _searches_by_metric(visitors):
+                    found.append(_lists(block.nearest(queries, k, p, radius), numbers[among], p))
             return pa.concat_tables(found)
 
-        shards = self._crowded(visits, "_shards")
-        visitors = (
-            visits.join(shards, _CELL, "left")
-            .join(self._blocks, _CELL, "left")
-            .withColumn("_shard", _salt("_query", "_shards"))
-            .withColumn("_block", _every_salt("_blocks"))
-            .select(*_TILE, *_SEARCH, "features", "_radius")
-        )
-        rows = (
-            self._train.join(shards, _CELL, "left")
-            .withColumn("_shard", _every_salt("_shards"))
-            .select(*_TILE, "id", "label", "draws", "features")
-        )
-        tasks = self._task_count(shards)
-        tiles = [side.repartition(tasks, *_TILE).groupBy(*_TILE) for side in (visitors, rows)]
-        return tiles[0].cogroup(tiles[1]).applyInArrow(search_tile, _PAIRS)
-
-    def _best(self, pairs: DataFrame) -> DataFrame:
-        return first_per_key(pairs, _SEARCH, ["distance", "id"], self.k)
+        visitors = self._placed(visits.select(*CELL, *_SEARCH, "features", "_radius"), "_query")
+        return visitors.meet(self._train, search_tile, _LISTS)
 
-    def _crowded(self, rows: DataFrame, salts: str) -> DataFrame:
-        """The cells that have more rows than a task should hold, with the number of salts that each needs."""
-        needed = F.ceil(F.count("*") / self.limits.task_rows).cast("int")
-        return settle(rows.groupBy(*_CELL).agg(needed.alias(salts)).where(F.col(salts) > 1))
+    def _merge(self, lists: DataFrame) -> DataFrame:
+        """One list of `neighbours` per search. Only the k lists with the nearest first entries can add to it."""
+        nearest = F.col("neighbours")[0]
+        contenders = first_per_key(lists, _SEARCH, [nearest["distance"], nearest["id"]], self.k)
+        merged = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self.k)
+        return contenders.groupBy(*_SEARCH).agg(merged.alias("neighbours"))
 
-    def _task_count(self, shards: DataFrame) -> int:
-        """About one task per full tile."""
-        tiles = shards.join(self._blocks, _CELL, "left").agg(F.sum(F.col("_shards") * _salts("_blocks"))).first()[0]
-        least = _TASKS_PER_SLOT * task_slots(shards.sparkSession)
-        return max(least, (tiles or 0) + self._n_rows // self.limits.task_rows)
+    def _placed(self, rows: DataFrame, spread: str) -> Placed:
+        return Placed(rows, spread, self.limits.task_rows)
 
 
-def _fit_layouts(train: DataFrame, cell_rows: int) -> dict[str, Layout]:
-    """Cell centres for the groups that need more than one cell, from a sample of a fixed size per cell."""
-    large = settle(train.groupBy("_group").agg(F.count("*").alias("_size")).where(F.col("_size") >= 2 * cell_rows))
-    sampled = train.where(F.pmod("_shuffle", F.lit(cell_rows)) < SAMPLE_ROWS_PER_CELL).join(large, "_group")
-    sample = sampled.select("_group", "_size", "_shuffle", "features").toArrow().sort_by("_shuffle")
-    return {group: Layout.fit(vectors_of(rows), rows["_size"][0].as_py()) for group, rows in whole_groups(sample)}
+def _at_the_top(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_cell", F.lit(0).cast("bigint"))
 
 
-def _salts(count: str) -> Column:
-    return F.coalesce(count, F.lit(1))
+def _divide(train: Placed, cell_rows: int, levels_left: int, fan_out: int) -> DataFrame:
+    """One row per cell large enough to divide, with the centres of its parts and the sample that placed them."""
 
+    def fit(sample: pa.Table) -> pa.Table:
+        shuffled = sample.sort_by("_shuffle")[: fan_out * SAMPLE_ROWS_PER_CELL]
+        cells = Cells.fit(vectors_of(shuffled), sample["_size"][0].as_py())
+        columns = {name: sample[name][:1] for name in (*CELL, "_size")}
+        return pa.table({**columns, "centres": [cells.centres.tobytes()], "sample": [cells.sample.tobytes()]})
 
-def _salt(key: str, count: str) -> Column:
-    return F.pmod(F.hash(key), _salts(count))
+    size = F.col("_size")
+    parts = F.least(F.ceil(F.floor(size / cell_rows) ** (1 / levels_left)), F.lit(fan_out))
+    return (
+        train.rows.join(train.sizes.where(parts > 1), CELL)
+        .where(F.pmod("_shuffle", size) < parts * SAMPLE_ROWS_PER_CELL)
+        .select(*CELL, "_size", "_shuffle", "features")
+        .groupBy(*CELL)
+        .applyInArrow(fit, _DIVISIONS)
+    )
 
 
-def _every_salt(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), _salts(count) - 1))
+def _cells_of(division: pa.Table, width: int) -> Cells:
+    centres, sample = (np.frombuffer(division[name][0].as_py()).reshape(-1, width) for name in ("centres", "sample"))
+    return Cells(centres, sample, division["_size"][0].as_py())
 
 
-def _metrics_in(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:
-    for p in pc.unique(rows["p"]).to_pylist():
-        yield p, rows.filter(pc.equal(rows["p"], p))
+def _searches_by_metric(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each `p`: which rows have it, their vectors and their radii."""
+    ps, queries, radius = rows["p"].to_numpy(), vectors_of(rows), rows["_radius"].to_numpy()
+    for p in np.unique(ps).tolist():
+        among = ps == p
+        yield p, among, queries[among], radius[among]
 
 
-def _pairs(matches: Matches, query_numbers: np.ndarray, p: int) -> pa.Table:
-    columns = [query_numbers[matches.query], np.full(len(matches.query), p, np.int32), *matches[1:]]
-    return pa.table(columns, [*_SEARCH, *matches._fields[1:]])
+def _lists(matches: Matches, query_numbers: np.ndarray, p: int) -> pa.Table:
+    matched, renumbered = np.unique(matches.query, return_inverse=True)
+    neighbours = matches._replace(query=renumbered).to_arrow(len(matched))
+    return pa.table([query_numbers[matched], np.full(len(matched), p, np.int32), neighbours], [*_SEARCH, "neighbours"])

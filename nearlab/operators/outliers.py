@@ -133,7 +133,7 @@ class Fences:
         """`table`, with the number of each feature's values in `df` that are not finite, below and above its fences."""
         values = self._with_limits(df).select("*", F.posexplode(pack(self.features)).alias("_position", "_value"))
         reason = _reason(F.col("_value"), F.col("_limits")[F.col("_position")])
-        return self._tally(values.select(*self.by, name_at("_position", self.features).alias("feature"), reason.alias("reason")))
+        return self._tally(values.withColumns({"feature": name_at("_position", self.features), "reason": reason}))
 
     def trace(self, df: DataFrame) -> DataFrame:
         """`table` of sequential fences, with the rows of `df` that enter each step, fall at it, and leave it."""
@@ -214,4 +214,6 @@ def _first_failure(values: Column) -> Column:
 
 def _reason(value: Column, limit: Column) -> Column:
     not_finite, below, above = REASONS
-    return F.when(~is_finite(value), not_finite).when(value < limit["lowest"], below).when(value > limit["highest"], above)
+    return (
+        F.when(~is_finite(value), not_finite).when(value < limit["lowest"], below).when(value > limit["highest"], above)
+    )

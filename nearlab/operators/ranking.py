@@ -21,6 +21,11 @@ KFOLDS, BOOTSTRAP, DIFFERENCE = "KFolds", "Bootstrap", "ABS(Difference)"
 _RANK_DECIMALS = 6
 
 
+def config_columns(config: Config) -> list[Column]:
+    """A configuration as the constant columns `k`, `weight` and `p`."""
+    return [F.lit(getattr(config, name)).alias(name) for name in CONFIG]
+
+
 def param_grid(spark: SparkSession, grid: Grid = Grid()) -> DataFrame:
     """One row of `k`, `weight` and `p` per configuration."""
     columns = zip(*map(astuple, grid.configs()))
@@ -33,7 +38,7 @@ def planned_fits(spark: SparkSession, grid: Grid, split: str, n_splits: int) ->
 
 
 def score_log(*predictions: DataFrame, split: str, by: Sequence[str] = ()) -> DataFrame:
-    """`n_scored` and `f1` per group, configuration and `split` of one or more tables of predictions. Works on streams."""
+    """`n_scored` and `f1` per group, configuration and `split` of some tables of predictions. Works on streams."""
     keys = [*by, *CONFIG, split]
     counts = confusion_counts(reduce(DataFrame.unionByName, predictions), keys)
     return counts.select(*keys, scores.n_scored().alias("n_scored"), scores.f1().alias("f1"))
@@ -53,7 +58,8 @@ def leaderboard(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .groupBy(*by)
         .agg(standings.alias("standings"))
         .select(*by, F.posexplode("standings").alias("place", "entry"))
-        .select(*by, *(f"entry.{name}" for name in (*CONFIG, "n_splits", "mean_f1")), (F.col("place") + 1).alias("rank"))
+        .select(*by, "entry.*", (F.col("place") + 1).alias("rank"))
+        .select(*by, *CONFIG, "n_splits", "mean_f1", "rank")
     )
 
 
@@ -68,10 +74,11 @@ def best_config(board: DataFrame) -> Config | None:
     return winner and Config(*winner)
 
 
-def missing_fits(
-    log: DataFrame, done: Column, grid: Grid, split: str, n_splits: int, by: Sequence[str]
-) -> DataFrame:
-    """Per group of `log`: the configurations and splits of the full grid that have no row meeting `done`."""
+def missing_fits(log: DataFrame, done: Column, grid: Grid, split: str, n_splits: int, by: Sequence[str]) -> DataFrame:
+    """Per group of `log`: the configurations and splits of the full grid that have no row meeting `done`.
+
+    Each fit of the grid is given a number, so that a group's finished fits are one small set of numbers.
+    """
     fit = [*CONFIG, split]
     number = F.lit(0)
     for name, values in zip(fit, (grid.ks, grid.weights, grid.ps, range(1, n_splits + 1))):
@@ -100,10 +107,13 @@ def compare_methods(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     def result_of(method: str) -> Column:
         return F.max(F.when(F.col("method") == method, F.struct("method", *CONFIG, *measures)))
 
+    def gap(measure: str) -> Column:
+        return F.round(F.abs(F.col("a")[measure] - F.col("b")[measure]), scores.SCORE_DECIMALS)
+
     difference = F.struct(
         F.lit(DIFFERENCE).alias("method"),
         *(F.lit(None).alias(name) for name in CONFIG),
-        *(F.round(F.abs(F.col(f"a.{name}") - F.col(f"b.{name}")), scores.SCORE_DECIMALS).alias(name) for name in measures),
+        *(gap(name).alias(name) for name in measures),
     )
     return (
         results.groupBy(*by)

@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearlab.functions.vectors import value_hash
 from nearlab.operators.joins import attach, salted_lookup
 from nearlab.operators.ordering import dense_row_index
 from nearlab.protocol import BOOTSTRAP_ITERATIONS, BOOTSTRAP_SHARE, FOLDS, SEED, TEST_SHARE
@@ -67,7 +68,7 @@ def bootstrap_sample(
     iterations: int = BOOTSTRAP_ITERATIONS,
     seed: int = SEED,
 ) -> DataFrame:
-    """One row of `df` per `iteration` and `draw`, both from 1. An iteration draws `share` of the rows, with replacement."""
+    """One row of `df` per `iteration` and `draw`, both from 1. Each draws `share` of the rows, with replacement."""
     numbered, draws = _draws(df, key, share, iterations, seed)
     return draws.join(numbered, "row_index").drop("row_index")
 
@@ -85,24 +86,20 @@ def bootstrap_splits(
     A "train" row appears once, with its number of `draws`. A "validation" row is out of the bag: no drawn row equals it
     in the columns `on`, which must not be null. Thus a copy of a training row is never used to score the model.
     """
-    numbered, draws = _draws(df, key, share, iterations, seed)
-    numbers = range(1, iterations + 1)
-    tallies = draws.groupBy("row_index").agg(
-        F.array(*(F.count_if(F.col("iteration") == number) for number in numbers)).cast("array<int>").alias("_draws")
-    )
-    rows = checkpoint(numbered.join(tallies, "row_index", "left").drop("row_index"))
+    value = ["_value_a", "_value_b"]
+    numbered, draws = _draws(df.select(key, *value_hash(*on)).toDF(key, *value), key, share, iterations, seed)
+    slots = range(iterations)
+    per_iteration = F.array(*(F.count_if(F.col("iteration") == slot + 1) for slot in slots))
+    tallies = draws.groupBy("row_index").agg(per_iteration.cast("array<int>").alias("_draws"))
+    keys = checkpoint(numbered.join(tallies, "row_index", "left"))
 
     # Only values that several rows share can put a row in the bag without a draw of its own.
-    drawn_copies = F.array(*(F.some(F.col("_draws")[number - 1] > 0) for number in numbers))
-    shared_values = (
-        rows.groupBy(*on)
-        .agg(drawn_copies.alias("_copy_drawn"), F.count("*").alias("_n"))
-        .where(F.col("_n") > 1)
-        .drop("_n")
-    )
+    copy_drawn = F.array(*(F.some(F.col("_draws")[slot] > 0) for slot in slots)).alias("_copy_drawn")
+    shared_values = keys.groupBy(*value).agg(copy_drawn, F.count("*").alias("_n")).where(F.col("_n") > 1)
+    bags = salted_lookup(keys, shared_values, value, spread=key).select(key, "_draws", "_copy_drawn")
     slot = F.col("iteration") - 1
     return (
-        salted_lookup(rows, shared_values, on, spread=key)
+        df.join(bags, key)
         .withColumn("iteration", F.explode(F.sequence(F.lit(1), F.lit(iterations))))
         .withColumn("draws", F.coalesce(F.col("_draws")[slot], F.lit(0)))
         .where((F.col("draws") > 0) | ~F.col("_copy_drawn")[slot].eqNullSafe(True))

@@ -15,7 +15,7 @@ from nearlab.sources.scratch import settle
 
 
 def feature_bounds(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and array `position`: `n_values`, `min_value` and `max_value` of the finite values. Works on streams."""
+    """Per group and `position`: `n_values`, `min_value` and `max_value` of the finite values. Works on streams."""
     finite = F.when(is_finite(F.col("value")), F.col("value"))
     return (
         rows.select(*by, F.posexplode_outer("features").alias("position", "value"))
@@ -28,7 +28,9 @@ def feature_bounds(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def pool_bounds(bounds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine `feature_bounds` of disjoint sets of rows into those of the coarser groups `by`."""
     return bounds.groupBy(*by, "position").agg(
-        F.sum("n_values").alias("n_values"), F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")
+        F.sum("n_values").alias("n_values"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
     )
 
 

@@ -7,7 +7,6 @@ largest k; every smaller k and both weightings are read off those neighbour list
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from nearlab.functions.vectors import name_at
 from nearlab.functions.votes import ballots, winner, winners_by_k
 from nearlab.operators.metrics import COUNTS, confusion_counts
 from nearlab.operators.neighbours import NeighbourSearch
-from nearlab.operators.ranking import CONFIG, leaderboard, planned_fits, score_log
+from nearlab.operators.ranking import CONFIG, config_columns, leaderboard, planned_fits, score_log
 from nearlab.operators.sampling import bootstrap_splits, kfold_assign, kfold_expand
 from nearlab.operators.scaling import MinMaxScaler
 from nearlab.protocol import WEIGHTS, Config, Grid, Protocol
@@ -88,7 +87,7 @@ def holdout_predictions(split: DataFrame, configs: Sequence[Config], protocol: P
     """Each configuration's `prediction` for the test rows of a `train_test_split`, among any number of classes."""
     ps = sorted({config.p for config in configs})
     found = split_neighbours(split, max(config.k for config in configs), ps, protocol, ())
-    choices = [F.struct(*(F.lit(value).alias(name) for name, value in asdict(config).items())) for config in set(configs)]
+    choices = [F.struct(*config_columns(config)) for config in dict.fromkeys(configs)]
     voters = F.col("neighbours")
     weighed = F.coalesce(*(F.when(F.col("weight") == weight, ballots(voters, weight)) for weight in WEIGHTS))
     return (

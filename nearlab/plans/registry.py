@@ -43,7 +43,10 @@ def merge_intake(intake: DataFrame, store: Store, features: Sequence[str] = FEAT
     quarantine = checked.where(invalid).select(*(delivered.get(name, name) for name in intake.columns), "reason")
     latest = first_per_key(checked.where(~invalid).drop("text"), ["id"], [F.desc("measured_at"), F.desc("row_id")])
     merged = _upsert(store.load("registry"), latest, ["diagnosis", *features, "lab_id", "measured_at"])
-    return together(store.spark, lambda: store.save("registry", merged), lambda: store.save("quarantine", quarantine))[0]
+    registry, _ = together(
+        store.spark, lambda: store.save("registry", merged), lambda: store.save("quarantine", quarantine)
+    )
+    return registry
 
 
 def _upsert(registry: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -55,6 +58,7 @@ def _upsert(registry: DataFrame, records: DataFrame, columns: Sequence[str]) ->
         registry.select("id", values.alias("old"))
         .join(records.select("id", "row_id", values.alias("new")), "id", "full")
         .withColumn("action", F.when(old.isNull(), "inserted").when(is_newer, "updated").otherwise("kept"))
-        .withColumns({"source_row_id": F.when(changed, F.col("row_id")), "current": F.when(changed, new).otherwise(old)})
+        .withColumn("source_row_id", F.when(changed, F.col("row_id")))
+        .withColumn("current", F.when(changed, new).otherwise(old))
         .select("id", "action", "source_row_id", "current.*")
     )

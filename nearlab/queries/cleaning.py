@@ -62,7 +62,7 @@ def remove_outliers_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_outlier_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the complete delivered records that survive outlier removal by estimated quantiles, and return its steps."""
+    """Store the complete delivered records that survive outlier removal by estimated quantiles; return its steps."""
     complete = checkpoint(intake_numbers(spark, data_dir)).where(all_finite(pack(FEATURES), len(FEATURES)))
     fences = Fences.sequential(complete, FEATURES, FenceRule(tolerance=0.0, rank_error=RANK_ERROR))
     Store.scratch(spark, "cleaned").save("survivors", fences.keep(complete))

@@ -3,7 +3,9 @@
 from nearlab.protocol import FEATURES
 from nearlab.queries import sql_parts as sql
 
-_VERDICTS = " UNION ALL ".join(f"SELECT '{name}' AS feature, id, lo, hi, verdict FROM survivors_{name}" for name in FEATURES)
+_VERDICTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS feature, id, lo, hi, verdict FROM survivors_{name}" for name in FEATURES
+)
 
 REGISTRY_FENCES = f"""{sql.SPECIMENS}, {sql.long_form("readings", "registry")},
 fences AS (SELECT feature, {sql.fence_columns("x")} FROM readings GROUP BY feature)"""

@@ -36,7 +36,8 @@ CSV_INGEST = f"WITH {PARSED_FILES} FROM typed"
 SCHEMA_PROFILE = f"""
 WITH {PARSED_FILES},
 tallies AS (
-    SELECT upload_id, i, column_name, count(line_no) AS n_rows, count(*) FILTER (NOT {sql.missing("cells[i]")}) AS non_null,
+    SELECT upload_id, i, column_name, count(line_no) AS n_rows,
+        count(*) FILTER (NOT {sql.missing("cells[i]")}) AS non_null,
         count({sql.integer("cells[i]")}) AS n_integers, count({sql.number("cells[i]")}) AS n_numbers
     FROM (SELECT upload_id, generate_subscripts(header, 1) AS i, unnest(header) AS column_name FROM headers)
     LEFT JOIN (FROM records WHERE sound) USING (upload_id) GROUP BY ALL)
@@ -69,5 +70,6 @@ winners AS (
 results AS (SELECT method, k, weight, p, accuracy_pct, f1_pct FROM winners JOIN tested USING (k, weight, p))
 FROM results
 UNION ALL
-SELECT 'ABS(Difference)', NULL, NULL, NULL, round(max(accuracy_pct) - min(accuracy_pct), 4), round(max(f1_pct) - min(f1_pct), 4)
+SELECT 'ABS(Difference)', NULL, NULL, NULL,
+    round(max(accuracy_pct) - min(accuracy_pct), 4), round(max(f1_pct) - min(f1_pct), 4)
 FROM results HAVING count(*) = 2"""

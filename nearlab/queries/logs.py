@@ -40,7 +40,7 @@ def f1_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy_and_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy and F1 of every study, phase and configuration with all splits pooled, and the rows that were skipped."""
+    """Accuracy and F1 of every study, phase and configuration with all splits pooled, and the skipped rows."""
     return (
         distinct_predictions(read_table(spark, data_dir, "tuning_log"))
         .withColumn("prediction", F.when(is_scored(), F.col("prediction")))

@@ -12,7 +12,8 @@ scores AS (
         FROM scored WHERE phase IN ('kfold', 'bootstrap') GROUP BY ALL)),
 board AS (
     SELECT *, row_number() OVER (PARTITION BY study_id, phase ORDER BY {sql.BEST_FIRST})::INT AS rank
-    FROM (SELECT study_id, phase, k, weight, p, count(*)::INT AS n_splits, avg(f1) AS mean_f1 FROM scores GROUP BY ALL))"""
+    FROM (SELECT study_id, phase, k, weight, p, count(*)::INT AS n_splits, avg(f1) AS mean_f1
+        FROM scores GROUP BY ALL))"""
 
 CONFUSION_MATRIX = f"""
 WITH {SCORED_LOG}
@@ -43,7 +44,8 @@ COMPARE_METHODS = f"""
 WITH {SCORED_LOG},
 results AS (
     SELECT study_id, CASE phase WHEN 'kfold' THEN 'KFolds' ELSE 'Bootstrap' END AS method, {sql.PERCENT_SCORES}
-    FROM board JOIN tested USING (study_id, k, weight, p) WHERE rank = 1 QUALIFY count(*) OVER (PARTITION BY study_id) = 2)
+    FROM board JOIN tested USING (study_id, k, weight, p) WHERE rank = 1
+    QUALIFY count(*) OVER (PARTITION BY study_id) = 2)
 FROM results
 UNION ALL
 SELECT study_id, 'ABS(Difference)', round(max(accuracy_pct) - min(accuracy_pct), 4), round(max(f1_pct) - min(f1_pct), 4)
@@ -52,5 +54,6 @@ FROM results GROUP BY study_id"""
 PARAM_GRID_GAPS = f"""
 WITH {SCORED_LOG}
 SELECT study_id, phase, k, weight, p, split_no::INT AS split_no
-FROM (SELECT DISTINCT study_id, phase FROM logged WHERE phase IN ('kfold', 'bootstrap')), {sql.GRID}, range(1, 6) t(split_no)
+FROM (SELECT DISTINCT study_id, phase FROM logged WHERE phase IN ('kfold', 'bootstrap')),
+    {sql.GRID}, range(1, 6) t(split_no)
 EXCEPT SELECT study_id, phase, k, weight, p, split_no FROM scores"""

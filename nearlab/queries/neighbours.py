@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nearlab.functions import scores
 from nearlab.functions.vectors import all_finite, minkowski, pack
-from nearlab.functions.votes import tally
+from nearlab.functions.votes import share, tally
 from nearlab.operators import neighbours
 from nearlab.operators.classify import Classifier
 from nearlab.operators.joins import salted_lookup
@@ -38,7 +38,10 @@ def minkowski_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     new, registered = F.col("features"), F.col("registered")
     return pairs.select(
-        "request_id", "id", minkowski(new, registered, 1).alias("manhattan"), minkowski(new, registered, 2).alias("euclidean")
+        "request_id",
+        "id",
+        minkowski(new, registered, 1).alias("manhattan"),
+        minkowski(new, registered, 2).alias("euclidean"),
     )
 
 
@@ -76,8 +79,8 @@ def knn_predict_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_predict_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new reading classified by its 22 nearest specimens, nearer ones weighing more, with the malignant share."""
-    share = tally(F.col("ballots"), 1) / tally(F.col("ballots"))
-    return _classify(spark, data_dir, Config(22, "distance", 1)).select("request_id", share.alias("share_1"), "prediction")
+    answers = _classify(spark, data_dir, Config(22, "distance", 1))
+    return answers.select("request_id", share(F.col("ballots"), 1).alias("share_1"), "prediction")
 
 
 def approx_knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,18 +96,27 @@ def served_quality_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
         Classifier(labelled_specimens(spark, data_dir), Config(22, "uniform", 2))
         .predict(requests)
         .groupBy("lab_id")
-        .agg(F.count("*").alias("n_predicted"), F.count_if(F.col("label").isNull()).alias("n_unlabelled"), *count_outcomes())
+        .agg(F.count("*").alias("n_predicted"), *count_outcomes())
     )
     return with_lab_name(per_lab, data_dir).select(
-        "lab_id", "lab_name", "n_predicted", "n_unlabelled", *COUNTS, scores.accuracy().alias("accuracy"), scores.f1().alias("f1")
+        "lab_id",
+        "lab_name",
+        "n_predicted",
+        (F.col("n_predicted") - scores.n_scored()).alias("n_unlabelled"),
+        *COUNTS,
+        scores.accuracy().alias("accuracy"),
+        scores.f1().alias("f1"),
     )
 
 
-def _nearest_specimens(spark: SparkSession, data_dir: str, k: int, by: Sequence[str] = (), recall: float = 1.0) -> DataFrame:
+def _nearest_specimens(
+    spark: SparkSession, data_dir: str, k: int, by: Sequence[str] = (), recall: float = 1.0
+) -> DataFrame:
     train, queries = labelled_specimens(spark, data_dir, *by), complete_requests(spark, data_dir, *by)
     pairs = neighbours.knn_join(queries, train, k, 2, by, recall, MinMaxScaler.fit(train, by))
     return pairs.withColumnRenamed("neighbour_label", "label")
 
 
 def _classify(spark: SparkSession, data_dir: str, config: Config, recall: float = 1.0) -> DataFrame:
-    return Classifier(labelled_specimens(spark, data_dir), config, recall=recall).predict(complete_requests(spark, data_dir))
+    classifier = Classifier(labelled_specimens(spark, data_dir), config, recall=recall)
+    return classifier.predict(complete_requests(spark, data_dir))

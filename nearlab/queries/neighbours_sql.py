@@ -15,9 +15,12 @@ _EUCLIDEAN_NEIGHBOURS = sql.nearest("near", "sides", "(SELECT 2 AS p)", own_boun
 MAJORITY_CALLS = f"{_sides()}, {sql.predictions('calls', 'sides', sql.config(22, 'uniform', 2), own_bounds=False)}"
 
 MINKOWSKI_DISTANCE = f"""
-WITH {_sides(training_rows=f"registry WHERE {sql.complete('v')}")}, {sql.scaled_sides("scaled", "sides", own_bounds=False)}
+WITH {_sides(training_rows=f"registry WHERE {sql.complete('v')}")},
+{sql.scaled_sides("scaled", "sides", own_bounds=False)}
 SELECT request_id, r.id, {sql.distance("q.v", "t.v", "1")} AS manhattan, {sql.distance("q.v", "t.v", "2")} AS euclidean
-FROM requests r JOIN scaled q ON q.role = 'query' AND q.id = request_id JOIN scaled t ON t.role = 'train' AND t.id = r.id"""
+FROM requests r
+JOIN scaled q ON q.role = 'query' AND q.id = request_id
+JOIN scaled t ON t.role = 'train' AND t.id = r.id"""
 
 KNN_JOIN = f"""
 WITH {_sides()}, {_EUCLIDEAN_NEIGHBOURS}
@@ -29,7 +32,8 @@ SELECT id AS request_id, rank, g AS lab_id, neighbour_id, vote AS label, distanc
 
 KNN_SELF_JOIN = f"""
 WITH {sql.SPECIMENS}, {sql.scaled_sides("scaled", "(SELECT 0 AS s, 'train' AS role, * FROM usable)", own_bounds=True)}
-SELECT id, row_number() OVER (PARTITION BY id ORDER BY distance, neighbour_id)::INT AS rank, neighbour_id, distance, same_label
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY distance, neighbour_id)::INT AS rank,
+    neighbour_id, distance, same_label
 FROM (SELECT a.id, b.id AS neighbour_id, {sql.distance("a.v", "b.v", "1")} AS distance, a.label = b.label AS same_label
     FROM scaled a JOIN scaled b ON a.id <> b.id)
 QUALIFY rank <= 30"""
@@ -51,5 +55,6 @@ served AS (
     SELECT r.lab_id, l.label, prediction
     FROM calls JOIN requests r ON calls.id = request_id LEFT JOIN latest_labels l ON r.id = l.id)
 SELECT lab_id, lab_name, n_predicted, n_unlabelled, tn, fp, fn, tp, {sql.ACCURACY} AS accuracy, {sql.F1} AS f1
-FROM (SELECT lab_id, count(*) AS n_predicted, count(*) - count(label) AS n_unlabelled, {sql.COUNTS} FROM served GROUP BY lab_id)
+FROM (SELECT lab_id, count(*) AS n_predicted, count(*) - count(label) AS n_unlabelled, {sql.COUNTS}
+    FROM served GROUP BY lab_id)
 LEFT JOIN labs USING (lab_id)"""

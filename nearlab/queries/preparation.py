@@ -20,7 +20,8 @@ from nearlab.sources.tables import read_table
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry reduced to the diagnosis and the features: all that does not identify a patient, lab or time."""
     specimens = read_table(spark, data_dir, "specimens")
-    return specimens.select("diagnosis", *features.select_features(specimens, "id", "diagnosis", "lab_id", "measured_at"))
+    names = features.select_features(specimens, "id", "diagnosis", "lab_id", "measured_at")
+    return specimens.select("diagnosis", *names)
 
 
 def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the usable specimens as a training and a test set, 80 to 20, with their sizes, and return who went where."""
+    """Store the usable specimens as a training and a test set, 80 to 20, with their sizes; return who went where."""
     split, store = sampling.train_test_split(labelled_specimens(spark, data_dir)), Store.scratch(spark, "split")
     train, test = together(
         spark, *(partial(store.save, role, split.where(F.col("role") == role)) for role in ("train", "test"))
@@ -62,7 +63,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training and validation rows of five folds, and return each usable specimen's own fold."""
     splits = sampling.kfold_expand(sampling.kfold_assign(labelled_specimens(spark, data_dir)))
-    stored = Store.scratch(spark, "folds").save("folds", splits)
+    stored = Store.scratch(spark, "folds").save("folds", splits, partition_by=["fold", "role"])
     return stored.where(F.col("role") == "validation").select("id", "label", "fold")
 
 

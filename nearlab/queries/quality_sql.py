@@ -16,7 +16,11 @@ _FAULTS = f"""count(*) AS n_rows, count(*) FILTER ({sql.missing("cell")}) AS n_m
     arg_min(cell, row_id) FILTER ({sql.number("cell")} IS NULL AND NOT {sql.missing("cell")}) AS example"""
 
 _REGISTRY_TYPES = {
-    "id": "bigint", "diagnosis": "string", **dict.fromkeys(FEATURES, "double"), "lab_id": "bigint", "measured_at": "timestamp_ntz"
+    "id": "bigint",
+    "diagnosis": "string",
+    **dict.fromkeys(FEATURES, "double"),
+    "lab_id": "bigint",
+    "measured_at": "timestamp_ntz",
 }
 
 REGISTRY_PROFILE = " UNION ALL ".join(
@@ -27,7 +31,8 @@ REGISTRY_PROFILE = " UNION ALL ".join(
 )
 
 NULL_AUDIT = f"""
-SELECT column_name, n_rows - non_null AS n_missing, {sql.percent("n_missing", "n_rows")} AS pct, '(' || pct || '%)' AS pct_text
+SELECT column_name, n_rows - non_null AS n_missing, {sql.percent("n_missing", "n_rows")} AS pct,
+    '(' || pct || '%)' AS pct_text
 FROM ({REGISTRY_PROFILE}) WHERE n_missing > 0"""
 
 INTAKE_AUDIT = f"""
@@ -40,7 +45,8 @@ findings(finding, column_name, n) AS (
     UNION ALL SELECT 'missing', 'diagnosis', count(*) FROM intake_rows WHERE {sql.missing("diagnosis")}
     UNION ALL SELECT 'missing', feature, n_missing FROM faults
     UNION ALL SELECT 'non_numeric', feature, n_non_numeric FROM faults)
-SELECT *, {sql.percent("n", "SELECT count(*) FROM intake_rows")} AS pct FROM findings WHERE n > 0 OR finding LIKE 'duplicate%'"""
+SELECT *, {sql.percent("n", "SELECT count(*) FROM intake_rows")} AS pct
+FROM findings WHERE n > 0 OR finding LIKE 'duplicate%'"""
 
 PREVIEW_ROWS = f"""
 SELECT (row_number() OVER (ORDER BY row_id) - 1)::INT AS position, row_id, id, diagnosis, {sql.COLUMNS}
@@ -97,4 +103,5 @@ changed AS (
         n.* EXCLUDE (id, row_id)
     FROM latest n LEFT JOIN specimens s ON n.id = s.id WHERE s.measured_at IS NULL OR s.measured_at < n.measured_at)
 FROM changed
-UNION ALL SELECT id, 'kept', NULL, diagnosis, {sql.COLUMNS}, lab_id, measured_at FROM specimens ANTI JOIN changed USING (id)"""
+UNION ALL
+SELECT id, 'kept', NULL, diagnosis, {sql.COLUMNS}, lab_id, measured_at FROM specimens ANTI JOIN changed USING (id)"""

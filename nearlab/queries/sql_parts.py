@@ -73,7 +73,8 @@ REQUESTS = f"""
 requests AS (SELECT DISTINCT request_id, id, lab_id, features AS v FROM scan_requests WHERE {complete("features")})"""
 LATEST_LABELS = f"""
 latest_labels AS (
-    SELECT id, {LABEL} AS label, report_id, reported_at FROM pathology_reports WHERE id IS NOT NULL AND label IS NOT NULL
+    SELECT id, {LABEL} AS label, report_id, reported_at FROM pathology_reports
+    WHERE id IS NOT NULL AND label IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY reported_at DESC, report_id DESC) = 1)"""
 
 
@@ -186,13 +187,14 @@ def scaled_sides(name: str, splits: str, own_bounds: bool) -> str:
     """`splits` has `g`, `s`, `role`, `id`, `label` and `v`."""
     return f"""
 {name}_bounds AS (
-    SELECT g, s, role, list(low ORDER BY i) AS lows, list(CASE WHEN high > low THEN high - low ELSE 1 END ORDER BY i) AS spans
+    SELECT g, s, role, list(low ORDER BY i) AS lows, list(coalesce(nullif(high - low, 0), 1) ORDER BY i) AS spans
     FROM (SELECT g, s, role, i, min(x) AS low, max(x) AS high
         FROM (SELECT g, s, role, generate_subscripts(v, 1) AS i, unnest(v) AS x FROM {splits}) GROUP BY ALL)
     GROUP BY ALL),
 {name} AS MATERIALIZED (
     SELECT r.g, r.s, r.role, id, label, list_transform(v, lambda x, i: (x - lows[i]) / spans[i]) AS v
-    FROM {splits} r JOIN {name}_bounds b ON r.g = b.g AND r.s = b.s AND b.role = {"r.role" if own_bounds else "'train'"})"""
+    FROM {splits} r JOIN {name}_bounds b
+        ON r.g = b.g AND r.s = b.s AND b.role = {"r.role" if own_bounds else "'train'"})"""
 
 
 def distance(left: str, right: str, p: str) -> str:
@@ -207,7 +209,8 @@ def nearest(name: str, splits: str, configs: str, own_bounds: bool) -> str:
 {scaled_sides(f"{name}_scaled", splits, own_bounds)},
 {name} AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY g, s, id, p ORDER BY distance, neighbour_id)::INT AS rank
-    FROM (SELECT q.g, q.s, q.id, q.label, p, t.id AS neighbour_id, t.label AS vote, {distance("q.v", "t.v", "p")} AS distance
+    FROM (SELECT q.g, q.s, q.id, q.label, p, t.id AS neighbour_id, t.label AS vote,
+            {distance("q.v", "t.v", "p")} AS distance
         FROM {name}_scaled q JOIN {name}_scaled t USING (g, s), (SELECT DISTINCT p FROM {configs})
         WHERE q.role <> 'train' AND t.role = 'train')
     QUALIFY rank <= 30)"""
@@ -220,7 +223,8 @@ def predictions(name: str, splits: str, configs: str, own_bounds: bool) -> str:
 {name} AS MATERIALIZED (
     SELECT g, s, id, label, k, weight, p, sum(share * (1 - vote) ORDER BY rank) AS for_0,
         sum(share * vote ORDER BY rank) AS for_1, (for_1 > for_0)::INT AS prediction
-    FROM (SELECT *, CASE WHEN weight = 'uniform' THEN 1 WHEN closest = 0 THEN (distance = 0)::INT ELSE 1 / distance END AS share
+    FROM (SELECT *,
+            CASE WHEN weight = 'uniform' THEN 1 WHEN closest = 0 THEN (distance = 0)::INT ELSE 1 / distance END AS share
         FROM (SELECT *, min(distance) OVER (PARTITION BY g, s, id, p) AS closest FROM {name}_near)
         JOIN (SELECT DISTINCT k, weight, p FROM {configs}) USING (p) WHERE rank <= k)
     GROUP BY g, s, id, label, k, weight, p)"""
@@ -251,7 +255,8 @@ def holdout(name: str, split: str, configs: str, own_bounds: bool = True) -> str
 {predictions(f"{name}_calls", f"(SELECT 0 AS s, * FROM {split})", configs, own_bounds)},
 {name} AS (
     SELECT *, {PERCENT_SCORES}
-    FROM (SELECT k, weight, p, (SELECT count(*) FROM {split} WHERE role = 'train') AS n_train, count(*) AS n_test, {COUNTS}
+    FROM (SELECT k, weight, p, (SELECT count(*) FROM {split} WHERE role = 'train') AS n_train,
+            count(*) AS n_test, {COUNTS}
         FROM {name}_calls GROUP BY k, weight, p))"""
 
 

@@ -21,7 +21,8 @@ FROM curves"""
 
 CORRELATION_MATRIX = f"WITH {_PRUNING} FROM first_order"
 
-SECOND_ORDER_CORRELATION = f"WITH {_PRUNING} SELECT feature_a, feature_b, n_rows::INT AS n_features, r AS s FROM second_order"
+SECOND_ORDER_CORRELATION = f"""
+WITH {_PRUNING} SELECT feature_a, feature_b, n_rows::INT AS n_features, r AS s FROM second_order"""
 
 CORRELATED_PAIRS = f"""
 WITH {_PRUNING}

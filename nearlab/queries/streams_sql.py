@@ -17,7 +17,8 @@ FROM csv_uploads u"""
 STREAM_DAILY_AUDIT = f"""
 SELECT measured_at::DATE AS measured_day, lab_id, count(*) AS n_rows,
     count(*) FILTER (diagnosis = 'M') AS n_m, count(*) FILTER (diagnosis = 'B') AS n_b,
-    count(*) FILTER (len(list_filter([id::TEXT, diagnosis, {sql.COLUMNS}], lambda c: {sql.missing("c")})) > 0) AS n_missing,
+    count(*) FILTER (len(list_filter([id::TEXT, diagnosis, {sql.COLUMNS}], lambda c: {sql.missing("c")})) > 0)
+        AS n_missing,
     count(*) FILTER (len(list_filter([{sql.COLUMNS}], lambda c: {sql.number("c")} IS NULL)) > 0) AS n_non_numeric
 FROM intake_rows GROUP BY ALL"""
 
@@ -56,5 +57,6 @@ FROM latest_labels UNION ALL SELECT id, {sql.LABEL}, NULL, NULL FROM specimens A
 STREAM_LEADERBOARD = f"""
 WITH {SCORED_LOG}
 SELECT study_id, phase, n_configs, n_scored, k, weight, p, mean_f1
-FROM (SELECT study_id, phase, count(DISTINCT (k, weight, p))::INT AS n_configs, count(*) AS n_scored FROM scored GROUP BY ALL)
+FROM (SELECT study_id, phase, count(DISTINCT (k, weight, p))::INT AS n_configs, count(*) AS n_scored
+    FROM scored GROUP BY ALL)
 JOIN board USING (study_id, phase) WHERE rank = 1"""

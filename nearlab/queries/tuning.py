@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearlab.functions.vectors import all_finite
-from nearlab.functions.votes import tally
+from nearlab.functions.votes import share
 from nearlab.operators import tuning
 from nearlab.operators.classify import Classifier
 from nearlab.operators.metrics import confusion_matrix
@@ -57,7 +57,8 @@ def cv_search_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_search_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of a cross-validated search that is run in two sittings: two folds first, then whatever is missing."""
-    rows, store, protocol = labelled_specimens(spark, data_dir), Store.scratch(spark, "search"), Protocol(scaling="train")
+    rows, protocol = labelled_specimens(spark, data_dir), Protocol(scaling="train")
+    store = Store.scratch(spark, "search")
     resumable_cv_scores(rows, store, protocol, max_folds=2)
     return resumable_cv_scores(rows, Store(spark, store.folder), protocol)
 
@@ -80,7 +81,8 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_first_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `cv_tune_and_test`, but the test rows influence neither outlier removal nor scaling."""
     specimens = read_table(spark, data_dir, "specimens")
-    return SplitFirstStudy(specimens, Store.scratch(spark, "study"), Protocol(scaling="train")).holdout("kfold").drop("search")
+    study = SplitFirstStudy(specimens, Store.scratch(spark, "study"), Protocol(scaling="train"))
+    return study.holdout("kfold").drop("search")
 
 
 def fit_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +98,8 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     splits = kfold_expand(checkpoint(tuning.assign_folds(labelled_specimens(spark, data_dir), Protocol())))
     is_train = F.col("role") == "train"
     classifier = Classifier(splits.where(is_train), Config(22, "distance", 2), by=["fold"])
-    share = tally(F.col("ballots"), 1) / tally(F.col("ballots"))
-    return classifier.predict(splits.where(~is_train)).select("id", "fold", "label", share.alias("share_1"), "prediction")
+    answers = classifier.predict(splits.where(~is_train))
+    return answers.select("id", "fold", "label", share(F.col("ballots"), 1).alias("share_1"), "prediction")
 
 
 def multiclass_knn_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

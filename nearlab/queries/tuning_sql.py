@@ -4,11 +4,13 @@ from nearlab.queries import sql_parts as sql
 
 _BOARD = "SELECT k, weight, p, mean_f1, rank FROM board"
 _WINNER = "(FROM board WHERE rank = 1)"
-_TESTED_WINNER = f"SELECT k, weight, p, mean_f1, tested.* EXCLUDE (k, weight, p) FROM {_WINNER} JOIN tested USING (k, weight, p)"
+_TESTED_WINNER = f"""
+SELECT k, weight, p, mean_f1, tested.* EXCLUDE (k, weight, p) FROM {_WINNER} JOIN tested USING (k, weight, p)"""
 _CLEANED = f"{sql.SPECIMENS}, {sql.cleaned_split('usable')}"
 
 HOLDOUT_EVALUATE = f"""
-WITH {sql.SPECIMENS}, {sql.holdout_split("split", "usable")}, {sql.holdout("tested", "split", sql.config(22, "uniform", 2))}
+WITH {sql.SPECIMENS}, {sql.holdout_split("split", "usable")},
+{sql.holdout("tested", "split", sql.config(22, "uniform", 2))}
 SELECT * EXCLUDE (k, weight, p) FROM tested"""
 
 CV_GRID_SEARCH = f"WITH {sql.SPECIMENS}, {sql.search('board', 'usable')} {_BOARD}"
@@ -37,7 +39,8 @@ COMPARE_FEATURE_SETS = f"""
 WITH {_CLEANED}, {sql.pruning("survivors")},
 narrow AS (SELECT g, id, label, list_select(v, places) AS v FROM training, kept),
 {sql.search("full_board", "training")}, {sql.search("pruned_board", "narrow")}
-SELECT 'all' AS feature_set, rank, len({sql.NAMES})::INT AS n_features, k, weight, p, mean_f1 FROM full_board WHERE rank <= 5
+SELECT 'all' AS feature_set, rank, len({sql.NAMES})::INT AS n_features, k, weight, p, mean_f1
+FROM full_board WHERE rank <= 5
 UNION ALL SELECT 'pruned', rank, len(places)::INT, k, weight, p, mean_f1 FROM pruned_board, kept WHERE rank <= 5"""
 
 SPLIT_FIRST_STUDY = f"""

@@ -47,11 +47,11 @@ class Store:
     def has(self, table: str) -> bool:
         return bool(self._finished(table))
 
-    def save(self, table: str, df: DataFrame) -> DataFrame:
+    def save(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write `df` as the table's next version, and return the stored rows."""
         taken = [int(path[-6:]) for path in matching_paths(self.spark, self.path(f"{table}/{_VERSION}"))]
         path = self.path(f"{table}/v{max(taken, default=0) + 1:06d}")
-        df.write.option(_MARK_SUCCESS, "true").parquet(path)
+        df.write.option(_MARK_SUCCESS, "true").partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def load(self, table: str) -> DataFrame:

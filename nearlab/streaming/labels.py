@@ -75,7 +75,7 @@ def pair_with_reports(
 
 
 def track_labels(specimens: DataFrame, reports: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep in `CURRENT_LABELS` each patient's latest reported label, or the registry's for as long as none is reported."""
+    """Keep in `CURRENT_LABELS` each patient's latest reported label, or the registry's until one is reported."""
     latest = latest_labels(reports)
     no_report = (F.lit(None).cast(latest.schema[name].dataType).alias(name) for name in ("report_id", "reported_at"))
     CURRENT_LABELS.seed(store, encode_label(specimens, "diagnosis").select("id", "label", *no_report))

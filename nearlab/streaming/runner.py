@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from nearlab.sources.scratch import task_slots
 from nearlab.sources.store import Store
 
 # Repeats and late rows must be recognised however late they come, so no watermark evicts state. It therefore belongs
@@ -39,10 +40,12 @@ def start(
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need to hold only for that moment."""
+    # Each state partition is a database of its own, so Spark's default of 200 is far too many for a small cluster.
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_slots(spark))}
     with _settings_lock:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             yield
         finally:

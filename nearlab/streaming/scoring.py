@@ -30,7 +30,8 @@ def screen_requests(requests: DataFrame, fences: Fences, store: Store, every: st
     reason = F.coalesce(vector_fault(F.col("features"), width), F.when(F.size("failures") > 0, "outside_fences"))
 
     def write_batch(new: DataFrame, batch: int) -> None:
-        screened = checkpoint(fences.screen(new, F.col("features")).withColumns({"failures": failures, "reason": reason}))
+        screened = fences.screen(new, F.col("features"))
+        screened = checkpoint(screened.withColumns({"failures": failures, "reason": reason}))
         PASSED.write(store, screened.where(F.col("reason").isNull()).drop("failures", "reason"), batch)
         QUARANTINE.write(store, screened.where(F.col("reason").isNotNull()), batch)
 
@@ -40,7 +41,7 @@ def screen_requests(requests: DataFrame, fences: Fences, store: Store, every: st
 def classify_requests(
     requests: DataFrame, classifier: Classifier, width: int, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Append to `ANSWERS` each request's `prediction`, or the `status` "rejected" unless it has `width` finite features."""
+    """Append to `ANSWERS` each request's `prediction`, or the `status` "rejected" if it lacks `width` finite values."""
 
     def write_batch(new: DataFrame, batch: int) -> None:
         new = checkpoint(new)
@@ -49,4 +50,5 @@ def classify_requests(
         answers = new.join(predictions, "request_id", "left").select("request_id", status.alias("status"), "prediction")
         ANSWERS.write(store, answers, batch)
 
-    return start(requests.select("request_id", "features").dropDuplicates(["request_id"]), store, write_batch, "append", every)
+    distinct = requests.select("request_id", "features").dropDuplicates(["request_id"])
+    return start(distinct, store, write_batch, "append", every)

@@ -27,6 +27,16 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert _close(list(got.values()), list(wanted.values())), f"{got} instead of {wanted}"
 
 
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples in ascending order, nulls first."""
+    chosen = df.select(*columns) if columns else df
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def values_of(df: DataFrame, column: str) -> set:
+    return {value for (value,) in df.select(column).collect()}
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, f"list of {f.type.value_type}" if pa.types.is_list(f.type) else str(f.type)) for f in table.schema]
 
@@ -43,9 +53,3 @@ def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
-
-
-def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
-    """The rows as tuples in ascending order, nulls first."""
-    chosen = df.select(*columns) if columns else df
-    return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])

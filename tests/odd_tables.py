@@ -112,7 +112,8 @@ def _intake_rows(random: Random, ids: list[int]) -> list[dict]:
         if patient == CONTROL_ID:
             diagnosis, cells = "B", [*map(str, _DEFAULT_READING[:-1]), random.choice(("0", "0", "NA", "", None))]
         else:
-            cells = [random.choice(_ODD_CELLS) if random.random() < 0.02 else str(x) for x in _reading(random, diagnosis)]
+            cells = list(map(str, _reading(random, diagnosis)))
+            cells = [random.choice(_ODD_CELLS) if random.random() < 0.02 else cell for cell in cells]
         times = {"measured_at": random.choice((None, *[_time(random)] * 5)), "received_at": _time(random)}
         record = {"id": patient, "diagnosis": diagnosis, **dict(zip(FEATURES, cells))}
         rows.append({"row_id": row_id, **record, "lab_id": _lab(random), **times})
@@ -135,7 +136,8 @@ def _csv_uploads(random: Random) -> list[dict]:
         each_line(lambda cells: [f'"{cell}"' for cell in cells], [HEADER, *lines(200, 20)])[:-2],
         each_line(reversed, [HEADER, *lines(300, 20)]),
         "\n".join([HEADER + ",,f01,note", *(line + ',,7,"a, ""b"""' for line in lines(400, 15))]),
-        "\n".join([HEADER, *odd_ids, "901,M,1", "906,m", lines(902, 1)[0] + ",extra", '903,M,1"5', '904,"M"x,1', " ", "905,B,1\r"]),
+        "\n".join([HEADER, *odd_ids, "901,M,1", "906,m", lines(902, 1)[0] + ",extra"]),
+        "\n".join([HEADER, '903,M,1"5', '904,"M"x,1', " ", "905,B,1\r"]),
         "\n".join([HEADER.upper(), *lines(500, 3)]),
         '"id,diagnosis\n1,M\n',
         HEADER,
@@ -144,7 +146,7 @@ def _csv_uploads(random: Random) -> list[dict]:
         None,
     ]
     return [
-        {"upload_id": 2**35 - number, "lab_id": _lab(random), "file_name": "é 1.csv", "received_at": START, "csv_text": text}
+        {"upload_id": 2**35 - number, "lab_id": 1, "file_name": "é 1.csv", "received_at": START, "csv_text": text}
         for number, text in enumerate(texts)
     ]
 
@@ -167,7 +169,12 @@ def _scan_requests(random: Random, ids: list[int]) -> list[dict]:
 
 def _pathology_reports(random: Random, ids: list[int]) -> list[dict]:
     return [
-        {"report_id": number, "id": _patient(random, ids), "diagnosis": _diagnosis(random), "reported_at": _time(random)}
+        {
+            "report_id": number,
+            "id": _patient(random, ids),
+            "diagnosis": _diagnosis(random),
+            "reported_at": _time(random),
+        }
         for number in range(150)
     ]
 
@@ -181,7 +188,8 @@ def _tuning_log(random: Random) -> list[dict]:
             numbers = {"k": k, "p": p, "split_no": split, "label": random.choice(labels)}
             numbers["prediction"] = random.choice((0, 0, 1, 1, None, -1))
             typed = {name: None if value is None else np.int32(value) for name, value in numbers.items()}
-            rows.append({"study_id": study, "phase": phase, "weight": weight, "case_id": case, **typed, "logged_at": START})
+            others = {"study_id": study, "phase": phase, "weight": weight, "case_id": case, "logged_at": START}
+            rows.append({**others, **typed})
     return rows
 
 

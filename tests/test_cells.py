@@ -9,7 +9,8 @@ from nearlab.functions.vectors import all_finite, minkowski
 
 
 def apply(spark, function, cells) -> dict:
-    return dict(spark.createDataFrame([(cell,) for cell in cells], "x string").select("x", function(F.col("x"))).collect())
+    rows = spark.createDataFrame([(cell,) for cell in cells], "x string")
+    return dict(rows.select("x", function(F.col("x"))).collect())
 
 
 def test_numbers_in_every_accepted_spelling(spark):
@@ -22,12 +23,13 @@ def test_numbers_in_every_accepted_spelling(spark):
 
 def test_anything_else_is_not_a_number(spark):
     # Deliberately corrupted cells, made up for this test.
-    cells = [None, "", " ", ".", "-", "NaN", "1d", "1f", "1e", "1_000", "0x1F", "0x1p3", "1,5", "\t1", "1\n", "１", "ınf", "1 2"]
+    cells = [None, "", " ", ".", "-", "NaN", "1d", "1f", "1e", "1_000", "0x1F", "0x1p3", "1,5", "1 2"]
+    cells += ["\t1", "1\n", "\N{FULLWIDTH DIGIT ONE}", "\N{LATIN SMALL LETTER DOTLESS I}nf"]
     assert set(apply(spark, to_numeric, cells).values()) == {None}
 
 
 def test_integers_must_fit_64_bits(spark):
-    cells = {" +7 ": 7, "0" * 30 + "1": 1, str(-(2**63)): -(2**63), str(2**63): None, "7.0": None, "1e3": None, "\t7": None}
+    cells = {" +7 ": 7, "0" * 30 + "1": 1, str(-(2**63)): -(2**63), **dict.fromkeys([str(2**63), "7.0", "1e3", "\t7"])}
     assert apply(spark, to_integer, cells) == cells
 
 
@@ -42,7 +44,8 @@ def test_only_exact_labels_are_encoded(spark):
 
 
 def test_fingerprints_equate_missing_cells_and_nothing_else(spark):
-    records = [["NA", "1"], [None, "1"], ["", "1"], ["1", ""], ["a,b", "c"], ["a", "b,c"], ['a","b', "c"], ["a", 'b","c']]
+    records = [["NA", "1"], [None, "1"], ["", "1"], ["1", ""]]
+    records += [["a,b", "c"], ["a", "b,c"], ['a","b', "c"], ["a", 'b","c']]
     prints = spark.createDataFrame([(r,) for r in records], "x array<string>").select(fingerprint(F.col("x"))).collect()
     assert prints[0] == prints[1] == prints[2]
     assert len({bytes(row[0]) for row in prints}) == len(records) - 2
@@ -65,7 +68,8 @@ def test_percentages_take_exact_halves_up(spark, part, whole, expected):
 
 def test_complete_vectors(spark):
     vectors = [[1.0, -1e308], None, [], [1.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
-    found = spark.createDataFrame([(v,) for v in vectors], "v array<double>").select(all_finite(F.col("v"), 2)).collect()
+    rows = spark.createDataFrame([(vector,) for vector in vectors], "v array<double>")
+    found = rows.select(all_finite(F.col("v"), 2)).collect()
     assert [row[0] for row in found] == [True] + [False] * 7
 
 

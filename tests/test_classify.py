@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from nearlab.operators.classify import knn_predict
 from nearlab.operators.metrics import accuracy, confusion_counts, confusion_matrix, f1_score
 from nearlab.operators.neighbours import NeighbourSearch
-from nearlab.operators.ranking import leaderboard, param_grid
+from nearlab.operators.ranking import best_config, leaderboard, param_grid
 from nearlab.operators.sampling import train_test_split
 from nearlab.operators.scaling import MinMaxScaler
 from nearlab.operators.tuning import bootstrap_grid_search, grid_predictions, holdout_predictions, split_neighbours
@@ -58,13 +58,17 @@ def test_metrics(spark):
     assert rows_of(confusion_counts(predictions, ["run"])) == [("mixed", 1, 2, 1, 2), ("negative", 1, 0, 0, 0)]
     assert rows_of(accuracy(predictions, ["run"])) == [("mixed", 0.5), ("negative", 1.0)]
     assert rows_of(f1_score(predictions, ["run"])) == [("mixed", 4 / 7), ("negative", 0.0)]
-    assert [cell[-1] for cell in rows_of(confusion_matrix(predictions, F.lit([0, 1]), ["run"]))] == [1, 2, 1, 2, 1, 0, 0, 0]
+    cells = rows_of(confusion_matrix(predictions, F.lit([0, 1]), ["run"]))
+    assert [cell[-1] for cell in cells] == [1, 2, 1, 2, 1, 0, 0, 0]
 
 
 def test_scores_that_agree_to_six_decimals_are_ranked_by_configuration(spark):
-    scores = [(2, "uniform", 1, 0.5000004), (1, "uniform", 2, 0.5), (1, "distance", 2, 0.4999996), (9, "uniform", 1, 0.5000005)]
+    scores = [(2, "uniform", 1, 0.5000004), (1, "uniform", 2, 0.5), (1, "distance", 2, 0.4999996)]
+    scores += [(9, "uniform", 1, 0.5000005)]
     board = leaderboard(spark.createDataFrame(scores, "k int, weight string, p int, f1 double"))
-    assert rows_of(board, "rank", "k", "weight") == [(1, 9, "uniform"), (2, 1, "distance"), (3, 1, "uniform"), (4, 2, "uniform")]
+    expected = [(1, 9, "uniform"), (2, 1, "distance"), (3, 1, "uniform"), (4, 2, "uniform")]
+    assert rows_of(board, "rank", "k", "weight") == expected
+    assert best_config(board) == Config(9, "uniform", 1)
 
 
 def test_a_bootstrap_that_leaves_nothing_over_scores_zero(spark):

@@ -78,7 +78,8 @@ def test_density_for_plotting(spark, data_dir):
 
 
 def test_approximate_neighbours(spark, data_dir):
-    both = beside_exact(neighbours.approx_knn_join(spark, data_dir), neighbours_sql.KNN_JOIN, data_dir, ["request_id", "rank"])
+    estimate = neighbours.approx_knn_join(spark, data_dir)
+    both = beside_exact(estimate, neighbours_sql.KNN_JOIN, data_dir, ["request_id", "rank"])
     radius = both.groupby("request_id")["distance_exact"].transform("max")
     assert (both["distance"] <= radius * (1 + 1e-12)).mean() >= 0.9
     assert not both.duplicated(["request_id", "neighbour_id"]).any()

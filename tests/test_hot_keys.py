@@ -14,7 +14,8 @@ N = 3000
 @pytest.fixture
 def rows(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1})
-    return spark.range(N).withColumn("key", F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 5 > 0, F.col("id") % 999))
+    number = F.col("id")
+    return spark.range(N).withColumn("key", F.when(number % 2 == 0, 7).when(number % 5 > 0, number % 999))
 
 
 def key_of(number: int) -> int | None:

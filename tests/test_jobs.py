@@ -14,12 +14,13 @@ from nearlab.protocol import FEATURES, Grid, Protocol
 from nearlab.queries.inputs import labelled_specimens, uploaded_files
 from nearlab.sources.store import Store
 from nearlab.sources.tables import read_table
-from tests.compare import assert_same_table, rows_of
+from tests.compare import assert_same_table, rows_of, values_of
 
 STUDY_TABLES = {
     "records", "typed", "patients", "malformed", "rejected", "preview", "schema_profile", "diagnoses", "audit",
     "class_shares", "histograms", "densities", "survivors", "correlations", "keep_mask", "split", "row_counts",
-    "scores_kfold", "scores_pruned", "scores_bootstrap", "leaderboard_kfold", "leaderboard_pruned", "leaderboard_bootstrap",
+    "scores_kfold", "scores_pruned", "scores_bootstrap",
+    "leaderboard_kfold", "leaderboard_pruned", "leaderboard_bootstrap",
     "top_five_kfold_pruned_bootstrap", "holdout_kfold_bootstrap", "confusion_kfold_bootstrap", "report",
 }
 
@@ -54,7 +55,10 @@ def test_a_search_computes_only_the_folds_that_it_lacks(spark, odd_dir, store):
     assert rows_of(resumable_cv_scores(rows, store, protocol, max_folds=2).select("fold").distinct()) == [(1,), (2,)]
     Path(store.path("scores/fold-2/v000001/_SUCCESS")).unlink()
     resumed = resumable_cv_scores(rows, Store(spark, store.folder), protocol)
-    assert versions(store) == {"folds/v000001", "scores/fold-1/v000001", "scores/fold-2/v000002", "scores/fold-3/v000001"}
+    assert versions(store) - {"scores/fold-2/v000002"} == {
+        f"{table}/v000001" for table in ("folds", "scores/fold-1", "scores/fold-3")
+    }
+    assert store.has("scores/fold-2")
     assert rows_of(resumed) == rows_of(cv_scores(rows, protocol))
     with pytest.raises(ValueError, match="other settings"):
         resumable_cv_scores(rows, store, Protocol())
@@ -72,11 +76,11 @@ def test_merging_the_same_records_again_changes_no_value(spark, odd_dir, store):
     for _ in range(2):
         create_registry(specimens, store)
         merges.append(merge_intake(intake, store))
-    assert [{action for (action,) in rows_of(merged, "action")} for merged in merges] == [{"inserted", "updated", "kept"}, {"kept"}]
+    assert [values_of(merged, "action") for merged in merges] == [{"inserted", "updated", "kept"}, {"kept"}]
     assert_same_table(*(merged.drop("action", "source_row_id").toArrow() for merged in merges))
 
     quarantine = store.load("quarantine")
-    reasons = {reason for (reason,) in rows_of(quarantine, "reason")}
+    reasons = values_of(quarantine, "reason")
     assert reasons == {"missing_id", "unknown_diagnosis", "feature_not_finite", "missing_measured_at"}
     assert quarantine.drop("reason").exceptAll(intake).isEmpty()
 
@@ -87,7 +91,7 @@ def test_a_stored_model_answers_or_rejects_every_request(spark, odd_dir, store,
     cli.main(["score", f"{odd_dir}/scan_requests.parquet", model, store.folder])
     answered = rows_of(store.load("predictions"), "request_id") + rows_of(store.load("rejected"), "request_id")
     assert sorted(answered) == rows_of(read_table(spark, odd_dir, "scan_requests").select("request_id").distinct())
-    assert {reason for (reason,) in rows_of(store.load("rejected"), "reason")} == {"no_features", "wrong_length", "feature_not_finite"}
+    assert values_of(store.load("rejected"), "reason") == {"no_features", "wrong_length", "feature_not_finite"}
 
 
 def test_a_study_of_one_file_finds_its_features_and_separates_its_classes(store, tmp_path, capsys):
@@ -97,5 +101,6 @@ def test_a_study_of_one_file_finds_its_features_and_separates_its_classes(store,
     source.write_text("\n".join(['id,diagnosis,"mean size",rim.depth,', *lines]))
     cli.main(["study", str(source), store.folder, "--max-k", "3", "--scaling", "train"])
     assert "KFolds" in capsys.readouterr().out
-    assert rows_of(store.load("report"), "method", "accuracy_pct") == [("ABS(Difference)", 0), ("Bootstrap", 100), ("KFolds", 100)]
+    report = rows_of(store.load("report"), "method", "accuracy_pct")
+    assert report == [("ABS(Difference)", 0), ("Bootstrap", 100), ("KFolds", 100)]
     assert rows_of(store.load("keep_mask"), "feature") == [("mean size",), ("rim.depth",)]

@@ -6,7 +6,7 @@ from hypothesis.extra.numpy import arrays
 
 from nearlab.operators.neighbours import NeighbourSearch, knn_join, knn_self_join
 from nearlab.operators.neighbours.blocks import Block
-from nearlab.operators.neighbours.cells import Cells, Layout
+from nearlab.operators.neighbours.cells import Cells
 from tests.compare import rows_of
 
 TRAIN = "id long, label int, features array<double>, lab int, draws int"
@@ -15,7 +15,9 @@ WAYS = {
     "one cell": {},
     "broadcast cells": {"cell_rows": 70, "probed_cell_rows": 128},
     "shuffled cells": {"cell_rows": 70, "probed_cell_rows": 128, "broadcast_bytes": 0},
-    "salted cells": {"cell_rows": 70, "broadcast_bytes": 0, "max_cells": 4, "task_rows": 40},
+    "nested cells": {"cell_rows": 30, "probed_cell_rows": 128, "broadcast_bytes": 0, "fan_out": 6},
+    "salted cells": {"cell_rows": 150, "broadcast_bytes": 0, "task_rows": 40},
+    "one salted cell": {"broadcast_bytes": 0, "task_rows": 100},
 }
 
 
@@ -57,29 +59,30 @@ def test_blocks_of_many_strips(p, outlier):
     random = np.random.default_rng(p)
     vectors, queries = clusters(random, 32_900).round(1), clusters(random, 40).round(1)
     vectors[5] *= outlier
-    assert block_search(vectors, queries, 30, p) == [brute_force(query, vectors, range(32_900), 30, p) for query in queries]
+    expected = [brute_force(query, vectors, range(len(vectors)), 30, p) for query in queries]
+    assert block_search(vectors, queries, 30, p) == expected
 
 
 @pytest.mark.parametrize("p", [1, 2])
 def test_most_cells_are_out_of_reach(p):
     random = np.random.default_rng(0)
     vectors, queries = clusters(random, 6400), clusters(random, 100)
-    cells = Cells(Layout.fit(vectors, len(vectors)).centres)
+    cells = Cells.fit(vectors, len(vectors))
     radius = np.array([brute_force(query, vectors, range(6400), 5, p)[-1][0] for query in queries])
-    visits, _ = cells.within_reach(queries, cells.home(queries), radius, p, probes=None)
-    assert len(visits) < 0.1 * len(queries) * len(cells)
+    others_in_reach = cells.within_reach(queries, radius, 5, p, recall=1.0).sum() - len(queries)
+    assert others_in_reach < 0.1 * len(queries) * len(cells)
 
 
 @pytest.mark.parametrize("way", WAYS)
 def test_every_way_to_search_equals_brute_force(spark, search_limits, way):
-    """With a third of the rows equal, many ties, repeated draws, a tiny group, and queries without a group or far out."""
+    """With a third of the rows equal, many ties, repeated draws, a tiny group, and queries far out or in no group."""
     search_limits(**WAYS[way])
     random, k = np.random.default_rng(4), 7
     vectors, asked = clusters(random, 1200).round(1), clusters(random, 240).round(1)
     vectors[::3] = asked[::3] = vectors[1]
     asked[1] *= 1e6
     labs = random.choice([1, 2, 3, None], 1200, p=[0.7, 0.25, 0.002, 0.048])
-    train = [(-number * 2**33, number % 2, vectors[number].tolist(), labs[number], 1 + number % 4 // 3) for number in range(1200)]
+    train = [(-at * 2**33, at % 2, vector.tolist(), labs[at], 1 + at % 4 // 3) for at, vector in enumerate(vectors)]
     queries = [(number, vector.tolist(), [1, 1, 2, 3, 4, None, 1][number % 7]) for number, vector in enumerate(asked)]
 
     search = NeighbourSearch(spark.createDataFrame(train, TRAIN), k, by=["lab"])
@@ -90,10 +93,11 @@ def test_every_way_to_search_equals_brute_force(spark, search_limits, way):
         rows = [row for row in train if lab and row[3] == lab for _ in range(row[4])]
         for p in (1, 2) if rows else ():
             expected.append((number, p, brute_force(vector, [row[2] for row in rows], [row[0] for row in rows], k, p)))
-    assert sorted((row.query, row.p, [(near.distance, near.id) for near in row.neighbours]) for row in found) == expected
+    lists = [(row.query, row.p, [(near.distance, near.id) for near in row.neighbours]) for row in found]
+    assert sorted(lists) == expected
 
 
-@pytest.mark.parametrize("way", ["broadcast cells", "shuffled cells"])
+@pytest.mark.parametrize("way", ["broadcast cells", "shuffled cells", "nested cells"])
 def test_approximate_search_reaches_its_recall(spark, search_limits, way):
     search_limits(**WAYS[way])
     random, k = np.random.default_rng(6), 10
@@ -101,7 +105,7 @@ def test_approximate_search_reaches_its_recall(spark, search_limits, way):
     train = spark.createDataFrame([(number, 0, v.tolist(), 1, 1) for number, v in enumerate(vectors)], TRAIN)
     queries = spark.createDataFrame([(number, v.tolist(), 1) for number, v in enumerate(asked)], QUERIES)
     found = set(rows_of(knn_join(queries, train, k, 2, recall=0.9), "query", "distance", "neighbour_id"))
-    true = {(number, *near) for number, query in enumerate(asked) for near in brute_force(query, vectors, range(4000), k, 2)}
+    true = {(at, *near) for at, query in enumerate(asked) for near in brute_force(query, vectors, range(4000), k, 2)}
     assert len(found) == len(true)
     assert 0.9 <= len(found & true) / len(true) < 1
 

@@ -97,7 +97,8 @@ def test_estimated_fences_keep_their_rank_error_and_count_exactly(spark, frame):
 def test_a_feature_without_finite_values_removes_every_row(spark):
     rows = spark.createDataFrame([(1.0, None, 1.0), (2.0, math.nan, 2.0)], "a double, b double, c double")
     trace = Fences.sequential(rows, ["a", "b", "c"]).trace(rows)
-    assert rows_of(trace, "feature", "n_before", "lo", "n_not_finite", "n_after")[1:] == [("b", 2, None, 2, 0), ("c", 0, None, 0, 0)]
+    steps = rows_of(trace, "feature", "n_before", "lo", "n_not_finite", "n_after")
+    assert steps[1:] == [("b", 2, None, 2, 0), ("c", 0, None, 0, 0)]
 
 
 def test_fence_filter_includes_both_fences_and_reaches_the_scan(spark, store, capsys):

@@ -14,7 +14,9 @@ def shuffled(ids, purpose: str, seed: int = SEED) -> list[int]:
     return sorted(ids, key=lambda key: hashlib.md5(f"{seed}:{purpose}:{key}".encode()).hexdigest())
 
 
-@pytest.mark.parametrize(("n", "share", "size"), [(1, 0.2, 1), (502, 0.2, 101), (100, 0.07, 7), (9, 1.0, 9), (200_000, 0.2, 40_000)])
+@pytest.mark.parametrize(
+    ("n", "share", "size"), [(1, 0.2, 1), (502, 0.2, 101), (100, 0.07, 7), (9, 1.0, 9), (200_000, 0.2, 40_000)]
+)
 def test_the_test_set_is_the_head_of_the_hash_order(spark, n, share, size):
     split = train_test_split(spark.range(n).repartition(5), test_share=share, seed=3)
     assert {key for (key,) in rows_of(split.where("role = 'test'"), "id")} == set(shuffled(range(n), "split", 3)[:size])
@@ -45,10 +47,11 @@ def test_bootstrap_samples_have_exact_sizes_whatever_the_partitioning(spark):
 
 def test_a_copy_of_a_drawn_row_is_not_out_of_bag(spark):
     values = {key: (key % 2, [0.0 if key % 3 else -0.0] if key < 30 else [float(key // 4)]) for key in range(90)}
-    rows = spark.createDataFrame([(key, *value) for key, value in values.items()], "id long, label int, features array<double>")
+    schema = "id long, label int, features array<double>"
+    rows = spark.createDataFrame([(key, *value) for key, value in values.items()], schema)
     sample, splits = bootstrap_sample(rows), bootstrap_splits(rows)
     drawn = [(iteration, values[key]) for iteration, key in rows_of(sample, "iteration", "id")]
-    left_over = [(iteration, key) for iteration in range(1, 6) for key in values if (iteration, values[key]) not in drawn]
+    left_over = [(number, key) for number in range(1, 6) for key in values if (number, values[key]) not in drawn]
     assert left_over and rows_of(out_of_bag(splits), "iteration", "id") == left_over
     in_bag = splits.where(F.col("role") == "train")
     assert rows_of(in_bag, "iteration", "id", "draws") == rows_of(sample.groupBy("iteration", "id").count())

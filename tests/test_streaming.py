@@ -82,7 +82,7 @@ def test_each_file_is_loaded_once(odd_dir, store, landing):
 
 def test_each_request_passes_or_is_quarantined_once(spark, odd_dir, store, deliver):
     fences = Fences.independent(read_table(spark, odd_dir, "specimens"), FEATURES)
-    run_with_stops(store, lambda instalment: scoring.screen_requests(deliver("scan_requests", instalment), fences, store))
+    run_with_stops(store, lambda part: scoring.screen_requests(deliver("scan_requests", part), fences, store))
     passed, quarantined = scoring.PASSED.read(store), scoring.QUARANTINE.read(store)
     failures = quarantined.select("request_id", F.inline("failures"))
     assert_same_table(failures.toArrow(), run_sql(streams_sql.STREAM_FENCE_SCREEN, odd_dir))
@@ -113,5 +113,5 @@ def test_pairs_form_whichever_side_comes_first(spark, odd_dir, store, deliver, l
 
 def test_a_late_older_report_overwrites_no_label(spark, odd_dir, store, deliver):
     specimens = read_table(spark, odd_dir, "specimens")
-    run_with_stops(store, lambda instalment: labels.track_labels(specimens, deliver("pathology_reports", instalment), store))
+    run_with_stops(store, lambda part: labels.track_labels(specimens, deliver("pathology_reports", part), store))
     assert_same_table(labels.CURRENT_LABELS.read(store).toArrow(), run_sql(streams_sql.STREAM_LABEL_UPSERT, odd_dir))
