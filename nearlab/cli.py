@@ -14,7 +14,7 @@ from nearlab.plans.ingest import ingest_csv
 from nearlab.plans.model import fit_model, score_requests
 from nearlab.protocol import FEATURES, MAX_NEIGHBOURS, SEED, Grid, Protocol, Scaling
 from nearlab.session import build_session
-from nearlab.sources.csv_files import CsvFiles
+from nearlab.sources.csv_files import usual_columns
 from nearlab.sources.store import Store
 
 _CSV_JOBS = {"study": csv_jobs.run_study, "explore": csv_jobs.explore, "prepare": csv_jobs.prepare}
@@ -26,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="nearlab", description=__doc__)
+    parser = argparse.ArgumentParser(prog="nearlab", description="Run a job and print the first rows of its result.")
     parser.add_argument("--master", help="the Spark master; by default, whatever spark-submit names")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -45,7 +45,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "load CSV files into a typed table", *csv_paths)
     fit = command("fit", _fit, "tune and store a classifier on a Parquet table", "patients", "model_folder")
     command("score", _score, "classify a Parquet table of requests", "requests", "model_folder", "out_folder")
-    query = command("query", _query, "run a ready-made query, such as tuning.cv_grid_search", "name", "data_dir")
+    query = command("query", _query, "run a ready-made query, such as tuning.cv_grid_search")
+    query.add_argument("name", type=_find_query)
+    query.add_argument("data_dir")
     query.add_argument("--out", help="a new folder to write the whole result to")
 
     for job in (study, explore, prepare, ingest, fit):
@@ -78,16 +80,23 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    module, _, name = options.name.partition(".")
-    result = getattr(importlib.import_module(f"nearlab.queries.{module}"), name)(spark, options.data_dir)
+    result = options.name(spark, options.data_dir)
     if options.out is None:
         return result
     result.write.parquet(options.out)
     return spark.read.parquet(options.out)
 
 
+def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"nearlab.queries.{module}"), function)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"nearlab.queries has no {name}") from error
+
+
 def _csv_features(spark: SparkSession, options: argparse.Namespace) -> list[str]:
-    columns = options.features or CsvFiles.read(spark, options.csv_folder).usual_columns()
+    columns = options.features or usual_columns(spark, options.csv_folder)
     return [name for name in columns if name not in ("id", "diagnosis")]
 
 

@@ -35,7 +35,7 @@ def tally(votes: Column, label: Column | int | None = None) -> Column:
 
 def share(votes: Column, label: int) -> Column:
     """The part of all the weight that goes to `label`."""
-    return tally(votes, label) / tally(votes)
+    return F.try_divide(tally(votes, label), tally(votes))
 
 
 def winner(votes: Column) -> Column:

@@ -10,13 +10,13 @@ is a single value: one pass for a small table, about four for billions of rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearlab.functions.vectors import is_finite, pack
@@ -27,7 +27,10 @@ BUCKETS_PER_E_FOLD = 32
 # The expected number of values in a group's sample: 32 MB of doubles.
 SAMPLE_VALUES = 4_000_000
 
-_GUESSES_TYPE = "array<struct<q_low:double,q_high:double>>"
+_STATS_TYPE = "array<struct<n:bigint,min_value:double,max_value:double,q_low:double,q_high:double>>"
+_STATS_ARROW_TYPE = pa.list_(
+    pa.struct({"n": pa.int64(), **dict.fromkeys(("min_value", "max_value", "q_low", "q_high"), pa.float64())})
+)
 
 
 class Gate(Protocol):
@@ -56,132 +59,107 @@ def quantile_pairs(
     With a `rank_error`, any value will do whose rank is off by at most that share of the values. With a `gate`, the
     estimates decide which values count, so the passes go on until the estimates reproduce themselves.
     """
-    rows = df.select(*by, pack(features).alias("values"))
-    estimates = settle(_from_sample(rows, len(features), quantiles, by, gate))
-    improve = _pass(len(features), quantiles, by, rank_error, until_stable=gate is not None)
-    while True:
-        counted = gate.truncate(rows, estimates, by) if gate else rows
-        estimates = settle(improve(attach(counted, estimates.select(*by, "stats"), by)))
-        if estimates.where(~F.col("final")).isEmpty():
-            return estimates.drop("final")
-
-
-def by_position(entry: Column, width: int) -> Column:
-    """Aggregate one `entry` per `position` into an array of length `width`, with null for the absent positions."""
-    entries = F.map_from_entries(F.collect_list(F.struct("position", entry)))
-    return F.transform(F.array_repeat(entries, width), lambda found, position: found[position])
+    width, until_stable = len(features), gate is not None
 
-
-def _from_sample(
-    rows: DataFrame, width: int, quantiles: tuple[float, float], by: Sequence[str], gate: Gate | None
-) -> DataFrame:
-    """First `stats` per group, from a sample of its rows."""
-
-    def estimate(sample: pa.Table) -> pa.Table:
+    def guess(sample: pa.Table) -> pa.Table:
+        stats = [None] * width
         matrix = pc.list_flatten(sample["values"]).to_numpy(zero_copy_only=False).reshape(-1, width)
-        counts, guesses = np.ones(len(matrix), bool), np.empty((width, 2))
-        for values, guess in zip(matrix.T, guesses):
-            ordered = np.sort(values[counts & np.isfinite(values)])
-            guess[:] = [_sorted_quantile(ordered, quantile) for quantile in quantiles]
-            if gate:
-                counts &= gate.lets_through(values, *guess.tolist())
-        stats = pa.ListArray.from_arrays([0, width], pa.StructArray.from_arrays(guesses.T, ["q_low", "q_high"]))
-        return pa.table({**{name: sample[name][:1] for name in by}, "stats": stats})
+        counts = np.ones(len(matrix), bool)
+        for position, values in enumerate(matrix.T):
+            distinct, sizes = np.unique(values[counts & np.isfinite(values)], return_counts=True)
+            if len(distinct):
+                buckets = _Buckets(distinct, distinct, sizes)
+                pair = [buckets.quantile(quantile)[0] for quantile in quantiles]
+                stats[position] = (*buckets.extent, *pair)
+                counts &= gate.lets_through(values, *pair) if gate else True
+        return _group_row(sample, by, stats, final=False)
+
+    def improve(counted: pa.Table) -> pa.Table:
+        stats, final = [None] * width, True
+        for position, feature in counted.drop_columns(list(by)).to_pandas().sort_values("smallest").groupby("position"):
+            buckets = _Buckets(*(feature[name].to_numpy() for name in ("smallest", "largest", "size")))
+            q_low, low_final = buckets.refine(quantiles[0], feature["q_low"].iloc[0], rank_error, until_stable)
+            q_high, high_final = buckets.refine(quantiles[1], feature["q_high"].iloc[0], rank_error, until_stable)
+            stats[position] = (*buckets.extent, q_low, q_high)
+            final = final and low_final and high_final
+        return _group_row(counted, by, stats, bool(final))
 
+    rows = df.select(*by, pack(features).alias("values"))
+    schema = rows.select(*by, F.lit(None).cast(_STATS_TYPE).alias("stats"), F.lit(False).alias("final")).schema
     sizes = settle(rows.groupBy(*by).agg(F.count("*").alias("_size")))
-    sample = attach(rows, sizes, by).where(F.rand(0) * F.col("_size") < SAMPLE_VALUES / width).drop("_size")
-    schema = rows.select(*by, F.lit(None).cast(_GUESSES_TYPE).alias("stats")).schema
-    return sample.groupBy(*by).applyInArrow(estimate, schema)
+    sample = attach(rows, sizes, by).where(F.rand(0) * F.col("_size") < SAMPLE_VALUES / width)
+    estimates = settle(sample.groupBy(*by).applyInArrow(guess, schema))
+    while True:
+        counting = gate.truncate(rows, estimates, by) if gate else rows
+        estimates = settle(_count_buckets(counting, estimates, by).groupBy(*by).applyInArrow(improve, schema))
+        if estimates.where(~F.col("final")).isEmpty():
+            break
+    if not by and estimates.isEmpty():
+        return df.sparkSession.createDataFrame(pa.table({"stats": pa.array([[None] * width], _STATS_ARROW_TYPE)}))
+    return estimates.drop("final")
 
 
-def _sorted_quantile(ordered: np.ndarray, quantile: float) -> float:
-    """The same arithmetic as in `_estimate`, so that a guess that is right is right to the last bit."""
-    if not len(ordered):
-        return 0.0
-    place = (len(ordered) - 1) * quantile
-    start, end, share = ordered[math.floor(place)], ordered[math.ceil(place)], place % 1
-    return float(min(max(start * (1 - share) + end * share, start), end))
+def _count_buckets(rows: DataFrame, estimates: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, `position` and bucket: its `size`, `smallest` and `largest` value, and the estimates it is centred on.
 
-
-def _pass(
-    width: int, quantiles: tuple[float, float], by: Sequence[str], rank_error: float, until_stable: bool
-) -> Callable[[DataFrame], DataFrame]:
-    """The step from rows with their current `stats` to better `stats` per group, and whether those are `final`."""
-    value, guess = F.col("value"), F.col("stats")[F.col("position")]
-    low, high = guess["q_low"], guess["q_high"]
+    Bucket widths grow exponentially, so even all the doubles there are would fill a bounded number of them.
+    """
+    value, estimate = F.col("value"), F.col("stats")[F.col("position")]
+    low, high = estimate["q_low"], estimate["q_high"]
     centre = F.coalesce(F.when(value <= low / 2 + high / 2, low), high, F.lit(0.0))
     gap = value - centre
-    bucket = [centre, F.signum(gap), F.floor(F.log(F.abs(gap)) * BUCKETS_PER_E_FOLD)]
-    contents = [
-        F.count("*").alias("size"),
-        F.min(value).alias("smallest"),
-        F.max(value).alias("largest"),
-        F.first(low).alias("guess_low"),
-        F.first(high).alias("guess_high"),
-    ]
-
-    ascending = Window.partitionBy(*by, "position").orderBy("smallest").rowsBetween(Window.unboundedPreceding, 0)
-    everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranks = {"before": F.sum("size").over(ascending) - F.col("size"), "n": F.sum("size").over(everything)}
-
-    q_low, low_final = _estimate(quantiles[0], F.col("guess_low"), rank_error, until_stable)
-    q_high, high_final = _estimate(quantiles[1], F.col("guess_high"), rank_error, until_stable)
-    entry = F.struct(
-        F.max("n").alias("n"),
-        F.min("smallest").alias("min_value"),
-        F.max("largest").alias("max_value"),
-        q_low.alias("q_low"),
-        q_high.alias("q_high"),
-    )
-    per_feature = [entry.alias("entry"), (low_final & high_final).alias("final")]
-    per_group = [by_position(F.col("entry"), width).alias("stats"), F.every("final").alias("final")]
-
-    def improve(rows: DataFrame) -> DataFrame:
-        return (
-            rows.select(*by, "stats", F.posexplode_outer("values").alias("position", "value"))
-            .where(is_finite(value))
-            .groupBy(*by, "position", *bucket)
-            .agg(*contents)
-            .withColumns(ranks)
-            .groupBy(*by, "position")
-            .agg(*per_feature)
-            .groupBy(*by)
-            .agg(*per_group)
+    return (
+        attach(rows, estimates, by)
+        .select(*by, "stats", F.posexplode_outer("values").alias("position", "value"))
+        .where(is_finite(value))
+        .groupBy(*by, "position", centre, F.signum(gap), F.floor(F.log(F.abs(gap)) * BUCKETS_PER_E_FOLD))
+        .agg(
+            F.count("*").alias("size"),
+            F.min(value).alias("smallest"),
+            F.max(value).alias("largest"),
+            F.first(low).alias("q_low"),
+            F.first(high).alias("q_high"),
         )
+        .select(*by, "position", "size", "smallest", "largest", "q_low", "q_high")
+    )
 
-    return improve
 
+def _group_row(rows: pa.Table, by: Sequence[str], stats: list[tuple | None], final: bool) -> pa.Table:
+    group = {name: rows[name][:1] for name in by}
+    return pa.table({**group, "stats": pa.array([stats], _STATS_ARROW_TYPE), "final": [final]})
 
-def _estimate(quantile: float, guess: Column, rank_error: float, until_stable: bool) -> tuple[Column, Column]:
-    """Aggregates over one feature's buckets: the next estimate of the quantile, and whether it is final."""
-    place = (F.col("n") - 1) * quantile
-    below, below_known = _value_at(F.floor(place))
-    above, above_known = _value_at(F.ceil(place))
-    estimate = _between(below, above, F.max(place % 1))
-    final = below_known & above_known
-    if until_stable:
-        final &= estimate.eqNullSafe(F.max(guess))
-    if not rank_error:
-        return estimate, final
 
-    def share_of_values(among: Column) -> Column:
-        return F.sum(F.when(among, F.col("size")).otherwise(0)) / F.max("n")
+class _Buckets:
+    """One feature's values, as the counts of disjoint intervals in ascending order."""
 
-    not_too_high = share_of_values(F.col("largest") < guess) < min(quantile + rank_error, 1)
-    not_too_low = share_of_values(F.col("largest") <= guess) > max(quantile - rank_error, 0)
-    near_enough = not_too_high & not_too_low
-    return F.when(near_enough, F.max(guess)).otherwise(estimate), near_enough | final
+    def __init__(self, smallest: np.ndarray, largest: np.ndarray, sizes: np.ndarray) -> None:
+        self.smallest, self.largest, self.sizes = smallest, largest, sizes
+        self.ends = sizes.cumsum()
+        self.n = int(self.ends[-1])
+        self.extent = (self.n, smallest[0], largest[-1])
 
+    def quantile(self, quantile: float) -> tuple[float, bool]:
+        """The best estimate of a quantile, and whether it is exact."""
+        place = (self.n - 1) * quantile
+        (below, below_exact), (above, above_exact) = self._value_at(math.floor(place)), self._value_at(math.ceil(place))
+        return _between(below, above, place % 1), below_exact and above_exact
 
-def _value_at(rank: Column) -> tuple[Column, Column]:
-    """Aggregates over one feature's buckets: the value at a rank, and whether it is exact rather than interpolated."""
-    smallest, largest, last = F.col("smallest"), F.col("largest"), F.col("size") - 1
-    step = rank - F.col("before")
-    inside = step.between(0, last)
-    value = _between(smallest, largest, step / F.greatest(last, F.lit(1)))
-    return F.max(F.when(inside, value)), F.some(inside & ((smallest == largest) | (step == 0) | (step == last)))
+    def refine(self, quantile: float, old: float, rank_error: float, until_stable: bool) -> tuple[float, bool]:
+        """The estimate that follows `old`, which lies on a bucket boundary, and whether the search may end on it."""
+        under, up_to = (self.sizes[among].sum() / self.n for among in (self.largest < old, self.largest <= old))
+        if rank_error and under < min(quantile + rank_error, 1) and up_to > max(quantile - rank_error, 0):
+            return old, True
+        estimate, exact = self.quantile(quantile)
+        return estimate, exact and (estimate == old or not until_stable)
 
+    def _value_at(self, rank: int) -> tuple[float, bool]:
+        """The value at a rank, and whether it is exact rather than interpolated within its bucket."""
+        bucket = self.ends.searchsorted(rank, side="right")
+        smallest, largest, last = self.smallest[bucket], self.largest[bucket], self.sizes[bucket] - 1
+        step = rank - (self.ends[bucket] - self.sizes[bucket])
+        return _between(smallest, largest, step / max(last, 1)), smallest == largest or step in (0, last)
 
-def _between(start: Column, end: Column, share: Column) -> Column:
+
+def _between(start: float, end: float, share: float) -> float:
     """Linear interpolation that can neither overflow nor leave the interval through rounding."""
-    return F.least(F.greatest(start * (1 - share) + end * share, start), end)
+    return float(min(max(start * (1 - share) + end * share, start), end))

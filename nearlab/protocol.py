@@ -67,3 +67,7 @@ class Protocol:
     folds: int = FOLDS
     iterations: int = BOOTSTRAP_ITERATIONS
     recall: float = 1.0
+
+    def __post_init__(self) -> None:
+        if not self.features:
+            raise ValueError("a study needs at least one feature")

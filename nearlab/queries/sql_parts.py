@@ -172,10 +172,10 @@ def bootstrap_splits(name: str, rows: str) -> str:
     """The drawn and the out-of-bag rows of each iteration `s`. `{name}_draws` has the draws alone."""
     return f"""
 {name}_rows AS (SELECT *, row_number() OVER (ORDER BY id) - 1 AS place, count(*) OVER () AS n FROM {rows}),
-{name}_draws AS MATERIALIZED (
-    SELECT s::INT AS s, draw, r.id, r.label, r.v
-    FROM (SELECT place + 1 AS draw, n FROM {name}_rows WHERE place < 4 * n // 5) d, range(1, 6) t(s), {name}_rows r
-    WHERE r.place = ('0x' || md5('{SEED}:boot:' || s || ':' || draw)[:15])::BIGINT % d.n),
+{name}_picks AS MATERIALIZED (
+    SELECT s::INT AS s, draw, ('0x' || md5('{SEED}:boot:' || s || ':' || draw)[:15])::BIGINT % n AS place
+    FROM (SELECT place + 1 AS draw, n FROM {name}_rows WHERE place < 4 * n // 5), range(1, 6) t(s)),
+{name}_draws AS MATERIALIZED (SELECT s, draw, id, label, v FROM {name}_picks JOIN {name}_rows USING (place)),
 {name} AS MATERIALIZED (
     SELECT 0 AS g, s, 'train' AS role, id, label, v FROM {name}_draws
     UNION ALL
@@ -204,30 +204,33 @@ def distance(left: str, right: str, p: str) -> str:
 
 
 def nearest(name: str, splits: str, configs: str, own_bounds: bool) -> str:
-    """For each metric of `configs`, the 30 nearest training rows of every other row of the same group and split."""
+    """For each metric of `configs`, the 30 nearest training rows of every other row of the same group and split.
+
+    `{name}_lists` has them as one list `near` per row and metric.
+    """
     return f"""
 {scaled_sides(f"{name}_scaled", splits, own_bounds)},
-{name} AS MATERIALIZED (
-    SELECT *, row_number() OVER (PARTITION BY g, s, id, p ORDER BY distance, neighbour_id)::INT AS rank
-    FROM (SELECT q.g, q.s, q.id, q.label, p, t.id AS neighbour_id, t.label AS vote,
-            {distance("q.v", "t.v", "p")} AS distance
-        FROM {name}_scaled q JOIN {name}_scaled t USING (g, s), (SELECT DISTINCT p FROM {configs})
-        WHERE q.role <> 'train' AND t.role = 'train')
-    QUALIFY rank <= 30)"""
+{name}_lists AS MATERIALIZED (
+    SELECT q.g, q.s, q.id, q.label, p,
+        min({{distance: {distance("q.v", "t.v", "p")}, neighbour_id: t.id, vote: t.label}}, 30) AS near
+    FROM {name}_scaled q JOIN {name}_scaled t USING (g, s), (SELECT DISTINCT p FROM {configs})
+    WHERE q.role <> 'train' AND t.role = 'train' GROUP BY q.g, q.s, q.id, q.label, p),
+{name} AS (
+    SELECT g, s, id, label, p, generate_subscripts(near, 1)::INT AS rank, unnest(near, recursive := true)
+    FROM {name}_lists)"""
 
 
 def predictions(name: str, splits: str, configs: str, own_bounds: bool) -> str:
     """Per scored row and configuration: the weights `for_0` and `for_1`, and the `prediction`."""
+    share = """(CASE WHEN weight = 'uniform' THEN 1 WHEN near[1].distance = 0 THEN (n.distance = 0)::INT
+        ELSE 1 / n.distance END)"""
     return f"""
 {nearest(f"{name}_near", splits, configs, own_bounds)},
 {name} AS MATERIALIZED (
-    SELECT g, s, id, label, k, weight, p, sum(share * (1 - vote) ORDER BY rank) AS for_0,
-        sum(share * vote ORDER BY rank) AS for_1, (for_1 > for_0)::INT AS prediction
-    FROM (SELECT *,
-            CASE WHEN weight = 'uniform' THEN 1 WHEN closest = 0 THEN (distance = 0)::INT ELSE 1 / distance END AS share
-        FROM (SELECT *, min(distance) OVER (PARTITION BY g, s, id, p) AS closest FROM {name}_near)
-        JOIN (SELECT DISTINCT k, weight, p FROM {configs}) USING (p) WHERE rank <= k)
-    GROUP BY g, s, id, label, k, weight, p)"""
+    SELECT g, s, id, label, k, weight, p,
+        list_sum(list_transform(near[:k], lambda n: {share} * (1 - n.vote))) AS for_0,
+        list_sum(list_transform(near[:k], lambda n: {share} * n.vote)) AS for_1, (for_1 > for_0)::INT AS prediction
+    FROM {name}_near_lists JOIN (SELECT DISTINCT k, weight, p FROM {configs}) USING (p))"""
 
 
 def config(k: int, weight: str, p: int) -> str:

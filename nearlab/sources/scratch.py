@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None)
     with _folder_lock:
         if context.getCheckpointDir() is None:
-            if not named and context.master.partition("[")[0] != "local":
+            if not named and not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             context.setCheckpointDir(named or tempfile.mkdtemp(prefix="nearlab-"))
     return named or context.getCheckpointDir()

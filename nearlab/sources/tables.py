@@ -5,11 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from nearlab.protocol import FEATURES
+
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+_NUMBERS, _TEXTS = (", ".join(f"{name} {kind}" for name in FEATURES) for kind in ("double", "string"))
+SCHEMAS = {
+    "labs": "lab_id bigint, lab_name string",
+    "specimens": f"id bigint, diagnosis string, {_NUMBERS}, lab_id bigint, measured_at timestamp_ntz",
+    "intake_rows": (
+        f"row_id bigint, id bigint, diagnosis string, {_TEXTS}, lab_id bigint, "
+        "measured_at timestamp_ntz, received_at timestamp_ntz"
+    ),
+    "csv_uploads": "upload_id bigint, lab_id bigint, file_name string, received_at timestamp_ntz, csv_text string",
+    "scan_requests": "request_id bigint, id bigint, lab_id bigint, requested_at timestamp_ntz, features array<double>",
+    "pathology_reports": "report_id bigint, id bigint, diagnosis string, reported_at timestamp_ntz",
+    "tuning_log": (
+        "study_id bigint, phase string, k int, weight string, p int, split_no int, case_id bigint, "
+        "label int, prediction int, logged_at timestamp_ntz"
+    ),
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
 def spread_table(spark: SparkSession, data_dir: str, table: str, key: str) -> DataFrame:
@@ -20,9 +40,8 @@ def spread_table(spark: SparkSession, data_dir: str, table: str, key: str) -> Da
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table's files as a stream: those that are there, then those that arrive."""
-    schema = read_table(spark, data_dir, table).schema
     # The file source insists on a folder unless the path is a pattern, and a table may be a single file.
-    return file_stream(spark).schema(schema).parquet(f"{data_dir}/{{{table}.parquet}}")
+    return file_stream(spark).schema(SCHEMAS[table]).parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

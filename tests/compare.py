@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement over views of the Parquet tables in a folder."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as database:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")

@@ -42,7 +42,7 @@ def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):
     assert scratch_folder(spark, "any").startswith(spark.conf.get(CHECKPOINT_SETTING) + "/any-")
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "k8s://https://head:6443"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
