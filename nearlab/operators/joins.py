@@ -30,10 +30,15 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread:
     A table row is copied only to the salts that its key really has among `rows`, so rare keys are not copied at all.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)))
-    copies = salted.select(*on, "_salt").distinct().join(table, list(on))
+    copies = salted.select(*on, "_salt").distinct().join(never_broadcast(table), list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Mark a join side that may hold long arrays. Spark sizes an array as one element, and so could think it small."""
+    return df.hint("merge")
+
+
 def first_per_key(df: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str], n: int = 1) -> DataFrame:
     """The first `n` rows of each key. Spark applies the limit before the shuffle too, which defuses a hot key."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearlab.operators.joins import first_per_key
+from nearlab.operators.joins import first_per_key, never_broadcast
 from nearlab.operators.neighbours.blocks import NEIGHBOURS_TYPE, Block, Matches, block_columns, vectors_of
 from nearlab.operators.neighbours.cells import SAMPLE_ROWS_PER_CELL, Cells
 from nearlab.operators.neighbours.limits import SearchLimits
@@ -52,7 +52,8 @@ class ShuffledSearch:
         if self._levels:
             at_home = checkpoint(found)
             found = self._merge(at_home.unionByName(self._visit(self._further_visits(searches, at_home))))
-        return asked.select("_query", *carried).join(found, "_query").select(*carried, "p", "neighbours")
+        answered = asked.select("_query", *carried).join(never_broadcast(found), "_query")
+        return answered.select(*carried, "p", "neighbours")
 
     def _further_visits(self, searches: DataFrame, at_home: DataFrame) -> DataFrame:
         """Each search once per cell, other than its home, that is within the radius of what it found at home."""

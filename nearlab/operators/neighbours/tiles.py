@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nearlab.sources.scratch import settle, task_slots
+from nearlab.sources.scratch import SUMMARY_ROWS, settle, task_slots
 
 CELL = ["_cell", "_group"]
 SALTS = ["_own_salt", "_other_salt"]
@@ -27,7 +27,8 @@ class Placed:
     def __init__(self, rows: DataFrame, spread: str, task_rows: int) -> None:
         self.rows, self.spread, self.task_rows = rows, spread, task_rows
         self.sizes = settle(rows.groupBy(*CELL).agg(F.count("*").alias("_size")))
-        self.n_rows, self.largest = self.sizes.agg(F.sum("_size"), F.max("_size")).fillna(0).first()
+        totals = self.sizes.agg(F.count("*"), F.sum("_size"), F.max("_size"))
+        self.n_cells, self.n_rows, self.largest = totals.fillna(0).first()
         crowded = self.sizes.where(F.col("_size") > task_rows)
         self._salts = settle(crowded.select(*CELL, F.ceil(F.col("_size") / task_rows).cast("int").alias("_salts")))
 
@@ -35,11 +36,15 @@ class Placed:
         self, other: Placed, visit: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """Call `visit` with each share of a cell's own rows and each share of its `other` rows. Either may be empty."""
+        wanted = other._salted(self, *reversed(SALTS))
+        if self.n_cells <= SUMMARY_ROWS:
+            # A few queries against a huge model need only a few of its cells to be shuffled.
+            wanted = wanted.join(self.sizes, CELL, "left_semi")
         least = _TASKS_PER_SLOT * task_slots(self.rows.sparkSession)
         tasks = max(least, (self.n_rows + other.n_rows) // self.task_rows)
         own, others = (
             side.repartition(tasks, *CELL, *SALTS).groupBy(*CELL, *SALTS)
-            for side in (self._salted(other, *SALTS), other._salted(self, *reversed(SALTS)))
+            for side in (self._salted(other, *SALTS), wanted)
         )
         return own.cogroup(others).applyInArrow(lambda left, right: visit(left.drop_columns(SALTS), right), schema)
 

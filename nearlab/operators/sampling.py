@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearlab.functions.vectors import value_hash
-from nearlab.operators.joins import attach, salted_lookup
+from nearlab.operators.joins import attach, never_broadcast, salted_lookup
 from nearlab.operators.ordering import dense_row_index
 from nearlab.protocol import BOOTSTRAP_ITERATIONS, BOOTSTRAP_SHARE, FOLDS, SEED, TEST_SHARE
 from nearlab.sources.scratch import checkpoint, settle
@@ -99,7 +99,8 @@ def bootstrap_splits(
     bags = salted_lookup(keys, shared_values, value, spread=key).select(key, "_draws", "_copy_drawn")
     slot = F.col("iteration") - 1
     return (
-        df.join(bags, key)
+        never_broadcast(df)
+        .join(bags, key)
         .withColumn("iteration", F.explode(F.sequence(F.lit(1), F.lit(iterations))))
         .withColumn("draws", F.coalesce(F.col("_draws")[slot], F.lit(0)))
         .where((F.col("draws") > 0) | ~F.col("_copy_drawn")[slot].eqNullSafe(True))

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from nearlab.functions.csv_lines import split_cells
 from nearlab.operators.audit import audit_report
-from nearlab.plans.ingest import ingest_csv
+from nearlab.plans.ingest import ingest_csv, typed_records
+from nearlab.protocol import FEATURES
+from nearlab.queries import files as file_queries
+from nearlab.queries.files_sql import CSV_INGEST
 from nearlab.sources import uploads
 from nearlab.sources.csv_files import CsvFiles, read_csv, read_lines
-from tests.compare import rows_of
+from tests.compare import assert_same_table, rows_of, run_sql
 
 DIRTY = "id,diagnosis,f1,f2\n1,M,1.0,10\n2,B,2.0,20\n2,B,2.0,20\n3,B,,30\n3,M,4.0,abc\n4,X,NA,\n"
 
@@ -40,6 +43,12 @@ def test_types_are_inferred_after_missing_tokens_are_recognised(spark, folder):
     assert rows_of(table)[-3:] == [(5, 3, "B", None, "30"), (6, 3, "M", 4.0, "abc"), (7, 4, "X", None, None)]
 
 
+def test_inferred_types_lose_nothing_that_fixed_types_keep(spark, odd_dir):
+    inferred = file_queries.read_csv(spark, odd_dir)
+    as_text = inferred.withColumn("id", F.col("id").cast("string"))
+    assert_same_table(typed_records(as_text, FEATURES).toArrow(), run_sql(CSV_INGEST, odd_dir))
+
+
 def test_audit_of_a_dirty_file(spark, folder):
     (folder / "a.csv").write_text(DIRTY)
     records = CsvFiles.read(spark, folder).records(["id", "diagnosis", "f1", "f2"])

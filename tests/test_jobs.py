@@ -4,10 +4,12 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from nearlab import cli
 from nearlab.operators.tuning import cv_scores
-from nearlab.plans import csv_jobs, study
+from nearlab.plans import csv_jobs, registry, study
 from nearlab.plans.registry import create_registry, merge_intake
 from nearlab.plans.resumable_search import resumable_cv_scores
 from nearlab.protocol import FEATURES, Grid, Protocol
@@ -85,6 +87,15 @@ def test_merging_the_same_records_again_changes_no_value(spark, odd_dir, store):
     assert quarantine.drop("reason").exceptAll(intake).isEmpty()
 
 
+def test_a_merge_that_fails_while_writing_leaves_the_registry(spark, odd_dir, store, monkeypatch):
+    specimens = read_table(spark, odd_dir, "specimens")
+    create_registry(specimens, store)
+    monkeypatch.setattr(registry, "_upsert", lambda old, *_: old.where(F.assert_true(F.col("id") > 0).isNull()))
+    with pytest.raises(SparkRuntimeException):
+        merge_intake(read_table(spark, odd_dir, "intake_rows"), store)
+    assert_same_table(store.load("registry").toArrow(), specimens.toArrow())
+
+
 def test_a_stored_model_answers_or_rejects_every_request(spark, odd_dir, store, tmp_path):
     model = str(tmp_path / "model")
     cli.main(["fit", f"{odd_dir}/specimens.parquet", model, "--max-k", "3"])
