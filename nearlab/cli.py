@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
+import logging
 from collections.abc import Callable, Sequence
 from typing import get_args
 
@@ -21,7 +23,12 @@ _CSV_JOBS = {"study": csv_jobs.run_study, "explore": csv_jobs.explore, "prepare"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "query" and options.store and "out_folder" not in inspect.signature(options.name).parameters:
+        parser.error("this query stores no tables, so it takes no --store")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("nearlab").setLevel(logging.INFO)
     options.run(build_session(options.master), options).show(options.rows, truncate=False)
 
 
@@ -49,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", type=_find_query)
     query.add_argument("data_dir")
     query.add_argument("--out", help="a new folder to write the whole result to")
+    query.add_argument("--store", help="the folder for the tables that the query stores, and for a stream's progress")
 
     for job in (study, explore, prepare, ingest, fit):
         job.add_argument("--features", nargs="+", help="for CSV files, by default all columns but id and diagnosis")
@@ -80,7 +88,7 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    result = options.name(spark, options.data_dir)
+    result = options.name(spark, options.data_dir, **({"out_folder": options.store} if options.store else {}))
     if options.out is None:
         return result
     result.write.parquet(options.out)

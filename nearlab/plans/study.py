@@ -34,12 +34,17 @@ class Study:
     """
 
     def __init__(self, patients: DataFrame, store: Store, protocol: Protocol = Protocol()) -> None:
-        store.reserve(protocol)
+        self.reserve(store, protocol)
         self.store = store
         self.protocol = protocol
         self.features = protocol.features
         self.usable = patients.where(is_usable("diagnosis", self.features))
 
+    @classmethod
+    def reserve(cls, store: Store, protocol: Protocol) -> None:
+        """Refuse a store that another kind of study, or another protocol, has written to."""
+        store.reserve((cls.__name__, protocol))
+
     @stage
     def class_shares(self) -> DataFrame:
         return class_distribution(self.usable, "diagnosis")

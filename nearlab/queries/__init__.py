@@ -1 +1,5 @@
-"""Ready-made queries over a folder of lab tables. Each takes `(spark, data_dir)` and returns a DataFrame."""
+"""Ready-made queries over a folder of lab tables. Each takes `(spark, data_dir)` and returns a DataFrame.
+
+Those that store tables also take an `out_folder`. Given the same one again, a study or a stream goes on where it
+stopped. Without one they write to a new folder in the shared checkpoint folder.
+"""

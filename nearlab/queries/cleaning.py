@@ -40,9 +40,9 @@ def fence_filter(spark: SparkSession, data_dir: str, feature: str = "f04") -> Da
     return outliers.fence_filter(specimens, feature, fence.lo, fence.hi)
 
 
-def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def remove_outliers(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """Store the specimens that survive outlier removal and the row counts, and return the survivors renumbered."""
-    specimens, store = read_table(spark, data_dir, "specimens"), Store.scratch(spark, "cleaned")
+    specimens, store = read_table(spark, data_dir, "specimens"), Store.at(spark, out_folder)
     survivors = store.save("survivors", outliers.remove_outliers(specimens, FEATURES))
     store.save("row_counts", _row_counts({"loaded": specimens, "without_outliers": survivors}))
     return dense_row_index(survivors.select("id", "diagnosis"), ["id"])
@@ -61,11 +61,11 @@ def remove_outliers_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
     return Fences.sequential(specimens, FEATURES, by=["lab_id"]).flag(specimens).select("id", "lab_id", "removed_by")
 
 
-def approx_outlier_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_outlier_removal(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """Store the complete delivered records that survive outlier removal by estimated quantiles; return its steps."""
     complete = checkpoint(intake_numbers(spark, data_dir)).where(all_finite(pack(FEATURES), len(FEATURES)))
     fences = Fences.sequential(complete, FEATURES, FenceRule(tolerance=0.0, rank_error=RANK_ERROR))
-    Store.scratch(spark, "cleaned").save("survivors", fences.keep(complete))
+    Store.at(spark, out_folder).save("survivors", fences.keep(complete))
     steps = fences.trace(complete).withColumnsRenamed(_QUANTILE_NAMES)
     return steps.select("feature", "n_before", "q15", "q85", "lo", "hi", "n_after")
 

@@ -51,9 +51,9 @@ def accuracy_and_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_log(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """The stored F1 of every searched configuration and split."""
-    return Store.scratch(spark, "scores").save("scores", search_scores(read_table(spark, data_dir, "tuning_log")))
+    return Store.at(spark, out_folder).save("scores", search_scores(read_table(spark, data_dir, "tuning_log")))
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

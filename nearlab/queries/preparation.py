@@ -34,12 +34,12 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.assemble_features(read_table(spark, data_dir, "specimens"), "id", "diagnosis", FEATURES)
 
 
-def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def minmax_scale(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """Store each feature's bounds, and return the registry scaled to 0..1. Values that are not finite become null."""
     finite = F.transform(pack(FEATURES), lambda value: F.when(is_finite(value), value))
     rows = read_table(spark, data_dir, "specimens").select("id", finite.alias("features"))
     bounds = feature_bounds(rows).withColumn("feature", name_at("position", FEATURES))
-    scaler = MinMaxScaler(Store.scratch(spark, "scaler").save("bounds", bounds))
+    scaler = MinMaxScaler(Store.at(spark, out_folder).save("bounds", bounds))
     return scaler.transform(rows).select("id", *unpack("features", FEATURES))
 
 
@@ -50,9 +50,9 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.attach_labels(requests, latest, "id", "request_id").select("request_id", "id", "report_id", "label")
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """Store the usable specimens as a training and a test set, 80 to 20, with their sizes; return who went where."""
-    split, store = sampling.train_test_split(labelled_specimens(spark, data_dir)), Store.scratch(spark, "split")
+    split, store = sampling.train_test_split(labelled_specimens(spark, data_dir)), Store.at(spark, out_folder)
     train, test = together(
         spark, *(partial(store.save, role, split.where(F.col("role") == role)) for role in ("train", "test"))
     )
@@ -60,10 +60,10 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.unionByName(test).select("id", "label", "role")
 
 
-def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+def kfold_assign(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """Store the training and validation rows of five folds, and return each usable specimen's own fold."""
     splits = sampling.kfold_expand(sampling.kfold_assign(labelled_specimens(spark, data_dir)))
-    stored = Store.scratch(spark, "folds").save("folds", splits, partition_by=["fold", "role"])
+    stored = Store.at(spark, out_folder).save("folds", splits, partition_by=["fold", "role"])
     return stored.where(F.col("role") == "validation").select("id", "label", "fold")
 
 

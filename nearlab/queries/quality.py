@@ -19,10 +19,10 @@ RECORD = ("id", "diagnosis", *FEATURES)
 _ROW_ID_NAMES = {"first_seen": "first_row_id", "last_seen": "last_row_id"}
 
 
-def intake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def intake_audit(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """The stored report of repeated rows, repeated ids, missing cells and non-numeric cells, with their shares."""
     report = audit.audit_report(read_table(spark, data_dir, "intake_rows"), "id", "diagnosis", FEATURES)
-    return Store.scratch(spark, "audit").save("audit", report)
+    return Store.at(spark, out_folder).save("audit", report)
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +94,8 @@ def dense_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.dense_row_index(rows, [F.asc_nulls_last("measured_at"), "row_id"]).select("row_id", "row_index")
 
 
-def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_upsert(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """A stored copy of the registry after each patient's latest valid delivered record has been merged into it."""
-    store = Store.scratch(spark, "registry")
+    store = Store.at(spark, out_folder)
     create_registry(read_table(spark, data_dir, "specimens"), store)
     return merge_intake(intake_text(spark, data_dir), store)

@@ -56,10 +56,10 @@ def feature_keep_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.feature_keep_mask(correlation_matrix(spark, data_dir))
 
 
-def drop_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_correlated(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """Store the registry without its redundant features, and return each row's kept values as an array."""
     specimens = read_table(spark, data_dir, "specimens").select("id", "diagnosis", *FEATURES)
-    narrow = Store.scratch(spark, "pruned").save("specimens", correlation.drop_correlated(specimens, FEATURES))
+    narrow = Store.at(spark, out_folder).save("specimens", correlation.drop_correlated(specimens, FEATURES))
     kept = select_features(narrow, "id", "diagnosis")
     return narrow.select(
         "id", "diagnosis", F.lit(",".join(kept)).alias("kept_names"), nan_to_null(pack(kept)).alias("kept_features")

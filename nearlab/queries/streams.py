@@ -8,74 +8,76 @@ from pyspark.sql import functions as F
 from nearlab.operators.classify import Classifier
 from nearlab.operators.outliers import Fences
 from nearlab.protocol import FEATURES, Config
-from nearlab.queries.inputs import labelled_specimens, uploaded_files
+from nearlab.queries.inputs import labelled_specimens
 from nearlab.sources.store import Store
 from nearlab.sources.tables import read_table, stream_table
+from nearlab.sources.uploads import unpack_uploads
 from nearlab.streaming import files, labels, monitors, scoring, searches
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """The ledger of the loaded CSV files: each one's records, malformed lines and usable rows."""
-    store = Store.scratch(spark, "ingest")
-    files.ingest_arriving_files(uploaded_files(spark, data_dir), store).awaitTermination()
+    store = Store.at(spark, out_folder)
+    unpack_uploads(read_table(spark, data_dir, "csv_uploads"), store.path("uploads"))
+    files.ingest_arriving_files(store.path("uploads"), store).awaitTermination()
     return files.LEDGER.read(store)
 
 
-def stream_daily_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_audit(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """Class counts and data-quality counts of the delivered records, per day of measurement and lab."""
-    store = Store.scratch(spark, "daily-audit")
+    store = Store.at(spark, out_folder)
     monitors.audit_daily(stream_table(spark, data_dir, "intake_rows"), store).awaitTermination()
     return monitors.DAILY_AUDIT.read(store)
 
 
-def stream_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_duplicate_keys(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """The patient ids that were delivered more than once, and whether their diagnoses contradict each other."""
-    store = Store.scratch(spark, "repeated-ids")
+    store = Store.at(spark, out_folder)
     monitors.watch_repeated_ids(stream_table(spark, data_dir, "intake_rows"), store).awaitTermination()
     return monitors.REPEATED_IDS.read(store)
 
 
-def stream_scaler_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scaler_bounds(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """Every feature's scaling bounds over the delivered records."""
-    store = Store.scratch(spark, "bounds")
+    store = Store.at(spark, out_folder)
     monitors.track_bounds(stream_table(spark, data_dir, "intake_rows"), store).awaitTermination()
     return monitors.BOUNDS.read(store)
 
 
-def stream_fence_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fence_screen(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """Every feature of a new reading that fails the registry's fences, and why."""
-    store = Store.scratch(spark, "screen")
+    store = Store.at(spark, out_folder)
     fences = Fences.independent(read_table(spark, data_dir, "specimens"), FEATURES)
     scoring.screen_requests(stream_table(spark, data_dir, "scan_requests"), fences, store).awaitTermination()
     return scoring.QUARANTINE.read(store).select("request_id", F.inline("failures"))
 
 
-def stream_knn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_knn_scoring(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """One answer per scan request: the majority label of its 22 nearest specimens, or a rejection."""
-    store, requests = Store.scratch(spark, "answers"), stream_table(spark, data_dir, "scan_requests")
+    store, requests = Store.at(spark, out_folder), stream_table(spark, data_dir, "scan_requests")
     classifier = Classifier(labelled_specimens(spark, data_dir), Config(22, "uniform", 2))
     scoring.classify_requests(requests, classifier, len(FEATURES), store).awaitTermination()
     return scoring.ANSWERS.read(store)
 
 
-def stream_attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_attach_labels(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """Every scan request paired with each diagnosis reported for its patient within two weeks."""
-    store, tables = Store.scratch(spark, "pairs"), ("scan_requests", "pathology_reports")
+    store, tables = Store.at(spark, out_folder), ("scan_requests", "pathology_reports")
     busy = labels.busy_patients(*(read_table(spark, data_dir, table) for table in tables))
     requests, reports = (stream_table(spark, data_dir, table) for table in tables)
     labels.pair_with_reports(requests, reports, busy, store).awaitTermination()
     return labels.PAIRS.read(store)
 
 
-def stream_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_label_upsert(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """Every patient's current label: that of the latest report, or else the registry's."""
-    store, reports = Store.scratch(spark, "labels"), stream_table(spark, data_dir, "pathology_reports")
+    store, reports = Store.at(spark, out_folder), stream_table(spark, data_dir, "pathology_reports")
     labels.track_labels(read_table(spark, data_dir, "specimens"), reports, store).awaitTermination()
     return labels.CURRENT_LABELS.read(store)
 
 
-def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_leaderboard(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """The best configuration so far of every logged search."""
-    store = Store.scratch(spark, "leaders")
+    store = Store.at(spark, out_folder)
     searches.follow_searches(stream_table(spark, data_dir, "tuning_log"), store).awaitTermination()
     return searches.LEADERS.read(store)

@@ -55,42 +55,42 @@ def cv_search_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.join(winners, "lab_id").select("lab_id", "n_rows", *CONFIG, "mean_f1")
 
 
-def cv_search_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_search_resume(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """The scores of a cross-validated search that is run in two sittings: two folds first, then whatever is missing."""
     rows, protocol = labelled_specimens(spark, data_dir), Protocol(scaling="train")
-    store = Store.scratch(spark, "search")
+    store = Store.at(spark, out_folder)
     resumable_cv_scores(rows, store, protocol, max_folds=2)
     return resumable_cv_scores(rows, Store(spark, store.folder), protocol)
 
 
-def cv_tune_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_tune_and_test(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """The winner of a cross-validated search on the cleaned training rows, with its scores on the test rows."""
-    return _study(spark, data_dir).tune_and_test("kfold")
+    return _study(spark, data_dir, out_folder).tune_and_test("kfold")
 
 
-def bootstrap_tune_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_tune_and_test(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """The winner of a bootstrap search on the cleaned training rows, with its scores on the test rows."""
-    return _study(spark, data_dir).tune_and_test("bootstrap")
+    return _study(spark, data_dir, out_folder).tune_and_test("bootstrap")
 
 
-def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_feature_sets(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """The five best cross-validated configurations with and without the redundant features."""
-    return _study(spark, data_dir).compare_feature_sets()
+    return _study(spark, data_dir, out_folder).compare_feature_sets()
 
 
-def split_first_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_first_study(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """Like `cv_tune_and_test`, but the test rows influence neither outlier removal nor scaling."""
     specimens = read_table(spark, data_dir, "specimens")
-    study = SplitFirstStudy(specimens, Store.scratch(spark, "study"), Protocol(scaling="train"))
+    study = SplitFirstStudy(specimens, Store.at(spark, out_folder), Protocol(scaling="train"))
     return study.holdout("kfold").drop("search")
 
 
-def fit_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_save_and_score(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """Tune and store a classifier, then classify all new readings from the stored model alone."""
-    model = Store.scratch(spark, "model")
-    fit_model(read_table(spark, data_dir, "specimens"), model)
+    store = Store.at(spark, out_folder)
+    fit_model(read_table(spark, data_dir, "specimens"), Store(spark, store.path("model")))
     requests = read_table(spark, data_dir, "scan_requests")
-    return score_requests(requests, Store(spark, model.folder), Store.scratch(spark, "scored"))
+    return score_requests(requests, Store(spark, store.path("model")), store)
 
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,5 +114,5 @@ def multiclass_knn_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_matrix(predictions, classes=split.select(F.collect_set("label")).scalar())
 
 
-def _study(spark: SparkSession, data_dir: str) -> Study:
-    return Study(read_table(spark, data_dir, "specimens"), Store.scratch(spark, "study"))
+def _study(spark: SparkSession, data_dir: str, out_folder: str | None) -> Study:
+    return Study(read_table(spark, data_dir, "specimens"), Store.at(spark, out_folder))

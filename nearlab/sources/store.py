@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import threading
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from nearlab.sources.folders import make_folder, matching_paths
 from nearlab.sources.scratch import scratch_folder
 
+_log = logging.getLogger(__name__)
+
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _VERSION = "v" + "[0-9]" * 6
 
@@ -30,9 +34,9 @@ class Store:
         self._stage_locks: dict[str, threading.Lock] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> Store:
-        """A new, empty store in the shared checkpoint folder."""
-        return cls(spark, scratch_folder(spark, purpose))
+    def at(cls, spark: SparkSession, folder: str | None) -> Store:
+        """The store in `folder`, or without one a new store in the shared checkpoint folder."""
+        return cls(spark, folder or scratch_folder(spark, "store"))
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -51,13 +55,16 @@ class Store:
         """Write `df` as the table's next version, and return the stored rows."""
         taken = [int(path[-6:]) for path in matching_paths(self.spark, self.path(f"{table}/{_VERSION}"))]
         path = self.path(f"{table}/v{max(taken, default=0) + 1:06d}")
+        started = time.monotonic()
         df.write.option(_MARK_SUCCESS, "true").partitionBy(*partition_by).parquet(path)
+        _log.info("wrote %s in %.1f s", path, time.monotonic() - started)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def load(self, table: str) -> DataFrame:
         versions = self._finished(table)
         if not versions:
             raise FileNotFoundError(f"{self.path(table)} has no finished version")
+        _log.info("reading %s", versions[-1])
         return self.spark.read.parquet(versions[-1])
 
     def stage(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:

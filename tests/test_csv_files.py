@@ -86,11 +86,12 @@ def test_ingest_sets_malformed_lines_aside_and_is_repeatable(store, folder):
 
 
 @pytest.mark.parametrize("mounted", [True, False])
-def test_uploads_unpack_alike_on_mounted_and_on_other_file_systems(spark, tmp_path, monkeypatch, mounted):
+def test_each_upload_is_unpacked_once_on_mounted_and_on_other_file_systems(spark, tmp_path, monkeypatch, mounted):
     if not mounted:
         monkeypatch.setattr(uploads, "mounted_path", lambda *_: None)
     table = spark.createDataFrame([(1, "a\nx\ny\r"), (-2, None), (2**40, "")], "upload_id long, csv_text string")
-    uploads.unpack_uploads(table, str(tmp_path / "files"))
+    for known in (table.where("upload_id = 1"), table):
+        uploads.unpack_uploads(known, str(tmp_path / "files"))
     files = CsvFiles.read(spark, tmp_path / "files")
     assert rows_of(files.headers()) == [(-2, None), (1, ["a"]), (2**40, None)]
     assert rows_of(files.records(["a"])) == [(1, 2, "x"), (1, 3, "y\r")]

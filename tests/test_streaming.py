@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from nearlab import cli
 from nearlab.operators.classify import Classifier
 from nearlab.operators.outliers import Fences
 from nearlab.protocol import FEATURES
@@ -65,6 +66,14 @@ def test_running_statistics(odd_dir, store, deliver, job, source, table, stateme
     assert_same_table(table.read(store).toArrow(), run_sql(statement, odd_dir))
 
 
+def test_a_stream_query_goes_on_from_its_store(odd_dir, store, deliver, landing):
+    for instalment in range(INSTALMENTS):
+        deliver("intake_rows", instalment)
+        cli.main(["query", "streams.stream_scaler_bounds", str(landing), "--store", store.folder])
+    assert len(store.parts(monitors.BOUNDS.name)) == INSTALMENTS
+    assert_same_table(monitors.BOUNDS.read(store).toArrow(), run_sql(streams_sql.STREAM_SCALER_BOUNDS, odd_dir))
+
+
 def test_each_file_is_loaded_once(odd_dir, store, landing):
     uploads = pq.read_table(f"{odd_dir}/csv_uploads.parquet").to_pylist()
 
