@@ -14,7 +14,8 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
     """Add to each row the columns of its group's row in `summary`, or nulls. Null is a group like any other.
 
     Without `by`, the summary has at most one row and becomes a scalar subquery. With `by`, pass it through `settle`
-    first, so that it is broadcast whenever it is small and the rows need no shuffle.
+    first, so that it is broadcast whenever it is small and the rows need no shuffle. With too many groups for that,
+    both sides are shuffled, and adaptive execution splits the partition of a hot group.
     """
     if not by:
         values = summary.select(F.struct(*summary.columns)).scalar()

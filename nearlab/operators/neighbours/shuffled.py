@@ -15,7 +15,7 @@ from nearlab.operators.neighbours.blocks import NEIGHBOURS_TYPE, Block, Matches,
 from nearlab.operators.neighbours.cells import SAMPLE_ROWS_PER_CELL, Cells
 from nearlab.operators.neighbours.limits import SearchLimits
 from nearlab.operators.neighbours.tiles import CELL, Placed
-from nearlab.sources.scratch import checkpoint
+from nearlab.sources.scratch import checkpoint, settle
 
 _SEARCH = ["_query", "p"]
 _LISTS = f"_query bigint, p int, neighbours {NEIGHBOURS_TYPE}"
@@ -84,6 +84,7 @@ class ShuffledSearch:
             if len(rows) and len(division):
                 cells = _cells_of(division, width=len(rows["features"][0]))
                 row, part = np.nonzero(choose(cells, rows)) if choose else (row, cells.home(vectors_of(rows)))
+                # Cells are numbered like the nodes of a heap, so no number occurs on two levels.
                 cell = cell[row] * fan_out + part + 1
             offsets = np.searchsorted(row, np.arange(len(rows) + 1)).astype(np.int32)
             return rows.append_column("_cells", pa.ListArray.from_arrays(offsets, cell))
@@ -135,7 +136,7 @@ def _divide(train: Placed, cell_rows: int, levels_left: int, fan_out: int) -> Da
     size = F.col("_size")
     parts = F.least(F.ceil(F.floor(size / cell_rows) ** (1 / levels_left)), F.lit(fan_out))
     return (
-        train.rows.join(train.sizes.where(parts > 1), CELL)
+        train.rows.join(settle(train.sizes.where(parts > 1)), CELL)
         .where(F.pmod("_shuffle", size) < parts * SAMPLE_ROWS_PER_CELL)
         .select(*CELL, "_size", "_shuffle", "features")
         .groupBy(*CELL)

@@ -19,8 +19,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, out_folder: str | None
     """The ledger of the loaded CSV files: each one's records, malformed lines and usable rows."""
     store = Store.at(spark, out_folder)
     unpack_uploads(read_table(spark, data_dir, "csv_uploads"), store.path("uploads"))
-    files.ingest_arriving_files(store.path("uploads"), store).awaitTermination()
-    return files.LEDGER.read(store)
+    return files.ingest_backlog(store.path("uploads"), store)
 
 
 def stream_daily_audit(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A study generates several hundred classes and needs most of them again; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -23,3 +25,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Return the running session or start one. Without `master`, the choice is left to spark-submit."""
     builder = SparkSession.builder.appName("nearlab").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """For the length of the block, fill in those of the `settings` that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, str(settings[name]))
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

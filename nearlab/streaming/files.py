@@ -11,7 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from nearlab.operators.features import unusable_reason
 from nearlab.plans.ingest import text_records, typed_records
 from nearlab.protocol import FEATURES
+from nearlab.session import unless_set
 from nearlab.sources.csv_files import CsvFiles, read_lines
+from nearlab.sources.scratch import task_slots
 from nearlab.sources.store import Store
 from nearlab.sources.tables import file_stream
 from nearlab.streaming.runner import start
@@ -50,3 +52,11 @@ def ingest_arriving_files(
         LEDGER.write(store, ledger, batch)
 
     return start(read_lines(file_stream(store.spark), csv_folder), store, write_batch, "append", every)
+
+
+def ingest_backlog(csv_folder: str, store: Store, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Run `ingest_arriving_files` until it has caught up, and return the ledger."""
+    # By default Spark looks up every new file in a task of its own, which takes longer than loading a small one.
+    with unless_set(store.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_slots(store.spark)}):
+        ingest_arriving_files(csv_folder, store, features).awaitTermination()
+    return LEDGER.read(store)

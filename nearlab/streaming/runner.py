@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from nearlab.session import unless_set
 from nearlab.sources.scratch import task_slots
 from nearlab.sources.store import Store
 
 # Repeats and late rows must be recognised however late they come, so no watermark evicts state. It therefore belongs
-# on disk instead of the heap. These settings apply only where the session does not name its own.
+# on disk instead of the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,21 +33,9 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).option("checkpointLocation", store.path("progress"))
-    with _state_settings(stream.sparkSession):
-        return writer.foreachBatch(write_batch).start()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only for that moment."""
+    spark = stream.sparkSession
     # Each state partition is a database of its own, so Spark's default of 200 is far too many for a small cluster.
-    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_slots(spark))}
-    with _settings_lock:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": task_slots(spark)}
+    # A query copies the session's settings as it starts, so they need to hold only for that moment.
+    with _settings_lock, unless_set(spark, settings):
+        return writer.foreachBatch(write_batch).start()

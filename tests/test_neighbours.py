@@ -7,7 +7,8 @@ from hypothesis.extra.numpy import arrays
 from nearlab.operators.neighbours import NeighbourSearch, knn_join, knn_self_join
 from nearlab.operators.neighbours.blocks import Block
 from nearlab.operators.neighbours.cells import Cells
-from tests.compare import rows_of
+from nearlab.queries import neighbours, neighbours_sql, tuning, tuning_sql
+from tests.compare import assert_same_table, rows_of, run_sql
 
 TRAIN = "id long, label int, features array<double>, lab int, draws int"
 QUERIES = "query long, features array<double>, lab int"
@@ -110,6 +111,20 @@ def test_approximate_search_reaches_its_recall(spark, search_limits, way):
     assert 0.9 <= len(found & true) / len(true) < 1
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (neighbours.knn_join_by_lab, neighbours_sql.KNN_JOIN_BY_LAB),
+        (tuning.bootstrap_grid_search, tuning_sql.BOOTSTRAP_GRID_SEARCH),
+    ],
+    ids=["join by lab", "bootstrap search"],
+)
+def test_queries_give_the_same_result_when_shuffled(spark, odd_dir, search_limits, configure, query, statement):
+    search_limits(broadcast_bytes=0, cell_rows=20, task_rows=50)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert_same_table(query(spark, odd_dir).toArrow(), run_sql(statement, odd_dir))
+
+
 def test_a_row_is_not_its_own_neighbour_but_its_copies_are(spark):
     rows = spark.createDataFrame([(key, 0, [0.0], 1, 1) for key in range(5)], TRAIN)
     pairs = rows_of(knn_self_join(rows, 2, 1), "id", "rank", "neighbour_id")

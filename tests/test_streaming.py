@@ -36,7 +36,8 @@ def deliver(spark, odd_dir, landing):
     def next_part(table: str, instalment: int):
         rows, folder = pq.read_table(f"{odd_dir}/{table}.parquet"), landing / f"{table}.parquet"
         folder.mkdir(exist_ok=True)
-        pq.write_table(rows[instalment::INSTALMENTS], folder / f"{instalment}.parquet")
+        pq.write_table(rows[instalment::INSTALMENTS], folder / ".arriving")
+        (folder / ".arriving").rename(folder / f"{instalment}.parquet")
         return stream_table(spark, str(landing), table)
 
     return next_part
@@ -66,6 +67,20 @@ def test_running_statistics(odd_dir, store, deliver, job, source, table, stateme
     assert_same_table(table.read(store).toArrow(), run_sql(statement, odd_dir))
 
 
+def test_a_running_job_keeps_its_state_on_disk_and_leaves_the_session_alone(spark, store, deliver):
+    before = spark.conf.getAll
+    job = monitors.watch_repeated_ids(deliver("intake_rows", 0), store, every="1 second")
+    try:
+        job.processAllAvailable()
+        deliver("intake_rows", 1)
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert len(store.parts(monitors.REPEATED_IDS.name)) == 2
+    assert any("rocksdb" in name for name in job.recentProgress[0].stateOperators[0].customMetrics)
+    assert spark.conf.getAll == before
+
+
 def test_a_stream_query_goes_on_from_its_store(odd_dir, store, deliver, landing):
     for instalment in range(INSTALMENTS):
         deliver("intake_rows", instalment)
