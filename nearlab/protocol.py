@@ -21,6 +21,9 @@ MAX_NEIGHBOURS = 30
 WEIGHTS = ("uniform", "distance")
 METRICS = (1, 2)
 
+# The share of the true neighbours that the approximate queries aim for.
+RECALL = 0.95
+
 # "per_split" scales the training and the scored rows each on their own bounds. "train" applies the training
 # bounds to both, so that a prediction does not depend on the rows that happen to be scored with it.
 Scaling = Literal["per_split", "train"]

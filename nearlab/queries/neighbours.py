@@ -16,13 +16,10 @@ from nearlab.operators.joins import salted_lookup
 from nearlab.operators.labels import attach_labels, latest_labels
 from nearlab.operators.metrics import COUNTS, count_outcomes
 from nearlab.operators.scaling import MinMaxScaler
-from nearlab.protocol import FEATURES, MAX_NEIGHBOURS, Config
+from nearlab.protocol import FEATURES, MAX_NEIGHBOURS, RECALL, Config
 from nearlab.queries.inputs import complete_requests, labelled_specimens, with_lab_name
 from nearlab.sources.tables import read_table
 
-# The share of the true neighbours that the approximate queries aim for.
-RECALL = 0.95
-
 
 def minkowski_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each new reading lies from the same patient's registered one, on the registry's scale."""

@@ -210,11 +210,12 @@ def nearest(name: str, splits: str, configs: str, own_bounds: bool) -> str:
     """
     return f"""
 {scaled_sides(f"{name}_scaled", splits, own_bounds)},
+{name}_asked AS MATERIALIZED (FROM {name}_scaled, (SELECT DISTINCT p FROM {configs}) WHERE role <> 'train'),
 {name}_lists AS MATERIALIZED (
     SELECT q.g, q.s, q.id, q.label, p,
         min({{distance: {distance("q.v", "t.v", "p")}, neighbour_id: t.id, vote: t.label}}, 30) AS near
-    FROM {name}_scaled q JOIN {name}_scaled t USING (g, s), (SELECT DISTINCT p FROM {configs})
-    WHERE q.role <> 'train' AND t.role = 'train' GROUP BY q.g, q.s, q.id, q.label, p),
+    FROM {name}_asked q JOIN {name}_scaled t USING (g, s)
+    WHERE t.role = 'train' GROUP BY q.g, q.s, q.id, q.label, p),
 {name} AS (
     SELECT g, s, id, label, p, generate_subscripts(near, 1)::INT AS rank, unnest(near, recursive := true)
     FROM {name}_lists)"""

@@ -10,14 +10,13 @@ from nearlab.functions.votes import share
 from nearlab.operators import tuning
 from nearlab.operators.classify import Classifier
 from nearlab.operators.metrics import confusion_matrix
-from nearlab.operators.ranking import CONFIG, top_configs
+from nearlab.operators.ranking import CONFIG, leaderboard, top_configs
 from nearlab.operators.sampling import kfold_expand, train_test_split
 from nearlab.plans.model import fit_model, score_requests
 from nearlab.plans.resumable_search import resumable_cv_scores
 from nearlab.plans.study import SplitFirstStudy, Study
-from nearlab.protocol import Config, Protocol
+from nearlab.protocol import RECALL, Config, Protocol, Scaling
 from nearlab.queries.inputs import labelled_specimens
-from nearlab.queries.neighbours import RECALL
 from nearlab.sources.scratch import checkpoint
 from nearlab.sources.store import Store
 from nearlab.sources.tables import read_table
@@ -47,6 +46,20 @@ def bootstrap_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.bootstrap_grid_search(labelled_specimens(spark, data_dir)).select(*_BOARD)
 
 
+def compare_scalings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every configuration's mean F1 and rank on the same folds, scaled per split and by the training bounds.
+
+    Served predictions use the training bounds, so a wide gap means that the per-split search tunes for something else.
+    """
+    splits = kfold_expand(checkpoint(tuning.assign_folds(labelled_specimens(spark, data_dir), Protocol())))
+
+    def board(scaling: Scaling) -> DataFrame:
+        ranked = leaderboard(tuning.split_scores(splits, "fold", Protocol(scaling=scaling))).select(*_BOARD)
+        return ranked.withColumnsRenamed({"mean_f1": f"mean_f1_{scaling}", "rank": f"rank_{scaling}"})
+
+    return board("per_split").join(board("train"), list(CONFIG))
+
+
 def cv_search_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best cross-validated configuration of every lab, on that lab's specimens alone."""
     rows = labelled_specimens(spark, data_dir, "lab_id").where(F.col("lab_id").isNotNull())

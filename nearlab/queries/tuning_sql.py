@@ -17,6 +17,12 @@ CV_GRID_SEARCH = f"WITH {sql.SPECIMENS}, {sql.search('board', 'usable')} {_BOARD
 
 BOOTSTRAP_GRID_SEARCH = f"WITH {sql.SPECIMENS}, {sql.search('board', 'usable', bootstrap=True)} {_BOARD}"
 
+COMPARE_SCALINGS = f"""
+WITH {sql.SPECIMENS}, {sql.search("own", "usable")}, {sql.search("shared", "usable", own_bounds=False)}
+SELECT k, weight, p, own.mean_f1 AS mean_f1_per_split, own.rank AS rank_per_split,
+    shared.mean_f1 AS mean_f1_train, shared.rank AS rank_train
+FROM own JOIN shared USING (k, weight, p)"""
+
 CV_SEARCH_BY_LAB = f"""
 WITH {sql.SPECIMENS}, by_lab AS (SELECT lab_id AS g, id, label, v FROM usable WHERE lab_id IS NOT NULL),
 {sql.search("board", "by_lab")}

@@ -8,6 +8,8 @@ import pytest
 from nearlab.protocol import FEATURES
 from nearlab.queries import (
     cleaning,
+    files,
+    files_sql,
     neighbours,
     neighbours_sql,
     quality,
@@ -97,3 +99,9 @@ def test_approximate_leaderboard(spark, data_dir):
     allowed = 0.01 + 5 / run_sql("FROM specimens", data_dir).num_rows
     assert abs(both["mean_f1"] - both["mean_f1_exact"]).max() <= allowed
     assert both["mean_f1_exact"][both["rank"] == 1].item() >= both["mean_f1_exact"].max() - allowed
+
+
+def test_the_approximate_study_does_about_as_well_on_unseen_rows(spark, data_dir):
+    estimate = files.approx_diagnosis_study(spark, data_dir)
+    both = beside_exact(estimate, files_sql.DIAGNOSIS_STUDY, data_dir, ["method"]).dropna(subset="k")
+    assert (both["accuracy_pct"] >= both["accuracy_pct_exact"] - 2).all()
