@@ -16,8 +16,13 @@ _ROW_BITS = 33
 
 
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
-    """The first `n` rows in ascending order of `order_by`, with their `position` from 0."""
-    head = df.orderBy(*order_by).limit(n)
+    """The first `n` rows in ascending order of `order_by`, with their `position` from 0.
+
+    Only the leading sort column is scanned in full. Its n-th value then lets the scan skip nearly all other data.
+    """
+    leading = F.col(order_by[0])
+    last = df.select(leading).orderBy(leading).limit(n).agg(F.max(leading)).first()[0]
+    head = df.where(leading.isNull() | (leading <= last)).orderBy(*order_by).limit(n)
     ordered = F.sort_array(F.collect_list(F.struct(F.struct(*order_by), F.struct("*").alias("row"))))
     return (
         head.agg(ordered["row"].alias("rows"))

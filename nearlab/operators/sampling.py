@@ -73,7 +73,7 @@ def bootstrap_sample(
     return draws.join(numbered, "row_index").drop("row_index")
 
 
-def bootstrap_splits(
+def bootstrap_assign(
     df: DataFrame,
     key: str = "id",
     on: Sequence[str] = ("label", "features"),
@@ -81,10 +81,10 @@ def bootstrap_splits(
     iterations: int = BOOTSTRAP_ITERATIONS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Both sides of every `iteration` of `bootstrap_sample`, told apart by `role`.
+    """Add two arrays with an element per iteration of `bootstrap_sample`: the row's `draws`, and if it is `in_bag`.
 
-    A "train" row appears once, with its number of `draws`. A "validation" row is out of the bag: no drawn row equals it
-    in the columns `on`, which must not be null. Thus a copy of a training row is never used to score the model.
+    A row is in the bag if it, or any row that equals it in the columns `on`, was drawn. Thus a copy of a training row
+    is never used to score the model. Those columns must hold no null.
     """
     value = ["_value_a", "_value_b"]
     numbered, draws = _draws(df.select(key, *value_hash(*on)).toDF(key, *value), key, share, iterations, seed)
@@ -96,22 +96,28 @@ def bootstrap_splits(
     # Only values that several rows share can put a row in the bag without a draw of its own.
     copy_drawn = F.array(*(F.some(F.col("_draws")[slot] > 0) for slot in slots)).alias("_copy_drawn")
     shared_values = keys.groupBy(*value).agg(copy_drawn, F.count("*").alias("_n")).where(F.col("_n") > 1)
-    bags = salted_lookup(keys, shared_values, value, spread=key).select(key, "_draws", "_copy_drawn")
-    slot = F.col("iteration") - 1
+    own_draws = [F.coalesce(F.col("_draws")[slot], F.lit(0)) for slot in slots]
+    in_bag = [(own_draws[slot] > 0) | F.col("_copy_drawn")[slot].eqNullSafe(True) for slot in slots]
+    bags = salted_lookup(keys, shared_values, value, spread=key).select(
+        key, F.array(*own_draws).alias("draws"), F.array(*in_bag).alias("in_bag")
+    )
+    return never_broadcast(df).join(bags, key)
+
+
+def bootstrap_expand(assigned: DataFrame) -> DataFrame:
+    """Both sides of every `iteration`: `role` "train" with a number of `draws`, or "validation" if out of bag."""
     return (
-        never_broadcast(df)
-        .join(bags, key)
-        .withColumn("iteration", F.explode(F.sequence(F.lit(1), F.lit(iterations))))
-        .withColumn("draws", F.coalesce(F.col("_draws")[slot], F.lit(0)))
-        .where((F.col("draws") > 0) | ~F.col("_copy_drawn")[slot].eqNullSafe(True))
+        assigned.select("*", F.posexplode_outer("draws").alias("_slot", "_draws"))
+        .where((F.col("_draws") > 0) | ~F.col("in_bag")[F.col("_slot")])
+        .withColumns({"iteration": F.col("_slot") + 1, "draws": F.col("_draws")})
         .withColumn("role", F.when(F.col("draws") > 0, "train").otherwise("validation"))
-        .drop("_draws", "_copy_drawn")
+        .drop("_slot", "_draws", "in_bag")
     )
 
 
-def out_of_bag(splits: DataFrame) -> DataFrame:
-    """The rows that each iteration of `bootstrap_splits` leaves over for validation."""
-    return splits.where(F.col("role") == "validation").drop("role", "draws")
+def out_of_bag(assigned: DataFrame) -> DataFrame:
+    """The rows of `bootstrap_assign` that each `iteration` leaves over for validation."""
+    return bootstrap_expand(assigned).where(F.col("role") == "validation").drop("role", "draws")
 
 
 def _draws(df: DataFrame, key: str, share: float, iterations: int, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -170,7 +176,7 @@ def _deal(
         .groupBy(*by)
         .agg(F.collect_list("_hash").alias("_cuts"))
     )
-    pile = sum((order > F.col("_cuts")[cut]).cast("int") for cut in range(len(ends)))
+    pile = sum((order > F.get("_cuts", cut)).cast("int") for cut in range(len(ends)))
     return attach(df, settle(cuts), by).where(F.size("_cuts") > 0).withColumn("_pile", pile).drop("_cuts")
 
 

@@ -59,10 +59,10 @@ class MinMaxScaler:
             return cls.fit(splits, [*by, "role"])
         return cls.fit(splits.where(F.col("role") == "train"), by)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Scale `features`. It becomes null for a row whose group has no bounds."""
-        scaled = rescale(F.col("features"), F.col("_origins"), F.col("_units"))
-        return attach(rows, self._bounds, self._by).withColumn("features", scaled).drop("_origins", "_units")
+    def transform(self, rows: DataFrame, column: str = "features") -> DataFrame:
+        """Scale an array column. It becomes null for a row whose group has no bounds."""
+        scaled = rescale(F.col(column), F.col("_origins"), F.col("_units"))
+        return attach(rows, self._bounds, self._by).withColumn(column, scaled).drop("_origins", "_units")
 
 
 def minmax_scale(rows: DataFrame, fit_on: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:

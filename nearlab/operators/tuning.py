@@ -17,7 +17,7 @@ from nearlab.functions.votes import ballots, winner, winners_by_k
 from nearlab.operators.metrics import COUNTS, confusion_counts
 from nearlab.operators.neighbours import NeighbourSearch
 from nearlab.operators.ranking import CONFIG, config_columns, leaderboard, planned_fits, score_log
-from nearlab.operators.sampling import bootstrap_splits, kfold_assign, kfold_expand
+from nearlab.operators.sampling import bootstrap_assign, bootstrap_expand, kfold_assign, kfold_expand
 from nearlab.operators.scaling import MinMaxScaler
 from nearlab.protocol import WEIGHTS, Config, Grid, Protocol
 from nearlab.sources.scratch import checkpoint
@@ -64,11 +64,11 @@ def bootstrap_scores(rows: DataFrame, protocol: Protocol = Protocol()) -> DataFr
 
     An iteration that leaves no row over scores 0. Like `cv_scores`, it gives nothing for fewer rows than folds.
     """
-    splits = checkpoint(bootstrap_splits(rows, iterations=protocol.iterations, seed=protocol.seed))
+    assigned = checkpoint(bootstrap_assign(rows, iterations=protocol.iterations, seed=protocol.seed))
     planned = planned_fits(rows.sparkSession, protocol.grid, "iteration", protocol.iterations)
     return (
-        planned.where(rows.select(F.count("*")).scalar() >= protocol.folds)
-        .join(split_scores(splits, "iteration", protocol), [*CONFIG, "iteration"], "left")
+        planned.where(assigned.select(F.count("*")).scalar() >= protocol.folds)
+        .join(split_scores(bootstrap_expand(assigned), "iteration", protocol), [*CONFIG, "iteration"], "left")
         .fillna({"n_scored": 0, "f1": 0.0})
     )
 

@@ -26,13 +26,9 @@ def minkowski_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = read_table(spark, data_dir, "specimens").select("id", pack(FEATURES).alias("features"))
     registry = registry.where(all_finite(F.col("features"), len(FEATURES)))
     scaler = MinMaxScaler.fit(registry)
-    pairs = salted_lookup(
-        scaler.transform(complete_requests(spark, data_dir, "id")),
-        scaler.transform(registry).withColumnRenamed("features", "registered"),
-        ["id"],
-        spread="request_id",
-        how="inner",
-    )
+    requests = complete_requests(spark, data_dir, "id")
+    pairs = salted_lookup(requests, registry.toDF("id", "registered"), ["id"], spread="request_id", how="inner")
+    pairs = scaler.transform(scaler.transform(pairs), "registered")
     new, registered = F.col("features"), F.col("registered")
     return pairs.select(
         "request_id",

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearlab.functions.vectors import is_finite, name_at, pack, unpack
 from nearlab.operators import features, labels, sampling
 from nearlab.operators.scaling import MinMaxScaler, feature_bounds, pool_bounds
-from nearlab.plans.stages import together
 from nearlab.protocol import FEATURES
 from nearlab.queries.inputs import labelled_specimens
 from nearlab.sources.store import Store
@@ -52,12 +49,11 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """Store the usable specimens as a training and a test set, 80 to 20, with their sizes; return who went where."""
-    split, store = sampling.train_test_split(labelled_specimens(spark, data_dir)), Store.at(spark, out_folder)
-    train, test = together(
-        spark, *(partial(store.save, role, split.where(F.col("role") == role)) for role in ("train", "test"))
-    )
-    store.save("row_counts", features.stage_counts({"train": train, "test": test}, F.col("label") == 1))
-    return train.unionByName(test).select("id", "label", "role")
+    store = Store.at(spark, out_folder)
+    split = store.save("split", sampling.train_test_split(labelled_specimens(spark, data_dir)), partition_by=["role"])
+    sides = {role: split.where(F.col("role") == role) for role in ("train", "test")}
+    store.save("row_counts", features.stage_counts(sides, F.col("label") == 1))
+    return split.select("id", "label", "role")
 
 
 def kfold_assign(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
@@ -94,5 +90,5 @@ def bootstrap_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_bag(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each bootstrap sample, the specimens whose values it does not contain."""
-    splits = sampling.bootstrap_splits(labelled_specimens(spark, data_dir))
-    return sampling.out_of_bag(splits).select("iteration", "id", "label")
+    assigned = sampling.bootstrap_assign(labelled_specimens(spark, data_dir))
+    return sampling.out_of_bag(assigned).select("iteration", "id", "label")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -22,8 +23,12 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the running session or start one. Without `master`, the choice is left to spark-submit."""
-    builder = SparkSession.builder.appName("nearlab").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    """Return the running session or start one. Whatever spark-submit sets wins over the `DEFAULT_SETTINGS`."""
+    chosen = dict(settings or {})
+    # Submitted settings can be read only once the JVM runs.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen.items()))
+    defaults = {name: value for name, value in DEFAULT_SETTINGS.items() if not SparkConf().contains(name)}
+    builder = SparkSession.builder.appName("nearlab").config(map={**defaults, **chosen})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

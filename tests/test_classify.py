@@ -7,7 +7,7 @@ from nearlab.operators.metrics import accuracy, confusion_counts, confusion_matr
 from nearlab.operators.neighbours import NeighbourSearch
 from nearlab.operators.ranking import best_config, leaderboard, param_grid
 from nearlab.operators.sampling import train_test_split
-from nearlab.operators.scaling import MinMaxScaler
+from nearlab.operators.scaling import MinMaxScaler, minmax_scale
 from nearlab.operators.tuning import bootstrap_grid_search, grid_predictions, holdout_predictions, split_neighbours
 from nearlab.protocol import Config, Grid, Protocol
 from tests.compare import rows_of
@@ -52,6 +52,12 @@ def test_scaling_of_the_two_sides(spark, scaling, scored):
     assert [features for _, features in scaled] == [[0, 0], [0.5, 0], [1, 0], *scored]
 
 
+def test_scaling_leaves_gaps_and_other_groups_alone(spark):
+    vectors = [(1, [0.0, None]), (1, [4.0, 3.0]), (None, [8.0, 1.0]), (None, [9.0, 2.0])]
+    rows = spark.createDataFrame(vectors, "lab int, features array<double>")
+    assert rows_of(minmax_scale(rows, by=["lab"])) == [(None, [0, 0]), (None, [1, 1]), (1, [0, None]), (1, [1, 0])]
+
+
 def test_metrics(spark):
     outcomes = [("mixed", *pair) for pair in zip((1, 1, 1, 0, 0, 0), (1, 1, 0, 0, 1, 1))] + [("negative", 0, 0)]
     predictions = spark.createDataFrame(outcomes, "run string, label int, prediction int")

@@ -5,7 +5,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nearlab.operators.sampling import bootstrap_sample, bootstrap_splits, kfold_assign, out_of_bag, train_test_split
+from nearlab.operators.sampling import (
+    bootstrap_assign,
+    bootstrap_expand,
+    bootstrap_sample,
+    kfold_assign,
+    out_of_bag,
+    train_test_split,
+)
 from nearlab.protocol import SEED
 from tests.compare import rows_of
 
@@ -49,11 +56,11 @@ def test_a_copy_of_a_drawn_row_is_not_out_of_bag(spark):
     values = {key: (key % 2, [0.0 if key % 3 else -0.0] if key < 30 else [float(key // 4)]) for key in range(90)}
     schema = "id long, label int, features array<double>"
     rows = spark.createDataFrame([(key, *value) for key, value in values.items()], schema)
-    sample, splits = bootstrap_sample(rows), bootstrap_splits(rows)
+    sample, assigned = bootstrap_sample(rows), bootstrap_assign(rows)
     drawn = [(iteration, values[key]) for iteration, key in rows_of(sample, "iteration", "id")]
     left_over = [(number, key) for number in range(1, 6) for key in values if (number, values[key]) not in drawn]
-    assert left_over and rows_of(out_of_bag(splits), "iteration", "id") == left_over
-    in_bag = splits.where(F.col("role") == "train")
+    assert left_over and rows_of(out_of_bag(assigned), "iteration", "id") == left_over
+    in_bag = bootstrap_expand(assigned).where(F.col("role") == "train")
     assert rows_of(in_bag, "iteration", "id", "draws") == rows_of(sample.groupBy("iteration", "id").count())
 
 
