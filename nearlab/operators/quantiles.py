@@ -2,9 +2,10 @@
 
 A bounded sample gives a first estimate. A pass over the data then counts each feature's values in buckets whose width
 grows with the distance from the estimate, like a logarithmic histogram centred there. The running counts tell which
-bucket holds the wanted rank, and the estimate moves into it. Every pass narrows that bucket about thirtyfold, until it
-is a single value: one pass for a small table, about four for billions of rows. A pass is one partially aggregated
-`groupBy`, so repeated values and large groups cost nothing extra. The sample decides only how many passes it takes.
+bucket holds the wanted rank, and the estimate moves into it. Every pass narrows that bucket at least sevenfold, and
+usually far more, until it is a single value: one pass for a small table, two for a million rows. A pass is one
+partially aggregated `groupBy`, so repeated values and large groups cost nothing extra. The sample decides only how many
+passes it takes, never the result.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from nearlab.functions.vectors import is_finite, pack
 from nearlab.operators.joins import attach
 from nearlab.sources.scratch import settle
 
-BUCKETS_PER_E_FOLD = 32
+BUCKETS_PER_E_FOLD = 8
 # The expected number of values in a group's sample: 32 MB of doubles.
 SAMPLE_VALUES = 4_000_000
 
