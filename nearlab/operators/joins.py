@@ -10,25 +10,31 @@ from pyspark.sql import functions as F
 SALTS = 1024
 
 
-def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add to each row the columns of its group's row in `summary`, or nulls. Null is a group like any other.
+def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = (), *columns: Column | str) -> DataFrame:
+    """Add to each row `columns`, by default all, of its group's row in `summary`, or nulls. Null is a group too.
 
     Without `by`, the summary has at most one row and becomes a scalar subquery. With `by`, pass it through `settle`
-    first, so that it is broadcast whenever it is small and the rows need no shuffle. With too many groups for that,
-    both sides are shuffled, and adaptive execution splits the partition of a hot group.
+    first: if it proves small it is broadcast and the rows need no shuffle. Otherwise the join is salted.
     """
+    values = F.struct(*(columns or [name for name in summary.columns if name not in by])).alias("_summary")
     if not by:
-        values = summary.select(F.struct(*summary.columns)).scalar()
-        return rows.withColumn("_summary", values).select("*", "_summary.*").drop("_summary")
-    keys = {name: f"_key_{name}" for name in by}
-    same_group = [F.col(name).eqNullSafe(F.col(key)) for name, key in keys.items()]
-    return rows.join(summary.withColumnsRenamed(keys), same_group, "left").drop(*keys.values())
+        joined = rows.withColumn("_summary", summary.select(values).scalar())
+    else:
+        # Structs with null fields are equal in a join, where bare nulls are not.
+        group = F.struct(*by).alias("_by")
+        keyed, table = rows.select("*", group), summary.select(group, values)
+        if summary.isLocal():
+            joined = keyed.join(F.broadcast(table), "_by", "left")
+        else:
+            joined = salted_lookup(keyed, table, ["_by"], spread="*")
+    return joined.select("*", "_summary.*").drop("_summary", "_by")
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread: str, how: str = "left") -> DataFrame:
     """Equi-join `rows` to `table`, spreading the rows of each key over many tasks by the hash of their `spread` column.
 
     A table row is copied only to the salts that its key really has among `rows`, so rare keys are not copied at all.
+    That takes a second scan of `rows`, which must give the same rows again.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)))
     copies = salted.select(*on, "_salt").distinct().join(never_broadcast(table), list(on))

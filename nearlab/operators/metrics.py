@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nearlab.functions import scores
 from nearlab.operators.joins import attach
-from nearlab.sources.scratch import checkpoint
+from nearlab.sources.scratch import settle
 
 COUNTS = ("tn", "fp", "fn", "tp")
 
@@ -32,7 +32,7 @@ def confusion_matrix(predictions: DataFrame, classes: Column, by: Sequence[str]
     A group without predictions gives no rows.
     """
     cell = [*by, "label", "prediction"]
-    counts = checkpoint(predictions.groupBy(*cell).agg(F.count("*").alias("n_rows")))
+    counts = settle(predictions.groupBy(*cell).agg(F.count("*").alias("n_rows")))
     zeros = (
         counts.select(*by, classes.alias("classes"))
         .distinct()

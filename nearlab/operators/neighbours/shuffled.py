@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearlab.operators.joins import first_per_key, never_broadcast
+from nearlab.operators.joins import attach, first_per_key, never_broadcast
 from nearlab.operators.neighbours.blocks import NEIGHBOURS_TYPE, Block, Matches, block_columns, vectors_of
 from nearlab.operators.neighbours.cells import SAMPLE_ROWS_PER_CELL, Cells
 from nearlab.operators.neighbours.limits import SearchLimits
@@ -136,7 +136,7 @@ def _divide(train: Placed, cell_rows: int, levels_left: int, fan_out: int) -> Da
     size = F.col("_size")
     parts = F.least(F.ceil(F.floor(size / cell_rows) ** (1 / levels_left)), F.lit(fan_out))
     return (
-        train.rows.join(settle(train.sizes.where(parts > 1)), CELL)
+        attach(train.rows, settle(train.sizes.where(parts > 1)), CELL)
         .where(F.pmod("_shuffle", size) < parts * SAMPLE_ROWS_PER_CELL)
         .select(*CELL, "_size", "_shuffle", "features")
         .groupBy(*CELL)

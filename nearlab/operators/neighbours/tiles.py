@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nearlab.sources.scratch import SUMMARY_ROWS, settle, task_slots
+from nearlab.operators.joins import attach
+from nearlab.sources.scratch import settle, task_slots
 
 CELL = ["_cell", "_group"]
 SALTS = ["_own_salt", "_other_salt"]
@@ -27,8 +28,7 @@ class Placed:
     def __init__(self, rows: DataFrame, spread: str, task_rows: int) -> None:
         self.rows, self.spread, self.task_rows = rows, spread, task_rows
         self.sizes = settle(rows.groupBy(*CELL).agg(F.count("*").alias("_size")))
-        totals = self.sizes.agg(F.count("*"), F.sum("_size"), F.max("_size"))
-        self.n_cells, self.n_rows, self.largest = totals.fillna(0).first()
+        self.n_rows, self.largest = self.sizes.agg(F.sum("_size"), F.max("_size")).fillna(0).first()
         crowded = self.sizes.where(F.col("_size") > task_rows)
         self._salts = settle(crowded.select(*CELL, F.ceil(F.col("_size") / task_rows).cast("int").alias("_salts")))
 
@@ -37,9 +37,9 @@ class Placed:
     ) -> DataFrame:
         """Call `visit` with each share of a cell's own rows and each share of its `other` rows. Either may be empty."""
         wanted = other._salted(self, *reversed(SALTS))
-        if self.n_cells <= SUMMARY_ROWS:
+        if self.sizes.isLocal():
             # A few queries against a huge model need only a few of its cells to be shuffled.
-            wanted = wanted.join(self.sizes, CELL, "left_semi")
+            wanted = wanted.join(F.broadcast(self.sizes), CELL, "left_semi")
         least = _TASKS_PER_SLOT * task_slots(self.rows.sparkSession)
         tasks = max(least, (self.n_rows + other.n_rows) // self.task_rows)
         own, others = (
@@ -51,11 +51,9 @@ class Placed:
     def _salted(self, other: Placed, chosen: str, copied: str) -> DataFrame:
         """Give each row one of its cell's salts as `chosen`, and copy it to each of the other side's as `copied`."""
         salts = F.coalesce("_salts", F.lit(1))
+        dealt = attach(self.rows, self._salts, CELL).withColumn(chosen, F.pmod(F.hash(self.spread), salts))
         return (
-            self.rows.join(self._salts, CELL, "left")
-            .withColumn(chosen, F.pmod(F.hash(self.spread), salts))
-            .drop("_salts")
-            .join(other._salts, CELL, "left")
+            attach(dealt.drop("_salts"), other._salts, CELL)
             .withColumn(copied, F.explode(F.sequence(F.lit(0), salts - 1)))
             .select(*self.rows.columns, *SALTS)
         )

@@ -63,7 +63,7 @@ class FenceRule:
                 F.least(hi * (1 + F.signum(hi) * self.tolerance), F.lit(largest)).alias("highest"),
             )
 
-        return attach(rows, estimates.select(*by, F.transform("stats", passing_range).alias("_limits")), by)
+        return attach(rows, estimates, by, F.transform("stats", passing_range).alias("_limits"))
 
 
 class Fences:

@@ -97,7 +97,7 @@ def quantile_pairs(
             break
     if not by and estimates.isEmpty():
         return df.sparkSession.createDataFrame(pa.table({"stats": pa.array([[None] * width], _STATS_ARROW_TYPE)}))
-    return estimates.drop("final")
+    return estimates
 
 
 def _count_buckets(rows: DataFrame, estimates: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -110,7 +110,7 @@ def _count_buckets(rows: DataFrame, estimates: DataFrame, by: Sequence[str]) ->
     centre = F.coalesce(F.when(value <= low / 2 + high / 2, low), high, F.lit(0.0))
     gap = value - centre
     return (
-        attach(rows, estimates, by)
+        attach(rows, estimates, by, "stats")
         .select(*by, "stats", F.posexplode_outer("values").alias("position", "value"))
         .where(is_finite(value))
         .groupBy(*by, "position", centre, F.signum(gap), F.floor(F.log(F.abs(gap)) * BUCKETS_PER_E_FOLD))

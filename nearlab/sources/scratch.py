@@ -7,7 +7,6 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUMMARY_ROWS = 10_000
@@ -40,14 +39,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def settle(summary: DataFrame) -> DataFrame:
-    """Compute a summary once for repeated use: marked for broadcast if it proves small, else checkpointed."""
+    """Compute a summary once for repeated use: as a local table if it proves small, else as a checkpoint."""
     # Arrow refuses a null struct whose fields are declared non-null.
     schema = summary.schema.toNullable()
     relaxed = summary.select(*(summary[at].cast(field.dataType).alias(field.name) for at, field in enumerate(schema)))
     head = relaxed.limit(SUMMARY_ROWS + 1).toArrow()
     if head.num_rows > SUMMARY_ROWS:
         return checkpoint(summary)
-    return F.broadcast(summary.sparkSession.createDataFrame(head, schema))
+    return summary.sparkSession.createDataFrame(head, schema)
 
 
 def task_slots(spark: SparkSession) -> int:

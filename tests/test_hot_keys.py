@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from nearlab.operators.audit import duplicate_rows
 from nearlab.operators.joins import attach, salted_lookup
 from nearlab.operators.ordering import dense_row_index, sorted_slices
+from nearlab.sources import scratch
 from tests.compare import rows_of
 
 N = 3000
@@ -50,6 +51,17 @@ def test_lookup_spreads_a_hot_key_and_keeps_every_row(spark, rows):
     assert largest_share(joined, F.spark_partition_id()) < 0.2
 
 
-def test_null_is_a_group_of_its_own_in_summaries(rows):
-    sized = attach(rows, rows.groupBy("key").count(), ["key"])
+def test_a_small_summary_is_broadcast_and_has_a_group_for_null(rows, capsys):
+    sized = attach(rows, scratch.settle(rows.groupBy("key").count()), ["key"])
     assert set(rows_of(sized.where("key IS NULL"), "count")) == {(N // 10,)}
+    sized.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_a_large_summary_is_joined_with_salt_and_has_a_group_for_null(rows, monkeypatch, capsys):
+    monkeypatch.setattr(scratch, "SUMMARY_ROWS", 10)
+    sized = attach(rows, scratch.settle(rows.groupBy("key").count()), ["key"])
+    assert set(rows_of(sized.where("key IS NULL"), "count")) == {(N // 10,)}
+    assert sized.dropna(subset="count").count() == N and largest_share(sized, F.spark_partition_id()) < 0.2
+    sized.explain()
+    assert "Broadcast" not in capsys.readouterr().out
