@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 1024
+_SAMPLE_SHARE = 0.05
+_LEAST_SAMPLED = 8
+_HOT_KEYS_PER_PARTITION = 4
+_LEAST_SALTS = 8
 
 
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = (), *columns: Column | str) -> DataFrame:
@@ -31,14 +36,30 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = (), *columns
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread: str, how: str = "left") -> DataFrame:
-    """Equi-join `rows` to `table`, spreading the rows of each key over many tasks by the hash of their `spread` column.
+    """Equi-join `rows` to `table`, spreading the rows of a hot key over many tasks by the hash of their `spread`.
 
-    A table row is copied only to the salts that its key really has among `rows`, so rare keys are not copied at all.
-    That takes a second scan of `rows`, which must give the same rows again.
+    A sample of the keys, which takes an extra scan of `rows`, shows which are hot. Only their table rows are copied,
+    and without any this is a plain join. The sample decides how the work is dealt out, never the result.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)))
-    copies = salted.select(*on, "_salt").distinct().join(never_broadcast(table), list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    hot = _hot_keys_by_salts(rows, on)
+    if not hot:
+        return rows.join(never_broadcast(table), list(on), how)
+    salts = F.coalesce(*(F.when(F.xxhash64(*on).isin(keys), n) for n, keys in hot.items()), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(never_broadcast(copies), [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys_by_salts(rows: DataFrame, on: Sequence[str]) -> dict[int, list[int]]:
+    """The hashes of the keys that would fill much of a shuffle partition, by the number of salts that each needs."""
+    most = _HOT_KEYS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(F.xxhash64(*on).alias("key")).sample(_SAMPLE_SHARE, seed=0).rollup("key").count()
+    busiest = dict(counts.where(F.col("count") >= _LEAST_SAMPLED).orderBy(F.desc("count"), "key").take(most + 1))
+    least, hot = busiest.pop(None, 0) / most, defaultdict(list)
+    for key, n in busiest.items():
+        if n >= least:
+            hot[_LEAST_SALTS << int(math.log2(n / least))].append(key)
+    return hot
 
 
 def never_broadcast(df: DataFrame) -> DataFrame:
