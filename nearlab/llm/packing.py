@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -60,34 +61,28 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces:
     """Give each piece, a row with a `length`, a `sequence_id` and an `offset` there, without gaps from 0.
 
     The pieces are dealt evenly into pools of about `pool_pieces`, so that each has the corpus's mix of lengths and one
-    task packs it. That costs less than one sequence per pool for the last, partly filled one. Which pieces share a
-    pool follows their place in the input, so even a flood of equal rows is spread.
+    task packs it. Which pieces share a pool follows their place in the input, so even a flood of equal rows is spread.
+    The sequences that are left with room are then pooled and packed once more.
 
     All columns are carried along; `sequence_id` and `offset` replace any of those names. A length that is null or not
     from 1 to `capacity` is an error. No rows give no rows.
     """
     stored = checkpoint(pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("serial")))
-    pools = max(1, math.ceil(stored.count() / pool_pieces))
+    schema = StructType(list(stored.schema)).add("sequence_id", "long").add("offset", "long").add("is_full", "boolean")
 
-    def pack(pool: pa.Table) -> pa.Table:
-        own = pool["piece"].take(np.argsort(pool["serial"].to_numpy())).combine_chunks()
-        sequence, offset = minimum_slack_places(own.field("length").to_pylist(), capacity)
-        first_id = pool["pool"][0].as_py() << _SEQUENCE_BITS
-        return pa.table({"piece": own, "sequence_id": first_id + sequence, "offset": offset})
+    def in_pools(rows: DataFrame, key: str, work: Callable[[pa.Table, int], pa.Table]) -> DataFrame:
+        pools = max(1, math.ceil(rows.count() / pool_pieces))
+        dealt = rows.withColumn("pool", F.pmod(F.hash(key), F.lit(pools))).repartitionById(pools, "pool")
+        return dealt.groupBy("pool").applyInArrow(lambda pool: work(pool.sort_by("serial"), capacity), schema)
 
+    packed = checkpoint(in_pools(stored, "serial", _pack_pool))
+    improved = packed.where("is_full").union(in_pools(packed.where("NOT is_full"), "sequence_id", _repack_pool))
     placed = F.col("piece").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return (
-        stored.withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(pools)).cast("int"))
-        .repartitionById(pools, "pool")
-        .groupBy("pool")
-        .applyInArrow(pack, StructType([stored.schema["piece"]]).add("sequence_id", "long").add("offset", "long"))
-        .select(placed.alias("piece"))
-        .select("piece.*")
-    )
+    return improved.select(placed.alias("piece")).select("piece.*")
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
-    """Per `sequence_id`, its `n_tokens`, its `ids`, and the `doc_ids` and `offsets` of its pieces for attention masks."""
+    """Per `sequence_id`, its `n_tokens`, its `ids`, and its pieces' `doc_ids` and `offsets` for attention masks."""
     pieces = F.col("pieces")
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate(pieces["ids"], F.lit(b""), lambda done, more: F.concat(done, more))
@@ -99,13 +94,45 @@ def join_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
+    bins, offsets = minimum_slack_places(_lengths(pool), capacity)
+    is_full = np.bincount(bins, _lengths(pool))[bins] == capacity
+    return _placed(pool, (pool["pool"][0].as_py() << _SEQUENCE_BITS) + bins, offsets, is_full)
+
+
+def _repack_pool(pool: pa.Table, capacity: int) -> pa.Table:
+    """Pack whole sequences anew under their own ids, unless that takes more of them."""
+    ids, (bins, offsets) = np.unique(pool["sequence_id"]), minimum_slack_places(_lengths(pool), capacity)
+    return _placed(pool, ids[bins], offsets, pool["is_full"]) if bins.max() < len(ids) else pool.drop_columns("pool")
+
+
+def _lengths(pool: pa.Table) -> list[int]:
+    return pc.struct_field(pool["piece"], "length").to_pylist()
+
+
+def _placed(pool: pa.Table, *places: np.ndarray | pa.ChunkedArray) -> pa.Table:
+    return pa.table([pool["piece"], pool["serial"], *places], ["piece", "serial", "sequence_id", "offset", "is_full"])
+
+
 def minimum_slack_places(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bin and the offset of each length. A bin takes the longest piece left and whatever fills it best."""
+    """The bin and the offset of each length. A bin takes the longest piece left and whatever fills it best.
+
+    Exact fits tend to pass over a very common length, until its pieces are left with only each other. So a packing
+    that is not provably the best is tried again with those pieces going in early, and the better one is kept.
+    """
+    if not all(length is not None and 0 < length <= capacity for length in lengths):
+        raise ValueError(f"every piece needs a length from 1 to {capacity}")
+    packings = [_fill_bins(lengths, capacity, None)]
+    if packings[0][0].max(initial=0) * capacity >= sum(lengths):
+        commonest = Counter(length for length in lengths if 2 * length <= capacity).most_common(1)
+        packings += [_fill_bins(lengths, capacity, length) for length, _ in commonest]
+    return min(packings, key=lambda packing: packing[0].max(initial=0))
+
+
+def _fill_bins(lengths: list[int], capacity: int, favoured: int | None) -> tuple[np.ndarray, np.ndarray]:
     waiting = defaultdict(list)
     for at, length in enumerate(lengths):
         waiting[length].append(at)
-    if not all(length is not None and 0 < length <= capacity for length in waiting):
-        raise ValueError(f"every piece needs a length from 1 to {capacity}")
     available = sorted(waiting)
     bins, offsets, n_bins = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), 0
 
@@ -118,6 +145,8 @@ def minimum_slack_places(lengths: list[int], capacity: int) -> tuple[np.ndarray,
 
     while available:
         filled = put(available[-1], 0)
+        while waiting[favoured] and filled + favoured <= capacity:
+            filled = put(favoured, filled)
         for length in fullest_combination(available, waiting, capacity - filled):
             filled = put(length, filled)
         n_bins += 1
