@@ -37,6 +37,7 @@ LABELLERS = (
     Labeller("decorated_words", good=0.05, junk=0.2, min_words=3),
     Labeller("stop_words", good=0.12, junk=0.05, min_words=20),
     Labeller("top_word", good=0.15, junk=0.3, min_words=20),
+    Labeller("stuttered_words", good=0.1, junk=0.3, min_words=10),
     Labeller("word_poverty", good=0.25, junk=0.4, min_words=20),
     Labeller("repeated_phrases", good=0.2, junk=0.55, min_words=10),
     Labeller("compressed_size", good=0.35, junk=0.25, min_words=20),

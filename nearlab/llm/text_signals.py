@@ -1,4 +1,4 @@
-"""What the quality classifier sees of a text: a few statistics for the labellers, and hashed features for the scorer."""
+"""What the quality classifier sees of a text: statistics for the labellers, and hashed features for the scorer."""
 
 from __future__ import annotations
 
@@ -30,7 +30,8 @@ _TRAITS = {
     "numeric": r"\pN",
     "sentence_end": r"[.!?]$",
 }
-_SIGNAL_STEPS = 10
+# A signal sets one feature for each of these levels that it reaches.
+_LEVELS, _LEVEL_VALUE = np.linspace(0.1, 0.9, 9) ** 2, 0.5
 
 
 class TextBatch:
@@ -57,6 +58,8 @@ class TextBatch:
         word_length = np.maximum(self._mean(pc.utf8_length(vocabulary).to_numpy()), 1)
         top_word = np.zeros(len(n_words))
         np.maximum.at(top_word, self._rows, self._shares)
+        rows, codes = self._words.rows, self._words.codes
+        is_echo = (codes[1:] == codes[:-1]) & (rows[1:] == rows[:-1])
         n_distinct = np.maximum(np.bincount(self._rows, minlength=len(n_words)), 1)
         n_phrases = np.array([max(len(phrases), 1) for phrases in shingle_sets(self._words, 3)])
         compress, encoded = zstandard.ZstdCompressor(level=1).compress, self._texts.cast(pa.large_binary())
@@ -67,6 +70,7 @@ class TextBatch:
             "decorated_words": self._mean(self._traits["decorated"]),
             "stop_words": self._mean(pc.is_in(self._lower, pa.array(STOP_WORDS)).to_numpy(False)),
             "top_word": top_word,
+            "stuttered_words": np.bincount(rows[1:], is_echo, len(n_words)) / n_words,
             "word_poverty": np.sqrt(n_words) / n_distinct,
             "repeated_phrases": 1 - n_phrases / np.maximum(n_words - 2, 1),
             "compressed_size": np.array([len(compress(raw)) / max(len(raw), 1) for raw in encoded.to_pylist()]),
@@ -83,9 +87,8 @@ class TextBatch:
         blocks.append((rows, _numbered_features("shape", n_shapes)[shape], np.sqrt(shape_shares[present])))
 
         for name, signal in self.signals.items():
-            level = (np.sqrt(np.minimum(signal, 1)) * _SIGNAL_STEPS).astype(int)
-            value = np.full(n_texts, len(self.signals) ** -0.5)
-            blocks.append((np.arange(n_texts), _numbered_features(name, _SIGNAL_STEPS + 1)[level], value))
+            rows, level = np.nonzero(signal[:, None] >= _LEVELS)
+            blocks.append((rows, _numbered_features(name, len(_LEVELS))[level], np.full(len(rows), _LEVEL_VALUE)))
         rows, hashes, values = map(np.concatenate, zip(*blocks))
         return rows, (hashes % n_buckets).astype(np.int64), values
 
