@@ -8,30 +8,32 @@ end, are then those of the whole text.
 from __future__ import annotations
 
 import os
+import re
+import string
+import struct
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched, islice, product
+from itertools import islice, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
-from nearlab.llm.tasks import PerWorker, binary_slices, bounds_of, flat_bytes
+from nearlab.llm.tasks import PerWorker, binary_slices, flat_bytes
 
 TOKEN_ID = np.dtype("<u4")
 
 _REMEMBERED_SEGMENTS = 600_000
 _REMEMBERED_CHARS = 32
-_SEGMENTS_PER_CALL = 256
-# No segment holds this string, because a text is cut in the middle of it.
-_SEPARATOR = "\x7f \x01"
-_IS_SPACE, _IS_PUNCTUATION = (np.isin(np.arange(256), list(kind)) for kind in (b" \t\n\v\f\r", b"!#$%&*,.:;?"))
-_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
+_TRIAL_PIECES = ("The", "it's", "éÄß", "42", " ", "  ", "\n", "\n\n", "\t", "\xa0", ".", "!?", "#", "語")
+
+_WHITE_SPACE, _PUNCTUATION = b" \t\n\v\f\r", b"!#$%&*,.:;?"
+_ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
-_MAY_LEAD_TO_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
-_PROBE_PIECES = ("The", "it's", "é", "42", " ", "  ", "\n", "\n\n", "\t", " ", ".", "!?", "#", "語")
+_MAY_LEAD_TO_SPACE = b"\x80\x81\x9a\xc2"
 
 
 def vocabulary_path(name: str) -> str:
@@ -72,16 +74,21 @@ class Encoder:
     """
 
     def __init__(self, definition: str, markers: Sequence[str] = ()) -> None:
-        self._tokenizer = _load(definition, markers)
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        trials = ["".join(three) for three in product(_PROBE_PIECES, repeat=3)] + [f"a {one} b{one}." for one in added]
-        whole = b"".join(self._encode_apart(trials))
-
-        self._tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.add_special_tokens(list(markers))
+        self._model = self._tokenizer.model
+        spelling = _spelling(self._tokenizer)
+        self._spelling = str.maketrans(spelling)
+        self._plain_word = re.compile(f" [{''.join(spelling).strip()}]+" if spelling else "(?!)")
         self._known: dict[str, bytes] = {}
+
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        trials = ["".join(three) for three in product(_TRIAL_PIECES, repeat=3)] + [f"a {one} b{one}." for one in added]
         self.cuts_texts = True
-        if self.encode(pa.array(trials)).ids.tobytes() != whole:
-            self._tokenizer, self._known, self.cuts_texts = _load(definition, markers), {}, False
+        self.cuts_texts = self.encode(pa.array(trials)).ids.tobytes() == b"".join(map(self._encode_text, trials))
+        self._known.clear()
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode a batch. A null text counts as empty."""
@@ -99,42 +106,50 @@ class Encoder:
         if len(self._known) > _REMEMBERED_SEGMENTS:
             # Frequent words turn up early, so the older half is the one worth keeping.
             self._known = dict(islice(self._known.items(), _REMEMBERED_SEGMENTS // 2))
-        found = list(map(self._known.get, segments))
-        encode = self._encode_joined if self.cuts_texts else self._encode_apart
-        for places in batched([at for at, ids in enumerate(found) if ids is None], _SEGMENTS_PER_CALL):
-            new = [segments[at] for at in places]
-            for at, segment, ids in zip(places, new, encode(new)):
-                found[at] = ids
-                if len(segment) <= _REMEMBERED_CHARS:
-                    self._known[segment] = ids
-        return found
-
-    def _encode_apart(self, texts: list[str]) -> list[bytes]:
-        # One text per call keeps the library from starting threads of its own inside a Spark task.
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
-
-    def _encode_joined(self, segments: list[str]) -> list[bytes]:
-        """One call for many short segments, which a special token keeps apart."""
-        ids = np.frombuffer(self._encode_apart([_SEPARATOR.join([*segments, ""])])[0], TOKEN_ID)
-        is_separator = ids == self._tokenizer.token_to_id(_SEPARATOR)
-        lengths = np.diff(np.flatnonzero(is_separator), prepend=-1) - 1
-        return binary_slices(ids[~is_separator], bounds_of(lengths)).to_numpy(False).tolist()
-
-
-def _load(definition: str, markers: Sequence[str]) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens(list(markers))
-    return tokenizer
+        known = list(map(self._known.get, segments))
+        return [self._encode_segment(segment) if ids is None else ids for segment, ids in zip(segments, known)]
+
+    def _encode_segment(self, segment: str) -> bytes:
+        # A plain word is one pre-token, and goes straight to the model at a third of the cost.
+        if self.cuts_texts and self._plain_word.fullmatch(segment):
+            ids = _pack([token.id for token in self._model.tokenize(segment.translate(self._spelling))])
+        else:
+            ids = self._encode_text(segment)
+        if len(segment) <= _REMEMBERED_CHARS:
+            self._known[segment] = ids
+        return ids
+
+    def _encode_text(self, text: str) -> bytes:
+        return _pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[str, str]:
+    """How the space before a word and each Latin letter look when they reach the model. Empty if that is unclear."""
+
+    def pre_tokens(text: str) -> list[str]:
+        normalised = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
+
+    if not tokenizer.pre_tokenizer or [stem[-1:] for stem in pre_tokens(" a")] != ["a"]:
+        return {}
+    (stem,), words = pre_tokens(" a"), {letter: pre_tokens(f" a{letter}") for letter in _LATIN_LETTERS}
+    letters = {letter: word[0].removeprefix(stem) for letter, word in words.items() if len(word) == 1}
+    return letters and {" ": stem[:-1], **letters}
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Per place in UTF-8 bytes, the end included: whether white space starts there, or punctuation after a word."""
+    raw = data.tobytes()
+
+    def among(members: bytes) -> np.ndarray:
+        return np.frombuffer(raw.translate(bytes(byte in members for byte in range(256))), bool)
+
+    is_visible = data > ord(" ")
+    is_visible[1:] &= (data[1:] < 0x80) | ~among(_MAY_LEAD_TO_SPACE)[:-1]
     is_cut = np.zeros(len(data) + 1, bool)
-    before, after = data[:-1], data[1:]
-    is_visible = before > ord(" ")
-    is_visible[1:] &= (before[1:] < 0x80) | ~_MAY_LEAD_TO_SPACE.take(data[:-2])
-    is_cut[1:-1] = (is_visible & _IS_SPACE.take(after)) | (_IS_ALPHANUMERIC.take(before) & _IS_PUNCTUATION.take(after))
+    is_cut[1:-1] = (is_visible[:-1] & among(_WHITE_SPACE)[1:]) | (among(_ALPHANUMERIC)[:-1] & among(_PUNCTUATION)[1:])
     return is_cut

@@ -20,8 +20,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "It's 42,  isn't IT?\n\n  Yes... <|endoftext|> no!",
-    "ÉCOLE école école ́ İstanbul ΟΔΟΣ, straße",
-    "no  break  　 and \x85 \x00 \x1c \x7f \x01 controls",
+    "ÉCOLE école e\u0301cole \u0301 İstanbul ΟΔΟΣ, straße",
+    "no\u00a0 break\u2003 \u3000 and \x85 \x00 \x1c \x7f \x01 controls",
     "日本語のテキスト。😀😀 emoji",
 ]
 # Names that the operators use for their results and their working columns.

@@ -63,7 +63,7 @@ def test_text_between_two_surges_stays_but_not_a_list_of_links():
         ("<article><header><h1>Title</h1></header><p>Text</p><footer>Tags</footer></article>", "Title\nText"),
         ("<P> a \n\t b<I>c</I> <a href='x>y'>d</a> </P>", "a bc d"),
         ("<p>&lt;b&gt; &amp;amp; &eacute;&#233;&#xE9; &am 1 < 2</p>", "<b> &amp; ééé &am 1 < 2"),
-        (f"<p>&#{'9' * 5000}; &#{'0' * 20}65;</p>", "� A"),
+        (f"<p>&#{'9' * 5000}; &#{'0' * 20}65;</p>", "\ufffd A"),
         ("plain text", "plain text"),
         ("<p>kept</p><!-- never closed <p>gone", "kept"),
         ("<p>kept</p><a href=", "kept"),

@@ -42,7 +42,7 @@ def test_texts_match_brute_force_even_with_a_saturated_filter(spark, filter_byte
         *ODD_TEXTS,
         *ODD_TEXTS,
         "A shared line\nA shared line\nonly here, twice\nonly here, twice\n123456789\n1234567890\n\n",
-        " \ta SHARED line\r\nkept\n123456789\n1234567890\na shared  line\n a shared line",
+        " \ta SHARED line\r\nkept\n123456789\n1234567890\na shared  line\n\u00a0a shared line",
         "ééééééééé\n😀😀😀😀😀😀😀😀😀\n😀😀😀😀😀😀😀😀😀😀\nÉCOLE NORMALE",
         "ééééééééé\n😀😀😀😀😀😀😀😀😀\n😀😀😀😀😀😀😀😀😀😀\nécole normale",
         many_lines[: len(many_lines) // 2],

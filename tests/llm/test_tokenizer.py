@@ -11,7 +11,7 @@ from nearlab.llm import tokenizer
 from nearlab.llm.tokenizer import Encoder
 from tests.llm.corpus import BYTE_VOCABULARY, ODD_TEXTS, WORD_VOCABULARY, library_ids, library_tokenizer, prose
 
-PIECES = [*"aZ1'.,!#<|> \n\t\r\x00\x01\x7f\x85\xa0é́ 　Σ語😀", "'s", "'ll", "<|endoftext|>", "the"]
+PIECES = [*"aZ1'.,!#<|> \n\t\r\x00\x01\x7f\x85\xa0é\u0301\u2003\u3000Σ語😀", "'s", "'ll", "<|endoftext|>", "the"]
 TEXTS = st.one_of(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), st.text(max_size=30))
 
 
