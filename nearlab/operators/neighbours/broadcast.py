@@ -1,4 +1,4 @@
-"""The neighbour search for training rows of a checked, small size: they travel to the queries."""
+"""The neighbour search for an index of a checked, small size: it travels to the queries."""
 
 from __future__ import annotations
 
@@ -10,43 +10,31 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearlab.operators.neighbours.blocks import NEIGHBOURS_TYPE, Block, Matches, block_columns, split_by, vectors_of
-from nearlab.operators.neighbours.cells import SAMPLE_ROWS_PER_CELL, Cells
-from nearlab.operators.neighbours.limits import SearchLimits
+from nearlab.operators.neighbours.blocks import NEIGHBOURS_TYPE, split_by, vectors_of
+from nearlab.operators.neighbours.index import Index, OpenBlock
 
 
 class BroadcastSearch:
-    """Every task holds all cells, and takes its queries through their home cells and then the others within reach."""
+    """Every task holds the one block of each group, so the queries need no shuffle by region."""
 
-    def __init__(self, train: DataFrame, k: int, recall: float, limits: SearchLimits) -> None:
-        self.k, self.recall = k, recall
-        groups = {}
-        for group, rows in _groups_in(train.toArrow().combine_chunks()):
-            columns = block_columns(rows)
-            vectors, shuffled = columns[0], rows["_shuffle"].to_numpy().argsort()
-            n_cells = max(1, len(rows) // limits.rows_per_cell(recall))
-            cells = Cells.fit(vectors[shuffled[: n_cells * SAMPLE_ROWS_PER_CELL]], len(rows))
-            members = split_by(cells.home(vectors), len(cells))
-            contents = [[column[inside] for column in columns] for inside in members]
-            groups[group] = (cells.centres, cells.sample, cells.n_rows), contents
-        # Plain arrays, because executors unpickle a broadcast without this package's classes at hand.
-        self._groups = train.sparkSession.sparkContext.broadcast(groups)
+    def __init__(self, index: Index) -> None:
+        self.k = index.k
+        self._blocks = index.cells.sparkSession.sparkContext.broadcast(dict(_groups_in(index.cells.toArrow())))
 
     def search(self, queries: DataFrame, ps: Sequence[int]) -> DataFrame:
-        k, recall, groups = self.k, self.recall, self._groups
+        k, blocks = self.k, self._blocks
         carried = [name for name in queries.columns if name not in ("_group", "features")]
 
         def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             opened = {}
             for group, rows in (piece for batch in batches for piece in _groups_in(batch)):
-                if group not in groups.value:
+                if group not in blocks.value:
                     continue
                 if group not in opened:
-                    division, contents = groups.value[group]
-                    opened[group] = Cells(*division), [Block(*columns) for columns in contents]
-                vectors = vectors_of(rows)
+                    opened[group] = OpenBlock(blocks.value[group])
+                vectors, anywhere = vectors_of(rows), np.full(len(rows), np.inf)
                 for p in ps:
-                    neighbours = _nearest(*opened[group], vectors, k, p, recall).to_arrow(len(rows))
+                    neighbours = opened[group].nearest(vectors, k, p, anywhere).to_arrow(len(rows))
                     columns = [*rows.select(carried).columns, np.full(len(rows), p, np.int32), neighbours]
                     yield pa.record_batch(columns, [*carried, "p", "neighbours"])
 
@@ -54,22 +42,6 @@ class BroadcastSearch:
         return queries.mapInArrow(search_batches, shape.schema)
 
 
-def _nearest(cells: Cells, blocks: list[Block], queries: np.ndarray, k: int, p: int, recall: float) -> Matches:
-    def visit(chosen: np.ndarray, radius: np.ndarray) -> Iterator[Matches]:
-        for block, visitors in zip(blocks, map(np.flatnonzero, chosen.T)):
-            if len(visitors) and len(block.ids):
-                found = block.nearest(queries[visitors], k, p, radius[visitors])
-                yield found._replace(query=visitors[found.query])
-
-    anywhere = np.full(len(queries), np.inf)
-    if len(blocks) == 1:
-        return blocks[0].nearest(queries, k, p, anywhere)
-    is_home = cells.home(queries)[:, None] == np.arange(len(cells))
-    at_home = Matches.best(list(visit(is_home, anywhere)), k)
-    radius = at_home.radius(len(queries), k)
-    return Matches.best([at_home, *visit(cells.within_reach(queries, radius, k, p, recall) & ~is_home, radius)], k)
-
-
 def _groups_in(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[str, pa.RecordBatch | pa.Table]]:
     """The rows of each value of the column `_group`."""
     groups = pc.unique(rows["_group"])

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 
 from nearlab.operators.neighbours.blocks import Block, split_by
+from nearlab.protocol import METRICS
 
 SAMPLE_ROWS_PER_CELL = 64
 
@@ -14,31 +16,30 @@ _K_MEANS_STEPS = 6
 # A centre with fewer sampled rows is dropped: a query whose home holds less than k rows has to search everywhere.
 _MIN_SAMPLE_ROWS = 8
 _CHUNK_ROWS = 1024
-# Fewer queries than this say too little about how many cells they need, so they are searched exactly.
-_MIN_TRIAL_QUERIES = 32
 
 
 class Cells:
     """The regions around a set of `centres`. A training row belongs to the cell of its nearest centre.
 
-    `sample` is a uniform sample of the `n_rows` training rows that the cells divide.
+    `probes` says for each of the `METRICS` how many of its nearest cells a query may visit; by default, all.
     """
 
-    def __init__(self, centres: np.ndarray, sample: np.ndarray, n_rows: int) -> None:
-        self.centres, self.sample, self.n_rows = centres, sample, n_rows
+    def __init__(self, centres: np.ndarray, probes: Sequence[int] = ()) -> None:
+        self.centres, self.probes = centres, list(probes) or [len(centres)] * len(METRICS)
         self._origin = centres.mean(axis=0)
         self._offsets = centres - self._origin
         self._norms = (self._offsets**2).sum(axis=1)
         self._slopes: dict[tuple[int, int], np.ndarray] = {}
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_rows: int) -> Cells:
-        """Place one centre per `SAMPLE_ROWS_PER_CELL` sampled rows by k-means. The sample must be in random order."""
-        cells = cls(sample[: max(1, round(len(sample) / SAMPLE_ROWS_PER_CELL))], sample, n_rows)
+    def fit(cls, sample: np.ndarray, n_rows: int, k: int = 1, recall: float = 1.0) -> Cells:
+        """Place one centre per `SAMPLE_ROWS_PER_CELL` rows of a shuffled sample of `n_rows` rows, by k-means."""
+        cells = cls(sample[: max(1, round(len(sample) / SAMPLE_ROWS_PER_CELL))])
         for _ in range(_K_MEANS_STEPS if len(cells) > 1 else 0):
             members = split_by(cells.home(sample), len(cells))
-            centres = [sample[rows].mean(axis=0) for rows in members if len(rows) >= _MIN_SAMPLE_ROWS]
-            cells = cls(np.stack(centres), sample, n_rows)
+            cells = cls(np.stack([sample[rows].mean(axis=0) for rows in members if len(rows) >= _MIN_SAMPLE_ROWS]))
+        if recall < 1 and len(cells) > 1:
+            cells.probes = [cells._probes(sample, math.ceil(k * len(sample) / n_rows), p, recall) for p in METRICS]
         return cells
 
     def __len__(self) -> int:
@@ -46,18 +47,17 @@ class Cells:
 
     def home(self, vectors: np.ndarray) -> np.ndarray:
         """The cell that each vector lies in."""
-        return np.concatenate([self._remoteness(vectors[part]).argmin(axis=1) for part in _chunks(len(vectors))])
+        return np.concatenate([self._remoteness(vectors[part]).argmin(axis=1) for part in chunks(len(vectors))])
 
-    def within_reach(self, queries: np.ndarray, radius: np.ndarray, k: int, p: int, recall: float) -> np.ndarray:
+    def within_reach(self, queries: np.ndarray, radius: np.ndarray, p: int) -> np.ndarray:
         """At [query, cell]: whether the cell may hold a row within the query's `radius`.
 
         A cell lies wholly behind the plane halfway between its centre and the query's home centre, so it is out of
-        reach if that plane is. With a `recall` below 1, a query whose radius is known also leaves out all but its
-        nearest few cells.
+        reach if that plane is. A query whose radius is known also leaves out the cells beyond its `probes`.
         """
-        probes = self._probes(queries, k, p, recall)
+        probes = self.probes[METRICS.index(p)]
         reachable = np.empty((len(queries), len(self)), bool)
-        for part in _chunks(len(queries)):
+        for part in chunks(len(queries)):
             remoteness, limit = self._remoteness(queries[part]), radius[part, None]
             slopes = np.stack([self._slope(home, p) for home in remoteness.argmin(axis=1)])
             with np.errstate(all="ignore"):
@@ -70,27 +70,24 @@ class Cells:
             reachable[part] = ~excluded
         return reachable
 
-    def _probes(self, queries: np.ndarray, k: int, p: int, recall: float) -> int:
-        """How many of their nearest cells the queries must search to find `recall` of their `k` neighbours.
+    def _probes(self, sample: np.ndarray, k: int, p: int, recall: float) -> int:
+        """How many of their nearest cells some sampled rows must search to find `recall` of their `k` neighbours.
 
-        Some of them are tried on the sample. Their neighbours there lie no nearer than the true ones, so the answer
-        errs on the side of more cells.
+        Their neighbours in the sample lie no nearer than the true ones, so the answer errs on the side of more cells.
         """
-        if recall == 1 or len(queries) < _MIN_TRIAL_QUERIES:
-            return len(self)
-        trial = queries[:: math.ceil(len(queries) / _CHUNK_ROWS)]
-        size = len(self.sample)
-        labelled_by_cell = Block(self.sample, np.arange(size), self.home(self.sample), np.ones(size, int))
-        near = labelled_by_cell.nearest(trial, math.ceil(k * size / self.n_rows), p, np.full(len(trial), np.inf))
-        rank_of_cell = self._remoteness(trial).argsort(axis=1).argsort(axis=1)
-        # Two standard errors cover the luck of which queries were tried.
+        trial, size = sample[:_CHUNK_ROWS], len(sample)
+        labelled_by_cell = Block(sample, np.arange(size), self.home(sample), np.ones(size, int))
+        near = labelled_by_cell.nearest(trial, k + 1, p, np.full(len(trial), np.inf))
+        ranks = self._remoteness(trial).argsort(axis=1).argsort(axis=1)[near.query, near.label][near.id != near.query]
+        # Two standard errors cover the luck of which rows were tried.
         target = min(recall + 2 * math.sqrt(recall * (1 - recall) / len(trial)), 1)
-        return 1 + int(np.quantile(rank_of_cell[near.query, near.label], target, method="higher"))
+        return 1 + int(np.quantile(ranks, target, method="higher"))
 
     def _remoteness(self, vectors: np.ndarray) -> np.ndarray:
         """The squared distance from each vector to each centre, but for a constant per vector."""
+        # Unlike a matrix product, einsum rounds a row alike whatever rows are beside it.
         with np.errstate(all="ignore"):
-            return self._norms - 2 * (vectors - self._origin) @ self._offsets.T
+            return self._norms - 2 * np.einsum("ij,kj->ik", vectors - self._origin, self._offsets)
 
     def _slope(self, home: int, p: int) -> np.ndarray:
         """How much each centre's remoteness can fall against the home centre's over one unit of distance."""
@@ -100,5 +97,5 @@ class Cells:
         return self._slopes[home, p]
 
 
-def _chunks(n_rows: int) -> list[slice]:
+def chunks(n_rows: int) -> list[slice]:
     return [slice(start, start + _CHUNK_ROWS) for start in range(0, n_rows, _CHUNK_ROWS)]

@@ -11,20 +11,23 @@ SETTING_PREFIX = "spark.nearlab.neighbours."
 
 @dataclass(frozen=True)
 class SearchLimits:
-    """They decide memory use and speed, never the result of an exact search.
+    """Each can be set in the session, as `spark.nearlab.neighbours.<name>`.
 
-    Each can be set in the session, as `spark.nearlab.neighbours.<name>`.
+    None changes the result of an exact search. The first four shape the index, and so belong to the definition of an
+    approximate search; the last two only decide how the work is shipped.
     """
 
-    # The training rows are broadcast up to this size, and shuffled beyond it.
-    broadcast_bytes: int = 128 * 2**20
-    # The number of training rows to aim for in a cell, in an exact and in an approximate search.
+    # A block is the training rows that a task holds at once.
+    block_bytes: int = 128 * 2**20
+    # The number of training rows to aim for in a cell of a block, in an exact and in an approximate search.
     cell_rows: int = 8192
     probed_cell_rows: int = 2048
-    # A cell is divided into this many parts at most, which bounds their centres and the sample that places them.
+    # A region is divided into this many parts at most, which bounds their centres and the sample that places them.
     fan_out: int = 1024
-    # A shuffled task holds about this many training rows and this many queries at most; larger cells are salted.
-    task_rows: int = 32768
+    # An index with one block per group is broadcast up to this size. Any other is shuffled.
+    broadcast_bytes: int = 128 * 2**20
+    # A shuffled block is copied to a further task only for at least this many queries.
+    task_rows: int = 8192
 
     def rows_per_cell(self, recall: float) -> int:
         return self.cell_rows if recall == 1 else self.probed_cell_rows

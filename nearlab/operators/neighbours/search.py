@@ -7,18 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearlab.functions.vectors import value_hash
-from nearlab.operators.joins import first_per_key
 from nearlab.operators.neighbours.broadcast import BroadcastSearch
+from nearlab.operators.neighbours.index import Index
 from nearlab.operators.neighbours.limits import SearchLimits
 from nearlab.operators.neighbours.shuffled import ShuffledSearch
 from nearlab.operators.scaling import MinMaxScaler
 from nearlab.protocol import METRICS
 from nearlab.sources.scratch import task_slots
 
-# What a training row takes besides its features: group, id, label, draws and shuffle key.
-_ROW_OVERHEAD_BYTES = 64
-
 
 class NeighbourSearch:
     """Training rows, cut into cells once and ready for any number of searches.
@@ -26,7 +22,8 @@ class NeighbourSearch:
     `train` has a unique integer `id`, an integer `label`, the array `features` and, optionally, `draws`: how many
     neighbours the row counts as. With `by`, a query sees only the training rows that equal it in those columns, and
     null equals nothing. A `recall` below 1 makes the search approximate: each query then visits only as many cells as
-    a sample shows are needed to find that share of the true neighbours. A `scaler` is applied to both sides.
+    a sample of the training rows needs to find that share of its true neighbours. Even then, an answer depends neither
+    on the other queries nor on how rows are partitioned or shipped. A `scaler` is applied to both sides.
     """
 
     def __init__(
@@ -36,19 +33,11 @@ class NeighbourSearch:
             raise ValueError(f"need k >= 1 and 0 < recall <= 1, not k={k} and recall={recall}")
         self.by, self._scaler = list(by), scaler
         limits = SearchLimits.of(train.sparkSession)
-        rows = self._with_group(train)
-        size = rows.agg(F.sum(F.size("features") * 8 + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-        # Of rows with equal values, only the k with the smallest ids can ever be neighbours.
-        candidates = self._scaled(first_per_key(rows, value_hash("_group", "features"), ["id"], k)).select(
-            "_group",
-            F.col("id").cast("bigint"),
-            F.col("label").cast("int"),
-            (F.col("draws") if "draws" in train.columns else F.lit(1)).cast("int").alias("draws"),
-            "features",
-            F.xxhash64("id").alias("_shuffle"),
-        )
-        strategy = BroadcastSearch if size <= limits.broadcast_bytes else ShuffledSearch
-        self._strategy = strategy(candidates, k, recall, limits)
+        draws = F.col("draws") if "draws" in train.columns else F.lit(1)
+        typed = {"id": F.col("id").cast("bigint"), "label": F.col("label").cast("int"), "draws": draws.cast("int")}
+        index = Index(self._with_group(train).withColumns(typed), self._scaled, k, recall, limits)
+        is_small = not index.levels and index.n_bytes <= limits.broadcast_bytes
+        self._strategy = BroadcastSearch(index) if is_small else ShuffledSearch(index)
 
     def nearest(self, queries: DataFrame, ps: Sequence[int]) -> DataFrame:
         """One row per query and Minkowski exponent `p`: the query's columns but `features`, `p` and `neighbours`.

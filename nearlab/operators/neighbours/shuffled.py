@@ -1,113 +1,89 @@
-"""The neighbour search for any number of training rows: both sides are shuffled by cell."""
+"""The neighbour search for any number of training rows: queries and blocks are shuffled to each other."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearlab.operators.joins import attach, first_per_key, never_broadcast
-from nearlab.operators.neighbours.blocks import NEIGHBOURS_TYPE, Block, Matches, block_columns, vectors_of
-from nearlab.operators.neighbours.cells import SAMPLE_ROWS_PER_CELL, Cells
-from nearlab.operators.neighbours.limits import SearchLimits
-from nearlab.operators.neighbours.tiles import CELL, Placed
-from nearlab.sources.scratch import checkpoint, settle
+from nearlab.functions.vectors import value_hash
+from nearlab.operators.joins import first_per_key, salted_lookup
+from nearlab.operators.neighbours.blocks import NEIGHBOURS_TYPE, vectors_of
+from nearlab.operators.neighbours.cells import Cells
+from nearlab.operators.neighbours.index import BLOCK, REGION, Choice, Index, OpenBlock, at_the_top
+from nearlab.operators.neighbours.tiles import meet
+from nearlab.sources.scratch import checkpoint
 
 _SEARCH = ["_query", "p"]
-_LISTS = f"_query bigint, p int, neighbours {NEIGHBOURS_TYPE}"
-_DIVISIONS = "_cell bigint, _group string, _size bigint, centres binary, sample binary"
-
-Choice = Callable[[Cells, pa.Table], np.ndarray]
+_QUERY_TYPE = "struct<a:bigint,b:bigint>"
+_LISTS = f"_query {_QUERY_TYPE}, p int, neighbours {NEIGHBOURS_TYPE}"
 
 
 class ShuffledSearch:
-    """Two equi-joins on the cell, after the k-nearest-neighbour join of Lu, Shen, Chen and Ooi (VLDB 2012).
-
-    The first meets each query with its home cell. The k-th distance found there bounds how far away a neighbour can
-    be, and the second sends the query only to the cells within that radius.
+    """Two equi-joins on the block, after the k-nearest-neighbour join of Lu, Shen, Chen and Ooi (VLDB 2012).
 
-    Each group starts as cell 0, and cells are divided level by level until they are small. The centres that divide
-    them are a table as well, so the number of cells grows with the data while no task holds more than one tile.
+    The first meets each query with its home region. The k-th distance found there bounds how far away a neighbour can
+    be, and the second sends the query only to the regions within that radius. So a query meets a block at most once
+    per metric, however many of its cells it needs, and equal queries are searched only once.
     """
 
-    def __init__(self, train: DataFrame, k: int, recall: float, limits: SearchLimits) -> None:
-        self.k, self.recall, self.limits = k, recall, limits
-        self._train = self._placed(checkpoint(_at_the_top(train)), "id")
-        self._levels: list[DataFrame] = []
-        cell_rows = limits.rows_per_cell(recall)
-        n_cells = max(self._train.largest // cell_rows, 1)
-        for levels_left in range(math.ceil(math.log(n_cells, limits.fan_out)), 0, -1):
-            self._levels.append(checkpoint(_divide(self._train, cell_rows, levels_left, limits.fan_out)))
-            self._train = self._placed(self._step_down(self._train, self._levels[-1]), "id")
+    def __init__(self, index: Index) -> None:
+        self.k, self._index, self._cells = index.k, index, checkpoint(index.cells)
 
     def search(self, queries: DataFrame, ps: Sequence[int]) -> DataFrame:
         carried = [name for name in queries.columns if name not in ("_group", "features")]
-        asked = checkpoint(_at_the_top(queries).withColumn("_query", F.monotonically_increasing_id()))
-        searches = self._descend(asked.select(*CELL, "_query", "features")).withColumn("p", F.explode(F.lit(list(ps))))
+        asked = checkpoint(queries.withColumn("_query", F.struct(*value_hash("_group", "features")).cast(_QUERY_TYPE)))
+        distinct = checkpoint(first_per_key(asked.select("_group", "_query", "features"), ["_query"], ["_group"]))
+        searches = self._descend(distinct).withColumn("p", F.explode(F.lit(list(ps))))
         found = self._merge(self._visit(searches.withColumn("_radius", F.lit(math.inf))))
-        if self._levels:
+        if self._index.levels:
             at_home = checkpoint(found)
             found = self._merge(at_home.unionByName(self._visit(self._further_visits(searches, at_home))))
-        answered = asked.select("_query", *carried).join(never_broadcast(found), "_query")
+        answered = salted_lookup(asked.select("_query", *carried), found, ["_query"], spread="*", how="inner")
         return answered.select(*carried, "p", "neighbours")
 
     def _further_visits(self, searches: DataFrame, at_home: DataFrame) -> DataFrame:
-        """Each search once per cell, other than its home, that is within the radius of what it found at home."""
-        # A neighbour can be missed at any level, so the levels share the allowance.
-        k, recall = self.k, self.recall ** (1 / len(self._levels))
+        """Each search once per region, other than its home, that is within the radius of what it found at home."""
 
-        def within_reach(cells: Cells, rows: pa.Table) -> np.ndarray:
-            reachable = np.empty((len(rows), len(cells)), bool)
+        def within_reach(regions: Cells, rows: pa.RecordBatch) -> np.ndarray:
+            reachable = np.empty((len(rows), len(regions)), bool)
             for p, among, queries, radius in _searches_by_metric(rows):
-                reachable[among] = cells.within_reach(queries, radius, k, p, recall)
+                reachable[among] = regions.within_reach(queries, radius, p)
             return reachable
 
-        radii = at_home.select(*_SEARCH, F.get("neighbours", k - 1)["distance"].alias("_radius"))
-        bounded = searches.join(radii, _SEARCH, "left").fillna(math.inf, "_radius").withColumn("_home", F.col("_cell"))
-        return self._descend(checkpoint(_at_the_top(bounded)), within_reach).where(F.col("_cell") != F.col("_home"))
+        radii = at_home.select(*_SEARCH, F.get("neighbours", self.k - 1)["distance"].alias("_radius"))
+        bounded = searches.withColumnRenamed("_region", "_home").join(radii, _SEARCH, "left")
+        reached = self._descend(checkpoint(bounded.fillna(math.inf, "_radius")), within_reach)
+        return reached.where(F.col("_region") != F.col("_home"))
 
     def _descend(self, queries: DataFrame, choose: Choice | None = None) -> DataFrame:
-        for divisions in self._levels:
-            queries = self._step_down(self._placed(queries, "_query"), divisions, choose)
+        queries = at_the_top(queries)
+        for divisions in self._index.levels:
+            queries = self._index.step_down(queries, divisions, "_query", choose)
         return queries
 
-    def _step_down(self, placed: Placed, divisions: DataFrame, choose: Choice | None = None) -> DataFrame:
-        """Move the rows of each divided cell into the parts that `choose` marks, or else into the one they lie in."""
-        fan_out = self.limits.fan_out
-
-        def route(rows: pa.Table, division: pa.Table) -> pa.Table:
-            row, cell = np.arange(len(rows)), rows["_cell"].to_numpy()
-            if len(rows) and len(division):
-                cells = _cells_of(division, width=len(rows["features"][0]))
-                row, part = np.nonzero(choose(cells, rows)) if choose else (row, cells.home(vectors_of(rows)))
-                # Cells are numbered like the nodes of a heap, so no number occurs on two levels.
-                cell = cell[row] * fan_out + part + 1
-            offsets = np.searchsorted(row, np.arange(len(rows) + 1)).astype(np.int32)
-            return rows.append_column("_cells", pa.ListArray.from_arrays(offsets, cell))
-
-        needed = divisions if choose and self.recall < 1 else divisions.withColumn("sample", F.lit(b""))
-        schema = placed.rows.withColumn("_cells", F.lit(None).cast("array<bigint>")).schema
-        routed = checkpoint(placed.meet(self._placed(needed, "_cell"), route, schema))
-        return routed.withColumn("_cell", F.explode("_cells")).drop("_cells")
-
     def _visit(self, visits: DataFrame) -> DataFrame:
-        """Per visit of a search to a cell, and block of that cell: its `neighbours` within the radius, if any."""
+        """Per visit of a search to a region, and block of that region: its `neighbours` within the radius, if any."""
         k = self.k
 
-        def search_tile(visitors: pa.Table, rows: pa.Table) -> pa.Table:
-            found = [_lists(Matches(), np.empty(0, np.int64), 0)]
-            if len(visitors) and len(rows):
-                block, numbers = Block(*block_columns(rows)), visitors["_query"].to_numpy()
-                for p, among, queries, radius in _searches_by_metric(visitors):
-                    found.append(_lists(block.nearest(queries, k, p, radius), numbers[among], p))
-            return pa.concat_tables(found)
-
-        visitors = self._placed(visits.select(*CELL, *_SEARCH, "features", "_radius"), "_query")
-        return visitors.meet(self._train, search_tile, _LISTS)
+        def search_block(stored: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if not len(stored):
+                return
+            block = OpenBlock(stored)
+            for batch in batches:
+                for p, among, queries, radius in _searches_by_metric(batch):
+                    matches = block.nearest(queries, k, p, radius)
+                    matched, renumbered = np.unique(matches.query, return_inverse=True)
+                    neighbours = matches._replace(query=renumbered).to_arrow(len(matched))
+                    columns = [batch["_query"].take(among[matched]), np.full(len(matched), p, np.int32), neighbours]
+                    yield pa.record_batch(columns, [*_SEARCH, "neighbours"])
+
+        visitors = self._index.in_blocks(visits.select(*REGION, *_SEARCH, "features", "_radius"))
+        return meet(visitors, self._cells, BLOCK, "_query", self._index.limits.task_rows, search_block, _LISTS)
 
     def _merge(self, lists: DataFrame) -> DataFrame:
         """One list of `neighbours` per search. Only the k lists with the nearest first entries can add to it."""
@@ -116,48 +92,10 @@ class ShuffledSearch:
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self.k)
         return contenders.groupBy(*_SEARCH).agg(merged.alias("neighbours"))
 
-    def _placed(self, rows: DataFrame, spread: str) -> Placed:
-        return Placed(rows, spread, self.limits.task_rows)
-
-
-def _at_the_top(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_cell", F.lit(0).cast("bigint"))
-
-
-def _divide(train: Placed, cell_rows: int, levels_left: int, fan_out: int) -> DataFrame:
-    """One row per cell large enough to divide, with the centres of its parts and the sample that placed them."""
 
-    def fit(sample: pa.Table) -> pa.Table:
-        shuffled = sample.sort_by("_shuffle")[: fan_out * SAMPLE_ROWS_PER_CELL]
-        cells = Cells.fit(vectors_of(shuffled), sample["_size"][0].as_py())
-        columns = {name: sample[name][:1] for name in (*CELL, "_size")}
-        return pa.table({**columns, "centres": [cells.centres.tobytes()], "sample": [cells.sample.tobytes()]})
-
-    size = F.col("_size")
-    parts = F.least(F.ceil(F.floor(size / cell_rows) ** (1 / levels_left)), F.lit(fan_out))
-    return (
-        attach(train.rows, settle(train.sizes.where(parts > 1)), CELL)
-        .where(F.pmod("_shuffle", size) < parts * SAMPLE_ROWS_PER_CELL)
-        .select(*CELL, "_size", "_shuffle", "features")
-        .groupBy(*CELL)
-        .applyInArrow(fit, _DIVISIONS)
-    )
-
-
-def _cells_of(division: pa.Table, width: int) -> Cells:
-    centres, sample = (np.frombuffer(division[name][0].as_py()).reshape(-1, width) for name in ("centres", "sample"))
-    return Cells(centres, sample, division["_size"][0].as_py())
-
-
-def _searches_by_metric(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each `p`: which rows have it, their vectors and their radii."""
+def _searches_by_metric(rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each `p`: the positions of the rows that have it, their vectors and their radii."""
     ps, queries, radius = rows["p"].to_numpy(), vectors_of(rows), rows["_radius"].to_numpy()
     for p in np.unique(ps).tolist():
-        among = ps == p
+        among = np.flatnonzero(ps == p)
         yield p, among, queries[among], radius[among]
-
-
-def _lists(matches: Matches, query_numbers: np.ndarray, p: int) -> pa.Table:
-    matched, renumbered = np.unique(matches.query, return_inverse=True)
-    neighbours = matches._replace(query=renumbered).to_arrow(len(matched))
-    return pa.table([query_numbers[matched], np.full(len(matched), p, np.int32), neighbours], [*_SEARCH, "neighbours"])

@@ -1,9 +1,12 @@
-"""Bringing two sets of rows together cell by cell, in tiles of a bounded size."""
+"""Bringing any number of rows together with the bounded piece of an index that each of them needs."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,48 +15,61 @@ from pyspark.sql.types import StructType
 from nearlab.operators.joins import attach
 from nearlab.sources.scratch import settle, task_slots
 
-CELL = ["_cell", "_group"]
-SALTS = ["_own_salt", "_other_salt"]
+# Tiles differ in cost, so there are several per core to even that out.
+_TILES_PER_SLOT = 4
+# This keeps a task short enough to be repeated cheaply.
+_MOST_VISITORS = 2**20
 
-# Tiles differ in cost, so there are several tasks per core to even that out.
-_TASKS_PER_SLOT = 4
+Visit = Callable[[pa.Table, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-class Placed:
-    """Rows that have the columns `CELL` and are cheap to scan again, together with the `sizes` of their cells.
+def meet(
+    visitors: DataFrame,
+    hosts: DataFrame,
+    on: Sequence[str],
+    spread: str,
+    least_visitors: int,
+    visit: Visit,
+    schema: StructType | str,
+) -> DataFrame:
+    """Call `visit` with all `hosts` of a key, which may be none, and a stream of some of its `visitors`.
 
-    A cell of more than `task_rows` rows is salted by the hash of the column `spread`.
+    Only the hosts are held in memory. A key with many visitors is salted by the hash of their column `spread`, just
+    enough to keep the cluster busy, because every salt costs a copy of its hosts. The hosts of a key without visitors
+    are not shuffled. `visitors` is scanned twice.
     """
+    sizes = settle(visitors.groupBy(*on).agg(F.count("*").alias("_visitors")))
+    n_visitors, n_keys = sizes.agg(F.sum("_visitors"), F.count("*")).fillna(0).first()
+    tiles = _TILES_PER_SLOT * task_slots(visitors.sparkSession)
+    per_tile = min(max(n_visitors / tiles, least_visitors), _MOST_VISITORS)
+    salts = F.ceil(F.col("_visitors") / per_tile)
+    tile = F.xxhash64(*on, "_salt").alias("tile")
+    dealt = attach(visitors, sizes, on).withColumn("_salt", F.pmod(F.xxhash64(spread), salts))
+    copied = attach(hosts, sizes, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
-    def __init__(self, rows: DataFrame, spread: str, task_rows: int) -> None:
-        self.rows, self.spread, self.task_rows = rows, spread, task_rows
-        self.sizes = settle(rows.groupBy(*CELL).agg(F.count("*").alias("_size")))
-        self.n_rows, self.largest = self.sizes.agg(F.sum("_size"), F.max("_size")).fillna(0).first()
-        crowded = self.sizes.where(F.col("_size") > task_rows)
-        self._salts = settle(crowded.select(*CELL, F.ceil(F.col("_size") / task_rows).cast("int").alias("_salts")))
-
-    def meet(
-        self, other: Placed, visit: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
-    ) -> DataFrame:
-        """Call `visit` with each share of a cell's own rows and each share of its `other` rows. Either may be empty."""
-        wanted = other._salted(self, *reversed(SALTS))
-        if self.sizes.isLocal():
-            # A few queries against a huge model need only a few of its cells to be shuffled.
-            wanted = wanted.join(F.broadcast(self.sizes), CELL, "left_semi")
-        least = _TASKS_PER_SLOT * task_slots(self.rows.sparkSession)
-        tasks = max(least, (self.n_rows + other.n_rows) // self.task_rows)
-        own, others = (
-            side.repartition(tasks, *CELL, *SALTS).groupBy(*CELL, *SALTS)
-            for side in (self._salted(other, *SALTS), wanted)
-        )
-        return own.cogroup(others).applyInArrow(lambda left, right: visit(left.drop_columns(SALTS), right), schema)
-
-    def _salted(self, other: Placed, chosen: str, copied: str) -> DataFrame:
-        """Give each row one of its cell's salts as `chosen`, and copy it to each of the other side's as `copied`."""
-        salts = F.coalesce("_salts", F.lit(1))
-        dealt = attach(self.rows, self._salts, CELL).withColumn(chosen, F.pmod(F.hash(self.spread), salts))
-        return (
-            attach(dealt.drop("_salts"), other._salts, CELL)
-            .withColumn(copied, F.explode(F.sequence(F.lit(0), salts - 1)))
-            .select(*self.rows.columns, *SALTS)
-        )
+    def visit_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_for = [], None
+        for (number, is_host), run in groupby(_runs(batches), key=lambda piece: piece[0]):
+            rows = (batch for _, batch in run)
+            if is_host:
+                held, held_for = list(rows), number
+            else:
+                yield from visit(pa.Table.from_batches(held) if number == held_for else pa.table({}), rows)
+
+    return (
+        copied.select(tile, F.struct(*hosts.columns).alias("host"))
+        .unionByName(dealt.select(tile, F.struct(*visitors.columns).alias("visitor")), allowMissingColumns=True)
+        .repartition(max(min(n_keys, tiles), 2 * math.ceil(n_visitors / per_tile), 1), "tile")
+        .sortWithinPartitions("tile", F.col("host").isNull())
+        .mapInArrow(visit_tiles, schema)
+    )
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
+    """Cut sorted batches wherever the tile or the side changes, and name each piece by its tile and side."""
+    for batch in batches:
+        tile, is_host = batch["tile"].to_numpy(), batch["host"].is_valid().to_numpy(False)
+        changes = np.flatnonzero((tile[1:] != tile[:-1]) | (is_host[1:] != is_host[:-1])) + 1
+        for start, end in pairwise([0, *changes, len(tile)]):
+            rows = batch["host" if is_host[start] else "visitor"][start:end]
+            yield (tile[start], is_host[start]), pa.record_batch(rows.flatten(), [field.name for field in rows.type])

@@ -1,10 +1,12 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from nearlab.operators.neighbours import NeighbourSearch, knn_join, knn_self_join
+from nearlab.operators.neighbours import NeighbourSearch, knn_join, knn_self_join, shuffled
 from nearlab.operators.neighbours.blocks import Block
 from nearlab.operators.neighbours.cells import Cells
 from nearlab.queries import neighbours, neighbours_sql, tuning, tuning_sql
@@ -16,9 +18,9 @@ WAYS = {
     "one cell": {},
     "broadcast cells": {"cell_rows": 70, "probed_cell_rows": 128},
     "shuffled cells": {"cell_rows": 70, "probed_cell_rows": 128, "broadcast_bytes": 0},
-    "nested cells": {"cell_rows": 30, "probed_cell_rows": 128, "broadcast_bytes": 0, "fan_out": 6},
-    "salted cells": {"cell_rows": 150, "broadcast_bytes": 0, "task_rows": 40},
-    "one salted cell": {"broadcast_bytes": 0, "task_rows": 100},
+    "nested regions": {"cell_rows": 30, "probed_cell_rows": 64, "block_bytes": 16_000, "fan_out": 6},
+    "salted regions": {"cell_rows": 70, "block_bytes": 30_000, "task_rows": 5},
+    "one salted block": {"broadcast_bytes": 0, "task_rows": 5},
 }
 
 
@@ -70,7 +72,7 @@ def test_most_cells_are_out_of_reach(p):
     vectors, queries = clusters(random, 6400), clusters(random, 100)
     cells = Cells.fit(vectors, len(vectors))
     radius = np.array([brute_force(query, vectors, range(6400), 5, p)[-1][0] for query in queries])
-    others_in_reach = cells.within_reach(queries, radius, 5, p, recall=1.0).sum() - len(queries)
+    others_in_reach = cells.within_reach(queries, radius, p).sum() - len(queries)
     assert others_in_reach < 0.1 * len(queries) * len(cells)
 
 
@@ -98,7 +100,7 @@ def test_every_way_to_search_equals_brute_force(spark, search_limits, way):
     assert sorted(lists) == expected
 
 
-@pytest.mark.parametrize("way", ["broadcast cells", "shuffled cells", "nested cells"])
+@pytest.mark.parametrize("way", ["broadcast cells", "shuffled cells", "nested regions"])
 def test_approximate_search_reaches_its_recall(spark, search_limits, way):
     search_limits(**WAYS[way])
     random, k = np.random.default_rng(6), 10
@@ -120,11 +122,31 @@ def test_approximate_search_reaches_its_recall(spark, search_limits, way):
     ids=["join by lab", "bootstrap search"],
 )
 def test_queries_give_the_same_result_when_shuffled(spark, odd_dir, search_limits, configure, query, statement):
-    search_limits(broadcast_bytes=0, cell_rows=20, task_rows=50)
+    search_limits(block_bytes=30_000, broadcast_bytes=0, cell_rows=20, task_rows=50)
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     assert_same_table(query(spark, odd_dir).toArrow(), run_sql(statement, odd_dir))
 
 
+def test_a_query_is_shuffled_at_most_once_per_block_and_equal_queries_only_once(spark, search_limits, monkeypatch):
+    search_limits(block_bytes=100_000, cell_rows=64)
+    random, visits, hosts = np.random.default_rng(7), Counter(), set()
+
+    def counting_meet(visitors, cells, on, *others, meet=shuffled.meet):
+        visits.update(rows_of(visitors, "_query", *on))
+        hosts.update(rows_of(cells, "cell", *on))
+        return meet(visitors, cells, on, *others)
+
+    monkeypatch.setattr(shuffled, "meet", counting_meet)
+    vectors, asked = random.normal(size=(3000, 8)), random.normal(size=(50, 8)).repeat(4, axis=0)
+    train = spark.createDataFrame([(number, 0, v.tolist(), 1, 1) for number, v in enumerate(vectors)], TRAIN)
+    queries = spark.createDataFrame([(number, v.tolist(), 1) for number, v in enumerate(asked)], QUERIES)
+    assert knn_join(queries, train, 10, 1).count() == 2000
+    n_blocks = len({host[1:] for host in hosts})
+    assert 1 < n_blocks < len(hosts) / 4
+    assert set(visits.values()) == {1} and len({visit[0] for visit in visits}) == 50
+    assert 50 < visits.total() <= 50 * n_blocks
+
+
 def test_a_row_is_not_its_own_neighbour_but_its_copies_are(spark):
     rows = spark.createDataFrame([(key, 0, [0.0], 1, 1) for key in range(5)], TRAIN)
     pairs = rows_of(knn_self_join(rows, 2, 1), "id", "rank", "neighbour_id")
