@@ -54,16 +54,15 @@ class FenceRule:
 
     def with_limits(self, rows: DataFrame, estimates: DataFrame, by: Sequence[str]) -> DataFrame:
         """Add `_limits`, each feature's range of passing values: the finite ones within its fences, if it has any."""
-        largest = sys.float_info.max
-
-        def passing_range(entry: Column) -> Column:
-            lo, hi = self.fences(entry["q_low"], entry["q_high"])
-            return F.struct(
-                F.greatest(lo * (1 - F.signum(lo) * self.tolerance), F.lit(-largest)).alias("lowest"),
-                F.least(hi * (1 + F.signum(hi) * self.tolerance), F.lit(largest)).alias("highest"),
-            )
-
-        return attach(rows, estimates, by, F.transform("stats", passing_range).alias("_limits"))
+        return attach(rows, estimates, by, F.transform("stats", self.passing_range).alias("_limits"))
+
+    def passing_range(self, entry: Column) -> Column:
+        """The `lowest` and `highest` value that passes, given a feature's `stats`."""
+        largest, (lo, hi) = sys.float_info.max, self.fences(entry["q_low"], entry["q_high"])
+        return F.struct(
+            F.greatest(lo * (1 - F.signum(lo) * self.tolerance), F.lit(-largest)).alias("lowest"),
+            F.least(hi * (1 + F.signum(hi) * self.tolerance), F.lit(largest)).alias("highest"),
+        )
 
 
 class Fences:
@@ -108,9 +107,20 @@ class Fences:
             hi.alias("hi"),
         )
 
+    def passing_ranges(self) -> dict[str, tuple[float, float]]:
+        """For fences without groups: each feature's lowest and highest passing value, the tolerance included."""
+        if self.by:
+            raise ValueError("grouped fences have a passing range per group")
+        (ranges,) = self._stats.select(F.transform("stats", self.rule.passing_range)).first()
+        return dict(zip(self.features, map(tuple, ranges)))
+
     def keep(self, df: DataFrame) -> DataFrame:
-        """The rows whose features are all finite and within their fences."""
-        return self._with_limits(df).where(_first_failure(pack(self.features)) == len(self.features)).drop("_limits")
+        """The rows whose features are all finite and within their fences. Without groups, the scan does the test."""
+        if self.by:
+            passes = _first_failure(pack(self.features)) == len(self.features)
+            return self._with_limits(df).where(passes).drop("_limits")
+        ranges = [(quoted(name), lo, hi) for name, (lo, hi) in self.passing_ranges().items()]
+        return df.where(" AND ".join(f"{name} >= {lo!r}D AND {name} <= {hi!r}D" for name, lo, hi in ranges))
 
     def flag(self, df: DataFrame) -> DataFrame:
         """Add `removed_by`, the first feature that a row fails, and the `reason`. Both are null if it passes all."""
@@ -210,10 +220,15 @@ def remove_outliers(
 
 
 def _first_failure(values: Column) -> Column:
-    """The position of the first value outside its `_limits`, or the number of values if all pass."""
-    passed = F.zip_with(
-        values, "_limits", lambda value, limit: value.between(limit["lowest"], limit["highest"]).eqNullSafe(True)
-    )
+    """The position of the first value outside its `_limits`, or the number of values if all pass.
+
+    In a group that has no limits, because the fences were fitted without it, every finite value passes.
+    """
+
+    def passes(value: Column, limit: Column) -> Column:
+        return F.coalesce(value.between(limit["lowest"], limit["highest"]), is_finite(value))
+
+    passed = F.coalesce(F.zip_with(values, "_limits", passes), F.transform(values, is_finite))
     return (F.array_position(F.array_append(passed, False), False) - 1).cast("int")
 
 

@@ -5,13 +5,16 @@ grows with the distance from the estimate, like a logarithmic histogram centred
 bucket holds the wanted rank, and the estimate moves into it. Every pass narrows that bucket at least sevenfold, and
 usually far more, until it is a single value: one pass for a small table, two for a million rows. A pass is one
 partially aggregated `groupBy`, so repeated values and large groups cost nothing extra. The sample decides only how many
-passes it takes, never the result.
+passes exact quantiles take, never their values.
 """
 
 from __future__ import annotations
 
+import itertools
+import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from typing import Protocol
 
 import numpy as np
@@ -22,12 +25,16 @@ from pyspark.sql import functions as F
 
 from nearlab.functions.vectors import is_finite, pack
 from nearlab.operators.joins import attach
-from nearlab.sources.scratch import settle
+from nearlab.sources.scratch import cached, settle
+
+_log = logging.getLogger(__name__)
 
 BUCKETS_PER_E_FOLD = 8
 # The expected number of values in a group's sample: 32 MB of doubles.
 SAMPLE_VALUES = 4_000_000
 
+# The search gives up after this many passes in a row that finish no feature.
+_PATIENCE = 100
 _STATS_TYPE = "array<struct<n:bigint,min_value:double,max_value:double,q_low:double,q_high:double>>"
 _STATS_ARROW_TYPE = pa.list_(
     pa.struct({"n": pa.int64(), **dict.fromkeys(("min_value", "max_value", "q_low", "q_high"), pa.float64())})
@@ -54,10 +61,12 @@ def quantile_pairs(
 ) -> DataFrame:
     """Two quantiles of every feature's finite values, interpolated linearly as in pandas.
 
-    Returns one settled row per group with `stats`, an array that holds for each feature
-    `(n, min_value, max_value, q_low, q_high)`, or null if it has no finite value. `df` is scanned several times.
+    Returns one settled row for every group with `stats`, an array that holds for each feature
+    `(n, min_value, max_value, q_low, q_high)`, or null if it has no finite value. `df` is scanned three times, and
+    a fourth time into a cache if one pass is not enough. A pass skips the features and groups that are finished.
 
-    With a `rank_error`, any value will do whose rank is off by at most that share of the values. With a `gate`, the
+    With a `rank_error`, any value will do whose rank is off by at most that share of the values. The sample then has
+    a say in the result, so it is chosen by a hash of all columns, which should include a key. With a `gate`, the
     estimates decide which values count, so the passes go on until the estimates reproduce themselves.
     """
     width, until_stable = len(features), gate is not None
@@ -73,35 +82,52 @@ def quantile_pairs(
                 pair = [buckets.quantile(quantile)[0] for quantile in quantiles]
                 stats[position] = (*buckets.extent, *pair)
                 counts &= gate.lets_through(values, *pair) if gate else True
-        return _group_row(sample, by, stats, final=False)
-
-    def improve(counted: pa.Table) -> pa.Table:
-        stats, final = [None] * width, True
-        for position, feature in counted.drop_columns(list(by)).to_pandas().sort_values("smallest").groupby("position"):
+        return _group_row(sample, by, stats, n_final=0)
+
+    def improve(group: pa.Table) -> pa.Table:
+        (old,) = group.select(["stats", "n_final"]).drop_null().to_pylist()
+        stats = [entry and tuple(entry.values()) for entry in old["stats"][: old["n_final"]]]
+        stats, n_final = stats + [None] * (width - len(stats)), width
+        counted = group.select(["position", "smallest", "largest", "size"]).drop_null().to_pandas()
+        for position, feature in counted.sort_values("smallest").groupby("position"):
             buckets = _Buckets(*(feature[name].to_numpy() for name in ("smallest", "largest", "size")))
-            q_low, low_final = buckets.refine(quantiles[0], feature["q_low"].iloc[0], rank_error, until_stable)
-            q_high, high_final = buckets.refine(quantiles[1], feature["q_high"].iloc[0], rank_error, until_stable)
+            before = old["stats"][position] or {}
+            q_low, low_final = buckets.refine(quantiles[0], before.get("q_low", math.nan), rank_error, until_stable)
+            q_high, high_final = buckets.refine(quantiles[1], before.get("q_high", math.nan), rank_error, until_stable)
             stats[position] = (*buckets.extent, q_low, q_high)
-            final = final and low_final and high_final
-        return _group_row(counted, by, stats, bool(final))
+            if not (low_final and high_final):
+                n_final = min(n_final, position)
+        return _group_row(group, by, stats, n_final)
 
-    rows = df.select(*by, pack(features).alias("values"))
-    schema = rows.select(*by, F.lit(None).cast(_STATS_TYPE).alias("stats"), F.lit(False).alias("final")).schema
-    sizes = settle(rows.groupBy(*by).agg(F.count("*").alias("_size")))
-    sample = attach(rows, sizes, by).where(F.rand(0) * F.col("_size") < SAMPLE_VALUES / width)
-    estimates = settle(sample.groupBy(*by).applyInArrow(guess, schema))
-    while True:
-        counting = gate.truncate(rows, estimates, by) if gate else rows
-        estimates = settle(_count_buckets(counting, estimates, by).groupBy(*by).applyInArrow(improve, schema))
-        if estimates.where(~F.col("final")).isEmpty():
-            break
-    if not by and estimates.isEmpty():
-        return df.sparkSession.createDataFrame(pa.table({"stats": pa.array([[None] * width], _STATS_ARROW_TYPE)}))
-    return estimates
+    def per_group(work: Callable[[pa.Table], pa.Table], rows: DataFrame, one_each: DataFrame) -> DataFrame:
+        """`one_each` has a row for every group, so that none is lost for lack of other rows."""
+        return settle(rows.unionByName(one_each, allowMissingColumns=True).groupBy(*by).applyInArrow(work, schema))
 
-
-def _count_buckets(rows: DataFrame, estimates: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, `position` and bucket: its `size`, `smallest` and `largest` value, and the estimates it is centred on.
+    values = pack(features).alias("values")
+    rows, lot = df.select(*by, values), F.xxhash64("*") / 2.0**64 + 0.5 if rank_error else F.rand(0)
+    schema = rows.select(*by, F.lit(None).cast(_STATS_TYPE).alias("stats"), F.lit(0).alias("n_final")).schema
+    sizes = settle(rows.groupBy(*by).agg(F.count("*").alias("_size")))
+    drawn = attach(df.select(*by, values, lot.alias("_lot")), sizes, by)
+    estimates = per_group(guess, drawn.where(F.col("_lot") * F.col("_size") < SAMPLE_VALUES / width), sizes)
+    fewest_open, last_progress = math.inf, 0
+    with ExitStack() as caches:
+        for number in itertools.count(1):
+            counting = gate.truncate(rows, estimates, by) if gate else rows
+            estimates = per_group(improve, _count_buckets(counting, estimates, by, width), estimates)
+            if estimates.where(F.col("n_final") < width).isEmpty():
+                return estimates.drop("n_final")
+            n_open = estimates.agg(F.sum(width - F.col("n_final"))).first()[0]
+            _log.info("quantile pass %d leaves %d features open", number, n_open)
+            if n_open < fewest_open:
+                fewest_open, last_progress = n_open, number
+            if number - last_progress >= _PATIENCE:
+                raise RuntimeError("the quantiles do not converge; does the input give the same rows in every scan?")
+            if number == 1:
+                caches.enter_context(cached(rows))
+
+
+def _count_buckets(rows: DataFrame, estimates: DataFrame, by: Sequence[str], width: int) -> DataFrame:
+    """Per group, unfinished `position` and bucket around the estimates: its `size`, `smallest` and `largest` value.
 
     Bucket widths grow exponentially, so even all the doubles there are would fill a bounded number of them.
     """
@@ -110,24 +136,20 @@ def _count_buckets(rows: DataFrame, estimates: DataFrame, by: Sequence[str]) ->
     centre = F.coalesce(F.when(value <= low / 2 + high / 2, low), high, F.lit(0.0))
     gap = value - centre
     return (
-        attach(rows, estimates, by, "stats")
-        .select(*by, "stats", F.posexplode_outer("values").alias("position", "value"))
-        .where(is_finite(value))
+        attach(rows, estimates, by)
+        .where(F.col("n_final") < width)
+        .select(*by, "stats", "n_final", F.posexplode_outer("values").alias("position", "value"))
+        .where((F.col("position") >= F.col("n_final")) & is_finite(value))
         .groupBy(*by, "position", centre, F.signum(gap), F.floor(F.log(F.abs(gap)) * BUCKETS_PER_E_FOLD))
-        .agg(
-            F.count("*").alias("size"),
-            F.min(value).alias("smallest"),
-            F.max(value).alias("largest"),
-            F.first(low).alias("q_low"),
-            F.first(high).alias("q_high"),
-        )
-        .select(*by, "position", "size", "smallest", "largest", "q_low", "q_high")
+        .agg(F.count("*").alias("size"), F.min(value).alias("smallest"), F.max(value).alias("largest"))
+        .select(*by, "position", "size", "smallest", "largest")
     )
 
 
-def _group_row(rows: pa.Table, by: Sequence[str], stats: list[tuple | None], final: bool) -> pa.Table:
-    group = {name: rows[name][:1] for name in by}
-    return pa.table({**group, "stats": pa.array([stats], _STATS_ARROW_TYPE), "final": [final]})
+def _group_row(rows: pa.Table, by: Sequence[str], stats: list[tuple | None], n_final: int) -> pa.Table:
+    """A group's estimates, of which those of the first `n_final` features will not change any more."""
+    estimates = {"stats": pa.array([stats], _STATS_ARROW_TYPE), "n_final": pa.array([n_final], pa.int32())}
+    return pa.table({name: rows[name][:1] for name in by} | estimates)
 
 
 class _Buckets:

@@ -34,10 +34,10 @@ def approx_quantile_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fence_filter(spark: SparkSession, data_dir: str, feature: str = "f04") -> DataFrame:
-    """The specimens whose value of one feature lies within that feature's fences."""
+    """The specimens whose value of one feature lies within that feature's fences, or on one but for rounding."""
     specimens = read_table(spark, data_dir, "specimens").select("id", "diagnosis", feature)
-    fence = Fences.independent(specimens, [feature]).table().first()
-    return outliers.fence_filter(specimens, feature, fence.lo, fence.hi)
+    lowest, highest = Fences.independent(specimens, [feature]).passing_ranges()[feature]
+    return outliers.fence_filter(specimens, feature, lowest, highest)
 
 
 def remove_outliers(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ GROUP BY feature, q15, q85, lo, hi"""
 
 FENCE_FILTER = f"""
 WITH {REGISTRY_FENCES}
-SELECT id, diagnosis, f04 FROM specimens, fences WHERE feature = 'f04' AND f04 BETWEEN lo AND hi"""
+SELECT id, diagnosis, f04 FROM specimens, fences WHERE feature = 'f04' AND {sql.fence_verdict("f04")} IS NULL"""
 
 REMOVE_OUTLIERS = f"""
 WITH {sql.SPECIMENS}, {sql.outlier_steps("survivors", "registry")}

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +40,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` on the executors for the length of the block. Unlike a checkpoint, that leaves no files behind."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def settle(summary: DataFrame) -> DataFrame:
     """Compute a summary once for repeated use: as a local table if it proves small, else as a checkpoint."""
     # Arrow refuses a null struct whose fields are declared non-null.

@@ -1,11 +1,14 @@
+import logging
 import math
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from nearlab.operators import quantiles
 from nearlab.operators.outliers import FenceRule, Fences, fence_filter, remove_outliers
+from nearlab.queries import cleaning
 from nearlab.sources import scratch
 from tests.compare import rows_of
 
@@ -107,3 +110,47 @@ def test_fence_filter_includes_both_fences_and_reaches_the_scan(spark, store, ca
     assert rows_of(inside) == [(1.0,), (2.0,)]
     inside.explain("formatted")
     assert "GreaterThanOrEqual(x,1.0), LessThanOrEqual(x,2.0)" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("dirty_lab", [7, None])
+def test_a_group_without_a_finite_first_feature_loses_its_rows_there(spark, dirty_lab):
+    given = [(1, 1, 1.0, 1.0), (2, 1, 2.0, 2.0), (3, dirty_lab, None, 1.0), (4, dirty_lab, math.nan, 2.0)]
+    rows = spark.createDataFrame(given, "id int, lab int, a double, b double")
+    fences = Fences.sequential(rows, ["a", "b"], by=["lab"])
+    assert rows_of(fences.flag(rows), "id", "removed_by") == [(1, None), (2, None), (3, "a"), (4, "a")]
+    assert rows_of(fences.keep(rows), "id") == [(1,), (2,)]
+    steps = fences.trace(rows).where(F.col("lab").eqNullSafe(dirty_lab))
+    assert rows_of(steps, "feature", "n_before", "n_not_finite", "n_after") == [("a", 2, 2, 0), ("b", 0, 0, 0)]
+
+
+def test_in_a_group_that_the_fences_never_saw_every_finite_value_passes(spark):
+    rows = spark.createDataFrame([(1, 1.0), (2, 1e300), (2, math.inf)], "lab int, a double")
+    fences = Fences.sequential(rows.where("lab = 1"), ["a"], by=["lab"])
+    assert rows_of(fences.flag(rows), "a", "reason") == [(1.0, None), (1e300, None), (math.inf, "not_finite")]
+    assert rows_of(fences.keep(rows), "a") == [(1.0,), (1e300,)]
+
+
+def test_a_value_on_a_fence_but_for_rounding_is_inside_for_every_query(spark, tmp_path):
+    values = [0.2] * 10 + [0.3] * 10 + [0.45]
+    specimens = spark.createDataFrame(list(enumerate(values)), "id long, f04 double")
+    specimens.write.parquet(f"{tmp_path}/specimens.parquet")
+    fence = cleaning.quantile_fences(spark, tmp_path).where("feature = 'f04'").first()
+    assert fence.hi < 0.45 and fence.n_above == 0
+    assert cleaning.fence_filter(spark, tmp_path).count() == remove_outliers(specimens, ["f04"]).count() == 21
+
+
+def test_ungrouped_fences_reach_the_scan(spark, store, capsys):
+    rows = store.save("t", spark.createDataFrame([(1.0, 5.0)] * 3, "x double, y double"))
+    remove_outliers(rows, ["x", "y"], FenceRule(tolerance=0)).explain("formatted")
+    (pushed,) = (line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
+    assert "GreaterThanOrEqual(x,1.0)" in pushed and "LessThanOrEqual(y,5.0)" in pushed
+
+
+@pytest.mark.usefixtures("small_sample")
+def test_passes_are_logged_and_a_search_that_gets_nowhere_is_an_error(spark, frame, monkeypatch, caplog):
+    monkeypatch.setattr(quantiles, "_PATIENCE", 2)
+    monkeypatch.setattr(quantiles, "BUCKETS_PER_E_FOLD", 0)
+    with caplog.at_level(logging.INFO, "nearlab"), pytest.raises(RuntimeError, match="do not converge"):
+        Fences.sequential(spark.createDataFrame(frame), NAMES)
+    assert "quantile pass 3 leaves 4 features open" in caplog.text
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
