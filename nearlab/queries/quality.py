@@ -21,7 +21,7 @@ _ROW_ID_NAMES = {"first_seen": "first_row_id", "last_seen": "last_row_id"}
 
 def intake_audit(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """The stored report of repeated rows, repeated ids, missing cells and non-numeric cells, with their shares."""
-    report = audit.audit_report(read_table(spark, data_dir, "intake_rows"), "id", "diagnosis", FEATURES)
+    report = audit.audit_report(intake_text(spark, data_dir), "id", "diagnosis", FEATURES)
     return Store.at(spark, out_folder).save("audit", report)
 
 

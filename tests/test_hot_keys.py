@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from nearlab.operators import joins
 from nearlab.operators.audit import duplicate_rows
 from nearlab.operators.joins import attach, salted_lookup
 from nearlab.operators.ordering import dense_row_index, sorted_slices
@@ -51,6 +52,14 @@ def test_lookup_spreads_a_hot_key_and_keeps_every_row(spark, rows):
     assert largest_share(joined, F.spark_partition_id()) < 0.2
 
 
+def test_only_hot_keys_are_salted(spark, rows, capsys):
+    (hot,) = joins._hot_keys_by_salts(rows.dropna(), ["key"]).values()
+    assert hot == [rows.where("key = 7").select(F.xxhash64("key")).first()[0]]
+    salted_lookup(rows.where("key != 7"), spark.range(999).toDF("key"), ["key"], spread="id").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 2 and "_salt" not in plan
+
+
 def test_a_small_summary_is_broadcast_and_has_a_group_for_null(rows, capsys):
     sized = attach(rows, scratch.settle(rows.groupBy("key").count()), ["key"])
     assert set(rows_of(sized.where("key IS NULL"), "count")) == {(N // 10,)}
