@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from nearlab.plans import csv_jobs
 from nearlab.plans.ingest import ingest_csv
 from nearlab.plans.model import fit_model, score_requests
+from nearlab.plans.promotion import published_model
 from nearlab.protocol import FEATURES, MAX_NEIGHBOURS, SEED, Grid, Protocol, Scaling
 from nearlab.session import build_session
-from nearlab.sources.csv_files import usual_columns
+from nearlab.sources.csv_table import usual_columns
 from nearlab.sources.store import Store
 
 _CSV_JOBS = {"study": csv_jobs.run_study, "explore": csv_jobs.explore, "prepare": csv_jobs.prepare}
@@ -59,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--store", help="the folder for the tables that the query stores, and for a stream's progress")
 
     for job in (study, explore, prepare, ingest, fit):
-        job.add_argument("--features", nargs="+", help="for CSV files, by default all columns but id and diagnosis")
+        job.add_argument("--features", nargs="+", help="for CSV files, by default the columns that most files have")
     for job in (study, explore, prepare, fit):
         job.add_argument("--seed", type=int, default=SEED)
         job.add_argument("--max-k", type=int, default=MAX_NEIGHBOURS, help="the most neighbours to try")
@@ -84,7 +85,7 @@ def _fit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     model, store = Store(spark, options.model_folder), Store(spark, options.out_folder)
-    return score_requests(spark.read.parquet(options.requests), model, store)
+    return score_requests(spark.read.parquet(options.requests), published_model(model) or model, store)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -30,7 +30,7 @@ def train_test_split(df: DataFrame, key: str = "id", test_share: float = TEST_SH
     def test_size(n: Column) -> list[Column]:
         return [_whole(n * share.numerator + (share.denominator - 1), share.denominator)]
 
-    dealt = _deal(df, _shuffle_hash(seed, "split", key), test_share, test_size)
+    dealt = _deal(df, shuffle_hash(seed, "split", key), test_share, test_size)
     return dealt.withColumn("role", F.when(F.col("_pile") == 0, "test").otherwise("train")).drop("_pile")
 
 
@@ -47,7 +47,7 @@ def kfold_assign(
     def fold_ends(n: Column) -> list[Column]:
         return [_whole(n, folds) * fold + F.least(n % folds, F.lit(fold)) for fold in range(1, folds)]
 
-    dealt = _deal(df, _shuffle_hash(seed, "fold", key), 1 / folds, fold_ends, by, min_rows)
+    dealt = _deal(df, shuffle_hash(seed, "fold", key), 1 / folds, fold_ends, by, min_rows)
     return dealt.withColumn("fold", F.col("_pile") + 1).drop("_pile")
 
 
@@ -120,6 +120,11 @@ def out_of_bag(assigned: DataFrame) -> DataFrame:
     return bootstrap_expand(assigned).where(F.col("role") == "validation").drop("role", "draws")
 
 
+def shuffle_hash(seed: int, purpose: str, *keys: str) -> Column:
+    """A hex digest of the keys that puts rows in a random order, a different one for each seed and purpose."""
+    return F.md5(F.concat_ws(":", F.lit(f"{seed}:{purpose}"), *(F.col(key).cast("string") for key in keys)))
+
+
 def _draws(df: DataFrame, key: str, share: float, iterations: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """`df` with a `row_index` in order of `key`, and the `row_index` that each `iteration` and `draw` picks."""
     spark = df.sparkSession
@@ -127,7 +132,7 @@ def _draws(df: DataFrame, key: str, share: float, iterations: int, seed: int) ->
     n = numbered.count()
     size = int(_fraction(share) * n)
     tasks = max(spark.sparkContext.defaultParallelism, size * iterations // _DRAWS_PER_TASK)
-    pick = _leading_bits(_shuffle_hash(seed, "boot", "iteration", "draw")) % max(n, 1)
+    pick = _leading_bits(shuffle_hash(seed, "boot", "iteration", "draw")) % max(n, 1)
     draws = (
         spark.range(1, size + 1, numPartitions=tasks)
         .select(F.explode(F.sequence(F.lit(1), F.lit(iterations))).alias("iteration"), F.col("id").alias("draw"))
@@ -184,10 +189,6 @@ def _leading_bits(hex_hash: Column) -> Column:
     return F.conv(F.left(hex_hash, F.lit(_HASH_BITS // 4)), 16, 10).cast("bigint")
 
 
-def _shuffle_hash(seed: int, purpose: str, *keys: str) -> Column:
-    return F.md5(F.concat_ws(":", F.lit(f"{seed}:{purpose}"), *(F.col(key).cast("string") for key in keys)))
-
-
 def _whole(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 

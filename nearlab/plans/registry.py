@@ -12,12 +12,14 @@ from nearlab.operators.features import coerce_numeric, unusable_reason
 from nearlab.operators.joins import first_per_key
 from nearlab.plans.stages import together
 from nearlab.protocol import FEATURES
+from nearlab.sources.digests import table_digest
 from nearlab.sources.scratch import checkpoint
 from nearlab.sources.store import Store
 
 
 def create_registry(specimens: DataFrame, store: Store) -> None:
-    """Start the table `registry` as a copy of `specimens`, unless the store has one already."""
+    """Start the table `registry` as a copy of `specimens`, unless the store has one that began with the same rows."""
+    store.reserve(specimens=table_digest(specimens))
     if not store.has("registry"):
         store.save("registry", specimens)
 
@@ -25,9 +27,9 @@ def create_registry(specimens: DataFrame, store: Store) -> None:
 def merge_intake(intake: DataFrame, store: Store, features: Sequence[str] = FEATURES) -> DataFrame:
     """Merge each patient's latest valid record into the stored `registry`, and write the invalid ones to `quarantine`.
 
-    A record replaces a specimen only if it was measured later, so merging the same records again changes no value.
+    A record replaces a specimen only if it was measured later, so merging the same records again changes nothing.
     The merged registry is a new version of the table, and is returned. Its columns `action` and `source_row_id` tell
-    what this merge did to each row.
+    what all merges so far have done to each row, against the specimens that the registry began with.
     """
     reason = F.coalesce(
         unusable_reason("id", "diagnosis", features), F.when(F.col("measured_at").isNull(), "missing_measured_at")
@@ -53,12 +55,17 @@ def _upsert(registry: DataFrame, records: DataFrame, columns: Sequence[str]) ->
     values = F.struct(*map(quoted, columns))
     old, new = F.col("old"), F.col("new")
     is_newer = new.isNotNull() & (old["measured_at"].isNull() | (old["measured_at"] < new["measured_at"]))
-    changed = F.col("action") != "kept"
+    if "action" not in registry.columns:
+        registry = registry.withColumns({"action": F.lit("kept"), "source_row_id": F.lit(None).cast("bigint")})
+    action = F.when(is_newer & (F.col("action") == "kept"), "updated").otherwise(F.nvl("action", F.lit("inserted")))
     return (
-        registry.select("id", values.alias("old"))
+        registry.select("id", "action", "source_row_id", values.alias("old"))
         .join(records.select("id", "row_id", values.alias("new")), "id", "full")
-        .withColumn("action", F.when(old.isNull(), "inserted").when(is_newer, "updated").otherwise("kept"))
-        .withColumn("source_row_id", F.when(changed, F.col("row_id")))
-        .withColumn("current", F.when(changed, new).otherwise(old))
+        .select(
+            "id",
+            action.alias("action"),
+            F.when(is_newer, F.col("row_id")).otherwise(F.col("source_row_id")).alias("source_row_id"),
+            F.when(is_newer, new).otherwise(old).alias("current"),
+        )
         .select("id", "action", "source_row_id", "current.*")
     )

@@ -11,6 +11,7 @@ from nearlab.operators.sampling import kfold_expand
 from nearlab.operators.tuning import assign_folds, split_scores
 from nearlab.plans.stages import together
 from nearlab.protocol import Protocol
+from nearlab.sources.digests import table_digest
 from nearlab.sources.store import Store
 
 
@@ -20,14 +21,14 @@ def resumable_cv_scores(
     """Compute the part of `cv_scores` that `store` lacks, and return all the scores that it then holds.
 
     A fold is the unit of work, because all configurations share its neighbour search. `max_folds` ends the run after
-    that many, for a search that has to fit into several time slots.
+    that many, for a search that has to fit into several time slots. A store of other rows or settings is refused.
     """
 
     def score(fold: int) -> None:
         splits = kfold_expand(store.stage("folds", lambda: assign_folds(rows, protocol)), protocol.folds)
         store.save(_part(fold), split_scores(splits.where(F.col("fold") == fold), "fold", protocol))
 
-    store.reserve(protocol)
+    store.reserve(settings=protocol, patients=table_digest(rows))
     missing = [fold for fold in range(1, protocol.folds + 1) if not store.has(_part(fold))]
     together(store.spark, *(partial(score, fold) for fold in missing[:max_folds]))
     return store.load_parts("scores")

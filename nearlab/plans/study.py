@@ -13,6 +13,7 @@ from nearlab.functions.vectors import pack
 from nearlab.operators.correlation import correlation_matrix, feature_keep_mask, kept_features
 from nearlab.operators.distributions import class_distribution, feature_density, feature_histogram
 from nearlab.operators.features import is_usable, labelled_vectors, stage_counts
+from nearlab.operators.importance import permutation_importance
 from nearlab.operators.metrics import counts_as_matrix
 from nearlab.operators.outliers import remove_outliers
 from nearlab.operators.ranking import BOOTSTRAP, CONFIG, KFOLDS, compare_methods, leaderboard, top_configs
@@ -20,6 +21,7 @@ from nearlab.operators.sampling import train_test_split
 from nearlab.operators.tuning import bootstrap_scores, cv_scores, holdout_evaluate
 from nearlab.plans.stages import stage, together
 from nearlab.protocol import Config, Protocol
+from nearlab.sources.digests import table_digest
 from nearlab.sources.store import Store
 
 # Cross-validation on all features, the same on the kept features only, and bootstrap on all features.
@@ -30,7 +32,7 @@ class Study:
     """A study of `patients`, a table with a unique `id`, a `diagnosis` and the protocol's features.
 
     Only the rows with a known diagnosis and finite features take part. Each stage is a table in `store`; asking for
-    one runs whichever stages it needs and the store lacks. So a store belongs to one input and one protocol.
+    one runs whichever stages it needs and the store lacks. A store of other patients or another protocol is refused.
     """
 
     def __init__(self, patients: DataFrame, store: Store, protocol: Protocol = Protocol()) -> None:
@@ -39,11 +41,12 @@ class Study:
         self.protocol = protocol
         self.features = protocol.features
         self.usable = patients.where(is_usable("diagnosis", self.features))
+        store.reserve(patients=table_digest(patients))
 
     @classmethod
     def reserve(cls, store: Store, protocol: Protocol) -> None:
         """Refuse a store that another kind of study, or another protocol, has written to."""
-        store.reserve((cls.__name__, protocol))
+        store.reserve(settings=(cls.__name__, protocol))
 
     @stage
     def class_shares(self) -> DataFrame:
@@ -125,6 +128,13 @@ class Study:
     def confusion(self, *searches: str) -> DataFrame:
         return counts_as_matrix(self.holdout(*searches), ["search", *CONFIG])
 
+    @stage
+    def importance(self, search: str) -> DataFrame:
+        """How far the test scores of one search's winner fall when each feature is shuffled among the test rows."""
+        winner = top_configs(self.leaderboard(search), 1).select(*CONFIG).first()
+        split = labelled_vectors(self.split(), "id", "diagnosis", self.features, ["role"])
+        return permutation_importance(split if winner else split.limit(0), Config(*winner or ()), self.protocol)
+
     @stage
     def report(self) -> DataFrame:
         """The test scores of the cross-validation winner and the bootstrap winner, and how far they differ."""

@@ -60,6 +60,10 @@ CSV_TO_MODEL_READY = f"""
 WITH {PARSED_FILES}, {sql.cleaned_split("patients")}, {sql.pruning("survivors")}
 SELECT id, role, label, v AS features, kept_names, list_select(v, places) AS kept_features FROM split, kept"""
 
+STUDY_LEADERBOARD = f"""
+WITH {PARSED_FILES}, {sql.cleaned_split("patients")}, {sql.search("board", "training")}
+SELECT k, weight, p, mean_f1, rank FROM board"""
+
 DIAGNOSIS_STUDY = f"""
 WITH {PARSED_FILES}, {sql.cleaned_split("patients")},
 {sql.search("by_folds", "training")}, {sql.search("by_bootstrap", "training", bootstrap=True)},

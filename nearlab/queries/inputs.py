@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from nearlab.functions.vectors import all_finite
 from nearlab.operators.features import coerce_numeric, labelled_vectors
 from nearlab.protocol import FEATURES
-from nearlab.sources.scratch import scratch_folder
+from nearlab.sources.digests import table_digest
+from nearlab.sources.store import Store
 from nearlab.sources.tables import read_table, spread_table
 from nearlab.sources.uploads import unpack_uploads
 
@@ -34,11 +35,13 @@ def intake_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return coerce_numeric(intake_text(spark, data_dir), FEATURES)
 
 
-def uploaded_files(spark: SparkSession, data_dir: str) -> str:
-    """A new folder that holds the uploads as CSV files."""
-    folder = scratch_folder(spark, "uploads")
-    unpack_uploads(read_table(spark, data_dir, "csv_uploads"), folder)
-    return folder
+def uploaded_files(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> str:
+    """A folder with the uploads as CSV files: a new one, or one in `out_folder` that a resumed job finds again."""
+    uploads, store = read_table(spark, data_dir, "csv_uploads"), Store.at(spark, out_folder)
+    if out_folder:
+        store.reserve(uploads=table_digest(uploads))
+    unpack_uploads(uploads, store.path("uploads"))
+    return store.path("uploads")
 
 
 def with_lab_name(per_lab: DataFrame, data_dir: str) -> DataFrame:

@@ -12,11 +12,13 @@ from nearlab.operators.classify import Classifier
 from nearlab.operators.metrics import confusion_matrix
 from nearlab.operators.ranking import CONFIG, leaderboard, top_configs
 from nearlab.operators.sampling import kfold_expand, train_test_split
+from nearlab.plans import promotion
 from nearlab.plans.model import fit_model, score_requests
+from nearlab.plans.registry import create_registry, merge_intake
 from nearlab.plans.resumable_search import resumable_cv_scores
 from nearlab.plans.study import SplitFirstStudy, Study
 from nearlab.protocol import RECALL, Config, Protocol, Scaling
-from nearlab.queries.inputs import labelled_specimens
+from nearlab.queries.inputs import intake_text, labelled_specimens
 from nearlab.sources.scratch import checkpoint
 from nearlab.sources.store import Store
 from nearlab.sources.tables import read_table
@@ -106,6 +108,20 @@ def fit_save_and_score(spark: SparkSession, data_dir: str, out_folder: str | Non
     return score_requests(requests, Store(spark, store.path("model")), store)
 
 
+def feature_importance(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
+    """Which measurements the winner of `cv_tune_and_test` relies on: its test scores with each feature shuffled."""
+    return _study(spark, data_dir, out_folder).importance("kfold")
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
+    """Test the registry's model against one that also knows the delivered records and reports; publish the better."""
+    store, specimens = Store.at(spark, out_folder), read_table(spark, data_dir, "specimens")
+    create_registry(specimens, store)
+    merged = merge_intake(intake_text(spark, data_dir), store)
+    updated = promotion.with_reported_diagnoses(merged, read_table(spark, data_dir, "pathology_reports"))
+    return promotion.retrain_and_promote(specimens, updated, store)
+
+
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled specimen predicted from the other four folds, with the malignant share of its weighted vote."""
     splits = kfold_expand(checkpoint(tuning.assign_folds(labelled_specimens(spark, data_dir), Protocol())))

@@ -1,6 +1,8 @@
 """What the queries in `tuning` return, stated for DuckDB."""
 
+from nearlab.protocol import SEED
 from nearlab.queries import sql_parts as sql
+from nearlab.queries.quality_sql import REGISTRY_UPSERT
 
 _BOARD = "SELECT k, weight, p, mean_f1, rank FROM board"
 _WINNER = "(FROM board WHERE rank = 1)"
@@ -64,6 +66,49 @@ sides AS (
 {sql.predictions("calls", "sides", _WINNER, own_bounds=False)}
 SELECT id AS request_id, prediction, k, weight, p FROM calls"""
 
+FEATURE_IMPORTANCE = f"""
+WITH {_CLEANED}, {sql.search("board", "training")},
+circle AS (
+    SELECT *, coalesce(lead(v) OVER shuffled, first(v) OVER shuffled) AS next FROM split WHERE role = 'test'
+    WINDOW shuffled AS (ORDER BY md5('{SEED}:shuffle:' || id))),
+variants AS MATERIALIZED (
+    SELECT g, s, role, id, label, list_transform(v, lambda x, i: CASE WHEN i = s THEN next[i] ELSE x END) AS v
+    FROM (FROM circle UNION ALL SELECT *, v FROM split WHERE role = 'train'), range(len({sql.NAMES}) + 1) t(s)),
+{sql.predictions("calls", "variants", _WINNER, own_bounds=True)},
+scored AS (
+    SELECT s, n_changed, {sql.PERCENT_SCORES}
+    FROM (SELECT s, count(*) FILTER (prediction <> plain) AS n_changed, {sql.COUNTS}
+        FROM calls JOIN (SELECT id, prediction AS plain FROM calls WHERE s = 0) USING (id) GROUP BY s)),
+drops AS (
+    SELECT {sql.NAMES}[s] AS feature, n_changed, accuracy_pct, f1_pct,
+        round((SELECT f1_pct FROM scored WHERE s = 0) - f1_pct, 4) AS f1_drop
+    FROM scored WHERE s > 0)
+SELECT *, row_number() OVER (ORDER BY f1_drop DESC, feature)::INT AS rank FROM drops"""
+
+
+def _contestant(name: str, training: str) -> str:
+    winner = f"(FROM {name}_board WHERE rank = 1)"
+    return f"""{sql.outlier_steps(f"{name}_rows", f"(SELECT g, id, label, v, 'train' AS role FROM {training})")},
+{name}_split AS (FROM {name}_rows UNION ALL FROM unseen),
+{sql.search(f"{name}_board", f"{name}_rows", own_bounds=False)},
+{sql.holdout(f"{name}_tested", f"{name}_split", winner, own_bounds=False)},
+{name}_model AS (
+    SELECT '{name}' AS model, k, weight, p, mean_f1, t.* EXCLUDE (k, weight, p)
+    FROM {winner} JOIN {name}_tested t USING (k, weight, p))"""
+
+
+RETRAIN_AND_PROMOTE = f"""
+WITH {sql.SPECIMENS}, {sql.LATEST_LABELS},
+updated AS (
+    SELECT 0 AS g, id, coalesce(label, {sql.LABEL}) AS label, [{sql.COLUMNS}] AS v
+    FROM ({REGISTRY_UPSERT}) LEFT JOIN latest_labels USING (id)),
+{sql.holdout_split("dealt", f"(FROM updated WHERE label IS NOT NULL AND {sql.complete('v')})")},
+unseen AS (FROM dealt WHERE role = 'test'),
+{_contestant("current", "usable ANTI JOIN unseen USING (id)")},
+{_contestant("candidate", "dealt WHERE role = 'train'")}
+SELECT *, row_number() OVER (ORDER BY f1_pct DESC, model = 'current' DESC) = 1 AS chosen
+FROM (FROM current_model UNION ALL FROM candidate_model)"""
+
 OUT_OF_FOLD_PREDICTIONS = f"""
 WITH {sql.SPECIMENS}, {sql.fold_splits("folds", "usable", at_least=5)},
 {sql.predictions("calls", "folds", sql.config(22, "distance", 2), own_bounds=False)}

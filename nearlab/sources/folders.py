@@ -12,6 +12,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    file_system, path = _locate(spark, pattern)
+    return len(file_system.globStatus(path) or ())
+
+
+def qualified_path(spark: SparkSession, location: str) -> str:
+    """The location as Spark names it in a table's file paths: absolute and escaped, but without its scheme."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().getRawPath()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)

@@ -41,12 +41,13 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def reserve(self, settings: object) -> None:
-        """Tie the store to a job's settings, so that a run with other settings cannot pick up its stages."""
-        marker = "_settings-" + hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
-        if not all(path.endswith(marker) for path in matching_paths(self.spark, self.path("_settings-*"))):
-            raise ValueError(f"{self.folder} holds the results of a run with other settings; choose a new folder")
-        make_folder(self.spark, self.path(marker))
+    def reserve(self, **aspects: object) -> None:
+        """Tie the store to a job's settings and inputs, so that a run with others cannot pick up its stages."""
+        for aspect, value in aspects.items():
+            marker = f"_{aspect}-" + hashlib.sha256(repr(value).encode()).hexdigest()[:16]
+            if not all(path.endswith(marker) for path in matching_paths(self.spark, self.path(f"_{aspect}-*"))):
+                raise ValueError(f"{self.folder} holds the results of a run with other {aspect}; choose a new folder")
+            make_folder(self.spark, self.path(marker))
 
     def has(self, table: str) -> bool:
         return bool(self._finished(table))

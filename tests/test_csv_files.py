@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from nearlab.functions.csv_lines import split_cells
 from nearlab.operators.audit import audit_report
-from nearlab.plans.ingest import ingest_csv, typed_records
+from nearlab.plans.ingest import ingest_csv
 from nearlab.protocol import FEATURES
 from nearlab.queries import files as file_queries
-from nearlab.queries.files_sql import CSV_INGEST
-from nearlab.sources import uploads
-from nearlab.sources.csv_files import CsvFiles, read_csv, read_lines
+from nearlab.queries.files_sql import CSV_INGEST, PARSED_FILES
+from nearlab.sources import csv_files, csv_table, uploads
+from nearlab.sources.csv_files import CsvFiles, read_lines
+from nearlab.sources.csv_table import read_csv, usual_columns
 from tests.compare import assert_same_table, rows_of, run_sql
 
 DIRTY = "id,diagnosis,f1,f2\n1,M,1.0,10\n2,B,2.0,20\n2,B,2.0,20\n3,B,,30\n3,M,4.0,abc\n4,X,NA,\n"
@@ -38,15 +39,72 @@ def test_cells_survive_a_trip_through_a_csv_writer(spark):
 
 def test_types_are_inferred_after_missing_tokens_are_recognised(spark, folder):
     (folder / "any name é.csv").write_text(DIRTY)
-    table = read_csv(spark, folder).drop("upload_id")
+    table = read_csv(spark, folder).drop("upload_id", "fault", "faulty_text")
     assert table.dtypes[1:] == [("id", "bigint"), ("diagnosis", "string"), ("f1", "double"), ("f2", "string")]
     assert rows_of(table)[-3:] == [(5, 3, "B", None, "30"), (6, 3, "M", 4.0, "abc"), (7, 4, "X", None, None)]
 
 
-def test_inferred_types_lose_nothing_that_fixed_types_keep(spark, odd_dir):
-    inferred = file_queries.read_csv(spark, odd_dir)
-    as_text = inferred.withColumn("id", F.col("id").cast("string"))
-    assert_same_table(typed_records(as_text, FEATURES).toArrow(), run_sql(CSV_INGEST, odd_dir))
+def test_every_column_of_every_header_is_kept(spark, folder, caplog):
+    (folder / "upload_id=1.csv").write_text("id,x\n1,a")
+    (folder / "upload_id=2.csv").write_text("id,x\n2,b")
+    (folder / "upload_id=3.csv").write_text("id,x,y,X,,y,fault\n3,c,1.5,d,e,f,g")
+    table = read_csv(spark, folder).drop("upload_id", "line_no", "fault", "faulty_text")
+    assert table.columns == ["id", "x", "y", "X_2", "unnamed_4", "y_2", "fault_2"]
+    assert rows_of(table) == [(1, "a", *[None] * 5), (2, "b", *[None] * 5), (3, "c", 1.5, "d", "e", "f", "g")]
+    assert usual_columns(spark, folder) == ["id", "x"] and "'y', 'X'" in caplog.text
+
+
+def test_too_many_columns_are_an_error(spark, folder, monkeypatch):
+    monkeypatch.setattr(csv_table, "MAX_COLUMNS", 3)
+    (folder / "a.csv").write_text(DIRTY)
+    with pytest.raises(ValueError, match="more than 3 columns"):
+        read_csv(spark, folder)
+
+
+def test_a_line_that_cannot_be_read_in_full_keeps_its_text(spark, folder):
+    (folder / "a.csv").write_text('n,day\n1,2025-01-02\nmany,NA\n2,,\n"3')
+    table = read_csv(spark, folder, "n int, day date").withColumn("day", F.day("day"))
+    assert rows_of(table.drop("upload_id")) == [
+        (2, 1, 2, None, None),
+        (3, None, None, "mistyped_cell", "many,NA"),
+        (4, None, None, "too_many_cells", "2,,"),
+        (5, None, None, "faulty_quoting", '"3'),
+    ]
+
+
+def test_the_whole_table_has_a_row_for_every_record_and_typed_columns(spark, odd_dir):
+    table = file_queries.read_csv(spark, odd_dir)
+    every_record = run_sql(f"WITH {PARSED_FILES} SELECT upload_id, line_no FROM records", odd_dir)
+    assert_same_table(table.select("upload_id", "line_no").toArrow(), every_record)
+    sound = table.where("fault IS NULL OR fault = 'mistyped_cell'")
+    typed = sound.select("upload_id", "line_no", "id", "diagnosis", *FEATURES).toArrow()
+    assert typed.num_rows < every_record.num_rows
+    assert_same_table(typed, run_sql(CSV_INGEST, odd_dir))
+
+
+def test_lines_are_parsed_once_and_not_shuffled_while_the_layouts_are_small(spark, folder, capsys):
+    (folder / "a.csv").write_text(DIRTY)
+    files = CsvFiles.read(spark, folder)
+    for table in (files.records(["id"]), files.malformed()):
+        table.explain()
+        plan = capsys.readouterr().out
+        assert "hashpartitioning" not in plan and "split(" not in plan
+    files.profile().explain()
+    assert "split(" not in capsys.readouterr().out
+
+
+def test_an_audit_scans_its_table_once(spark, folder):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    (folder / "a.csv").write_text(DIRTY)
+    records = CsvFiles.read(spark, folder).records(["id", "diagnosis", "f1", "f2"])
+    audit_report(records.mapInArrow(count_rows, records.schema), "id", "diagnosis", ["f1", "f2"]).collect()
+    assert scanned.value == 6
 
 
 def test_audit_of_a_dirty_file(spark, folder):
@@ -62,7 +120,9 @@ def test_audit_of_a_dirty_file(spark, folder):
     ]
 
 
-def test_a_file_that_spans_many_splits_keeps_its_header_and_line_numbers(spark, folder, configure):
+@pytest.mark.parametrize("limit", [csv_files.BROADCAST_BYTES, 0])
+def test_a_file_that_spans_many_splits_keeps_its_header_and_line_numbers(spark, folder, configure, monkeypatch, limit):
+    monkeypatch.setattr(csv_files, "BROADCAST_BYTES", limit)
     configure({"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.files.openCostInBytes": 1})
     lines = [""] * 2000 + ["x,id"] + [f"a,{number}" if number % 7 else "" for number in range(2002, 5000)]
     (folder / "upload_id=1.csv").write_text("\N{ZERO WIDTH NO-BREAK SPACE}" + "\r\n".join(lines))
@@ -95,3 +155,10 @@ def test_each_upload_is_unpacked_once_on_mounted_and_on_other_file_systems(spark
     files = CsvFiles.read(spark, tmp_path / "files")
     assert rows_of(files.headers()) == [(-2, None), (1, ["a"]), (2**40, None)]
     assert rows_of(files.records(["a"])) == [(1, 2, "x"), (1, 3, "y\r")]
+
+
+def test_unpacking_fails_if_the_tasks_write_to_disks_of_their_own(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(uploads, "mounted_path", lambda *_: str(folder))
+    table = spark.createDataFrame([(1, "a"), (2, "b")], "upload_id long, csv_text string")
+    with pytest.raises(FileNotFoundError, match="0 of 2 files"):
+        uploads.unpack_uploads(table, str(tmp_path / "files"))

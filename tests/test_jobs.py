@@ -8,12 +8,15 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from nearlab import cli
+from nearlab.operators.importance import permutation_importance
 from nearlab.operators.tuning import cv_scores
-from nearlab.plans import csv_jobs, registry, study
+from nearlab.plans import csv_jobs, promotion, registry, study
+from nearlab.plans.model import fit_model
 from nearlab.plans.registry import create_registry, merge_intake
 from nearlab.plans.resumable_search import resumable_cv_scores
-from nearlab.protocol import FEATURES, Grid, Protocol
-from nearlab.queries.inputs import labelled_specimens, uploaded_files
+from nearlab.protocol import FEATURES, Config, Grid, Protocol
+from nearlab.queries import files
+from nearlab.queries.inputs import labelled_specimens
 from nearlab.sources.store import Store
 from nearlab.sources.tables import read_table
 from tests.compare import assert_same_table, rows_of, values_of
@@ -31,16 +34,21 @@ def versions(store: Store) -> set[str]:
     return {str(marker.parent.relative_to(store.folder)) for marker in Path(store.folder).rglob("_SUCCESS")}
 
 
-def test_a_stopped_study_resumes_without_redoing_a_stage(spark, odd_dir, store, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
+def stop(*_):
+    raise InterruptedError
 
+
+def test_a_stopped_study_resumes_without_redoing_a_stage(spark, odd_dir, sample_dir, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(study, "holdout_evaluate", stop)
-        csv_jobs.run_study(spark, uploaded_files(spark, odd_dir), store.folder)
+        files.diagnosis_study(spark, odd_dir, store.folder)
     assert store.has("scores_kfold") and not store.has("report")
 
-    report = csv_jobs.run_study(spark, "the files are not needed again", store.folder)
+    unpacked = {file: file.stat().st_mtime_ns for file in Path(store.path("uploads")).iterdir()}
+    with pytest.raises(ValueError, match="other uploads"):
+        files.diagnosis_study(spark, sample_dir, store.folder)
+    report = files.diagnosis_study(spark, odd_dir, store.folder)
+    assert {file: file.stat().st_mtime_ns for file in Path(store.path("uploads")).iterdir()} == unpacked
     assert rows_of(report, "method") == [("ABS(Difference)",), ("Bootstrap",), ("KFolds",)]
     assert versions(store) == {f"{table}/v000001" for table in STUDY_TABLES}
 
@@ -64,6 +72,22 @@ def test_a_search_computes_only_the_folds_that_it_lacks(spark, odd_dir, store):
     assert rows_of(resumed) == rows_of(cv_scores(rows, protocol))
     with pytest.raises(ValueError, match="other settings"):
         resumable_cv_scores(rows, store, Protocol())
+    with pytest.raises(ValueError, match="other patients"):
+        resumable_cv_scores(rows.withColumn("label", 1 - F.col("label")), store, protocol)
+
+
+def test_a_csv_job_resumes_on_a_copy_of_its_files_but_refuses_others(spark, store, tmp_path):
+    def delivery(name: str, n_records: int) -> str:
+        (tmp_path / name).mkdir()
+        lines = [f"{key},{'BM'[key % 2]},{key}" for key in range(n_records)]
+        (tmp_path / name / "made up.csv").write_text("\n".join(["id,diagnosis,x", *lines]))
+        return str(tmp_path / name)
+
+    protocol = Protocol(features=("x",))
+    for name in ("first", "a copy é"):
+        assert csv_jobs.prepare(spark, delivery(name, 40), store.folder, protocol).count() == 40
+    with pytest.raises(ValueError, match="other files"):
+        csv_jobs.prepare(spark, delivery("larger", 90), store.folder, protocol)
 
 
 def test_pruning_every_feature_leaves_only_the_full_search(spark, odd_dir, store):
@@ -72,14 +96,16 @@ def test_pruning_every_feature_leaves_only_the_full_search(spark, odd_dir, store
     assert rows_of(compared, "feature_set", "n_features") == [("all", 6)] * 5
 
 
-def test_merging_the_same_records_again_changes_no_value(spark, odd_dir, store):
+def test_merging_the_same_records_again_changes_nothing(spark, odd_dir, store):
     specimens, intake = (read_table(spark, odd_dir, table) for table in ("specimens", "intake_rows"))
     merges = []
     for _ in range(2):
         create_registry(specimens, store)
         merges.append(merge_intake(intake, store))
-    assert [values_of(merged, "action") for merged in merges] == [{"inserted", "updated", "kept"}, {"kept"}]
-    assert_same_table(*(merged.drop("action", "source_row_id").toArrow() for merged in merges))
+    assert values_of(merges[0], "action") == {"inserted", "updated", "kept"}
+    assert_same_table(*(merged.toArrow() for merged in merges))
+    with pytest.raises(ValueError, match="other specimens"):
+        create_registry(specimens.where("id > 0 AND diagnosis = 'M'"), store)
 
     quarantine = store.load("quarantine")
     reasons = values_of(quarantine, "reason")
@@ -103,6 +129,39 @@ def test_a_stored_model_answers_or_rejects_every_request(spark, odd_dir, store,
     answered = rows_of(store.load("predictions"), "request_id") + rows_of(store.load("rejected"), "request_id")
     assert sorted(answered) == rows_of(read_table(spark, odd_dir, "scan_requests").select("request_id").distinct())
     assert values_of(store.load("rejected"), "reason") == {"no_features", "wrong_length", "feature_not_finite"}
+    fewer = read_table(spark, odd_dir, "specimens").where("id % 2 = 0")
+    with pytest.raises(ValueError, match="other patients"):
+        fit_model(fewer, Store(spark, model), Protocol(grid=Grid(ks=(1, 2, 3))))
+
+
+@pytest.mark.parametrize(("old_labels", "winner"), [("BM", "current"), ("MB", "candidate")])
+def test_only_a_better_and_finished_model_is_promoted(spark, store, tmp_path, monkeypatch, old_labels, winner):
+    def patients(labels: str):
+        # Made-up patients whose two classes lie far apart.
+        rows = [(key, labels[key % 2], key % 2 + key / 1000) for key in range(60)]
+        return spark.createDataFrame(rows, "id long, diagnosis string, x double")
+
+    job = (patients(old_labels), patients("BM"), store, Protocol(("x",), Grid(ks=(1,)), "train"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(promotion, "holdout_evaluate", stop)
+        promotion.retrain_and_promote(*job)
+    assert promotion.published_model(store) is None
+    assert rows_of(promotion.retrain_and_promote(*job).where("chosen"), "model", "f1_pct") == [(winner, 100)]
+
+    requests = spark.createDataFrame([(1, [0.1]), (2, [0.9])], "request_id long, features array<double>")
+    requests.write.parquet(f"{tmp_path}/requests")
+    cli.main(["score", f"{tmp_path}/requests", store.folder, f"{tmp_path}/answers"])
+    predictions = Store(spark, tmp_path / "answers").load("predictions")
+    assert rows_of(predictions, "request_id", "prediction") == [(1, 0), (2, 1)]
+
+
+def test_only_a_feature_that_tells_the_classes_apart_is_important(spark):
+    rows = [(key, key % 2, [5.0, float(key % 2)], "test" if key < 40 else "train") for key in range(100)]
+    split = spark.createDataFrame(rows, "id long, label int, features array<double>, role string")
+    found = permutation_importance(split, Config(k=3), Protocol(features=("constant", "telling")))
+    telling, constant = found.orderBy("rank").collect()
+    assert (telling.feature, telling.accuracy_pct) == ("telling", 100 - 2.5 * telling.n_changed)
+    assert telling.f1_drop > 25 and (constant.n_changed, constant.f1_drop) == (0, 0)
 
 
 def test_a_study_of_one_file_finds_its_features_and_separates_its_classes(store, tmp_path, capsys):

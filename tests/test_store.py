@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from nearlab.sources.digests import table_digest
 from nearlab.sources.scratch import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from nearlab.sources.store import Store
 from nearlab.streaming.tables import UpsertTable
@@ -29,6 +30,14 @@ def test_only_finished_stages_are_reused(spark, store):
     assert Store(spark, store.folder).stage("numbers", lambda: spark.range(3)).count() == 3
 
 
+def test_a_digest_follows_the_values_and_not_their_order(spark):
+    def digest(*rows: tuple) -> str:
+        return table_digest(spark.createDataFrame(rows, "`a.b` int, c int"))
+
+    assert digest((1, None), (2, 2)) == digest((2, 2), (1, None))
+    assert len({digest(), digest((1, None)), digest((None, 1)), digest((1, None), (1, None))}) == 4
+
+
 def test_upserts_survive_replays_and_snapshots(spark, store):
     table, expected = UpsertTable("latest", ("key",), snapshot_every=2), {}
     for batch, keys in [(0, [1, 2, None]), (1, [2, 3]), (2, [None]), (2, [None]), (3, [1])]:
