@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,10 +61,15 @@ def stream_knn_scoring(spark: SparkSession, data_dir: str, out_folder: str | Non
     return scoring.ANSWERS.read(store)
 
 
-def stream_attach_labels(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
-    """Every scan request paired with each diagnosis reported for its patient within two weeks."""
+def stream_attach_labels(
+    spark: SparkSession, data_dir: str, out_folder: str | None = None, busy_ids: Sequence[int] = ()
+) -> DataFrame:
+    """Every scan request paired with each diagnosis reported for its patient within two weeks.
+
+    `busy_ids` names patients whose rows must be spread over many tasks although the tables do not show that yet.
+    """
     store, tables = Store.at(spark, out_folder), ("scan_requests", "pathology_reports")
-    busy = labels.busy_patients(*(read_table(spark, data_dir, table) for table in tables))
+    busy = labels.busy_patients(*(read_table(spark, data_dir, table) for table in tables), busy_ids)
     requests, reports = (stream_table(spark, data_dir, table) for table in tables)
     labels.pair_with_reports(requests, reports, busy, store).awaitTermination()
     return labels.PAIRS.read(store)

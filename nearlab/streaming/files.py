@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from nearlab.plans.ingest import text_records, typed_records
 from nearlab.protocol import FEATURES
 from nearlab.session import unless_set
 from nearlab.sources.csv_files import CsvFiles, read_lines
-from nearlab.sources.scratch import task_slots
+from nearlab.sources.scratch import cached, task_slots
 from nearlab.sources.store import Store
 from nearlab.sources.tables import file_stream
 from nearlab.streaming.runner import start
@@ -35,7 +36,10 @@ def ingest_arriving_files(
     outcome = F.col("outcome")
 
     def write_batch(lines: DataFrame, batch: int) -> None:
-        files = CsvFiles(lines)
+        with ExitStack() as caches:
+            write_files(CsvFiles(lines, keep=lambda df: caches.enter_context(cached(df))), batch)
+
+    def write_files(files: CsvFiles, batch: int) -> None:
         typed = TYPED.write(store, typed_records(text_records(files, features), features), batch)
         malformed = MALFORMED.write(store, files.malformed(), batch)
         ledger = (

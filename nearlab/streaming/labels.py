@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -15,25 +17,31 @@ from nearlab.sources.store import Store
 from nearlab.streaming.runner import start
 from nearlab.streaming.tables import AppendTable, UpsertTable
 
-PAIRS = AppendTable("pairs")
+PAIRS = AppendTable("pairs", "request_id bigint, report_id bigint, id bigint, label int, wait_seconds bigint")
 CURRENT_LABELS = UpsertTable("labels", ("id",))
 
 _SALTS_PER_TASK = 2
 
 
-def busy_patients(requests: DataFrame, reports: DataFrame) -> DataFrame:
+def busy_patients(requests: DataFrame, reports: DataFrame, expected: Sequence[int] = ()) -> DataFrame:
     """From past requests and reports: the ids too frequent for one task, with their `request_salts` and `report_salts`.
 
     There are at most `_SALTS_PER_TASK` such ids per shuffle partition and side, so the result is safe to broadcast.
+    The ids that are `expected` to be busy, such as a control slide's, get enough salts to reach every task even if
+    nothing has arrived yet.
     """
-    salts_in_all = _SALTS_PER_TASK * int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = requests.sparkSession
+    salts_in_all = _SALTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def busy(rows: DataFrame, salts: str) -> DataFrame:
         share = F.col("count") / rows.select(F.count("*")).scalar()
         per_id = rows.groupBy("id").count().select("id", F.ceil(share * salts_in_all).cast("int").alias(salts))
         return per_id.where(F.col("id").isNotNull() & (F.col(salts) > 1))
 
-    return busy(requests, "request_salts").join(busy(reports, "report_salts"), "id", "full")
+    seen = busy(requests, "request_salts").join(busy(reports, "report_salts"), "id", "full")
+    per_side = math.ceil(math.sqrt(salts_in_all))
+    named = spark.createDataFrame([(patient, per_side, per_side) for patient in set(expected)], seen.schema)
+    return seen.where(~F.col("id").isin(*expected)).union(named) if expected else seen
 
 
 def pair_with_reports(

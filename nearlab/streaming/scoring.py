@@ -10,7 +10,7 @@ from nearlab.functions.vectors import all_finite
 from nearlab.operators.classify import Classifier
 from nearlab.operators.features import vector_fault
 from nearlab.operators.outliers import Fences
-from nearlab.sources.scratch import checkpoint
+from nearlab.sources.scratch import cached
 from nearlab.sources.store import Store
 from nearlab.streaming.runner import start
 from nearlab.streaming.tables import AppendTable
@@ -30,10 +30,10 @@ def screen_requests(requests: DataFrame, fences: Fences, store: Store, every: st
     reason = F.coalesce(vector_fault(F.col("features"), width), F.when(F.size("failures") > 0, "outside_fences"))
 
     def write_batch(new: DataFrame, batch: int) -> None:
-        screened = fences.screen(new, F.col("features"))
-        screened = checkpoint(screened.withColumns({"failures": failures, "reason": reason}))
-        PASSED.write(store, screened.where(F.col("reason").isNull()).drop("failures", "reason"), batch)
-        QUARANTINE.write(store, screened.where(F.col("reason").isNotNull()), batch)
+        judged = fences.screen(new, F.col("features")).withColumns({"failures": failures, "reason": reason})
+        with cached(judged):
+            PASSED.write(store, judged.where(F.col("reason").isNull()).drop("failures", "reason"), batch)
+            QUARANTINE.write(store, judged.where(F.col("reason").isNotNull()), batch)
 
     return start(requests.dropDuplicates(["request_id"]), store, write_batch, "append", every)
 
@@ -42,13 +42,13 @@ def classify_requests(
     requests: DataFrame, classifier: Classifier, width: int, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Append to `ANSWERS` each request's `prediction`, or the `status` "rejected" if it lacks `width` finite values."""
+    status = F.when(F.col("prediction").isNull(), "rejected").otherwise("scored").alias("status")
 
     def write_batch(new: DataFrame, batch: int) -> None:
-        new = checkpoint(new)
-        predictions = classifier.predict(new.where(all_finite(F.col("features"), width)))
-        status = F.when(F.col("prediction").isNull(), "rejected").otherwise("scored")
-        answers = new.join(predictions, "request_id", "left").select("request_id", status.alias("status"), "prediction")
-        ANSWERS.write(store, answers, batch)
+        with cached(new):
+            predictions = classifier.predict(new.where(all_finite(F.col("features"), width)))
+            answers = new.join(predictions, "request_id", "left").select("request_id", status, "prediction")
+            ANSWERS.write(store, answers, batch)
 
     distinct = requests.select("request_id", "features").dropDuplicates(["request_id"])
     return start(distinct, store, write_batch, "append", every)

@@ -13,8 +13,9 @@ from nearlab import cli
 from nearlab.operators.classify import Classifier
 from nearlab.operators.outliers import Fences
 from nearlab.protocol import FEATURES
-from nearlab.queries import streams_sql
+from nearlab.queries import streams, streams_sql
 from nearlab.queries.inputs import labelled_specimens
+from nearlab.sources.scratch import shared_folder
 from nearlab.sources.tables import read_table, stream_table
 from nearlab.streaming import files, labels, monitors, scoring, searches
 from tests.compare import assert_same_table, rows_of, run_sql
@@ -44,8 +45,10 @@ def deliver(spark, odd_dir, landing):
 
 
 def run_with_stops(store, start_job) -> None:
+    checkpoints = set(Path(shared_folder(store.spark)).glob("*/rdd-*"))
     for instalment in range(INSTALMENTS):
         start_job(instalment).awaitTermination()
+        assert set(Path(shared_folder(store.spark)).glob("*/rdd-*")) <= checkpoints, "a batch left a checkpoint behind"
         if instalment == 0:
             for record in Path(store.path("progress/commits")).iterdir():
                 record.unlink()
@@ -135,6 +138,19 @@ def test_pairs_form_whichever_side_comes_first(spark, odd_dir, store, deliver, l
     assert_same_table(labels.PAIRS.read(store).toArrow(), run_sql(streams_sql.STREAM_ATTACH_LABELS, odd_dir))
 
 
+def test_a_named_busy_patient_is_spread_although_the_stream_starts_empty(spark, store, landing):
+    for table in ("scan_requests", "pathology_reports"):
+        (landing / f"{table}.parquet").mkdir()
+    assert streams.stream_attach_labels(spark, str(landing), store.folder, busy_ids=[7]).isEmpty()
+
+    for table, key, time in [("scan_requests", "request", "requested"), ("pathology_reports", "report", "reported")]:
+        columns = [f"id AS {key}_id", "7L AS id", "'M' AS diagnosis", f"timestamp_ntz '2025-03-01' AS {time}_at"]
+        spark.range(40).selectExpr(*columns).write.mode("append").parquet(f"{landing}/{table}.parquet")
+    pairs = streams.stream_attach_labels(spark, str(landing), store.folder)
+    per_task = rows_of(pairs.groupBy(F.input_file_name()).count(), "count")
+    assert pairs.distinct().count() == pairs.count() == 1600 and max(per_task) < (800,)
+
+
 def test_a_late_older_report_overwrites_no_label(spark, odd_dir, store, deliver):
     specimens = read_table(spark, odd_dir, "specimens")
     run_with_stops(store, lambda part: labels.track_labels(specimens, deliver("pathology_reports", part), store))
