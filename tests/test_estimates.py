@@ -5,7 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from nearlab.protocol import FEATURES
+from nearlab.operators import quantiles
+from nearlab.operators.classify import Classifier
+from nearlab.protocol import FEATURES, RECALL, Config
 from nearlab.queries import (
     cleaning,
     files,
@@ -19,7 +21,9 @@ from nearlab.queries import (
     tuning,
     tuning_sql,
 )
-from tests.compare import run_sql
+from nearlab.queries.inputs import complete_requests, labelled_specimens
+from nearlab.sources.store import Store
+from tests.compare import rows_of, run_sql
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -28,6 +32,20 @@ def data_dir(request, search_limits) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def way(request, search_limits) -> None:
+    if request.param == "shuffled":
+        search_limits(broadcast_bytes=0)
+
+
+# On the sample tables a search must really skip cells. The odd tables have so few that a query needs them all.
+SEARCHES = pytest.mark.parametrize(
+    ("data_dir", "way", "must_skip"),
+    [("sample_dir", "broadcast", True), ("sample_dir", "shuffled", True), ("odd_dir", "broadcast", False)],
+    indirect=["data_dir", "way"],
+)
+
+
 def beside_exact(estimate, statement: str, data_dir: str, keys: list[str]):
     exact = run_sql(statement, data_dir).to_pandas()
     both = estimate.toPandas().merge(exact, "outer", keys, suffixes=("", "_exact"), validate="1:1", indicator=True)
@@ -79,29 +97,67 @@ def test_density_for_plotting(spark, data_dir):
     assert (both["density"] >= 0).all()
 
 
-def test_approximate_neighbours(spark, data_dir):
+@SEARCHES
+def test_approximate_neighbours(spark, data_dir, way, must_skip):
     estimate = neighbours.approx_knn_join(spark, data_dir)
     both = beside_exact(estimate, neighbours_sql.KNN_JOIN, data_dir, ["request_id", "rank"])
     radius = both.groupby("request_id")["distance_exact"].transform("max")
-    assert (both["distance"] <= radius * (1 + 1e-12)).mean() >= 0.9
+    hits = (both["distance"] <= radius * (1 + 1e-12)).mean()
+    assert hits >= 0.9 and (hits < 1 or not must_skip)
     assert not both.duplicated(["request_id", "neighbour_id"]).any()
 
 
-def test_approximate_predictions(spark, data_dir):
+@SEARCHES
+def test_approximate_predictions(spark, data_dir, way, must_skip):
     estimate = neighbours.approx_knn_predict(spark, data_dir)
     both = beside_exact(estimate, neighbours_sql.EXACT_MANHATTAN_MAJORITY, data_dir, ["request_id"])
     assert (both["prediction"] != both["prediction_exact"]).sum() <= math.ceil(0.02 * len(both))
 
+    train, queries = labelled_specimens(spark, data_dir), complete_requests(spark, data_dir)
+    rough, exact = (Classifier(train, Config(22, "distance", 1), recall=recall) for recall in (RECALL, 1))
+    assert rows_of(rough.predict(queries)) != rows_of(exact.predict(queries)) or not must_skip
+
 
-def test_approximate_leaderboard(spark, data_dir):
+@SEARCHES
+def test_approximate_leaderboard(spark, data_dir, way, must_skip):
     estimate = tuning.approx_cv_grid_search(spark, data_dir)
     both = beside_exact(estimate, tuning_sql.CV_GRID_SEARCH, data_dir, ["k", "weight", "p"])
     allowed = 0.01 + 5 / run_sql("FROM specimens", data_dir).num_rows
-    assert abs(both["mean_f1"] - both["mean_f1_exact"]).max() <= allowed
+    gap = abs(both["mean_f1"] - both["mean_f1_exact"]).max()
+    assert gap <= allowed and (gap > 1e-9 or not must_skip)
     assert both["mean_f1_exact"][both["rank"] == 1].item() >= both["mean_f1_exact"].max() - allowed
 
 
-def test_the_approximate_study_does_about_as_well_on_unseen_rows(spark, data_dir):
-    estimate = files.approx_diagnosis_study(spark, data_dir)
+@SEARCHES
+def test_the_approximate_study_does_about_as_well_on_unseen_rows(spark, data_dir, way, must_skip, tmp_path):
+    estimate, store = files.approx_diagnosis_study(spark, data_dir, str(tmp_path)), Store(spark, tmp_path)
     both = beside_exact(estimate, files_sql.DIAGNOSIS_STUDY, data_dir, ["method"]).dropna(subset="k")
     assert (both["accuracy_pct"] >= both["accuracy_pct_exact"] - 2).all()
+    allowed = 1 + 300 / store.load("holdout_kfold_bootstrap").first().n_test
+    assert abs(both["accuracy_pct"] - both["accuracy_pct_exact"]).max() <= allowed
+    assert abs(both["f1_pct"] - both["f1_pct_exact"]).max() <= 2 * allowed
+
+    boards = beside_exact(store.load("leaderboard_kfold"), files_sql.STUDY_LEADERBOARD, data_dir, ["k", "weight", "p"])
+    assert abs(boards["mean_f1"] - boards["mean_f1_exact"]).max() > 1e-9 or not must_skip
+
+
+@pytest.mark.parametrize("query", [neighbours.approx_knn_join, neighbours.approx_knn_predict])
+def test_approximate_answers_do_not_depend_on_batches_partitions_or_shipping(
+    spark, sample_dir, search_limits, configure, query
+):
+    answers = []
+    for batch_rows, partitions, broadcast_bytes in [(10_000, 2, 2**30), (16, 64, 2**30), (16, 3, 0)]:
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+        configure({"spark.sql.shuffle.partitions": partitions})
+        search_limits(probed_cell_rows=64, broadcast_bytes=broadcast_bytes, task_rows=7)
+        answers.append(rows_of(query(spark, sample_dir)))
+    assert answers[0] == answers[1] == answers[2]
+
+
+def test_estimated_fences_do_not_depend_on_the_file_layout(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(quantiles, "SAMPLE_VALUES", 30_000)
+    monkeypatch.setattr(cleaning, "RANK_ERROR", 0.02)
+    intake = spark.read.parquet(f"{sample_dir}/intake_rows.parquet")
+    intake.repartition(11).write.parquet(f"{tmp_path}/intake_rows.parquet")
+    one, other = (rows_of(cleaning.approx_outlier_removal(spark, str(folder))) for folder in (sample_dir, tmp_path))
+    assert one == other
