@@ -36,6 +36,7 @@ BROADCAST_IDS = 2_000_000
 _SHINGLES_PER_PLACE = 1024
 # A bucket is hot if it holds this many documents of a sample that takes one in so many.
 _HOT_IN_SAMPLE, _SAMPLE_STEP = 16, 64
+_SHINGLE = np.dtype("<i8")
 _TILE = ("centre", "low", "high")
 
 
@@ -145,8 +146,9 @@ def _loners(crowd: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     own = sets.join(crowd.select("doc_id").distinct(), "doc_id", "left_semi")
     holders = own.mapInArrow(_holders, "shingle bigint, first bigint, last bigint").groupBy("shingle")
     private = holders.agg(F.min("first").alias("doc_id"), F.max("last").alias("last")).where("doc_id = last")
-    versions = crowd.select("doc_id", "n_shingles", "signature").distinct()
-    sizes = versions.groupBy("doc_id").agg(F.sum("n_shingles").alias("all"), F.min("n_shingles").alias("fewest"))
+    # The sum and the minimum differ only for an id with several texts, where they keep the bound safe.
+    size = F.octet_length("shingles") / _SHINGLE.itemsize
+    sizes = own.groupBy("doc_id").agg(F.sum(size).alias("all"), F.min(size).alias("fewest"))
     too_few = 100 * (F.col("all") - F.col("count")) < minhash.similarity_pct * F.col("fewest")
     return private.groupBy("doc_id").count().join(sizes, "doc_id").where(too_few).select("doc_id")
 
@@ -209,8 +211,7 @@ def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _unpack_sets(stored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of stored sets end to end, and the size of each set."""
     data, bounds = flat_bytes(stored)
-    shingles = data.view(np.int64)
-    return shingles, np.diff(bounds) // shingles.itemsize
+    return data.view(_SHINGLE), np.diff(bounds) // _SHINGLE.itemsize
 
 
 def _open_distances(tile: pa.Table, minhash: MinHash) -> np.ndarray:
