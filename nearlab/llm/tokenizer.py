@@ -13,11 +13,12 @@ import string
 import struct
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice, product
+from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -25,8 +26,9 @@ from nearlab.llm.tasks import PerWorker, binary_slices, flat_bytes
 
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_SEGMENTS = 600_000
-_REMEMBERED_CHARS = 32
+# A worker remembers the ids of this many segments of up to this length, in this many chunks, at most.
+_REMEMBERED_SEGMENTS, _REMEMBERED_BYTES, _REMEMBERED_CHUNKS = 800_000, 32, 100
+_KNOWN = pa.schema({"segment": pa.string(), "ids": pa.large_binary()})
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
 _TRIAL_PIECES = ("The", "it's", "éÄß", "42", " ", "  ", "\n", "\n\n", "\t", "\xa0", ".", "!?", "#", "語")
 
@@ -82,13 +84,13 @@ class Encoder:
         spelling = _spelling(self._tokenizer)
         self._spelling = str.maketrans(spelling)
         self._plain_word = re.compile(f" [{''.join(spelling).strip()}]+" if spelling else "(?!)")
-        self._known: dict[str, bytes] = {}
+        self._known = _KNOWN.empty_table()
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         trials = ["".join(three) for three in product(_TRIAL_PIECES, repeat=3)] + [f"a {one} b{one}." for one in added]
         self.cuts_texts = True
         self.cuts_texts = self.encode(pa.array(trials)).ids.tobytes() == b"".join(map(self._encode_text, trials))
-        self._known.clear()
+        self._known = _KNOWN.empty_table()
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode a batch. A null text counts as empty."""
@@ -98,26 +100,33 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         segments = binary_slices(data, cuts).view(pa.string())
         coded = segments.dictionary_encode()
-        distinct = pa.array(self._ids_of(coded.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        ids, byte_bounds = flat_bytes(distinct.take(coded.indices))
+        ids, byte_bounds = flat_bytes(self._ids_of(coded.dictionary).take(coded.indices))
         return Encoded(segments, ids.view(TOKEN_ID), cuts.searchsorted(text_starts), byte_bounds // TOKEN_ID.itemsize)
 
-    def _ids_of(self, segments: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_SEGMENTS:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_SEGMENTS // 2))
-        known = list(map(self._known.get, segments))
-        return [self._encode_segment(segment) if ids is None else ids for segment, ids in zip(segments, known)]
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of distinct segments, of which only those that are not remembered get encoded."""
+        places = pc.index_in(self._known["segment"], distinct)
+        remembered, recalled = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        missing = np.delete(np.arange(len(distinct)), remembered)
+        segments = distinct.take(missing)
+        new = pa.table([segments, list(map(self._encode_segment, segments.to_numpy(False)))], _KNOWN)
+        self._remember(new.filter(pc.less_equal(pc.binary_length(segments), _REMEMBERED_BYTES)))
+        ids = pa.chunked_array([*recalled.chunks, *new["ids"].chunks], recalled.type).combine_chunks()
+        return ids.take(np.argsort(np.concatenate([remembered, missing])))
+
+    def _remember(self, new: pa.Table) -> None:
+        self._known = pa.concat_tables([self._known, new])
+        if self._known.num_rows > _REMEMBERED_SEGMENTS:
+            # Frequent words turn up early, so the older ones are those worth keeping.
+            self._known = self._known[: _REMEMBERED_SEGMENTS * 3 // 4]
+        if self._known["ids"].num_chunks > _REMEMBERED_CHUNKS:
+            self._known = self._known.combine_chunks()
 
     def _encode_segment(self, segment: str) -> bytes:
         # A plain word is one pre-token, and goes straight to the model at a third of the cost.
         if self.cuts_texts and self._plain_word.fullmatch(segment):
-            ids = _pack([token.id for token in self._model.tokenize(segment.translate(self._spelling))])
-        else:
-            ids = self._encode_text(segment)
-        if len(segment) <= _REMEMBERED_CHARS:
-            self._known[segment] = ids
-        return ids
+            return _pack([token.id for token in self._model.tokenize(segment.translate(self._spelling))])
+        return self._encode_text(segment)
 
     def _encode_text(self, text: str) -> bytes:
         return _pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
