@@ -13,19 +13,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from nearlab.llm.tasks import binary_slices, bounds_of, ids_and_texts, in_portions
 from nearlab.llm.tokenizer import shared_encoder
+from nearlab.operators.joins import never_broadcast
 from nearlab.sources.scratch import checkpoint
 
 SEQUENCE_TOKENS = 2048
 POOL_PIECES = 16_384
 
 _SEQUENCE_BITS = 32
+_PLACES = "serial bigint, length bigint, sequence_id bigint, offset bigint, is_full boolean"
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -62,23 +62,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces:
 
     The pieces are dealt evenly into pools of about `pool_pieces`, so that each has the corpus's mix of lengths and one
     task packs it. Which pieces share a pool follows their place in the input, so even a flood of equal rows is spread.
-    The sequences that are left with room are then pooled and packed once more.
+    The sequences that are left with room are then pooled and packed once more. Only lengths go through the pools.
 
-    All columns are carried along; `sequence_id` and `offset` replace any of those names. A length that is null or not
+    All columns are kept; `sequence_id` and `offset` replace any of those names. A length that is null or not
     from 1 to `capacity` is an error. No rows give no rows.
     """
-    stored = checkpoint(pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("serial")))
-    schema = StructType(list(stored.schema)).add("sequence_id", "long").add("offset", "long").add("is_full", "boolean")
 
     def in_pools(rows: DataFrame, key: str, work: Callable[[pa.Table, int], pa.Table]) -> DataFrame:
         pools = max(1, math.ceil(rows.count() / pool_pieces))
         dealt = rows.withColumn("pool", F.pmod(F.hash(key), F.lit(pools))).repartitionById(pools, "pool")
-        return dealt.groupBy("pool").applyInArrow(lambda pool: work(pool.sort_by("serial"), capacity), schema)
+        return dealt.groupBy("pool").applyInArrow(lambda pool: work(pool.sort_by("serial"), capacity), _PLACES)
 
-    packed = checkpoint(in_pools(stored, "serial", _pack_pool))
-    improved = packed.where("is_full").union(in_pools(packed.where("NOT is_full"), "sequence_id", _repack_pool))
+    stored = checkpoint(pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("serial")))
+    lengths = checkpoint(stored.select("serial", F.col("piece.length").cast("long").alias("length")))
+    packed = checkpoint(in_pools(lengths, "serial", _pack_pool))
+    places = packed.where("is_full").union(in_pools(packed.where("NOT is_full"), "sequence_id", _repack_pool))
     placed = F.col("piece").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return improved.select(placed.alias("piece")).select("piece.*")
+    return never_broadcast(stored).join(places, "serial").select(placed.alias("piece")).select("piece.*")
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
@@ -95,23 +95,22 @@ def join_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
-    bins, offsets = minimum_slack_places(_lengths(pool), capacity)
-    is_full = np.bincount(bins, _lengths(pool))[bins] == capacity
-    return _placed(pool, (pool["pool"][0].as_py() << _SEQUENCE_BITS) + bins, offsets, is_full)
+    bins, offsets = minimum_slack_places(pool["length"].to_pylist(), capacity)
+    is_full = np.bincount(bins, pool["length"])[bins] == capacity
+    first_id = pool["pool"][0].as_py() << _SEQUENCE_BITS
+    return _placed(pool, sequence_id=first_id + bins, offset=offsets, is_full=is_full)
 
 
 def _repack_pool(pool: pa.Table, capacity: int) -> pa.Table:
     """Pack whole sequences anew under their own ids, unless that takes more of them."""
-    ids, (bins, offsets) = np.unique(pool["sequence_id"]), minimum_slack_places(_lengths(pool), capacity)
-    return _placed(pool, ids[bins], offsets, pool["is_full"]) if bins.max() < len(ids) else pool.drop_columns("pool")
-
-
-def _lengths(pool: pa.Table) -> list[int]:
-    return pc.struct_field(pool["piece"], "length").to_pylist()
+    ids, (bins, offsets) = np.unique(pool["sequence_id"]), minimum_slack_places(pool["length"].to_pylist(), capacity)
+    if bins.max() >= len(ids):
+        return pool.drop_columns("pool")
+    return _placed(pool, sequence_id=ids[bins], offset=offsets, is_full=pool["is_full"])
 
 
-def _placed(pool: pa.Table, *places: np.ndarray | pa.ChunkedArray) -> pa.Table:
-    return pa.table([pool["piece"], pool["serial"], *places], ["piece", "serial", "sequence_id", "offset", "is_full"])
+def _placed(pool: pa.Table, **places: np.ndarray | pa.ChunkedArray) -> pa.Table:
+    return pa.table({"serial": pool["serial"], "length": pool["length"], **places})
 
 
 def minimum_slack_places(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -69,14 +69,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
-    return packing_plan(read_corpus_table(spark, data_dir, "documents"))
+    """The place of every piece of every document in sequences of 2048 tokens, with a checksum instead of its ids."""
+    return pack_pieces(training_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The packed pieces of `docs`, each with a checksum instead of its ids."""
-    pieces = cut_pieces(docs, vocabulary_path(DOCUMENT_VOCABULARY), PACKED_END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of `docs` in the standard vocabulary, each with the checksum `ids_crc32` of its ids."""
+    return cut_pieces(docs, vocabulary_path(DOCUMENT_VOCABULARY), PACKED_END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from nearlab.sources.store import Store
 from tests.compare import rows_of, values_of
-from tests.llm.corpus import ODD_TEXTS, checksum, documents, library_ids, prose
+from tests.llm.corpus import ODD_TEXTS, documents, library_ids, packed, prose
 from tests.llm.test_quality import junk
 
 # A made-up benchmark question and a made-up footer.
@@ -37,8 +37,8 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, data_dir
     final = clean | {0: texts[0]}
     expected = [(at, text, len(text)) for at, text in final.items()]
     assert rows_of(store.load("decontamination"), "doc_id", "text", "n_chars") == expected
-    first_pieces = [(at, checksum([*library_ids(text), 0][:2048])) for at, text in final.items()]
-    assert rows_of(pieces.where("piece = 0"), "doc_id", "ids_crc32") == first_pieces
+    first_pieces = [(at, packed([*library_ids(text), 0][:2048])) for at, text in final.items()]
+    assert rows_of(pieces.where("piece = 0"), "doc_id", "ids") == first_pieces
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
