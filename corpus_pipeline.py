@@ -3,18 +3,24 @@
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the last return the
 columns that they were given, extra ones included. An empty table stays empty at every stage; the operators' docstrings
 say how null ids, repeated rows and very long texts are treated.
+
+As a script: `spark-submit corpus_pipeline.py <folder of the tables> <output folder>`.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearlab.llm.decontamination import drop_contaminated
 from nearlab.llm.line_dedup import drop_repeated_lines
+from nearlab.llm.packing import pack_pieces
 from nearlab.llm.quality import drop_low_quality
-from nearlab.llm.queries import packing_plan, read_corpus_table
+from nearlab.llm.queries import read_corpus_table, training_pieces
 from nearlab.llm.text_dedup import drop_near_duplicates
+from nearlab.session import build_session
 from nearlab.sources.store import Store
 
 
@@ -40,8 +46,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence. A null text is just the end id."""
-    return packing_plan(docs)
+    """Return the token ids of every document, in pieces, each with its place in a training sequence.
+
+    `nearlab.llm.packing.join_sequences` makes whole sequences of these rows. A null text is just the end id.
+    """
+    return pack_pieces(training_pieces(docs))
 
 
 STAGES = [
@@ -63,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = store.save(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for each stage's table")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)
