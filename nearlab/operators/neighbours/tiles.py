@@ -8,15 +8,15 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nearlab.operators.joins import attach
 from nearlab.sources.scratch import settle, task_slots
 
-# Tiles differ in cost, so there are several per core to even that out.
-_TILES_PER_SLOT = 4
+# A key is large if this many like it would fill a task.
+_LARGE_KEYS_PER_TASK = 16
 # This keeps a task short enough to be repeated cheaply.
 _MOST_VISITORS = 2**20
 
@@ -34,18 +34,30 @@ def meet(
 ) -> DataFrame:
     """Call `visit` with all `hosts` of a key, which may be none, and a stream of some of its `visitors`.
 
-    Only the hosts are held in memory. A key with many visitors is salted by the hash of their column `spread`, just
-    enough to keep the cluster busy, because every salt costs a copy of its hosts. The hosts of a key without visitors
-    are not shuffled. `visitors` is scanned twice.
+    Only the hosts are held in memory. The visitors of the large keys are laid end to end, in the order of a hash of
+    their column `spread`, and cut into equal stretches, one per task. So the load is even, and each task costs at most
+    one more copy of a key's hosts. The hosts of a key without visitors are not shuffled. `visitors` is scanned twice.
     """
-    sizes = settle(visitors.groupBy(*on).agg(F.count("*").alias("_visitors")))
-    n_visitors, n_keys = sizes.agg(F.sum("_visitors"), F.count("*")).fillna(0).first()
-    tiles = _TILES_PER_SLOT * task_slots(visitors.sparkSession)
-    per_tile = min(max(n_visitors / tiles, least_visitors), _MOST_VISITORS)
-    salts = F.ceil(F.col("_visitors") / per_tile)
-    tile = F.xxhash64(*on, "_salt").alias("tile")
-    dealt = attach(visitors, sizes, on).withColumn("_salt", F.pmod(F.xxhash64(spread), salts))
-    copied = attach(hosts, sizes, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    size, start = F.col("_size"), F.col("_start")
+    sizes = settle(visitors.groupBy(*on).agg(F.count("*").alias("_size")))
+    n_visitors, n_keys = sizes.agg(F.sum(size), F.count("*")).fillna(0).first()
+    worthwhile = max(n_keys, n_visitors // least_visitors, 1)
+    tasks = max(min(worthwhile, task_slots(visitors.sparkSession)), math.ceil(n_visitors / _MOST_VISITORS))
+
+    is_large = size * (tasks * _LARGE_KEYS_PER_TASK) >= n_visitors
+    laid_out = sizes.where(is_large).withColumns(
+        {"_start": F.sum(size).over(Window.orderBy(*on)) - size, "_total": F.sum(size).over(Window.partitionBy())}
+    )
+    places = settle(laid_out.unionByName(sizes.where(~is_large), allowMissingColumns=True))
+
+    def task_at(offset: Column | int) -> Column:
+        on_the_line = F.floor((start + offset) / F.col("_total") * tasks)
+        return F.coalesce(on_the_line, F.pmod(F.xxhash64(*on), F.lit(tasks))).cast("int")
+
+    dealt = attach(visitors, places, on).withColumn("task", task_at(F.pmod(F.xxhash64(spread), size)))
+    wanted = attach(hosts, places, on).where(size.isNotNull())
+    copied = wanted.withColumn("task", F.explode(F.sequence(task_at(0), task_at(size - 1))))
+    tile = ("task", F.xxhash64(*on).alias("tile"))
 
     def visit_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_for = [], None
@@ -57,9 +69,9 @@ def meet(
                 yield from visit(pa.Table.from_batches(held) if number == held_for else pa.table({}), rows)
 
     return (
-        copied.select(tile, F.struct(*hosts.columns).alias("host"))
-        .unionByName(dealt.select(tile, F.struct(*visitors.columns).alias("visitor")), allowMissingColumns=True)
-        .repartition(max(min(n_keys, tiles), 2 * math.ceil(n_visitors / per_tile), 1), "tile")
+        copied.select(*tile, F.struct(*hosts.columns).alias("host"))
+        .unionByName(dealt.select(*tile, F.struct(*visitors.columns).alias("visitor")), allowMissingColumns=True)
+        .repartitionById(tasks, "task")
         .sortWithinPartitions("tile", F.col("host").isNull())
         .mapInArrow(visit_tiles, schema)
     )
