@@ -33,7 +33,8 @@ class EuclideanScreen(Screen):
     def __init__(self, vectors: np.ndarray) -> None:
         self.origin = vectors.mean(axis=0)
         centred = vectors - self.origin
-        self.unit = np.abs(centred).max() or 1.0
+        # With a smaller unit, scores would tell apart rows whose true squared distances underflow to a tie.
+        self.unit = max(np.abs(centred).max(), 1e-140)
         rows = np.nan_to_num(centred / self.unit)
         self.columns = np.vstack([-2 * rows.T, (rows * rows).sum(axis=1), np.ones(len(rows))]).astype(np.float32)
         self.relative_error = 3 * (vectors.shape[1] + 8) * float(np.finfo(np.float32).eps)
