@@ -28,6 +28,8 @@ THRESHOLD = 0.5
 _MAX_LABELLERS = 12
 _SHARD_DOCUMENTS, _SHARD_BYTES = 2000, 16 * 2**20
 _STEPS, _LEARNING_RATE, _MOMENTUM, _WEIGHT_DECAY = 150, 1.0, 0.95, 1e-5
+# Weights are added up as whole numbers of this unit, so that the order of adding cannot change them.
+_WEIGHT_UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -62,21 +64,23 @@ class QualityClassifier:
         ballots, counts, sizes = (column.to_numpy() for column in tally.columns)
         label_model = LabelModel.fit(ballots[:, None] // digits % 3 - 1, counts)
 
+        share = min(1.0, training_documents / max(counts.sum(), 1))
+        shards = max(1, math.ceil(share * max(counts.sum() / _SHARD_DOCUMENTS, sizes.sum() / _SHARD_BYTES)))
+
         def fit_shard(shard: pa.Table) -> pa.Table:
             own = shard["text"].combine_chunks().sort()
             batches = [TextBatch(own[portion]) for portion in portions(own)]
             targets = np.concatenate([label_model.posterior(_votes(batch, labellers)) for batch in batches])
             weights = _logistic_regression(batches, targets, n_buckets)
-            return pa.table({"shard": shard["shard"][:1], "weights": [weights.astype(np.float32).tobytes()]})
+            units = np.rint(weights / (shards * _WEIGHT_UNIT)).astype(np.int64)
+            return pa.table({"bucket": np.flatnonzero(units), "units": units[units != 0]})
 
-        share = min(1.0, training_documents / max(counts.sum(), 1))
-        shards = max(1, math.ceil(share * max(counts.sum() / _SHARD_DOCUMENTS, sizes.sum() / _SHARD_BYTES)))
         sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(2**52)) < share * 2**52).distinct()
         dealt = sample.withColumn("shard", F.pmod(F.hash("text"), F.lit(shards))).repartitionById(shards, "shard")
-        fitted = sorted(dealt.groupBy("shard").applyInArrow(fit_shard, "shard int, weights binary").collect())
         # Each task fits its own shard of the sample, and the scorer is their mean.
-        total = sum((np.frombuffer(row.weights, np.float32) for row in fitted), np.zeros(n_buckets + 1))
-        return cls(label_model, total / max(len(fitted), 1))
+        fitted = dealt.groupBy("shard").applyInArrow(fit_shard, "bucket bigint, units bigint")
+        buckets, units = (column.to_numpy() for column in fitted.groupBy("bucket").sum("units").toArrow().columns)
+        return cls(label_model, np.bincount(buckets, units * _WEIGHT_UNIT, n_buckets + 1))
 
     def score(self) -> Column:
         """The chance that the column `text` is good, from the whole text. A null or blank text scores 0."""
