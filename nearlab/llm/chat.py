@@ -33,9 +33,9 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_messages:
     than `part_messages` goes on in parts 1, 2, ..., so that no task gathers a long one; in order they make the whole.
 
     Rows that are equal count once. Messages without a turn come last, and those with the same turn are ordered by
-    speaker and text. A null or empty speaker is `unknown`, a null text is empty, and long texts stay whole. Markers
-    inside texts and names are broken by a space, so nobody can forge a message. Rows without a `conv_id`,
-    conversations with only system messages, and an empty table give no rows.
+    speaker and the MD5 of their text. A null or empty speaker is `unknown`, a null text is empty, and long texts stay
+    whole. Markers inside texts and names are broken by a space, so nobody can forge a message. Rows without a
+    `conv_id`, conversations with only system messages, and an empty table give no rows.
     """
     messages = turns.where("conv_id IS NOT NULL").select(
         "conv_id",
@@ -43,7 +43,7 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_messages:
         F.coalesce(F.nullif(F.col(speaker).cast("string"), F.lit("")), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    ordered = dense_row_index(messages.distinct(), ["conv_id", F.asc_nulls_last("turn"), "speaker", "text"])
+    ordered = dense_row_index(messages.distinct(), ["conv_id", F.asc_nulls_last("turn"), "speaker", F.md5("text")])
     entries = ordered.groupBy("conv_id", F.col("speaker").alias("perspective")).agg(F.min("row_index").alias("entry"))
     opening = F.min("entry").over(Window.partitionBy("conv_id")).alias("opening")
     views = entries.select("conv_id", "perspective", opening).where(F.col("perspective") != SYSTEM)

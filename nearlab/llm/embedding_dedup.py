@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearlab.llm.components import LINKS, connected_components, smallest_reachable, with_component
+from nearlab.llm.components import LINKS, connected_components, smallest_reachable
 from nearlab.llm.tiles import tiles_of_open_pairs
 from nearlab.operators.joins import never_broadcast, salted_lookup
 from nearlab.operators.ordering import dense_row_index

@@ -1,5 +1,6 @@
 """All conversations here are made up."""
 
+import hashlib
 from collections import defaultdict
 
 from tokenizers import Tokenizer
@@ -61,7 +62,8 @@ def test_ids_decode_to_the_text_and_the_mask_to_what_the_assistant_says(spark):
 
 def test_a_huge_conversation_goes_on_in_bounded_parts_even_if_its_turns_tie(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = sorted((5, min(at, 1000), f"p{at % 3}", f"message {at}") for at in range(2000))
+    rows = [(5, min(at, 1000), f"p{at % 3}", f"message {at}") for at in range(2000)]
+    rows.sort(key=lambda row: (*row[:3], hashlib.md5(row[3].encode()).digest()))
     dialogues = rotate_perspectives(turns(spark, [*MEETING, *rows[::-1]]), part_messages=64).where("conv_id = 5")
     whole = defaultdict(str)
     for perspective, _, n_messages, text in rows_of(dialogues, "perspective", "part", "n_messages", "text"):
