@@ -10,6 +10,7 @@ As a script: `spark-submit corpus_pipeline.py <folder of the tables> <output fol
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from nearlab.llm.quality import drop_low_quality
 from nearlab.llm.queries import read_corpus_table, training_pieces
 from nearlab.llm.text_dedup import drop_near_duplicates
 from nearlab.session import build_session
+from nearlab.sources.digests import folder_digest
 from nearlab.sources.store import Store
 
 
@@ -66,11 +68,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the folder's `documents` table, and return the last one's rows.
 
     Each stage's result is saved as a Parquet table under its name, in `output` or a new shared folder, and the next
-    stage reads that table.
+    stage reads that table. Given the same `output` and tables again, a stopped run skips the stages it has finished.
     """
     store, docs = Store.at(spark, output), read_corpus_table(spark, sf_dir, "documents")
+    store.reserve(tables=[folder_digest(spark, f"{sf_dir}/{table}.parquet") for table in ("documents", "benchmark")])
     for name, stage in STAGES:
-        docs = store.save(name, stage(spark, docs, sf_dir))
+        docs = store.stage(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
