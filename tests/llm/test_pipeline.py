@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ def data_dir(spark, tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, data_dir):
+def test_each_stage_removes_its_own_cases_the_rest_is_packed_and_a_stopped_run_resumes(spark, data_dir):
     clean = {at: prose(at, 40 + 20 * at) for at in range(60)}
     texts = {
         **{at: f"{text}\n{FOOTER}" for at, text in clean.items()},
@@ -40,6 +42,13 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, data_dir
     first_pieces = [(at, packed([*library_ids(text), 0][:2048])) for at, text in final.items()]
     assert rows_of(pieces.where("piece = 0"), "doc_id", "ids") == first_pieces
 
+    Path(store.path("packing/v000001/_SUCCESS")).unlink()
+    assert corpus_pipeline.run(spark, data_dir, store.folder).count() == pieces.count()
+    assert [version.parent.name for version in Path(store.folder).glob("*/v000002")] == ["packing"]
+    docs.write.mode("append").parquet(f"{data_dir}/documents.parquet")
+    with pytest.raises(ValueError, match="other tables"):
+        corpus_pipeline.run(spark, data_dir, store.folder)
+
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, data_dir, stage):
