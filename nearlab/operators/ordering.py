@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +14,8 @@ from nearlab.sources.scratch import checkpoint
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
 
+Thinning = Callable[[DataFrame], DataFrame]
+
 
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     """The first `n` rows in ascending order of `order_by`, with their `position` from 0.
@@ -31,26 +33,30 @@ def preview(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     )
 
 
-def sorted_slices(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+def sorted_slices(df: DataFrame, order_by: Sequence[Column | str], thin: Thinning | None = None) -> DataFrame:
     """Sort `df` into evenly sized ranges, and give each row its range's number `_slice` and its `_offset` in there.
 
     The order must be total, which also lets Spark cut through a hot value. Range boundaries come from a sample, so the
-    result is checkpointed: every later reader, and every retried task, then sees the same ones.
+    result is checkpointed: every later reader, and every retried task, then sees the same ones. Before that, `thin`
+    may leave out rows of the sorted partitions; it must pass on the columns that it does not know.
     """
     ordered = df.orderBy(*order_by).withColumn("_serial", F.monotonically_increasing_id())
     serial = F.col("_serial")
     return (
-        checkpoint(ordered)
+        checkpoint(thin(ordered) if thin else ordered)
         .withColumns({"_slice": F.shiftright(serial, _ROW_BITS), "_offset": serial.bitwiseAND(2**_ROW_BITS - 1)})
         .drop("_serial")
     )
 
 
-def dense_row_index(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Add `row_index`, which numbers the rows from 0 without gaps in the total order `order_by`."""
-    rows = sorted_slices(df, order_by)
+def dense_row_index(df: DataFrame, order_by: Sequence[Column | str], thin: Thinning | None = None) -> DataFrame:
+    """Add `row_index`, which numbers the rows from 0 without gaps in the total order `order_by`.
+
+    Rows that `thin` leaves out are counted but neither stored nor returned. It must keep the last of each partition.
+    """
+    rows = sorted_slices(df, order_by, thin)
     # One count per partition is all that is gathered and broadcast.
-    sizes = rows.groupBy("_slice").count().toArrow().sort_by("_slice")
+    sizes = rows.groupBy("_slice").agg((F.max("_offset") + 1).alias("count")).toArrow().sort_by("_slice")
     before = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
     starts = df.sparkSession.createDataFrame(pa.table({"_slice": sizes["_slice"], "_start": before}))
     return (

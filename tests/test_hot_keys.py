@@ -35,6 +35,15 @@ def test_row_index_runs_through_a_hot_value(rows):
     assert largest_share(sorted_slices(rows, order), F.col("_slice")) < 0.2
 
 
+def test_rows_that_are_thinned_out_still_count_in_the_row_index(rows):
+    def ends_of(batches):
+        return (batch.take([0, batch.num_rows - 1]) for batch in batches)
+
+    thinned = dense_row_index(rows, [F.desc("id")], lambda ordered: ordered.mapInArrow(ends_of, ordered.schema))
+    found = rows_of(thinned, "row_index", "id")
+    assert 2 < len(found) < 50 and all(index + number == N - 1 for index, number in found)
+
+
 def test_copies_are_numbered_across_tasks(rows):
     seen, expected = {}, []
     for number in range(N):
