@@ -51,13 +51,13 @@ class MinHash:
     @cached_property
     def screen(self) -> int:
         """The distance beyond which two texts are too unlikely to be similar for their sets to be compared."""
-        within = _chances_of_at_most(self.length, 1 - self.similarity_pct / 100)
+        within = chances_of_at_most(self.length, 1 - self.similarity_pct / 100)
         return max(self.radius, sum(chance < 1 - self.screen_miss_chance for chance in within))
 
     def miss_chance(self, similarity: float) -> float:
         """A bound on the chance that two sets of this Jaccard similarity share no key or fail the screen."""
-        chunk_agrees = _chances_of_at_most(self.chunk_size, 1 - similarity)[self.chunk_errors]
-        return (1 - chunk_agrees) ** self.chunks + 1 - _chances_of_at_most(self.length, 1 - similarity)[self.screen]
+        chunk_agrees = chances_of_at_most(self.chunk_size, 1 - similarity)[self.chunk_errors]
+        return (1 - chunk_agrees) ** self.chunks + 1 - chances_of_at_most(self.length, 1 - similarity)[self.screen]
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """The signature of a set of 64-bit hashes."""
@@ -92,6 +92,6 @@ def hamming_distances(signatures: np.ndarray) -> np.ndarray:
     return np.concatenate([(block[:, :, None] != symbols[:, None, :]).sum(0, np.uint16) for block in blocks])
 
 
-def _chances_of_at_most(trials: int, chance: float) -> list[float]:
+def chances_of_at_most(trials: int, chance: float) -> list[float]:
     """The binomial distribution function for 0 to `trials` events."""
     return list(accumulate(math.comb(trials, n) * chance**n * (1 - chance) ** (trials - n) for n in range(trials + 1)))

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearlab.llm.components import LINKS, connected_components, with_component
+from nearlab.llm.lookups import lookup_side
 from nearlab.llm.minhash import MinHash, hamming_distances
 from nearlab.llm.tasks import bounds_of, flat_bytes, ids_and_texts, in_portions
 from nearlab.llm.tiles import tiles_of_open_pairs
@@ -30,7 +31,6 @@ from nearlab.operators.joins import attach, never_broadcast, salted_lookup
 from nearlab.sources.scratch import SUMMARY_ROWS, checkpoint, settle
 
 TILE_DOCUMENTS = 1024
-BROADCAST_IDS = 2_000_000
 
 # A document counts as several in a tile if it has several times this many shingles.
 _SHINGLES_PER_PLACE = 1024
@@ -83,9 +83,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Semi or anti join, which spares the texts a shuffle if the ids prove few enough to broadcast."""
-    ids = checkpoint(ids.distinct())
-    side = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids.hint("shuffle_hash")
-    return docs.join(side, "doc_id", how).select(docs["*"])
+    return docs.join(lookup_side(ids.distinct()), "doc_id", how).select(docs["*"])
 
 
 def _collapse_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
