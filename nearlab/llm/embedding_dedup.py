@@ -1,7 +1,8 @@
 """Near-duplicate vectors, by sorted projection passes.
 
 Each pass sorts all vectors by the signs of random projections, which brings near ones close together, and compares
-every vector with the next few. The links of all passes make the groups. A window sees only part of a large group, so
+every vector with the next few. Vectors are sorted as sketches of 24 bytes; only those with a close sketch in their
+window are fetched and verified. The links of all passes make the groups. A window sees only part of a large group, so
 the links of each vector are then counted exactly within its group.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearlab.functions.vectors import value_hash
 from nearlab.llm.components import LINKS, connected_components, smallest_reachable
+from nearlab.llm.lookups import lookup_side
+from nearlab.llm.minhash import chances_of_at_most
+from nearlab.llm.tasks import binary_slices, flat_bytes
 from nearlab.llm.tiles import tiles_of_open_pairs
 from nearlab.operators.joins import never_broadcast, salted_lookup
 from nearlab.operators.ordering import dense_row_index
 from nearlab.sources.scratch import checkpoint
 
 _CODE_BITS = 63
+_SKETCH_WORDS = 3
+_SKETCH_BITS = 64 * _SKETCH_WORDS
+# The chance that sketches hide a link, as a share of the chance that the passes overlook it.
+_SCREEN_SHARE = 1e-3
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -54,32 +63,44 @@ class ProjectionSearch:
         found = (1 - math.acos(self.cosine) / math.pi) ** signs
         return math.ceil(math.log(self.miss_chance) / math.log1p(-found))
 
+    @cached_property
+    def screen(self) -> int:
+        """The number of differing sketch bits beyond which two vectors are too unlikely to be near to be compared."""
+        within = chances_of_at_most(_SKETCH_BITS, math.acos(self.cosine) / math.pi)
+        return sum(chance < 1 - _SCREEN_SHARE * self.miss_chance for chance in within)
+
 
 def find_similar_vectors(embeddings: DataFrame, search: ProjectionSearch = ProjectionSearch()) -> DataFrame:
     """Group vectors (`vec_id`, `embedding`) that are linked by a high cosine, computed in double precision.
 
     Returns per id `vec_id`, `n_links` (other vectors linked directly), `component_id` (the smallest id reachable
-    through links) and `kept` (whether that is its own). No link is below the threshold.
+    through links) and `kept` (whether that is its own). No link is below the threshold. Equal vectors are known by a
+    128-bit hash and searched once.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, and vectors of
     different lengths not with each other. Rows that repeat an id count once, with their greatest usable vector. Rows
     without an id make one row, unlinked and kept. No rows give no rows.
     """
-    usable = F.when(F.col("vec_id").isNotNull() & _has_direction(F.col("embedding")), F.col("embedding"))
-    given = embeddings.select(F.col("vec_id").cast("long"), usable.alias("embedding"))
-    vectors = checkpoint(given.groupBy("vec_id").agg(F.max("embedding").alias("embedding")))
-    linkable = vectors.where("embedding IS NOT NULL")
-    distinct = checkpoint(linkable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-
-    components = connected_components(_window_links(distinct, search))
+    given = embeddings.select(F.col("vec_id").cast("long"), "embedding")
+    ids = checkpoint(given.groupBy("vec_id").count())
+    vectors = _usable_vectors(given, ids.where("count > 1").select("vec_id"))
+    fingerprint = F.struct(*value_hash("embedding"))
+    prints = checkpoint(vectors.select(F.col("id").alias("vec_id"), fingerprint.alias("fingerprint")))
+    originals = checkpoint(prints.groupBy("fingerprint").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    copy_ids = prints.select(F.col("vec_id").alias("id")).join(originals, "id", "left_anti")
+
+    suspects = _suspects(vectors.join(lookup_side(copy_ids), "id", "left_anti"), originals.count(), search)
+    wanted = checkpoint(vectors.join(lookup_side(suspects.select("id").distinct()), "id", "left_semi"))
+    components = connected_components(_window_links(suspects, wanted, search))
     members = components.select(F.explode(F.array("node", "component")).alias("id"), "component").distinct()
-    counts = _count_links(checkpoint(never_broadcast(distinct).join(members, "id")), search)
+    members = members.join(originals.select("id", "copies"), "id").join(never_broadcast(wanted), "id")
+    counts = _count_links(checkpoint(members), search)
 
-    linked = never_broadcast(distinct).join(counts, "id", "left").where("copies > 1 OR component IS NOT NULL")
-    found = salted_lookup(linkable, linked, ["embedding"], spread="vec_id", how="inner").drop("embedding")
+    linked = originals.join(counts, "id", "left").where("copies > 1 OR component IS NOT NULL")
+    found = salted_lookup(prints, linked, ["fingerprint"], spread="vec_id", how="inner").drop("fingerprint")
     component_id = F.coalesce("component", "id", "vec_id")
     return (
-        vectors.select("vec_id")
+        ids.select("vec_id")
         .join(found, "vec_id", "left")
         .select(
             "vec_id",
@@ -90,25 +111,41 @@ def find_similar_vectors(embeddings: DataFrame, search: ProjectionSearch = Proje
     )
 
 
+def _usable_vectors(given: DataFrame, repeated_ids: DataFrame) -> DataFrame:
+    """One `embedding` per `id`. Only the rows of repeated ids are grouped to choose it."""
+    usable = given.where(F.col("vec_id").isNotNull() & _has_direction(F.col("embedding")))
+    repeated = lookup_side(repeated_ids)
+    chosen = usable.join(repeated, "vec_id", "left_semi").groupBy("vec_id").agg(F.max("embedding"))
+    return usable.join(repeated, "vec_id", "left_anti").union(chosen).toDF("id", "embedding")
+
+
 def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
 
 
-def _window_links(distinct: DataFrame, search: ProjectionSearch) -> DataFrame:
+def _suspects(distinct: DataFrame, n_vectors: int, search: ProjectionSearch) -> DataFrame:
+    """The `id` of each vector that may have a near one in its window, per pass, with its `row_index` in all passes."""
+
+    def screen(ordered: DataFrame) -> DataFrame:
+        narrow = ordered.drop("size", "sweep", "code")
+        return narrow.mapInArrow(partial(_keep_suspects, search), narrow.schema).drop("sketch")
+
+    encode = partial(_sign_codes, search.seed, search.passes(n_vectors))
+    codes = distinct.mapInArrow(encode, "size int, sweep int, code bigint, id bigint, sketch binary")
+    return dense_row_index(codes, ["size", "sweep", "code", "id"], screen).select("id", "row_index")
+
+
+def _window_links(suspects: DataFrame, vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
     """Links that connect whatever is near and within one window in some pass.
 
-    Only ids and codes are sorted. Blocks are cut by position, so a crowd of vectors with one code is split like any
-    other stretch, and each block also gets the first window of the next.
+    Blocks are cut by position, so a crowd of vectors with one code is split like any other stretch, and each block
+    also gets the first window of the next.
     """
-    encode = partial(_sign_codes, search.seed, search.passes(distinct.count()))
-    codes = distinct.mapInArrow(encode, "size int, sweep int, code bigint, id bigint")
     position = F.col("row_index")
     block = F.floor(position / search.block_rows)
     blocks = F.when(position % search.block_rows < search.window, F.array(block - 1, block)).otherwise(F.array(block))
     return (
-        dense_row_index(codes, codes.columns)
-        .select("id", "row_index")
-        .join(never_broadcast(distinct), "id")
+        suspects.join(never_broadcast(vectors), "id")
         .select(F.explode(blocks).alias("block"), "row_index", "id", "embedding")
         .groupBy("block")
         .applyInArrow(lambda block: _links_in_block(block, search), LINKS)
@@ -167,11 +204,18 @@ def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return products
 
 
+def _sketches(matrix: np.ndarray, seed: int) -> np.ndarray:
+    """Per vector, the signs of projections that no pass uses, as a row of 64-bit words."""
+    planes = np.random.default_rng([seed, 0, 1]).standard_normal((matrix.shape[1], _SKETCH_BITS))
+    return np.packbits(matrix @ planes > 0, axis=1).view("<u8")
+
+
 def _sign_codes(seed: int, passes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per vector and pass, the signs of its projections as one number, which sorts as the signs do."""
+    """Per vector and pass, the signs of its projections as one number, which sorts as the signs do, and its sketch."""
     place_values = 1 << np.arange(_CODE_BITS)[::-1]
     for batch in batches:
         for rows, matrix in _by_size(batch["embedding"]):
+            sketches = binary_slices(_sketches(matrix, seed).ravel(), np.arange(len(rows) + 1) * _SKETCH_WORDS)
             for sweep in range(passes):
                 planes = np.random.default_rng([seed, sweep]).standard_normal((matrix.shape[1], _CODE_BITS))
                 yield pa.record_batch(
@@ -180,18 +224,51 @@ def _sign_codes(seed: int, passes: int, batches: Iterator[pa.RecordBatch]) -> It
                         "sweep": np.full(len(rows), sweep, np.int32),
                         "code": (matrix @ planes > 0) @ place_values,
                         "id": batch["id"].take(rows),
+                        "sketch": sketches,
                     }
                 )
 
 
+def _keep_suspects(search: ProjectionSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of a sorted partition, the rows with a close sketch in their window, and those whose window reaches beyond it."""
+    held, marks = [], np.ones(search.window, bool)
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        if (n_done := rows.num_rows - search.window) > 0:
+            is_suspect = _has_close_sketch(rows["sketch"], search)
+            is_suspect[: search.window] |= marks
+            yield rows[:n_done].filter(is_suspect[:n_done])
+            rows, marks = rows[n_done:], is_suspect[n_done:]
+        held = [rows]
+    yield from held
+
+
+def _has_close_sketch(sketches: pa.Array, search: ProjectionSearch) -> np.ndarray:
+    words = np.ascontiguousarray(flat_bytes(sketches)[0].view("<u8").reshape(-1, _SKETCH_WORDS).T)
+    found = np.zeros(len(sketches), bool)
+    for step in range(1, search.window + 1):
+        close = _are_close(words[:, step:], words[:, :-step], search)
+        found[step:] |= close
+        found[:-step] |= close
+    return found
+
+
+def _are_close(a: np.ndarray, b: np.ndarray, search: ProjectionSearch) -> np.ndarray:
+    """For sketches that stand in columns, whether each of `a` passes the screen with its counterpart in `b`."""
+    return np.bitwise_count(a ^ b).sum(axis=0, dtype=np.uint8) <= search.screen
+
+
 def _links_in_block(block: pa.Table, search: ProjectionSearch) -> pa.Table:
     block, window = block.sort_by("row_index"), search.window
     labels = np.arange(block.num_rows)
     for rows, matrix in _by_size(block["embedding"]):
+        positions, words = block["row_index"].to_numpy()[rows], _sketches(matrix, search.seed).T
         for start in range(0, len(rows), window):
-            a, b = np.nonzero(_cosines(matrix[start:][:window], matrix[start:][: 2 * window]) >= search.cosine)
-            in_window = (a < b) & (b <= a + window)
-            labels = smallest_reachable(rows[start + a[in_window]], rows[start + b[in_window]], labels)
+            near = _cosines(matrix[start:][:window], matrix[start:][: 2 * window]) >= search.cosine
+            a, b = start + np.array(np.nonzero(np.triu(near, 1)))
+            # The ends of a partition come unscreened. Screening every pair keeps the links independent of those ends.
+            linked = (positions[b] - positions[a] <= window) & _are_close(words.take(a, 1), words.take(b, 1), search)
+            labels = smallest_reachable(rows[a[linked]], rows[b[linked]], labels)
     ids = block["id"].to_numpy()
     return pa.table({"a": ids, "b": ids[labels]}).filter(ids != ids[labels])
 
