@@ -1,4 +1,8 @@
-"""Training examples from conversations of any number of parties, told once from each party's point of view."""
+"""Training examples from conversations of any number of parties, told once from each party's point of view.
+
+A conversation that fits one example is gathered by a single shuffle, and copied for its participants only after that.
+A longer one is first cut into parts by ranking the keys of its messages, without their texts.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +11,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
+from nearlab.llm.lookups import lookup_side
 from nearlab.llm.tasks import bounds_of, in_portions
 from nearlab.llm.tokenizer import shared_encoder
-from nearlab.operators.joins import salted_lookup
+from nearlab.operators.joins import never_broadcast, salted_lookup
 from nearlab.operators.ordering import dense_row_index
+from nearlab.sources.scratch import checkpoint
 
 # The markers of the ChatML format.
 MESSAGE_START, MESSAGE_END = "<|im_start|>", "<|im_end|>"
@@ -37,31 +43,30 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_messages:
     whole. Markers inside texts and names are broken by a space, so nobody can forge a message. Rows without a
     `conv_id`, conversations with only system messages, and an empty table give no rows.
     """
-    messages = turns.where("conv_id IS NOT NULL").select(
-        "conv_id",
-        "turn",
-        F.coalesce(F.nullif(F.col(speaker).cast("string"), F.lit("")), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-    ordered = dense_row_index(messages.distinct(), ["conv_id", F.asc_nulls_last("turn"), "speaker", F.md5("text")])
-    entries = ordered.groupBy("conv_id", F.col("speaker").alias("perspective")).agg(F.min("row_index").alias("entry"))
-    opening = F.min("entry").over(Window.partitionBy("conv_id")).alias("opening")
-    views = entries.select("conv_id", "perspective", opening).where(F.col("perspective") != SYSTEM)
+    name = F.coalesce(F.nullif(F.col(speaker).cast("string"), F.lit("")), F.lit(UNKNOWN_SPEAKER))
+    message = F.struct("turn", name.alias("speaker"), F.coalesce("text", F.lit("")).alias("text"))
+    messages = turns.where("conv_id IS NOT NULL").select("conv_id", message.alias("message"))
+
+    # Unlike ids, hashes have a known size. A short conversation that is taken for a long one comes out the same.
+    overlong = messages.groupBy("conv_id").count().where(F.col("count") > part_messages)
+    hashes = lookup_side(overlong.select(F.xxhash64("conv_id").alias("hash")))
+    is_long = F.xxhash64("conv_id") == F.col("hash")
+    whole = _views_of_wholes(messages.join(hashes, is_long, "left_anti"))
+    parted = _views_of_parts(messages.join(hashes, is_long, "left_semi"), part_messages)
 
-    part = F.floor((F.col("row_index") - F.col("opening")) / part_messages).alias("part")
     rendered = F.col("rendered")
     return (
-        salted_lookup(ordered, views, ["conv_id"], spread="row_index", how="inner")
-        .groupBy("conv_id", "perspective", part)
-        .agg(F.sort_array(F.collect_list(_render_message())).alias("rendered"))
-        .withColumns(
-            {
-                "n_messages": F.size(rendered),
-                "text": F.array_join(F.transform(rendered, lambda one: F.concat(one.head, one.body, F.lit("\n"))), ""),
-                "loss_spans": _loss_spans(rendered),
-            }
+        whole.unionByName(parted)
+        .where(F.col("perspective") != SYSTEM)
+        .withColumn("rendered", F.transform("messages", _render_message))
+        .select(
+            "conv_id",
+            "perspective",
+            "part",
+            F.size(rendered).alias("n_messages"),
+            F.concat_ws("", F.transform(rendered, lambda one: F.concat(one.head, one.body, F.lit("\n")))).alias("text"),
+            _loss_spans(rendered).alias("loss_spans"),
         )
-        .drop("rendered")
     )
 
 
@@ -88,14 +93,58 @@ def tokenize_dialogues(dialogues: DataFrame, tokenizer_file: str) -> DataFrame:
     return given.mapInArrow(encode, schema.add("loss_mask", ArrayType(BooleanType())))
 
 
-def _render_message() -> Column:
-    speaker = F.col("speaker")
+def _views_of_wholes(messages: DataFrame) -> DataFrame:
+    """Per conversation and speaker, all its `messages` in order, as part 0."""
+    gathered = messages.groupBy("conv_id").agg(_messages_in_order())
+    speakers = F.array_distinct(F.col("messages.speaker"))
+    return gathered.withColumn("part", F.lit(0).cast("long")).withColumn("perspective", F.explode(speakers))
+
+
+def _views_of_parts(messages: DataFrame, part_messages: int) -> DataFrame:
+    """Per part of a conversation and speaker anywhere in that conversation, the part's `messages` in order."""
+    message_key, part_key = ["conv_id", "place"], ["conv_id", "part"]
+    keyed = messages.withColumn("place", _place(F.col("message")))
+    ranks = dense_row_index(keyed.select(message_key).distinct(), message_key)
+    openings = ranks.groupBy("conv_id").agg(F.min("row_index").alias("opening"))
+    part = F.floor((F.col("row_index") - F.col("opening")) / part_messages).alias("part")
+    placed = checkpoint(salted_lookup(ranks, openings, ["conv_id"], spread="row_index").select(*message_key, part))
+
+    speakers = placed.select("conv_id", F.col("place.speaker").alias("perspective")).distinct()
+    views = salted_lookup(placed.select(part_key).distinct(), speakers, ["conv_id"], spread="part")
+    return (
+        keyed.dropDuplicates(message_key)
+        .join(never_broadcast(placed), message_key)
+        .groupBy(part_key)
+        .agg(_messages_in_order())
+        .join(never_broadcast(views), part_key)
+    )
+
+
+def _place(message: Column) -> Column:
+    """A short key that orders the messages of a conversation and tells them apart, even if their MD5 was forged."""
+    return F.struct(
+        message.turn.isNull().alias("is_late"),
+        message.turn.alias("turn"),
+        message.speaker.alias("speaker"),
+        F.md5(message.text).alias("digest"),
+        F.xxhash64(message.text).alias("second_digest"),
+    )
+
+
+def _messages_in_order() -> Column:
+    different = F.array_distinct(F.collect_list("message"))
+    placed = F.transform(different, lambda one: F.struct(_place(one).alias("place"), one.alias("message")))
+    return F.sort_array(placed)["message"].alias("messages")
+
+
+def _render_message(message: Column) -> Column:
+    speaker = message.speaker
     is_own = speaker == F.col("perspective")
     named_user = F.concat(F.lit("user name="), F.regexp_replace(_without_markers(speaker), r"\s+", "_"))
     role = F.when(is_own, "assistant").when(speaker == SYSTEM, SYSTEM).otherwise(named_user)
     head = F.concat(F.lit(MESSAGE_START), role, F.lit("\n"))
-    body = F.concat(_without_markers(F.col("text")), F.lit(MESSAGE_END))
-    return F.struct("row_index", head.alias("head"), body.alias("body"), is_own.alias("is_own"))
+    body = F.concat(_without_markers(message.text), F.lit(MESSAGE_END))
+    return F.struct(head.alias("head"), body.alias("body"), is_own.alias("is_own"))
 
 
 def _without_markers(text: Column) -> Column:

@@ -3,6 +3,7 @@
 import hashlib
 from collections import defaultdict
 
+import pytest
 from tokenizers import Tokenizer
 
 from nearlab.llm.chat import MESSAGE_END, MESSAGE_START, rotate_perspectives, tokenize_dialogues
@@ -87,5 +88,19 @@ def test_nulls_repeats_and_long_texts(spark):
     assert found == [(1, name, 0, 4, rendered(messages, name)) for name in ("a", "unknown")]
 
 
+@pytest.mark.parametrize("part_messages", [2, 5])
+def test_parts_make_the_same_text_as_the_whole_for_late_speakers_ties_and_floods_of_one_row(spark, part_messages):
+    ties = [(2, turn, "a", text) for turn in (None, -1) for text in ("x", "y", None)]
+    given = turns(spark, [*MEETING, *ties, *[(2, 9, "late", "again")] * 500])
+    whole = rotate_perspectives(given, part_messages=1000).collect()
+    texts, learnt = defaultdict(str), defaultdict(list)
+    for row in sorted(rotate_perspectives(given, part_messages=part_messages).collect()):
+        assert row.n_messages <= part_messages
+        texts[row[:2]] += row.text
+        learnt[row[:2]] += in_loss(row)
+    assert len(whole) == 5 and texts == {row[:2]: row.text for row in whole}
+    assert learnt == {row[:2]: in_loss(row) for row in whole}
+
+
 def test_no_turns_give_no_rows(spark):
     assert tokenize_dialogues(rotate_perspectives(turns(spark, [])), vocabulary_path(BYTE_VOCABULARY)).isEmpty()
