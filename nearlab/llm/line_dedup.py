@@ -2,6 +2,7 @@
 
 A first scan enters every line in a pair of Bloom filters. A second picks the lines that the filters have seen twice.
 Only those are shuffled, as SHA-256 digests, to confirm the repeat and to find the document that keeps the line.
+The numbers of the lost lines are then brought to the texts, which move only if those are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearlab.llm.bloom import FILTER_BYTES, may_repeat, twice_seen_filter
+from nearlab.llm.lookups import lookup_side
 from nearlab.llm.tasks import ids_and_texts, in_portions
-from nearlab.operators.joins import never_broadcast, salted_lookup
+from nearlab.operators.joins import salted_lookup
 from nearlab.sources.scratch import checkpoint
 
 MIN_KEY_CHARS = 10
@@ -33,7 +35,7 @@ def drop_repeated_lines(
     Lines end at \\n and are compared by their key: the line without ASCII white space at its ends, A-Z lower-cased.
     Keys of fewer than `min_chars` code points stay, and so do repeats within the document that keeps a line. Returns
     every row with all its columns, `text` holding the remaining lines. `with_counts` adds `n_lines` (before) and
-    `n_dropped`, or replaces columns of those names. `filter_bytes` bounds what is broadcast and changes no result.
+    `n_dropped`, or replaces columns of those names. `filter_bytes` bounds the broadcast filter and changes no result.
 
     A null or empty text is one empty line, and becomes the empty text like one that loses all its lines. Rows without
     an id neither lose nor claim lines. Rows that repeat an id are one document. Texts and lines of any length count
@@ -57,7 +59,7 @@ def drop_repeated_lines(
     if with_counts:
         cleaned = cleaned.withField("n_lines", F.size(F.split(text, "\n")).cast("long"))
         cleaned = cleaned.withField("n_dropped", F.coalesce(F.array_size(lost), F.lit(0)).cast("long"))
-    joined = keyed.join(never_broadcast(losses), ["doc_id", "version"], "left")
+    joined = keyed.join(lookup_side(losses, F.size(lost) + len(losses.columns)), ["doc_id", "version"], "left")
     return joined.select(cleaned.alias("doc")).select("doc.*")
 
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from nearlab.llm import lookups
 from nearlab.llm.bloom import FILTER_BYTES, may_repeat, twice_seen_filter
 from nearlab.llm.line_dedup import drop_repeated_lines, suspected_lines
 from tests.compare import rows_of, values_of
@@ -55,6 +56,17 @@ def test_texts_match_brute_force_even_with_a_saturated_filter(spark, filter_byte
     assert rows_of(cleaned, "doc_id", "text", "n_lines", "n_dropped") == brute_force(rows)
 
 
+@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (100, "ShuffledHashJoin")])
+def test_texts_move_only_if_the_lost_lines_are_too_many_to_broadcast(spark, monkeypatch, capsys, limit, join):
+    monkeypatch.setattr(lookups, "BROADCAST_NUMBERS", limit)
+    rows = [(0, "a shared line"), (1, "a shared line\n" * 200), *[(2, "own\na shared line")] * 2, (3, None)]
+    cleaned = drop_repeated_lines(documents(spark, rows), with_counts=True)
+    cleaned.explain()
+    plan = capsys.readouterr().out
+    assert join in plan and ("hashpartitioning" in plan) == (join == "ShuffledHashJoin")
+    assert rows_of(cleaned, "doc_id", "text", "n_lines", "n_dropped") == brute_force(rows)
+
+
 def test_rows_without_an_id_neither_lose_nor_claim_lines_and_other_columns_stay(spark):
     docs = documents(spark, [(None, "a shared line"), (1, "a shared line"), (2, "a shared line")])
     cleaned = drop_repeated_lines(docs)
