@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
+from nearlab.llm import lookups
 from nearlab.llm.chat import MESSAGE_END, MESSAGE_START, rotate_perspectives, tokenize_dialogues
 from nearlab.llm.tokenizer import vocabulary_path
 from tests.compare import rows_of
@@ -61,7 +62,9 @@ def test_ids_decode_to_the_text_and_the_mask_to_what_the_assistant_says(spark):
         assert [row.input_ids.count(tokenizer.token_to_id(one)) for one in (MESSAGE_START, MESSAGE_END)] == [6, 6]
 
 
-def test_a_huge_conversation_goes_on_in_bounded_parts_even_if_its_turns_tie(spark, configure):
+@pytest.mark.parametrize("limit", [lookups.BROADCAST_NUMBERS, 0])
+def test_a_huge_conversation_goes_on_in_bounded_parts_even_if_its_turns_tie(spark, configure, monkeypatch, limit):
+    monkeypatch.setattr(lookups, "BROADCAST_NUMBERS", limit)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(5, min(at, 1000), f"p{at % 3}", f"message {at}") for at in range(2000)]
     rows.sort(key=lambda row: (*row[:3], hashlib.md5(row[3].encode()).digest()))
