@@ -1,4 +1,4 @@
-"""Joining a narrow table of numbers to wide rows, such as texts or vectors, while moving those as little as possible."""
+"""Joining a narrow table of numbers to wide rows, such as texts or vectors, moving those as little as possible."""
 
 from __future__ import annotations
 
