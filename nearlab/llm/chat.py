@@ -74,12 +74,12 @@ def tokenize_dialogues(dialogues: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add to the result of `rotate_perspectives` its `input_ids` and a `loss_mask` with one flag for each.
 
     Markers that the vocabulary lacks get the next free ids. The stretches inside and outside the loss spans are
-    encoded apart, so no token lies on both sides. Columns with the two new names are replaced.
+    encoded apart, so no token lies on both sides. Columns with the two new names are replaced, and all others stay.
     """
     encoder = shared_encoder(dialogues.sparkSession, tokenizer_file, (MESSAGE_START, MESSAGE_END))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches):
+        for batch in in_portions(pa.RecordBatch.from_struct_array(wrapped["row"]) for wrapped in batches):
             stretches = list(map(_stretches, batch["text"].to_pylist(), batch["loss_spans"].to_pylist()))
             encoded = encoder.get().encode(pa.array([stretch for own in stretches for stretch in own]))
             in_loss = np.array([at % 2 == 1 for own in stretches for at in range(len(own))])
@@ -90,7 +90,9 @@ def tokenize_dialogues(dialogues: DataFrame, tokenizer_file: str) -> DataFrame:
 
     given = dialogues.drop("input_ids", "loss_mask")
     schema = StructType(list(given.schema)).add("input_ids", ArrayType(IntegerType()))
-    return given.mapInArrow(encode, schema.add("loss_mask", ArrayType(BooleanType())))
+    # The caller's columns travel inside a struct, because mapInArrow takes a dot in a name for a field access.
+    rows = given.select(F.struct("*").alias("row"))
+    return rows.mapInArrow(encode, schema.add("loss_mask", ArrayType(BooleanType())))
 
 
 def _views_of_wholes(messages: DataFrame) -> DataFrame:

@@ -107,3 +107,11 @@ def test_parts_make_the_same_text_as_the_whole_for_late_speakers_ties_and_floods
 
 def test_no_turns_give_no_rows(spark):
     assert tokenize_dialogues(rotate_perspectives(turns(spark, [])), vocabulary_path(BYTE_VOCABULARY)).isEmpty()
+
+
+def test_tokenizing_keeps_extra_columns_whatever_their_names(spark):
+    dialogues = rotate_perspectives(turns(spark, MEETING))
+    extended = dialogues.withColumns(dict.fromkeys(["dotted.name", "row", "input_ids"], dialogues.perspective))
+    plain, tokenized = (tokenize_dialogues(table, vocabulary_path(BYTE_VOCABULARY)) for table in (dialogues, extended))
+    assert rows_of(tokenized, *plain.columns) == rows_of(plain)
+    assert rows_of(tokenized, "`dotted.name`", "row") == [(name, name) for name in ("Ada L", "bo", "cy")]
