@@ -54,13 +54,17 @@ def dense_row_index(df: DataFrame, order_by: Sequence[Column | str], thin: Thinn
 
     Rows that `thin` leaves out are counted but neither stored nor returned. It must keep the last of each partition.
     """
+    return number_and_count(df, order_by, thin)[0]
+
+
+def number_and_count(
+    df: DataFrame, order_by: Sequence[Column | str], thin: Thinning | None = None
+) -> tuple[DataFrame, int]:
+    """The result of `dense_row_index`, and the number of rows of `df`, which numbering them has shown anyway."""
     rows = sorted_slices(df, order_by, thin)
     # One count per partition is all that is gathered and broadcast.
     sizes = rows.groupBy("_slice").agg((F.max("_offset") + 1).alias("count")).toArrow().sort_by("_slice")
     before = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
     starts = df.sparkSession.createDataFrame(pa.table({"_slice": sizes["_slice"], "_start": before}))
-    return (
-        rows.join(F.broadcast(starts), "_slice")
-        .withColumn("row_index", F.col("_start") + F.col("_offset"))
-        .drop("_slice", "_offset", "_start")
-    )
+    numbered = rows.join(F.broadcast(starts), "_slice").withColumn("row_index", F.col("_start") + F.col("_offset"))
+    return numbered.drop("_slice", "_offset", "_start"), sum(sizes["count"].to_pylist())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nearlab.functions.vectors import value_hash
 from nearlab.operators.joins import attach, never_broadcast, salted_lookup
-from nearlab.operators.ordering import dense_row_index
+from nearlab.operators.ordering import number_and_count
 from nearlab.protocol import BOOTSTRAP_ITERATIONS, BOOTSTRAP_SHARE, FOLDS, SEED, TEST_SHARE
 from nearlab.sources.scratch import checkpoint, settle
 
@@ -128,8 +128,7 @@ def shuffle_hash(seed: int, purpose: str, *keys: str) -> Column:
 def _draws(df: DataFrame, key: str, share: float, iterations: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """`df` with a `row_index` in order of `key`, and the `row_index` that each `iteration` and `draw` picks."""
     spark = df.sparkSession
-    numbered = dense_row_index(df, [key])
-    n = numbered.count()
+    numbered, n = number_and_count(df, [key])
     size = int(_fraction(share) * n)
     tasks = max(spark.sparkContext.defaultParallelism, size * iterations // _DRAWS_PER_TASK)
     pick = _leading_bits(shuffle_hash(seed, "boot", "iteration", "draw")) % max(n, 1)
