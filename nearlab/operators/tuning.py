@@ -23,11 +23,18 @@ from nearlab.protocol import WEIGHTS, Config, Grid, Protocol
 from nearlab.sources.scratch import checkpoint
 
 
-def split_neighbours(splits: DataFrame, k: int, ps: Sequence[int], protocol: Protocol, by: Sequence[str]) -> DataFrame:
-    """Scale each split of `by`, and find the neighbours of its other rows among those whose `role` is "train"."""
-    scaler, is_train = MinMaxScaler.for_splits(splits, protocol.scaling, by), F.col("role") == "train"
-    search = NeighbourSearch(splits.where(is_train), k, by, protocol.recall, scaler)
-    return search.nearest(splits.where(~is_train).select(*by, "role", "id", "label", "features"), ps).drop("role")
+class SplitSearch:
+    """Each split of `by`, scaled, with the rows whose `role` is "train" indexed for up to `k` neighbours."""
+
+    def __init__(self, splits: DataFrame, k: int, protocol: Protocol, by: Sequence[str] = ()) -> None:
+        scaler, is_train = MinMaxScaler.for_splits(splits, protocol.scaling, by), F.col("role") == "train"
+        self.k = k
+        self._search = NeighbourSearch(splits.where(is_train), k, by, protocol.recall, scaler)
+        self._others = splits.where(~is_train).select(*by, "role", "id", "label", "features")
+
+    def neighbours(self, ps: Sequence[int]) -> DataFrame:
+        """The `neighbours` of each split's other rows among its training rows, for each exponent `p`."""
+        return self._search.nearest(self._others, ps).drop("role")
 
 
 def grid_predictions(found: DataFrame, grid: Grid) -> DataFrame:
@@ -44,7 +51,7 @@ def grid_predictions(found: DataFrame, grid: Grid) -> DataFrame:
 
 def split_scores(splits: DataFrame, split: str, protocol: Protocol, by: Sequence[str] = ()) -> DataFrame:
     """The `score_log` of the whole grid on ready-made splits, which the column `split` numbers."""
-    found = split_neighbours(splits, max(protocol.grid.ks), protocol.grid.ps, protocol, [*by, split])
+    found = SplitSearch(splits, max(protocol.grid.ks), protocol, [*by, split]).neighbours(protocol.grid.ps)
     return score_log(grid_predictions(found, protocol.grid), split=split, by=by)
 
 
@@ -83,10 +90,18 @@ def bootstrap_grid_search(rows: DataFrame, protocol: Protocol = Protocol()) -> D
     return leaderboard(bootstrap_scores(rows, protocol))
 
 
-def holdout_predictions(split: DataFrame, configs: Sequence[Config], protocol: Protocol = Protocol()) -> DataFrame:
-    """Each configuration's `prediction` for the test rows of a `train_test_split`, among any number of classes."""
-    ps = sorted({config.p for config in configs})
-    found = split_neighbours(split, max(config.k for config in configs), ps, protocol, ())
+def holdout_predictions(
+    split: DataFrame, configs: Sequence[Config], protocol: Protocol = Protocol(), search: SplitSearch | None = None
+) -> DataFrame:
+    """Each configuration's `prediction` for the test rows of a `train_test_split`, among any number of classes.
+
+    The `search` of that split may be built beforehand, while the configurations are still being chosen.
+    """
+    k = max(config.k for config in configs)
+    search = search or SplitSearch(split, k, protocol)
+    if search.k < k:
+        raise ValueError(f"the search finds {search.k} neighbours, but a configuration needs {k}")
+    found = search.neighbours(sorted({config.p for config in configs}))
     choices = [F.struct(*config_columns(config)) for config in dict.fromkeys(configs)]
     voters = F.col("neighbours")
     weighed = F.coalesce(*(F.when(F.col("weight") == weight, ballots(voters, weight)) for weight in WEIGHTS))
@@ -99,10 +114,12 @@ def holdout_predictions(split: DataFrame, configs: Sequence[Config], protocol: P
     )
 
 
-def holdout_evaluate(split: DataFrame, configs: Sequence[Config], protocol: Protocol = Protocol()) -> DataFrame:
+def holdout_evaluate(
+    split: DataFrame, configs: Sequence[Config], protocol: Protocol = Protocol(), search: SplitSearch | None = None
+) -> DataFrame:
     """Per configuration: `n_train`, `n_test`, the confusion counts, `accuracy_pct` and `f1_pct` on the test rows."""
     n_train = split.select(F.count_if(F.col("role") == "train")).scalar()
-    return confusion_counts(holdout_predictions(split, configs, protocol), CONFIG).select(
+    return confusion_counts(holdout_predictions(split, configs, protocol, search), CONFIG).select(
         *CONFIG,
         n_train.alias("n_train"),
         scores.n_scored().alias("n_test"),

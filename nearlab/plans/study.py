@@ -18,7 +18,7 @@ from nearlab.operators.metrics import counts_as_matrix
 from nearlab.operators.outliers import remove_outliers
 from nearlab.operators.ranking import BOOTSTRAP, CONFIG, KFOLDS, compare_methods, leaderboard, top_configs
 from nearlab.operators.sampling import train_test_split
-from nearlab.operators.tuning import bootstrap_scores, cv_scores, holdout_evaluate
+from nearlab.operators.tuning import SplitSearch, bootstrap_scores, cv_scores, holdout_evaluate
 from nearlab.plans.stages import stage, together
 from nearlab.protocol import Config, Protocol
 from nearlab.sources.digests import table_digest
@@ -33,15 +33,18 @@ class Study:
 
     Only the rows with a known diagnosis and finite features take part. Each stage is a table in `store`; asking for
     one runs whichever stages it needs and the store lacks. A store of other patients or another protocol is refused.
+    To tell them apart takes a scan, unless the caller has a `digest` of the input that they were made from.
     """
 
-    def __init__(self, patients: DataFrame, store: Store, protocol: Protocol = Protocol()) -> None:
+    def __init__(
+        self, patients: DataFrame, store: Store, protocol: Protocol = Protocol(), digest: str | None = None
+    ) -> None:
         self.reserve(store, protocol)
         self.store = store
         self.protocol = protocol
         self.features = protocol.features
         self.usable = patients.where(is_usable("diagnosis", self.features))
-        store.reserve(patients=table_digest(patients))
+        store.reserve(patients=digest or table_digest(patients))
 
     @classmethod
     def reserve(cls, store: Store, protocol: Protocol) -> None:
@@ -118,11 +121,14 @@ class Study:
     @stage
     def holdout(self, *searches: str) -> DataFrame:
         """Each search's winner, refitted on all training rows and all features, with its scores on the test rows."""
-        winners = top_configs(self._leaderboards(searches), 1).select("search", *CONFIG, "mean_f1")
+        split = labelled_vectors(self.split(), "id", "diagnosis", self.features, ["role"])
+        # The index serves any winner, so it is built while the searches run.
+        build_index = partial(SplitSearch, split, max(self.protocol.grid.ks), self.protocol)
+        boards, index = together(self.store.spark, partial(self._leaderboards, searches), build_index)
+        winners = top_configs(boards, 1).select("search", *CONFIG, "mean_f1")
         # With too few rows for a search there is no winner, and the join below leaves nothing.
         configs = [Config(*row) for row in winners.select(*CONFIG).collect()] or [Config()]
-        split = labelled_vectors(self.split(), "id", "diagnosis", self.features, ["role"])
-        return winners.join(holdout_evaluate(split, configs, self.protocol), list(CONFIG))
+        return winners.join(holdout_evaluate(split, configs, self.protocol, index), list(CONFIG))
 
     @stage
     def confusion(self, *searches: str) -> DataFrame:

@@ -8,7 +8,7 @@ from nearlab.operators.neighbours import NeighbourSearch
 from nearlab.operators.ranking import best_config, leaderboard, param_grid
 from nearlab.operators.sampling import train_test_split
 from nearlab.operators.scaling import MinMaxScaler, minmax_scale
-from nearlab.operators.tuning import bootstrap_grid_search, grid_predictions, holdout_predictions, split_neighbours
+from nearlab.operators.tuning import SplitSearch, bootstrap_grid_search, grid_predictions, holdout_predictions
 from nearlab.protocol import Config, Grid, Protocol
 from tests.compare import rows_of
 
@@ -40,7 +40,7 @@ def test_the_shared_search_predicts_like_each_configuration_alone(spark):
     rows = [(key, int(random.integers(-1, 3)), random.integers(0, 6, 3).astype(float).tolist()) for key in range(200)]
     split, grid = train_test_split(spark.createDataFrame(rows, ROWS)), Grid(ks=(9, 1, 2, 4))
     columns = ("id", "k", "weight", "p", "prediction")
-    together = grid_predictions(split_neighbours(split, 9, grid.ps, Protocol(), ()), grid)
+    together = grid_predictions(SplitSearch(split, 9, Protocol()).neighbours(grid.ps), grid)
     assert rows_of(together, *columns) == rows_of(holdout_predictions(split, grid.configs()), *columns)
 
 
@@ -52,6 +52,15 @@ def test_scaling_of_the_two_sides(spark, scaling, scored):
     assert [features for _, features in scaled] == [[0, 0], [0.5, 0], [1, 0], *scored]
 
 
+def test_a_search_built_beforehand_serves_any_configuration_up_to_its_k(spark):
+    vectors = np.random.default_rng(2).integers(0, 4, (60, 3)).astype(float).tolist()
+    split = train_test_split(spark.createDataFrame([(key, key % 2, own) for key, own in enumerate(vectors)], ROWS))
+    search, configs = SplitSearch(split, 9, Protocol()), [Config(1, "uniform", 1), Config(4, "distance", 2)]
+    assert rows_of(holdout_predictions(split, configs, search=search)) == rows_of(holdout_predictions(split, configs))
+    with pytest.raises(ValueError, match="needs 10"):
+        holdout_predictions(split, [Config(10)], search=search)
+
+
 def test_scaling_leaves_gaps_and_other_groups_alone(spark):
     vectors = [(1, [0.0, None]), (1, [4.0, 3.0]), (None, [8.0, 1.0]), (None, [9.0, 2.0])]
     rows = spark.createDataFrame(vectors, "lab int, features array<double>")

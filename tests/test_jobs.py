@@ -11,9 +11,11 @@ from nearlab import cli
 from nearlab.operators.importance import permutation_importance
 from nearlab.operators.tuning import cv_scores
 from nearlab.plans import csv_jobs, promotion, registry, study
+from nearlab.plans.ingest import Delivery
 from nearlab.plans.model import fit_model
 from nearlab.plans.registry import create_registry, merge_intake
 from nearlab.plans.resumable_search import resumable_cv_scores
+from nearlab.plans.stages import together
 from nearlab.protocol import FEATURES, Config, Grid, Protocol
 from nearlab.queries import files
 from nearlab.queries.inputs import labelled_specimens
@@ -90,6 +92,14 @@ def test_a_csv_job_resumes_on_a_copy_of_its_files_but_refuses_others(spark, stor
         csv_jobs.prepare(spark, delivery("larger", 90), store.folder, protocol)
 
 
+def test_stages_that_start_together_share_one_parse(spark, store, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "made up.csv").write_text("id,diagnosis\n1,M")
+    delivery = Delivery(str(tmp_path / "files"), store)
+    first, *others = together(spark, *[lambda: delivery.files] * 4)
+    assert all(other is first for other in others)
+
+
 def test_pruning_every_feature_leaves_only_the_full_search(spark, odd_dir, store):
     protocol = Protocol(features=FEATURES[:6], grid=Grid(ks=(1, 2)))
     compared = study.Study(read_table(spark, odd_dir, "specimens"), store, protocol).compare_feature_sets()
