@@ -13,10 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearlab.llm.tasks import binary_slices, run_bounds
+from nearlab.llm.tasks import binary_slices, flat_bytes, in_portions, run_bounds
+from nearlab.sources.scratch import checkpoint
 
 FILTER_BYTES = 64 * 2**20
 
+_HASH = np.dtype("<u8")
 _HASHES_PER_WORD = 2
 _WORDS_PER_SHARD = 2**18
 # Few hashes repeat, so the twice-seen filter is still sparse when it is folded this many times.
@@ -27,20 +29,29 @@ _ENTRY = np.dtype([("word", "<u8"), ("once", "<u8"), ("twice", "<u8")])
 
 
 def twice_seen_filter(
-    rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], n_hashes: int, max_bytes: int = FILTER_BYTES
+    rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], max_bytes: int = FILTER_BYTES
 ) -> np.ndarray:
-    """The twice-seen filter over about `n_hashes` 64-bit hashes, which `hashes_of` takes from batches of `rows`.
+    """The twice-seen filter over the 64-bit hashes that `hashes_of` takes from batches of `rows`, in one scan.
 
     The once-seen filter grows with the data, is merged in shards and never leaves the executors. Only the twice-seen
     filter is gathered, folded to at most `max_bytes`. Folding it further lets more single hashes pass `may_repeat`,
     but never fewer repeated ones.
     """
+
+    def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes in filter(len, map(hashes_of, batches)):
+            yield pa.record_batch({"hashes": [hashes.astype(_HASH).tobytes()]})
+
+    # The filters are sized by the number of hashes. Storing those costs far less than a scan to count them.
+    stored = checkpoint(rows.mapInArrow(hash_batches, "hashes binary"))
+    n_hashes = (stored.agg(F.sum(F.octet_length("hashes"))).first()[0] or 0) // _HASH.itemsize
     n_words = _power_of_two_up_to(2 * n_hashes // _HASHES_PER_WORD)
     n_folded = _power_of_two_up_to(min(n_words // _FOLDS, max_bytes // 8))
     shards = max(n_words // _WORDS_PER_SHARD, rows.sparkSession.sparkContext.defaultParallelism)
 
     def partial_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes in filter(len, map(hashes_of, batches)):
+        for batch in in_portions(batches, "hashes"):
+            hashes = flat_bytes(batch["hashes"])[0].view(_HASH)
             entries = np.zeros(len(hashes), _ENTRY)
             entries["word"], entries["once"] = hashes % n_words, _bits(hashes)
             entries = _merge(entries)
@@ -55,7 +66,7 @@ def twice_seen_filter(
         return pa.table({"word": word.astype(np.int64), "bits": bits.astype(np.int64)})
 
     folded = (
-        rows.mapInArrow(partial_filters, "shard int, entries binary")
+        stored.mapInArrow(partial_filters, "shard int, entries binary")
         .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(repeated_words, "word bigint, bits bigint")

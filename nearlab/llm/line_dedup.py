@@ -69,8 +69,7 @@ def suspected_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS, filter_byte
     Returns `doc_id`, `version` (a hash of the text), the `line` number from 0 and the `digest` of the key.
     """
     texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
-    n_lines = texts.agg(F.sum(F.size(F.split("text", "\n")))).first()[0] or 0
-    twice_seen = twice_seen_filter(texts, partial(_hashes_once_per_row, min_chars), n_lines, filter_bytes)
+    twice_seen = twice_seen_filter(texts, partial(_hashes_once_per_row, min_chars), filter_bytes)
     pick = partial(_pick_suspects, min_chars, docs.sparkSession.sparkContext.broadcast(twice_seen))
     versioned = texts.withColumn("version", F.xxhash64("text"))
     return versioned.mapInArrow(pick, "doc_id bigint, version bigint, line int, digest binary")

@@ -24,7 +24,7 @@ def test_the_filter_has_every_repeat_within_and_across_tasks_and_few_others(spar
     hashes = np.random.default_rng(0).integers(2**64, size=30_000, dtype=np.uint64)
     seen = np.concatenate([hashes[:500].repeat(3), hashes[500:], hashes[500:1000], hashes[:1].repeat(5000)])
     rows = spark.createDataFrame([(value,) for value in seen.view(np.int64).tolist()], "hash long")
-    twice_seen = twice_seen_filter(rows, lambda batch: batch["hash"].to_numpy().view(np.uint64), len(seen))
+    twice_seen = twice_seen_filter(rows, lambda batch: batch["hash"].to_numpy().view(np.uint64))
     assert may_repeat(twice_seen, hashes[:1000]).all()
     assert may_repeat(twice_seen, hashes[1000:]).mean() < 0.01
 
@@ -36,6 +36,20 @@ def test_only_suspected_repeats_go_on_to_the_shuffle(spark):
     assert suspects.where("line = 0").count() == 200 and suspects.count() < 280
 
 
+def test_texts_are_read_once_for_the_filters_once_for_the_suspects_and_once_for_the_result(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, [(at, f"shared by everyone\nonly in document {at}") for at in range(20)])
+    texts = docs.select("doc_id", "text")
+    assert len(drop_repeated_lines(texts.mapInArrow(counted, texts.schema)).collect()) == 20
+    assert n_read.value == 3 * 20
+
+
 @pytest.mark.parametrize("filter_bytes", [FILTER_BYTES, 8])
 def test_texts_match_brute_force_even_with_a_saturated_filter(spark, filter_bytes):
     many_lines = "\n".join(f"this is line {number}" for number in range(60_000))
