@@ -43,16 +43,19 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    changed = set()
+    before = {}
 
     def apply(settings: dict[str, object]) -> None:
         for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, str(value))
-            changed.add(name)
 
     yield apply
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
