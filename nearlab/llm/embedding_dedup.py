@@ -2,8 +2,9 @@
 
 Each pass sorts all vectors by the signs of random projections, which brings near ones close together, and compares
 every vector with the next few. Vectors are sorted as sketches of 24 bytes; only those with a close sketch in their
-window are fetched and verified. The links of all passes make the groups. A window sees only part of a large group, so
-the links of each vector are then counted exactly within its group.
+window are fetched and verified. Where more vectors share their leading signs than a window spans, that crowd is
+compared in full, in tiles. The links of all passes and crowds make the groups. A window sees only part of a large
+group, so the links of each vector are then counted exactly within its group.
 """
 
 from __future__ import annotations
@@ -20,14 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearlab.functions.vectors import value_hash
-from nearlab.llm.components import LINKS, connected_components, smallest_reachable
+from nearlab.llm.components import LINKS, connected_components, smallest_reachable, with_component
 from nearlab.llm.lookups import lookup_side
 from nearlab.llm.minhash import chances_of_at_most
 from nearlab.llm.tasks import binary_slices, flat_bytes
 from nearlab.llm.tiles import tiles_of_open_pairs
-from nearlab.operators.joins import never_broadcast, salted_lookup
+from nearlab.operators.joins import attach, never_broadcast, salted_lookup
 from nearlab.operators.ordering import dense_row_index
-from nearlab.sources.scratch import checkpoint
+from nearlab.sources.scratch import checkpoint, settle
 
 _CODE_BITS = 63
 _SKETCH_WORDS = 3
@@ -35,6 +36,10 @@ _SKETCH_BITS = 64 * _SKETCH_WORDS
 # The chance that sketches hide a link, as a share of the chance that the passes overlook it.
 _SCREEN_SHARE = 1e-3
 _ROUNDING_MARGIN = 1e-9
+# A vector is shuffled once per tile, so a side of a crowd's tile holds many slabs, but no more than so many numbers.
+_SLABS_PER_SIDE = 16
+_NUMBERS_PER_SIDE = 2**22
+_SCREEN_ROWS = 32
 
 
 @dataclass(frozen=True)
@@ -42,8 +47,9 @@ class ProjectionSearch:
     """The least `cosine` of a link, and how hard to look for links.
 
     A vector is compared with the `window` vectors after it. There are enough passes to overlook a pair right at the
-    threshold with at most `miss_chance`, if the other vectors are spread evenly. Sorted vectors are compared in blocks
-    of `block_rows`, and groups in slabs of `slab_rows`; neither changes the result.
+    threshold with at most `miss_chance`, however the other vectors are spread: a dense region costs time, up to the
+    square of its size, but no links. Sorted vectors are compared in blocks of `block_rows`, and crowds and groups in
+    slabs of `slab_rows`; neither changes the result.
     """
 
     cosine: float = 0.95
@@ -57,10 +63,13 @@ class ProjectionSearch:
         if not (0 < self.cosine < 1 and 0 < self.miss_chance < 1 and 0 < self.window <= self.block_rows):
             raise ValueError("cosine and miss_chance must lie between 0 and 1, and a window must fit a block")
 
+    def signs(self, n_vectors: int) -> int:
+        """So many leading signs that at most half a window of evenly spread vectors agree on them."""
+        return 1 + math.ceil(math.log2(max(n_vectors / self.window, 1)))
+
     def passes(self, n_vectors: int) -> int:
-        """A pair falls into one window if it agrees on enough leading signs to leave half a window of other vectors."""
-        signs = 1 + math.log2(max(n_vectors / self.window, 1))
-        found = (1 - math.acos(self.cosine) / math.pi) ** signs
+        """A pair is compared, in a window or in a crowd, if it agrees on the leading `signs` of any pass."""
+        found = (1 - math.acos(self.cosine) / math.pi) ** self.signs(n_vectors)
         return math.ceil(math.log(self.miss_chance) / math.log1p(-found))
 
     @cached_property
@@ -89,9 +98,18 @@ def find_similar_vectors(embeddings: DataFrame, search: ProjectionSearch = Proje
     originals = checkpoint(prints.groupBy("fingerprint").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     copy_ids = prints.select(F.col("vec_id").alias("id")).join(originals, "id", "left_anti")
 
-    suspects = _suspects(vectors.join(lookup_side(copy_ids), "id", "left_anti"), originals.count(), search)
-    wanted = checkpoint(vectors.join(lookup_side(suspects.select("id").distinct()), "id", "left_semi"))
+    distinct, n_vectors = vectors.join(lookup_side(copy_ids), "id", "left_anti"), originals.count()
+    encode = partial(_sign_codes, search.seed, search.passes(n_vectors))
+    codes = distinct.mapInArrow(encode, "size int, sweep int, code bigint, id bigint, sketch binary")
+    suspects = _suspects(codes, search)
+    wanted = _fetch(vectors, suspects.select("id").distinct())
     components = connected_components(_window_links(suspects, wanted, search))
+
+    crowded = _crowd_suspects(codes, search.signs(n_vectors), components, search)
+    if not crowded.isEmpty():
+        wanted = wanted.union(_fetch(vectors, crowded.select("id").subtract(wanted.select("id"))))
+        components = connected_components(components.toDF("a", "b").union(_crowd_links(crowded, wanted, search)))
+
     members = components.select(F.explode(F.array("node", "component")).alias("id"), "component").distinct()
     members = members.join(originals.select("id", "copies"), "id").join(never_broadcast(wanted), "id")
     counts = _count_links(checkpoint(members), search)
@@ -123,15 +141,17 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
 
 
-def _suspects(distinct: DataFrame, n_vectors: int, search: ProjectionSearch) -> DataFrame:
+def _fetch(vectors: DataFrame, ids: DataFrame) -> DataFrame:
+    return checkpoint(vectors.join(lookup_side(ids), "id", "left_semi"))
+
+
+def _suspects(codes: DataFrame, search: ProjectionSearch) -> DataFrame:
     """The `id` of each vector that may have a near one in its window, per pass, with its `row_index` in all passes."""
 
     def screen(ordered: DataFrame) -> DataFrame:
         narrow = ordered.drop("size", "sweep", "code")
         return narrow.mapInArrow(partial(_keep_suspects, search), narrow.schema).drop("sketch")
 
-    encode = partial(_sign_codes, search.seed, search.passes(n_vectors))
-    codes = distinct.mapInArrow(encode, "size int, sweep int, code bigint, id bigint, sketch binary")
     return dense_row_index(codes, ["size", "sweep", "code", "id"], screen).select("id", "row_index")
 
 
@@ -152,6 +172,46 @@ def _window_links(suspects: DataFrame, vectors: DataFrame, search: ProjectionSea
     )
 
 
+def _crowd_suspects(codes: DataFrame, signs: int, components: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Per `crowd`, the `id`, `size` and `component_id` of each member whose sketch is close to one of another group.
+
+    A crowd is all vectors that share the leading `signs` of a pass, if they are too many to meet within a window.
+    """
+    key = ["size", "sweep", "code"]
+    leading = codes.withColumn("code", F.shiftright("code", _CODE_BITS - signs))
+    crowds = leading.groupBy(*key).count().where(F.col("count") > search.window + 1)
+    numbered = lookup_side(crowds.select(*key, F.monotonically_increasing_id().alias("crowd")), len(key) + 1)
+    members = with_component(leading.join(numbered, key).drop("sweep", "code"), "id", components)
+    narrow = members.drop("sketch")
+    if numbered.isEmpty():
+        return narrow.limit(0)
+    tiles, schema = _crowd_tiles(checkpoint(members), F.lit(_SKETCH_WORDS), search), narrow.schema
+    screened = tiles.groupBy("crowd", "low", "high").applyInArrow(
+        lambda tile: _suspects_in_tile(tile, search).select(schema.names), schema
+    )
+    return checkpoint(screened.distinct())
+
+
+def _crowd_links(suspects: DataFrame, vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Links that connect whichever groups have near members in one crowd."""
+    return (
+        _crowd_tiles(suspects, F.col("size"), search)
+        .join(never_broadcast(vectors), "id")
+        .drop("id", "size")
+        .groupBy("crowd", "low", "high")
+        .applyInArrow(lambda tile: _links_in_tile(tile, search), LINKS)
+    )
+
+
+def _crowd_tiles(members: DataFrame, numbers_per_row: Column, search: ProjectionSearch) -> DataFrame:
+    """Tiles in which any two members of a crowd meet, unless both are in its largest group and so connected already."""
+    groups = members.groupBy("crowd", "component_id").count()
+    largest = groups.groupBy("crowd").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
+    marked = attach(members, settle(largest), ["crowd"])
+    load = F.greatest(F.lit(1 / (_SLABS_PER_SIDE * search.slab_rows)), numbers_per_row / _NUMBERS_PER_SIDE)
+    return tiles_of_open_pairs(marked, "crowd", "id", F.col("component_id") == F.col("largest"), load).drop("largest")
+
+
 def _count_links(members: DataFrame, search: ProjectionSearch) -> DataFrame:
     """Per member of a group, `id`, `component` and `n_near`: the vectors near it, itself and all copies included.
 
@@ -273,9 +333,44 @@ def _links_in_block(block: pa.Table, search: ProjectionSearch) -> pa.Table:
     return pa.table({"a": ids, "b": ids[labels]}).filter(ids != ids[labels])
 
 
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    """The positions of the rows on either side of a tile. They are the same if it pairs a slab with itself."""
+    return [np.flatnonzero(tile["slab"].to_numpy() == tile[side][0].as_py()) for side in ("low", "high")]
+
+
+def _pieces(rows: np.ndarray, length: int) -> list[np.ndarray]:
+    return [rows[start : start + length] for start in range(0, len(rows), length)]
+
+
+def _suspects_in_tile(tile: pa.Table, search: ProjectionSearch) -> pa.Table:
+    words = flat_bytes(tile["sketch"].combine_chunks())[0].view("<u8").reshape(-1, _SKETCH_WORDS).T.copy()
+    groups, (low, high) = tile["component_id"].to_numpy(), _sides(tile)
+    found = np.zeros(tile.num_rows, bool)
+    for rows, others in [(low, high)] if np.array_equal(low, high) else [(low, high), (high, low)]:
+        for piece in _pieces(others, _SCREEN_ROWS):
+            close = _are_close(words.take(piece, 1)[:, :, None], words.take(rows, 1)[:, None], search)
+            found[rows] = (close & (groups[piece, None] != groups[rows])).any(axis=0)
+            rows = rows[~found[rows]]
+    return tile.filter(found)
+
+
+def _links_in_tile(tile: pa.Table, search: ProjectionSearch) -> pa.Table:
+    matrix, (low, high) = _matrix(tile["embedding"]), _sides(tile)
+    ids, groups = np.unique(tile["component_id"].to_numpy(), return_inverse=True)
+    labels, is_mirrored = np.arange(len(ids)), np.array_equal(low, high)
+    # Single precision is faster, and rules out only what stays below the threshold whatever its rounding errors.
+    units = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+    least = search.cosine - (matrix.shape[1] + 2) * np.finfo(np.float32).eps
+    for at, rows in enumerate(_pieces(low, search.slab_rows)):
+        for others in _pieces(high, search.slab_rows)[at if is_mirrored else 0 :]:
+            likely = rows[(units[rows] @ units[others].T).max(axis=1) >= least]
+            a, b = np.nonzero(_cosines(matrix[likely], matrix[others]) >= search.cosine)
+            labels = smallest_reachable(groups[likely[a]], groups[others[b]], labels)
+    return pa.table({"a": ids, "b": ids[labels]}).filter(ids != ids[labels])
+
+
 def _count_in_tile(tile: pa.Table, cosine: float) -> pa.Table:
-    matrix, copies, slab = _matrix(tile["embedding"]), tile["copies"].to_numpy(), tile["slab"].to_numpy()
-    low, high = slab == tile["low"][0].as_py(), slab == tile["high"][0].as_py()
+    matrix, copies, (low, high) = _matrix(tile["embedding"]), tile["copies"].to_numpy(), _sides(tile)
     near = _cosines(matrix[low], matrix[high]) >= cosine
     counts = np.zeros(tile.num_rows, np.int64)
     counts[low], counts[high] = near @ copies[high], copies[low] @ near
