@@ -34,16 +34,18 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def portions(texts: pa.Array) -> list[slice]:
-    """Consecutive slices of whole texts, small enough for working arrays many times their size."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return [slice(*ends) for ends in pairwise(run_bounds((np.cumsum(sizes) - sizes) // PORTION_BYTES).tolist())]
+def portions(texts: pa.Array, size: int = PORTION_BYTES) -> list[slice]:
+    """Consecutive slices of whole texts or lists, small enough for working arrays many times their size."""
+    sizes = (pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length)(texts).fill_null(0).to_numpy()
+    return [slice(*ends) for ends in pairwise(run_bounds((np.cumsum(sizes) - sizes) // size).tolist())]
 
 
-def in_portions(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows, cut by the `portions` of a text column. No batch is empty."""
+def in_portions(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut by the `portions` of a column. No batch is empty."""
     for batch in batches:
-        for portion in portions(batch[column]):
+        for portion in portions(batch[column], size):
             yield batch[portion]
 
 
@@ -59,6 +61,17 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def places_in(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places in the stretches with these starts and lengths, one stretch after the other."""
+    bounds = bounds_of(lengths)
+    return (starts - bounds[:-1]).repeat(lengths) + np.arange(bounds[-1])
+
+
+def list_slices(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The `values` between consecutive `bounds`, as an array of lists."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array, without a copy, and the bounds of each value in them."""
     wide = values.cast(pa.large_binary())

@@ -9,11 +9,12 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from nearlab.llm.tokenizer import vocabulary_path
 
-WORD_VOCABULARY, BYTE_VOCABULARY = "word_bpe_49k.json", "byte_bpe_50k.json"
+WORD_VOCABULARY, BYTE_VOCABULARY, PIECE_MODEL = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 ODD_TEXTS = [
     None,
     "",
@@ -29,6 +30,7 @@ CLASHING = """
     a b ballot block centre component component_id copies count doc edits found id ids kept key length line lost
     n_chars_reencoded n_dropped n_hit n_lines n_links n_shingles n_tokens n_words offset part perspective piece pool
     quality_score row row_index sequence_id serial shard signature slab spans speaker start tree version _salt
+    a_ids anchor_id count_sum groups is_anchor n_best pairs rank row_block score section window windows
 """.split()
 
 
@@ -59,6 +61,11 @@ def library_tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(vocabulary_path(name))
 
 
+@cache
+def library_pieces() -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=vocabulary_path(PIECE_MODEL))
+
+
 def library_ids(text: str | None, name: str = WORD_VOCABULARY) -> list[int]:
     return library_tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
