@@ -1,10 +1,14 @@
-"""Joining a narrow table of numbers to wide rows, such as texts or vectors, moving those as little as possible."""
+"""Joining a narrow table of numbers to many or wide rows, such as texts, moving those as little as possible."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearlab.operators.joins import never_broadcast, salted_lookup
 from nearlab.sources.scratch import checkpoint
 
 BROADCAST_NUMBERS = 2_000_000
@@ -19,3 +23,27 @@ def lookup_side(table: DataFrame, numbers_per_row: Column | int = 1) -> DataFram
     stored = checkpoint(table)
     n_numbers = stored.agg(F.sum(F.lit(numbers_per_row))).first()[0] or 0
     return F.broadcast(stored) if n_numbers <= BROADCAST_NUMBERS else stored.hint("shuffle_hash")
+
+
+def look_up_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str], spread: str, how: str) -> DataFrame:
+    """Join rows whose keys may be hot to a table of numbers: by broadcast if it proves small, else with salts."""
+    stored = checkpoint(table)
+    if stored.count() * len(stored.columns) <= BROADCAST_NUMBERS:
+        return rows.join(F.broadcast(stored), list(on), how)
+    return salted_lookup(rows, stored, on, spread, how)
+
+
+def look_up_by_frequency(rows: DataFrame, table: DataFrame, on: Sequence[str], frequency: str) -> DataFrame:
+    """Inner join to a table of numbers whose column `frequency` says how many of the rows have each key.
+
+    As many of the most frequent keys as fit the bound are broadcast. Only the rows of rarer keys, if there are any,
+    are read again and shuffled, and none of those keys is hot.
+    """
+    stored, magnitude = checkpoint(table), F.floor(F.log2(frequency))
+    levels = sorted(stored.groupBy(magnitude).count().collect(), reverse=True)
+    n_numbers = accumulate(n_keys * len(stored.columns) for _, n_keys in levels)
+    left_over = [level for (level, _), n in zip(levels, n_numbers) if n > BROADCAST_NUMBERS]
+    if not left_over:
+        return rows.join(F.broadcast(stored), list(on))
+    frequent, rare = stored.where(magnitude > left_over[0]), stored.where(magnitude <= left_over[0])
+    return rows.join(F.broadcast(frequent), list(on)).union(rows.join(never_broadcast(rare), list(on)))

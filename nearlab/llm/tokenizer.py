@@ -11,7 +11,7 @@ import os
 import re
 import string
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import product
 from pathlib import Path
@@ -69,6 +69,34 @@ class Encoded:
         return np.insert(self.ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
+class SegmentMemo:
+    """Remembers what segments were encoded as, within a bound on its size."""
+
+    def __init__(self, encode: Callable[[pa.Array], Sequence[bytes] | pa.Array]) -> None:
+        self._encode = encode
+        self._known = _KNOWN.empty_table()
+
+    def encode(self, segments: pa.Array) -> pa.Array:
+        """The packed tokens of each segment. Only distinct ones that are not remembered get encoded."""
+        coded = segments.dictionary_encode()
+        places = pc.index_in(self._known["segment"], coded.dictionary)
+        remembered, recalled = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        missing = np.delete(np.arange(len(coded.dictionary)), remembered)
+        unknown = coded.dictionary.take(missing)
+        new = pa.table([unknown, self._encode(unknown)], _KNOWN)
+        self._remember(new.filter(pc.less_equal(pc.binary_length(unknown), _REMEMBERED_BYTES)))
+        ids = pa.chunked_array([*recalled.chunks, *new["ids"].chunks], recalled.type).combine_chunks()
+        return ids.take(np.argsort(np.concatenate([remembered, missing]))).take(coded.indices)
+
+    def _remember(self, new: pa.Table) -> None:
+        self._known = pa.concat_tables([self._known, new])
+        if self._known.num_rows > _REMEMBERED_SEGMENTS:
+            # Frequent words turn up early, so the older ones are those worth keeping.
+            self._known = self._known[: _REMEMBERED_SEGMENTS * 3 // 4]
+        if self._known["ids"].num_chunks > _REMEMBERED_CHUNKS:
+            self._known = self._known.combine_chunks()
+
+
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated or padded.
 
@@ -84,43 +112,25 @@ class Encoder:
         spelling = _spelling(self._tokenizer)
         self._spelling = str.maketrans(spelling)
         self._plain_word = re.compile(f" [{''.join(spelling).strip()}]+" if spelling else "(?!)")
-        self._known = _KNOWN.empty_table()
+        self._memo = SegmentMemo(self._encode_segments)
 
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        trials = ["".join(three) for three in product(_TRIAL_PIECES, repeat=3)] + [f"a {one} b{one}." for one in added]
+        trials = trial_texts(self._tokenizer)
         self.cuts_texts = True
         self.cuts_texts = self.encode(pa.array(trials)).ids.tobytes() == b"".join(map(self._encode_text, trials))
-        self._known = _KNOWN.empty_table()
+        self._memo = SegmentMemo(self._encode_segments)
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode a batch. A null text counts as empty."""
         data, text_starts = flat_bytes(texts.fill_null(""))
-        is_cut = _safe_cuts(data) if self.cuts_texts else np.zeros(len(data) + 1, bool)
+        is_cut = safe_cuts(data) if self.cuts_texts else np.zeros(len(data) + 1, bool)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         segments = binary_slices(data, cuts).view(pa.string())
-        coded = segments.dictionary_encode()
-        ids, byte_bounds = flat_bytes(self._ids_of(coded.dictionary).take(coded.indices))
+        ids, byte_bounds = flat_bytes(self._memo.encode(segments))
         return Encoded(segments, ids.view(TOKEN_ID), cuts.searchsorted(text_starts), byte_bounds // TOKEN_ID.itemsize)
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        """The packed ids of distinct segments, of which only those that are not remembered get encoded."""
-        places = pc.index_in(self._known["segment"], distinct)
-        remembered, recalled = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
-        missing = np.delete(np.arange(len(distinct)), remembered)
-        segments = distinct.take(missing)
-        new = pa.table([segments, list(map(self._encode_segment, segments.to_numpy(False)))], _KNOWN)
-        self._remember(new.filter(pc.less_equal(pc.binary_length(segments), _REMEMBERED_BYTES)))
-        ids = pa.chunked_array([*recalled.chunks, *new["ids"].chunks], recalled.type).combine_chunks()
-        return ids.take(np.argsort(np.concatenate([remembered, missing])))
-
-    def _remember(self, new: pa.Table) -> None:
-        self._known = pa.concat_tables([self._known, new])
-        if self._known.num_rows > _REMEMBERED_SEGMENTS:
-            # Frequent words turn up early, so the older ones are those worth keeping.
-            self._known = self._known[: _REMEMBERED_SEGMENTS * 3 // 4]
-        if self._known["ids"].num_chunks > _REMEMBERED_CHUNKS:
-            self._known = self._known.combine_chunks()
+    def _encode_segments(self, segments: pa.Array) -> list[bytes]:
+        return list(map(self._encode_segment, segments.to_numpy(False)))
 
     def _encode_segment(self, segment: str) -> bytes:
         # A plain word is one pre-token, and goes straight to the model at a third of the cost.
@@ -132,6 +142,12 @@ class Encoder:
         return _pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def trial_texts(tokenizer: Tokenizer) -> list[str]:
+    """Short texts that show whether a tokenizer encodes segments as it does whole texts."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return ["".join(three) for three in product(_TRIAL_PIECES, repeat=3)] + [f"a {one} b{one}." for one in added]
+
+
 def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -150,7 +166,7 @@ def _spelling(tokenizer: Tokenizer) -> dict[str, str]:
     return letters and {" ": stem[:-1], **letters}
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
+def safe_cuts(data: np.ndarray) -> np.ndarray:
     """Per place in UTF-8 bytes, the end included: whether white space starts there, or punctuation after a word."""
     raw = data.tobytes()
 
