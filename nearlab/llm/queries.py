@@ -11,13 +11,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearlab.llm.alignment import align_tokens, score_links
 from nearlab.llm.chat import rotate_perspectives, tokenize_dialogues
 from nearlab.llm.decontamination import find_contamination
 from nearlab.llm.embedding_dedup import find_similar_vectors
+from nearlab.llm.hard_negatives import mine_hard_negatives
 from nearlab.llm.html_text import extract_main_text
 from nearlab.llm.line_dedup import drop_repeated_lines
 from nearlab.llm.packing import cut_pieces, pack_pieces
 from nearlab.llm.quality import score_quality
+from nearlab.llm.sentence_pieces import decode_ids, encode_texts
 from nearlab.llm.tasks import bounds_of
 from nearlab.llm.text_dedup import find_near_duplicates
 from nearlab.llm.token_files import read_token_files, write_token_files
@@ -25,9 +28,10 @@ from nearlab.llm.tokenizer import TOKEN_ID, vocabulary_path
 from nearlab.sources.scratch import scratch_folder
 
 DOCUMENT_VOCABULARY = "word_bpe_49k.json"
-# Dialogues need a vocabulary that keeps case and line breaks.
-CHAT_VOCABULARY = "byte_bpe_50k.json"
+# Dialogues and alignments need vocabularies that keep case and line breaks.
+BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 PACKED_END_ID, STORED_END_ID = 0, 1
+ANCHOR_STEP = 100
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -81,7 +85,7 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation from each participant's point of view, as text and as token ids with a loss mask."""
     dialogues = rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
-    return tokenize_dialogues(dialogues, vocabulary_path(CHAT_VOCABULARY))
+    return tokenize_dialogues(dialogues, vocabulary_path(BYTE_VOCABULARY))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +103,37 @@ def stored_tokens(spark: SparkSession, data_dir: str, folder: str | None = None)
     return read_token_files(spark, folder).mapInArrow(_checksum_ids, columns)
 
 
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how its byte-level tokens line up with its sentence pieces, and how usual those links are."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    aligned = align_tokens(docs, vocabulary_path(BYTE_VOCABULARY), vocabulary_path(PIECE_MODEL))
+    sizes = (F.size(f"{side}_ids").cast("long").alias(f"n_{side}") for side in "ab")
+    summary = aligned.select("doc_id", *sizes, "n_groups", F.sha2("groups", 256).alias("digest"), "pairs")
+    digest = F.when(F.col("n_groups") > 0, F.col("digest")).otherwise("")
+    return score_links(summary).withColumn("groups_sha256", digest).drop("digest")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triples of an anchor, a positive and a hard negative, from the labelled embeddings."""
+    return training_triples(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def training_triples(vectors: DataFrame) -> DataFrame:
+    """Hard negatives among all `vectors`, with every hundredth id as an anchor."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % ANCHOR_STEP == 0)
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of sentence pieces, and digests of their ids and of the text decoded from them."""
+    model = vocabulary_path(PIECE_MODEL)
+    return decode_ids(encode_texts(read_corpus_table(spark, data_dir, "documents"), model), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def _checksum_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch["ids"].flatten().to_numpy().view(TOKEN_ID)

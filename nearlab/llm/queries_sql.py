@@ -93,3 +93,23 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+HARD_NEGATIVES = """
+WITH usable AS MATERIALIZED (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding IF isfinite(x)] AS v FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scored AS MATERIALIZED (
+    SELECT a.vec_id AS anchor_id, r.vec_id AS id, a.label = r.label AS same_label,
+        coalesce(list_sum(list_transform(a.v, lambda x, i: x * r.v[i])), 0) AS score
+    FROM usable a JOIN usable r ON len(a.v) = len(r.v) AND a.vec_id != r.vec_id WHERE a.vec_id % 100 = 0
+),
+positives AS (
+    FROM scored WHERE same_label QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, id) <= 5
+)
+SELECT anchor_id, p.id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, p.id ORDER BY n.score DESC, n.id)::INT AS rank,
+    n.id AS negative_id, p.score::BIGINT AS positive_score, n.score::BIGINT AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.same_label AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score QUALIFY rank <= 5
+"""

@@ -29,6 +29,7 @@ def encoded(sample_dir) -> list[tuple[int, list[int]]]:
         (queries.near_duplicate_vectors, queries_sql.NEAR_DUPLICATE_VECTORS),
         (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP),
         (queries.repeated_lines, queries_sql.REPEATED_LINES),
+        (queries.hard_negatives, queries_sql.HARD_NEGATIVES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
