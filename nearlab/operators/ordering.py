@@ -1,15 +1,16 @@
-"""Row positions in an explicit order."""
+"""Row positions and running totals in an explicit order."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearlab.sources.scratch import checkpoint
+from nearlab.operators.joins import attach
+from nearlab.sources.scratch import checkpoint, settle
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -49,6 +50,23 @@ def sorted_slices(df: DataFrame, order_by: Sequence[Column | str], thin: Thinnin
     )
 
 
+def running_totals(slices: DataFrame, by: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """Add to `sorted_slices` the named sums of `values` over each row and all earlier rows of its group.
+
+    No group meets in one task: sums run within a slice, and only one total per slice and group is carried forward.
+    """
+    within = Window.partitionBy("_slice", *by).orderBy("_offset").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = slices.groupBy("_slice", *by).agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    carried = F.struct(*(F.sum(name).over(earlier).alias(name) for name in values)).alias("_carried")
+    sums = {
+        name: F.zeroifnull(F.col("_carried")[name]) + F.zeroifnull(F.sum(value).over(within))
+        for name, value in values.items()
+    }
+    started = attach(slices, settle(totals.select("_slice", *by, carried)), ["_slice", *by])
+    return started.withColumns(sums).drop("_carried")
+
+
 def dense_row_index(df: DataFrame, order_by: Sequence[Column | str], thin: Thinning | None = None) -> DataFrame:
     """Add `row_index`, which numbers the rows from 0 without gaps in the total order `order_by`.
 
