@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearlab.functions.vectors import quoted
 from nearlab.sources.folders import qualified_path
 
+# Hashes of lines are this much shorter than 64 bits, so that their sums fit a decimal for any file.
+_SPARE_BITS = 24
+
 
 def table_digest(df: DataFrame) -> str:
     """Depends on every value of `df`, but not on the order or the layout of its rows. Takes one scan."""
@@ -18,7 +21,25 @@ def table_digest(df: DataFrame) -> str:
 
 
 def folder_digest(spark: SparkSession, folder: str) -> str:
-    """Depends on the relative names and the sizes of the files in a folder, but not on where it is. Reads no file."""
-    files = spark.read.load(str(folder), format="binaryFile", recursiveFileLookup=True)
-    name = F.substring_index("_metadata.file_path", qualified_path(spark, folder), -1)
-    return table_digest(files.select(name.alias("name"), "length"))
+    """Depends on the relative names and the contents of the files in a folder, but not on where it is. Takes one scan.
+
+    Files of any size and format are read in splits, as lines. Each line's hash counts as often as its number says, so
+    the order of the lines matters and the splits do not.
+    """
+    reader = spark.read.option("recursiveFileLookup", True)
+    name = F.substring_index("_metadata.file_path", qualified_path(spark, folder), -1).alias("name")
+    sizes = reader.load(str(folder), format="binaryFile").select(name, "length")
+    lines = reader.text(str(folder), lineSep="\n").select(
+        name,
+        F.col("_metadata.file_block_start").alias("split"),
+        F.shiftright(F.xxhash64("value"), _SPARE_BITS).cast("decimal(13, 0)").alias("hash"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+    splits = lines.groupBy("name", "split").agg(
+        F.count("*").alias("n_lines"),
+        F.sum("hash").alias("plain"),
+        (F.sum(F.col("hash") * F.col("serial")) - F.sum("hash") * F.max("serial")).alias("from_last_line"),
+    )
+    last_line = F.sum("n_lines").over(Window.partitionBy("name").orderBy("split"))
+    shares = splits.select("name", (F.col("from_last_line") + F.col("plain") * last_line).alias("share"))
+    return table_digest(shares.groupBy("name").agg(F.sum("share").alias("content")).union(sizes))
