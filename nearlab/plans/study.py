@@ -17,11 +17,13 @@ from nearlab.operators.importance import permutation_importance
 from nearlab.operators.metrics import counts_as_matrix
 from nearlab.operators.outliers import remove_outliers
 from nearlab.operators.ranking import BOOTSTRAP, CONFIG, KFOLDS, compare_methods, leaderboard, top_configs
-from nearlab.operators.sampling import train_test_split
-from nearlab.operators.tuning import SplitSearch, bootstrap_scores, cv_scores, holdout_evaluate
+from nearlab.operators.sampling import kfold_expand, train_test_split
+from nearlab.operators.thresholds import best_threshold, threshold_curves, vote_shares
+from nearlab.operators.tuning import SplitSearch, assign_folds, bootstrap_scores, cv_scores, holdout_evaluate
 from nearlab.plans.stages import stage, together
 from nearlab.protocol import Config, Protocol
 from nearlab.sources.digests import table_digest
+from nearlab.sources.scratch import checkpoint
 from nearlab.sources.store import Store
 
 # Cross-validation on all features, the same on the kept features only, and bootstrap on all features.
@@ -141,6 +143,30 @@ class Study:
         split = labelled_vectors(self.split(), "id", "diagnosis", self.features, ["role"])
         return permutation_importance(split if winner else split.limit(0), Config(*winner or ()), self.protocol)
 
+    @stage
+    def vote_shares(self) -> DataFrame:
+        """The cross-validation winner's `score` of each training row from the other folds, and of each test row."""
+        winner = top_configs(self.leaderboard("kfold"), 1).select(*CONFIG).first()
+        split = labelled_vectors(self.split(), "id", "diagnosis", self.features, ["role"])
+        split, config = split if winner else split.limit(0), Config(*winner or ())
+
+        def validate() -> DataFrame:
+            assigned = checkpoint(assign_folds(split.where(F.col("role") == "train").drop("role"), self.protocol))
+            return vote_shares(kfold_expand(assigned, self.protocol.folds), config, self.protocol, ["fold"])
+
+        validation, test = together(self.store.spark, validate, partial(vote_shares, split, config, self.protocol))
+        return validation.withColumn("role", F.lit("validation")).union(test.withColumn("role", F.lit("test")))
+
+    @stage
+    def threshold_curves(self) -> DataFrame:
+        return threshold_curves(self.vote_shares(), ["role"])
+
+    @stage
+    def operating_point(self) -> DataFrame:
+        """The cross-validation winner, with the vote threshold that does best on the validation rows."""
+        threshold = best_threshold(self.threshold_curves().where(F.col("role") == "validation")).scalar()
+        return top_configs(self.leaderboard("kfold"), 1).select(*CONFIG, "mean_f1", threshold.alias("threshold_pct"))
+
     @stage
     def report(self) -> DataFrame:
         """The test scores of the cross-validation winner and the bootstrap winner, and how far they differ."""
@@ -152,6 +178,11 @@ class Study:
         together(self.store.spark, partial(self.top_five, search), partial(self.confusion, search))
         return self.holdout(search).drop("search")
 
+    def choose_threshold(self) -> DataFrame:
+        """Store the `operating_point`, and return the validation and test curves with its threshold marked `chosen`."""
+        chosen = self.operating_point().select("threshold_pct").scalar()
+        return self.threshold_curves().withColumn("chosen", F.col("threshold_pct") == chosen)
+
     def compare_feature_sets(self) -> DataFrame:
         """The five best cross-validated configurations with all features and with the kept ones, on the same folds."""
         pruned = F.col("search") == "pruned"

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from nearlab.functions.vectors import nan_to_null, pack
 from nearlab.operators import correlation, distributions
+from nearlab.operators.drift import drift_report
 from nearlab.operators.features import select_features
 from nearlab.protocol import FEATURES
-from nearlab.queries.inputs import intake_numbers
+from nearlab.queries.inputs import complete_requests, intake_numbers, labelled_specimens
 from nearlab.sources.scratch import checkpoint, settle
 from nearlab.sources.store import Store
 from nearlab.sources.tables import read_table
@@ -36,6 +37,12 @@ def approx_feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.feature_density(numbers, FEATURES, terms=distributions.PLOT_TERMS, floor=0.0)
 
 
+def reading_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lab and feature, how far the new readings have left the distribution and the range of the training rows."""
+    readings = complete_requests(spark, data_dir, "lab_id")
+    return drift_report(labelled_specimens(spark, data_dir), readings, FEATURES, ["lab_id"])
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation of every ordered pair of the registry's features."""
     return correlation.correlation_matrix(read_table(spark, data_dir, "specimens"), FEATURES)

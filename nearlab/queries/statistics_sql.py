@@ -35,3 +35,19 @@ DROP_CORRELATED = f"""
 WITH {_PRUNING}
 SELECT id, diagnosis, kept_names, list_transform(list_select(v, places), lambda x: nullif(x, 'NaN')) AS kept_features
 FROM registry, kept"""
+
+READING_DRIFT_REPORT = f"""
+WITH {sql.SPECIMENS}, {sql.REQUESTS}, {sql.long_form("training", "usable")},
+readings AS MATERIALIZED (SELECT lab_id, unnest({sql.NAMES}) AS feature, unnest(v) AS x FROM requests),
+pooled AS (
+    SELECT lab_id, feature, x, 1 AS is_new FROM readings
+    UNION ALL SELECT lab_id, feature, x, 0 FROM training, (SELECT DISTINCT lab_id FROM readings)),
+steps AS (
+    SELECT *, sum(is_new) OVER up_to / sum(is_new) OVER whole AS new_share,
+        sum(1 - is_new) OVER up_to / nullif(sum(1 - is_new) OVER whole, 0) AS old_share
+    FROM pooled WINDOW whole AS (PARTITION BY lab_id, feature), up_to AS (PARTITION BY lab_id, feature ORDER BY x))
+SELECT lab_id, feature, sum(is_new)::BIGINT AS n_readings, sum(1 - is_new)::BIGINT AS n_train,
+    count(*) FILTER (x < low OR x > high) AS n_outside, max(abs(new_share - old_share)) AS max_gap,
+    max_gap > 1.95 * sqrt(1 / n_readings + 1 / n_train) AS drifted
+FROM steps JOIN (SELECT feature, min(x) AS low, max(x) AS high FROM training GROUP BY feature) USING (feature)
+GROUP BY lab_id, feature"""

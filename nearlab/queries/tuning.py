@@ -113,6 +113,11 @@ def feature_importance(spark: SparkSession, data_dir: str, out_folder: str | Non
     return _study(spark, data_dir, out_folder).importance("kfold")
 
 
+def decision_threshold_study(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
+    """How the winner of `cv_tune_and_test` trades missed positives for false alarms, and its best vote threshold."""
+    return _study(spark, data_dir, out_folder).choose_threshold()
+
+
 def retrain_and_promote(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """Test the registry's model against one that also knows the delivered records and reports; publish the better."""
     store, specimens = Store.at(spark, out_folder), read_table(spark, data_dir, "specimens")

@@ -85,6 +85,24 @@ drops AS (
     FROM scored WHERE s > 0)
 SELECT *, row_number() OVER (ORDER BY f1_drop DESC, feature)::INT AS rank FROM drops"""
 
+DECISION_THRESHOLD_STUDY = f"""
+WITH {_CLEANED}, {sql.search("board", "training")}, {sql.holdout("tested", "split", _WINNER)},
+scored AS MATERIALIZED (
+    SELECT role, label, floor(for_1 / (for_0 + for_1) * 1e9 + 0.5)::BIGINT AS billionths
+    FROM (SELECT 'validation' AS role, * FROM board_calls SEMI JOIN {_WINNER} USING (k, weight, p)
+        UNION ALL SELECT 'test', * FROM tested_calls)),
+areas AS (
+    SELECT role, avg((sign(positive.billionths - negative.billionths) + 1) / 2) AS auc
+    FROM scored positive JOIN scored negative USING (role) WHERE positive.label > negative.label GROUP BY role),
+curves AS MATERIALIZED (
+    SELECT *, tp / nullif(tp + fn, 0) AS sensitivity, tn / nullif(tn + fp, 0) AS specificity, {sql.F1} AS f1
+    FROM (SELECT role, pct::INT AS threshold_pct, {sql.COUNTS}
+        FROM (SELECT *, (billionths > pct * 10000000)::INT AS prediction FROM scored, range(101) t(pct)) GROUP BY ALL))
+SELECT curves.*, auc, threshold_pct = (
+    SELECT threshold_pct FROM curves WHERE role = 'validation'
+    ORDER BY f1 DESC, abs(threshold_pct - 50), threshold_pct LIMIT 1) AS chosen
+FROM curves LEFT JOIN areas USING (role)"""
+
 
 def _contestant(name: str, training: str) -> str:
     winner = f"(FROM {name}_board WHERE rank = 1)"
