@@ -1,7 +1,10 @@
-"""Training examples from conversations of any number of parties, told once from each party's point of view.
+"""Training examples from conversations of any number of parties, told from each party's point of view.
 
-A conversation that fits one example is gathered by a single shuffle, and copied for its participants only after that.
-A longer one is first cut into parts by ranking the keys of its messages, without their texts.
+Every conversation is cut by one rule into windows that fit a token budget. A window is rendered once for each
+participant who speaks in it, so every message is in the loss exactly once and no example is without loss.
+
+Texts are shuffled once, into sections of bounded size, and copied for the participants only after that. The sections
+of a huge conversation are found from the sizes of its messages, without their texts.
 """
 
 from __future__ import annotations
@@ -11,58 +14,70 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
 from nearlab.llm.lookups import lookup_side
-from nearlab.llm.tasks import bounds_of, in_portions
-from nearlab.llm.tokenizer import shared_encoder
+from nearlab.llm.tasks import PerWorker, bounds_of, in_portions, portions
+from nearlab.llm.tokenizer import Encoder, shared_encoder
 from nearlab.operators.joins import never_broadcast, salted_lookup
-from nearlab.operators.ordering import dense_row_index
+from nearlab.operators.ordering import running_totals, sorted_slices
 from nearlab.sources.scratch import checkpoint
 
 # The markers of the ChatML format.
 MESSAGE_START, MESSAGE_END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
-PART_MESSAGES = 256
+WINDOW_TOKENS = 4096
+SECTION_BYTES = 2 * 2**20
 
 _SPANS = "array<struct<start: int, end: int>>"
+# Beside its text and its speaker, a message takes up about this much of a section.
+_MESSAGE_BYTES = 32
+
 
+def rotate_perspectives(
+    turns: DataFrame,
+    tokenizer_file: str,
+    speaker: str = "role",
+    max_tokens: int = WINDOW_TOKENS,
+    section_bytes: int = SECTION_BYTES,
+) -> DataFrame:
+    """Render conversations (`conv_id`, `turn`, the `speaker` column, `text`) in ChatML, in windows of `max_tokens`.
 
-def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_messages: int = PART_MESSAGES) -> DataFrame:
-    """Render conversations (`conv_id`, `turn`, the `speaker` column, `text`) in ChatML, once for every participant.
+    A window takes messages in order for as long as they fit, each counted in its longest rendering. The first `system`
+    message opens all windows after its own, and counts in each. Messages stay whole, so a window exceeds the budget
+    only if a single message does together with that one. Windows do not reach across the multiples of `section_bytes`
+    in a conversation, which lets many tasks share a huge one.
 
-    That participant's messages are the assistant's, the others' are those of named users, and the messages of `system`
-    stay as they are. Returns `conv_id`, `perspective` (the participant), `part`, `n_messages`, `text` and `loss_spans`:
-    the code points, `start` to `end` from 0, of what the assistant says and of its end markers. A conversation of more
-    than `part_messages` goes on in parts 1, 2, ..., so that no task gathers a long one; in order they make the whole.
+    Returns, per window and participant who speaks in it, `conv_id`, `perspective` (the participant), `section` and
+    `window` (both from 0), `n_messages`, `text` and `loss_spans`: the code points, `start` to `end` from 0, of what
+    that participant says as the assistant, with the end markers. All others but `system` appear as named users.
 
     Rows that are equal count once. Messages without a turn come last, and those with the same turn are ordered by
-    speaker and the MD5 of their text. A null or empty speaker is `unknown`, a null text is empty, and long texts stay
-    whole. Markers inside texts and names are broken by a space, so nobody can forge a message. Rows without a
-    `conv_id`, conversations with only system messages, and an empty table give no rows.
+    speaker and the MD5 of their text. A null or empty speaker is `unknown`, and a null text is empty. Markers inside
+    texts and names are broken by a space, so nobody can forge a message. Rows without a `conv_id`, windows with only
+    system messages, and an empty table give no rows.
     """
     name = F.coalesce(F.nullif(F.col(speaker).cast("string"), F.lit("")), F.lit(UNKNOWN_SPEAKER))
     message = F.struct("turn", name.alias("speaker"), F.coalesce("text", F.lit("")).alias("text"))
-    messages = turns.where("conv_id IS NOT NULL").select("conv_id", message.alias("message"))
-
-    # Unlike ids, hashes have a known size. A short conversation that is taken for a long one comes out the same.
-    overlong = messages.groupBy("conv_id").count().where(F.col("count") > part_messages)
-    hashes = lookup_side(overlong.select(F.xxhash64("conv_id").alias("hash")))
-    is_long = F.xxhash64("conv_id") == F.col("hash")
-    whole = _views_of_wholes(messages.join(hashes, is_long, "left_anti"))
-    parted = _views_of_parts(messages.join(hashes, is_long, "left_semi"), part_messages)
+    sections = _sections(turns.where("conv_id IS NOT NULL").select("conv_id", message.alias("message")), section_bytes)
+    encoder = shared_encoder(turns.sparkSession, tokenizer_file, (MESSAGE_START, MESSAGE_END))
+    windows = F.transform("windows", lambda window: F.transform(window, lambda at: F.col("messages")[at]))
 
     rendered = F.col("rendered")
     return (
-        whole.unionByName(parted)
+        sections.withColumn("windows", _fill_windows(F.col("messages"), encoder, max_tokens))
+        .select("conv_id", "section", F.posexplode(windows).alias("window", "messages"))
+        .withColumn("perspective", F.explode(F.array_distinct(F.col("messages.speaker"))))
         .where(F.col("perspective") != SYSTEM)
         .withColumn("rendered", F.transform("messages", _render_message))
         .select(
             "conv_id",
             "perspective",
-            "part",
+            "section",
+            "window",
             F.size(rendered).alias("n_messages"),
             F.concat_ws("", F.transform(rendered, lambda one: F.concat(one.head, one.body, F.lit("\n")))).alias("text"),
             _loss_spans(rendered).alias("loss_spans"),
@@ -95,31 +110,66 @@ def tokenize_dialogues(dialogues: DataFrame, tokenizer_file: str) -> DataFrame:
     return rows.mapInArrow(encode, schema.add("loss_mask", ArrayType(BooleanType())))
 
 
-def _views_of_wholes(messages: DataFrame) -> DataFrame:
-    """Per conversation and speaker, all its `messages` in order, as part 0."""
-    gathered = messages.groupBy("conv_id").agg(_messages_in_order())
-    speakers = F.array_distinct(F.col("messages.speaker"))
-    return gathered.withColumn("part", F.lit(0).cast("long")).withColumn("perspective", F.explode(speakers))
-
-
-def _views_of_parts(messages: DataFrame, part_messages: int) -> DataFrame:
-    """Per part of a conversation and speaker anywhere in that conversation, the part's `messages` in order."""
-    message_key, part_key = ["conv_id", "place"], ["conv_id", "part"]
-    keyed = messages.withColumn("place", _place(F.col("message")))
-    ranks = dense_row_index(keyed.select(message_key).distinct(), message_key)
-    openings = ranks.groupBy("conv_id").agg(F.min("row_index").alias("opening"))
-    part = F.floor((F.col("row_index") - F.col("opening")) / part_messages).alias("part")
-    placed = checkpoint(salted_lookup(ranks, openings, ["conv_id"], spread="row_index").select(*message_key, part))
-
-    speakers = placed.select("conv_id", F.col("place.speaker").alias("perspective")).distinct()
-    views = salted_lookup(placed.select(part_key).distinct(), speakers, ["conv_id"], spread="part")
-    return (
-        keyed.dropDuplicates(message_key)
-        .join(never_broadcast(placed), message_key)
-        .groupBy(part_key)
-        .agg(_messages_in_order())
-        .join(never_broadcast(views), part_key)
-    )
+def _sections(messages: DataFrame, section_bytes: int) -> DataFrame:
+    """Per `conv_id` and `section`, the `messages` that start in it, after the first system message of earlier ones."""
+    size = F.octet_length("message.text").cast("long") + F.octet_length("message.speaker") + _MESSAGE_BYTES
+    sized = messages.withColumn("size", size)
+    # Unlike ids, hashes have a known size. A short conversation that is taken for a long one comes out the same.
+    overlong = sized.groupBy("conv_id").agg(F.sum("size").alias("size")).where(F.col("size") > section_bytes)
+    hashes = lookup_side(overlong.select(F.xxhash64("conv_id").alias("hash")))
+    is_long = F.xxhash64("conv_id") == F.col("hash")
+    dealt = messages.join(hashes, is_long, "left_anti").withColumn("section", F.lit(0).cast("long"))
+    if not hashes.isEmpty():
+        dealt = dealt.unionByName(_deal_into_sections(sized.join(hashes, is_long, "left_semi"), section_bytes))
+    return dealt.groupBy("conv_id", "section").agg(_messages_in_order())
+
+
+def _deal_into_sections(sized: DataFrame, section_bytes: int) -> DataFrame:
+    """Each distinct `message` with its `section`, and the first system message again in all later sections."""
+    key, keyed = ["conv_id", "place"], sized.withColumn("place", _place(F.col("message")))
+    slices = sorted_slices(keyed.select(*key, "size").distinct(), key)
+    section = F.floor((F.col("end") - F.col("size")) / section_bytes).alias("section")
+    placed = checkpoint(running_totals(slices, ["conv_id"], {"end": F.col("size")}).select(*key, section))
+
+    first = F.min_by(F.struct(F.col("place").alias("prompt_place"), "message"), "place").alias("prompt")
+    prompts = keyed.where(F.col("message.speaker") == SYSTEM).groupBy("conv_id").agg(first)
+    openings = placed.groupBy("conv_id", "section").agg(F.min("place").alias("place"))
+    carried = salted_lookup(openings, prompts.select("conv_id", "prompt.*"), ["conv_id"], spread="section", how="inner")
+    own = keyed.dropDuplicates(key).join(never_broadcast(placed), key).select("conv_id", "message", "section")
+    return own.union(carried.where("prompt_place < place").select(own.columns))
+
+
+def _fill_windows(messages: Column, encoder: PerWorker[Encoder], max_tokens: int) -> Column:
+    """Per window of a section, the positions of its messages."""
+
+    def count_tokens(texts: pa.Array) -> np.ndarray:
+        return np.concatenate([np.diff(encoder.get().encode(texts[some]).id_bounds) for some in portions(texts)])
+
+    @F.arrow_udf("array<array<int>>")
+    def fill_windows(heads: pa.Array, bodies: pa.Array) -> pa.Array:
+        is_system = pc.equal(heads.flatten(), f"{MESSAGE_START}{SYSTEM}\n").to_numpy(False)
+        as_other = count_tokens(pc.binary_join_element_wise(heads.flatten(), bodies.flatten(), ""))
+        as_own = count_tokens(pa.array([f"{MESSAGE_START}assistant\n"])) + count_tokens(bodies.flatten())
+        costs, is_system = np.maximum(as_other, as_own * ~is_system).tolist(), is_system.tolist()
+        sections = (slice(*ends) for ends in pairwise(bounds_of(heads.value_lengths().to_numpy()).tolist()))
+        windows = [_greedy_windows(costs[own], is_system[own], max_tokens) for own in sections]
+        return pa.array(windows, pa.list_(pa.list_(pa.int32())))
+
+    heads = F.transform(messages, lambda message: _head(message.speaker, F.lit(False)))
+    return fill_windows(heads, F.transform(messages, lambda message: F.concat(_body(message.text), F.lit("\n"))))
+
+
+def _greedy_windows(costs: list[int], is_system: list[bool], max_tokens: int) -> list[list[int]]:
+    windows, prompt, filled = [], [], 0
+    for at, cost in enumerate(costs):
+        if not windows or (filled + cost > max_tokens and windows[-1] != prompt):
+            windows.append(list(prompt))
+            filled = sum(costs[carried] for carried in prompt)
+        windows[-1].append(at)
+        filled += cost
+        if is_system[at] and not prompt:
+            prompt = [at]
+    return windows
 
 
 def _place(message: Column) -> Column:
@@ -140,13 +190,19 @@ def _messages_in_order() -> Column:
 
 
 def _render_message(message: Column) -> Column:
-    speaker = message.speaker
-    is_own = speaker == F.col("perspective")
+    is_own = message.speaker == F.col("perspective")
+    head, body = _head(message.speaker, is_own), _body(message.text)
+    return F.struct(head.alias("head"), body.alias("body"), is_own.alias("is_own"))
+
+
+def _head(speaker: Column, is_own: Column) -> Column:
     named_user = F.concat(F.lit("user name="), F.regexp_replace(_without_markers(speaker), r"\s+", "_"))
     role = F.when(is_own, "assistant").when(speaker == SYSTEM, SYSTEM).otherwise(named_user)
-    head = F.concat(F.lit(MESSAGE_START), role, F.lit("\n"))
-    body = F.concat(_without_markers(message.text), F.lit(MESSAGE_END))
-    return F.struct(head.alias("head"), body.alias("body"), is_own.alias("is_own"))
+    return F.concat(F.lit(MESSAGE_START), role, F.lit("\n"))
+
+
+def _body(text: Column) -> Column:
+    return F.concat(_without_markers(text), F.lit(MESSAGE_END))
 
 
 def _without_markers(text: Column) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import pyarrow as pa
@@ -23,6 +23,7 @@ from nearlab.llm.quality import score_quality
 from nearlab.llm.sentence_pieces import decode_ids, encode_texts
 from nearlab.llm.tasks import bounds_of
 from nearlab.llm.text_dedup import find_near_duplicates
+from nearlab.llm.token_counts import count_tokens
 from nearlab.llm.token_files import read_token_files, write_token_files
 from nearlab.llm.tokenizer import TOKEN_ID, vocabulary_path
 from nearlab.sources.scratch import scratch_folder
@@ -83,9 +84,9 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 
 
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation from each participant's point of view, as text and as token ids with a loss mask."""
-    dialogues = rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
-    return tokenize_dialogues(dialogues, vocabulary_path(BYTE_VOCABULARY))
+    """Every conversation in windows of 4096 tokens, from each speaker's point of view, with ids and a loss mask."""
+    turns, vocabulary = read_corpus_table(spark, data_dir, "conversations"), vocabulary_path(BYTE_VOCABULARY)
+    return tokenize_dialogues(rotate_perspectives(turns, vocabulary), vocabulary)
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +104,31 @@ def stored_tokens(spark: SparkSession, data_dir: str, folder: str | None = None)
     return read_token_files(spark, folder).mapInArrow(_checksum_ids, columns)
 
 
+def token_counts(
+    spark: SparkSession,
+    data_dir: str,
+    with_edits: Callable[[DataFrame], DataFrame] | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Store every document with its tree of token counts, by default in a new shared folder, and count from there.
+
+    `with_edits` adds the column `edits` to the stored documents. Returns per document its tokens as given and after
+    those edits, and how much text had to be encoded again.
+    """
+    folder, vocabulary = folder or scratch_folder(spark, "trees"), vocabulary_path(DOCUMENT_VOCABULARY)
+    counted = count_tokens(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    counted.select("doc_id", "text", "tree").write.parquet(folder, compression="zstd")
+    stored = spark.read.parquet(folder)
+    docs, edits = (with_edits(stored), "edits") if with_edits else (stored, None)
+    return count_tokens(docs, vocabulary, edits, trees="tree").select(
+        "doc_id",
+        F.col("n_tokens_before").alias("n_tokens"),
+        F.col("n_tokens").alias("n_tokens_edited"),
+        F.char_length("text").cast("long").alias("n_chars_edited"),
+        "n_chars_reencoded",
+    )
+
+
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how its byte-level tokens line up with its sentence pieces, and how usual those links are."""
     docs = read_corpus_table(spark, data_dir, "documents")

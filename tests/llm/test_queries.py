@@ -10,7 +10,9 @@ import pytest
 from nearlab.llm import queries, queries_sql
 from tests.compare import assert_same_table, rows_of, run_sql
 from tests.llm.corpus import checksum, library_ids
+from tests.llm.test_chat import EXAMPLE, plain_examples
 from tests.llm.test_packing import best_fit_decreasing, count_sequences
+from tests.llm.test_token_counts import applied, with_edits
 
 
 def table_rows(data_dir: str, table: str) -> list[dict]:
@@ -64,10 +66,18 @@ def test_stored_tokens_are_those_of_the_library(spark, sample_dir, encoded):
     assert rows_of(queries.stored_tokens(spark, sample_dir)) == expected
 
 
-def test_chat_examples_cover_every_speaker_of_every_conversation(spark, sample_dir):
-    speakers = {(row["conv_id"], row["role"]) for row in table_rows(sample_dir, "conversations")}
-    found = rows_of(queries.chat_examples(spark, sample_dir), "conv_id", "perspective")
-    assert found == sorted(speaker for speaker in speakers if speaker[1] != "system")
+def test_token_counts_come_from_stored_trees_and_equal_those_of_encoding_again(spark, sample_dir, encoded, tmp_path):
+    texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
+    edits = {doc_id: [(doc_id % 90, doc_id % 7, " it's new, "), (3, 1, "é")][: doc_id % 3] for doc_id in texts}
+    found = queries.token_counts(spark, sample_dir, lambda docs: with_edits(spark, docs, edits), f"{tmp_path}/trees")
+    expected = [(doc_id, len(ids), len(library_ids(applied(texts[doc_id], edits[doc_id])))) for doc_id, ids in encoded]
+    assert rows_of(found, "doc_id", "n_tokens", "n_tokens_edited") == expected
+    assert spark.read.parquet(f"{tmp_path}/trees").where("tree IS NOT NULL").count() == len(texts)
+
+
+def test_chat_examples_have_the_texts_ids_and_masks_of_a_plain_renderer(spark, sample_dir):
+    turns = [(row["conv_id"], row["turn"], row["role"], row["text"]) for row in table_rows(sample_dir, "conversations")]
+    assert rows_of(queries.chat_examples(spark, sample_dir), *EXAMPLE) == plain_examples(turns)
 
 
 def test_document_quality_agrees_with_the_labels(spark, sample_dir):
