@@ -1,33 +1,38 @@
 """Finding benchmark passages in a corpus with an Aho-Corasick automaton.
 
-The automaton holds every window of consecutive words of every benchmark item. Each text is normalised the same way and
-scanned once, and the matches are mapped back to its original characters. No text is shuffled.
+One automaton holds every window of consecutive words of every benchmark item, as word ids. Each text is normalised the
+same way and scanned once, and the matches are mapped back to its original characters. No text is shuffled or copied.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from nearlab.llm.tasks import PerWorker, ids_and_texts, portions
+from nearlab.llm.automaton import GAP, Automaton
+from nearlab.llm.lookups import lookup_side
+from nearlab.llm.tasks import PerWorker, binary_slices, bounds_of, flat_bytes, ids_and_texts, portions, run_bounds
+from nearlab.llm.words import Words
 from nearlab.sources.scratch import checkpoint
 
 WINDOW_WORDS = 10
-# An automaton takes up to 40 bytes of a worker's memory for each byte of its windows.
-AUTOMATON_BYTES = 8 * 2**20
+# The most benchmark text that is gathered into one automaton, which is then about five times as large.
+BENCHMARK_BYTES = 64 * 2**20
 
 _SPAN = pa.struct([(name, pa.int64()) for name in ("first_word", "end_word", "start", "end")])
 _FINDINGS = pa.struct({"n_words": pa.int64(), "spans": pa.list_(_SPAN), "item_ids": pa.list_(pa.int64())})
+_NUMBERS_PER_DIGEST = 8
 _SPACE = ord(" ")
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _FOLD = bytes.maketrans(
@@ -36,7 +41,7 @@ _FOLD = bytes.maketrans(
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, automaton_bytes: int = AUTOMATON_BYTES
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, benchmark_bytes: int = BENCHMARK_BYTES
 ) -> DataFrame:
     """Find in documents (`doc_id`, `text`) the windows of benchmark items (`item_id`, `text`).
 
@@ -48,13 +53,13 @@ def find_contamination(
 
     Null texts have no words. An item without an id marks words but is not listed, and a repeated item counts once.
     Documents with a null or repeated id are scanned like any other, whole at any length. An empty benchmark hits
-    nothing, and no documents give no rows. Windows beyond `automaton_bytes` go into further automata, each of which
-    costs one more scan and changes no result.
+    nothing, and no documents give no rows. The benchmark's size is checked before it is gathered: beyond
+    `benchmark_bytes` it is dealt into shares of about that size, each of which costs a scan and changes no result.
     """
     texts, row = ids_and_texts(docs), F.struct("doc_id", F.xxhash64("text")).alias("row")
     found, *further = (
-        texts.select(row, _scan(automaton, F.col("text")).alias("found")).select("row", "found.*")
-        for automaton in _automata(benchmark, window_words, automaton_bytes)
+        texts.select(row, _scan(passages).alias("found")).select("row", "found.*")
+        for passages in _shares(benchmark, window_words, benchmark_bytes)
     )
     if further:
         found = _combine(found, reduce(DataFrame.union, further))
@@ -63,34 +68,68 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, automaton_bytes: int = AUTOMATON_BYTES
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, benchmark_bytes: int = BENCHMARK_BYTES
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` finds nothing."""
-    for number, automaton in enumerate(_automata(benchmark, window_words, automaton_bytes)):
-        # Without the checkpoint, one task would hold all automata at once.
-        docs = (checkpoint(docs) if number else docs).where(F.size(_scan(automaton, F.col("text")).spans) == 0)
-    return docs
+    is_hit, *further = (F.size(_scan(share).spans) > 0 for share in _shares(benchmark, window_words, benchmark_bytes))
+    clean, digest = docs, F.sha2(F.col("text").cast("string"), 256)
+    # Further shares only note the digests of what they hit, so that no task holds two automata.
+    for hits in further:
+        noted = lookup_side(docs.where(hits).select(digest.alias("digest")).distinct(), _NUMBERS_PER_DIGEST)
+        clean = clean.join(noted, digest == noted.digest, "left_anti")
+    return clean.where(~is_hit)
+
+
+@dataclass(frozen=True)
+class Passages:
+    """The words of a benchmark in the order of their ids, the id of each of its texts, and their automaton."""
+
+    vocabulary: pa.Array
+    item_ids: pa.Array
+    automaton: Automaton
+
+    @classmethod
+    def of(cls, items: pa.Table, window_words: int) -> Passages:
+        words = Words.of(_folded(items["text"].combine_chunks()))
+        automaton = Automaton.build(words.codes, words.counts, window_words)
+        return cls(words.vocabulary, items["item_id"].combine_chunks(), automaton)
+
+    def findings(self, texts: pa.Array) -> pa.Array:
+        """Per text its `n_words`, the `spans` of hit words, and the `item_ids` that they come from."""
+        folded = _folded(texts)
+        words = Words.of(folded)
+        known, ids = pc.index_in(self.vocabulary, words.vocabulary), np.full(len(words.vocabulary), GAP, np.int32)
+        ids[known.drop_null().to_numpy()] = np.flatnonzero(known.is_valid())
+        first, end, pattern = self.automaton.matches(np.insert(ids[words.codes], np.cumsum(words.counts), GAP))
+
+        text_starts, order = bounds_of(words.counts + 1), np.argsort(first)
+        rows, found = text_starts.searchsorted(first[order], "right") - 1, [(n, [], []) for n in words.counts.tolist()]
+        for start, stop in pairwise(run_bounds(rows)):
+            row, own = rows[start], order[start:stop]
+            spans = _spans(folded[row].as_buffer(), first[own] - text_starts[row], end[own] - text_starts[row])
+            items = self.item_ids.take(self.automaton.texts_with(pattern[own])).drop_null()
+            found[row] = words.counts[row], spans, np.unique(items).tolist()
+        return pa.array(found, _FINDINGS)
 
 
-def _automata(benchmark: DataFrame, window_words: int, limit: int) -> Iterator[PerWorker[ahocorasick.Automaton]]:
-    """At least one automaton, and as many as keep the windows of each to about `limit` bytes."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL")
-    windows = checkpoint(items.mapInArrow(partial(_windows, window_words), "window binary, item_id bigint").distinct())
-    shares = math.ceil((windows.agg(F.sum(F.octet_length("window"))).first()[0] or 1) / limit)
+def _shares(benchmark: DataFrame, window_words: int, limit: int) -> Iterator[PerWorker[Passages]]:
+    """The whole benchmark, or as many shares of it as keep the texts of each to about `limit` bytes."""
+    given = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    items = checkpoint(given.where("text IS NOT NULL").distinct())
+    shares = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / limit)
     for share in range(shares):
-        own = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(shares)) == share)
-        yield PerWorker(benchmark.sparkSession, own.toArrow(), _build_automaton)
+        own = Passages.of(items.where(F.pmod(F.xxhash64("*"), F.lit(shares)) == share).toArrow(), window_words)
+        arrays = own.vocabulary, own.item_ids, vars(own.automaton)
+        yield PerWorker(benchmark.sparkSession, arrays, lambda sent: Passages(*sent[:2], Automaton(**sent[2])))
 
 
-def _scan(automaton: PerWorker[ahocorasick.Automaton], text: Column) -> Column:
+def _scan(passages: PerWorker[Passages]) -> Column:
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def benchmark_hits(texts: pa.Array) -> pa.Array:
-        built, encoded = automaton.get(), texts.cast(pa.large_binary()).fill_null(b"")
-        found = [_findings(built, raw) for portion in portions(encoded) for raw in encoded[portion].to_pylist()]
-        return pa.array(found, _FINDINGS)
+        return pa.concat_arrays([passages.get().findings(texts[portion]) for portion in portions(texts)])
 
     # The mark keeps Spark from copying the scan into a filter on its result.
-    return benchmark_hits.asNondeterministic()(text)
+    return benchmark_hits.asNondeterministic()(F.col("text").cast("string"))
 
 
 def _combine(found: DataFrame, further: DataFrame) -> DataFrame:
@@ -112,50 +151,20 @@ def _combine(found: DataFrame, further: DataFrame) -> DataFrame:
     return joined.withColumns({"spans": spans, "item_ids": both("item_ids")})
 
 
-def _spaced(words: list[bytes]) -> bytes:
-    """Words with one space on either side of each, so that a match can only begin and end at a word's edge."""
-    return b" ".join([b"", *words, b""])
-
-
-def _windows(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for item_id, text in zip(batch["item_id"], batch["text"].to_pylist()):
-            if words := text.encode().translate(_FOLD).split():
-                windows = [_spaced(words[start : start + size]) for start in range(max(len(words) - size + 1, 1))]
-                yield pa.record_batch({"window": windows, "item_id": pa.repeat(item_id, len(windows))})
-
-
-def _build_automaton(windows: pa.Table) -> ahocorasick.Automaton:
-    """An automaton over bytes that gives, for each window it meets, its number of words and its items."""
-    items = defaultdict(set)
-    for window, item_id in zip(windows["window"].to_pylist(), windows["item_id"].to_pylist()):
-        items[window].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for window, item_ids in items.items():
-        automaton.add_word(window.decode("latin-1"), (window.count(b" ") - 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _findings(automaton: ahocorasick.Automaton, raw: bytes) -> tuple[int, list[tuple[int, ...]], list[int]]:
-    folded = raw.translate(_FOLD)
-    words = folded.split()
-    normalised = _spaced(words)
-    matches = list(automaton.iter(normalised.decode("latin-1"))) if len(automaton) else []
-    if not matches:
-        return len(words), [], []
-    # A match ends on the space before the first word that it leaves out.
-    spaces = np.flatnonzero(np.frombuffer(normalised, np.uint8) == _SPACE)
-    ends = np.searchsorted(spaces, [position for position, _ in matches])
-    firsts = ends - [n_words for _, (n_words, _) in matches]
-    depth = np.cumsum(np.bincount(firsts, minlength=len(spaces)) - np.bincount(ends, minlength=len(spaces)))
+def _folded(texts: pa.Array) -> pa.Array:
+    """The texts with A-Z lower-cased and spaces for all that is no part of a word. Every byte keeps its place."""
+    data, bounds = flat_bytes(texts.fill_null(""))
+    return binary_slices(np.frombuffer(data.tobytes().translate(_FOLD), np.uint8), bounds).view(pa.string())
+
+
+def _spans(folded: pa.Buffer, firsts: np.ndarray, ends: np.ndarray) -> list[tuple[int, ...]]:
+    """The maximal runs of words that lie in any match, as word numbers and as code points."""
+    depth = np.cumsum(np.bincount(firsts, minlength=ends.max() + 1) - np.bincount(ends))
     first_word, end_word = _true_runs(depth > 0)
-    # Folding keeps every byte in its place, so without UTF-8 continuation bytes the places are the original's.
+    # Without UTF-8 continuation bytes, places are code points.
     octets = np.frombuffer(folded, np.uint8)
     word_start, word_end = _true_runs(octets[octets & 0xC0 != 0x80] != _SPACE)
-    spans = np.column_stack([first_word, end_word, word_start[first_word], word_end[end_word - 1]])
-    item_ids = frozenset().union(*{items for _, (_, items) in matches})
-    return len(words), list(map(tuple, spans.tolist())), sorted(item_ids)
+    return list(zip(*(row.tolist() for row in (first_word, end_word, word_start[first_word], word_end[end_word - 1]))))
 
 
 def _true_runs(flags: np.ndarray) -> np.ndarray:

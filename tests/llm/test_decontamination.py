@@ -1,8 +1,12 @@
+import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from nearlab.llm.decontamination import AUTOMATON_BYTES, drop_contaminated, find_contamination
+from nearlab.llm.automaton import GAP, Automaton
+from nearlab.llm.decontamination import BENCHMARK_BYTES, drop_contaminated, find_contamination
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -55,18 +59,52 @@ def benchmark(spark):
     return with_clashing_columns(spark.createDataFrame(ITEMS, "item_id long, text string"))
 
 
-@pytest.mark.parametrize("automaton_bytes", [AUTOMATON_BYTES, 700])
-def test_hits_items_and_spans_match_brute_force(spark, benchmark, automaton_bytes):
+@pytest.mark.parametrize("benchmark_bytes", [BENCHMARK_BYTES, 150])
+def test_hits_items_and_spans_match_brute_force(spark, benchmark, benchmark_bytes):
     rows = [(None, QUESTION), *enumerate(TEXTS), (99, ""), (99, QUESTION), (99, QUESTION)]
     docs = documents(spark, rows)
     expected = [(doc_id, *brute_force(text)) for doc_id, text in rows]
-    assert rows_of(find_contamination(docs, benchmark, automaton_bytes=automaton_bytes)) == expected
+    assert rows_of(find_contamination(docs, benchmark, benchmark_bytes=benchmark_bytes)) == expected
 
-    clean = drop_contaminated(docs, benchmark, automaton_bytes=automaton_bytes)
+    clean = drop_contaminated(docs, benchmark, benchmark_bytes=benchmark_bytes)
     assert clean.columns == docs.columns
     assert rows_of(clean, "doc_id") == [(doc_id,) for doc_id, _, n_hit, _, _ in expected if not n_hit]
 
 
+@pytest.mark.parametrize("window", [1, 2, 4, 10])
+def test_the_automaton_finds_every_pattern_among_many_that_overlap(window):
+    rng = random.Random(window)
+    for n_ids in [1, 2, 3, 6] * 8:
+        texts = [list(range(n_ids)), *(rng.choices(range(n_ids), k=rng.choice([0, 3, 7, 12, 40])) for _ in range(6))]
+        stream = [word for _ in range(25) for word in [*rng.choice(texts)[rng.randrange(3) :], rng.randrange(GAP, 1)]]
+        automaton = Automaton.build(np.array(sum(texts, []), np.int32), np.array(list(map(len, texts))), window)
+        matches = zip(*automaton.matches(np.array(stream)))
+        found = [(first, end, automaton.texts_with(pattern).tolist()) for first, end, pattern in matches]
+        patterns = [[text[at : at + window] for at in range(max(len(text) - window + 1, 1))] for text in texts]
+        runs = [(first, end) for end in range(len(stream) + 1) for first in range(max(end - window, 0), end)]
+        holders = [(*run, [at for at, own in enumerate(patterns) if stream[slice(*run)] in own]) for run in runs]
+        assert sorted(found) == sorted(match for match in holders if match[2])
+
+
+def test_a_benchmark_of_twenty_megabytes_takes_one_scan_and_no_copy_of_the_corpus(spark, tmp_path, capsys):
+    words = np.array(prose(0, 50_000).split(), object)
+    items = [" ".join(own) for own in words[np.random.default_rng(0).integers(len(words), size=(60_000, 55))]]
+    assert sum(map(len, items)) > 20 * 10**6
+    large = spark.createDataFrame(pa.table({"item_id": range(len(items)), "text": items}))
+    quotes = [(at, f"x y {' '.join(items[at].split()[at % 30 :][: 9 + at % 3])} z") for at in range(0, 60_000, 601)]
+    documents(spark, quotes).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+
+    found, clean = find_contamination(docs, large), drop_contaminated(docs, large)
+    expected = [(at, 9 + at % 3, [at]) if at % 3 else (at, 0, []) for at, _ in quotes]
+    assert rows_of(found, "doc_id", "n_hit", "item_ids") == expected
+    assert rows_of(clean, "doc_id") == [(at,) for at, n_hit, _ in expected if not n_hit]
+    for result in (found, clean):
+        result.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_a_span_points_into_the_original_text(spark, benchmark):
     text = "😀 Très bien... ANSWER:\n  Forty–two? No: answer (FORTY-TWO)!"
     (span,) = find_contamination(documents(spark, [(1, text)]), benchmark).first().spans
