@@ -1,4 +1,4 @@
-"""Stripping the markup from a page, leaving one line per block of text and blank lines between its parts."""
+"""Stripping the markup from a page, which leaves one line per block of text, and measuring those lines."""
 
 from __future__ import annotations
 
@@ -6,26 +6,29 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
-# HTML element names, by what they mean for the text.
+# HTML element names and ARIA roles, by what they mean for the text.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_CONTAINERS = frozenset("article aside body dialog div footer form header main menu nav td".split())
+_CONTAINERS = frozenset("article aside dialog div footer form header main menu nav td".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _OTHER_BLOCKS = "address blockquote br caption center details dl figcaption figure hr ol p pre section summary table ul"
 _BLOCKS = _HEADINGS | _CONTAINERS | _CLOSED_BY_SIBLING | frozenset(_OTHER_BLOCKS.split())
-_FURNITURE = frozenset("aside button dialog footer form header iframe menu nav select svg template".split())
-
-# Words by which class names, ids and ARIA roles announce page furniture.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored
-    subscribe toolbar widget""".split()
+_NEVER_ARTICLE = frozenset("aside button dialog footer iframe menu nav select svg template".split())
+_NEVER_ARTICLE_ROLES = frozenset("alertdialog banner complementary contentinfo dialog navigation search".split())
+
+# A class or id names a side box if it has a word of the first list, and otherwise only words of either.
+_SIDE_WORDS = frozenset(
+    """ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent cookie cookies
+    footer header masthead menu nav navbar navigation newsletter pagination popup promo related replies share sidebar
+    signup social sponsored subscribe""".split()
+)
+_LAYOUT_WORDS = frozenset(
+    """area articles banner bar block bottom box buttons container inline left links list main notice page posts reader
+    right section site slot top unit user widget wrap wrapper""".split()
 )
-# Class names that start like this describe an element's state or topic and not what it is.
-_STATE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
 # Whatever is left open runs to the end of the page, as in a browser, which also keeps the scan linear.
 _MARKUP = re.compile(
@@ -37,14 +40,17 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _LONG_NUMBER = re.compile(r"(?<=&#)\d{9,}")
-_ARTICLE_SHARE = 0.2
+# Text weighs this much more within a `main` element, and again within an `article`.
+_DECLARED_WEIGHT = 5
+_PROSE_CHARS = 80
 
 
 class Line(NamedTuple):
-    """A block's text, the `length` of what is not link text, and whether it opens another part of the page."""
+    """A block's text, the `length` that counts, its `weight`, and whether it opens another part of the page."""
 
     text: str
     length: int
+    weight: int
     is_headline: bool
     opens_part: bool
 
@@ -55,33 +61,47 @@ class _Element:
     parent: _Element | None = None
     block: _Element | None = None
     part: _Element | None = None
-    is_furniture: bool = False
+    classes: str = ""
+    is_stripped: bool = False
+    is_side: bool = False
     is_link: bool = False
-    is_content: bool = False
+    is_main: bool = False
     has_headline: bool = False
     has_content: bool = False
     chars: int = 0
+    weight: int = 1
 
 
 type _Block = list[tuple[str, _Element]]
 
 
+class _Shown(NamedTuple):
+    """A block's text, how much of it is no link, the element that holds it, and the part of the page that it is in."""
+
+    text: str
+    length: int
+    holder: _Element
+    part: _Element
+
+
 def page_lines(page: str) -> list[Line]:
-    """The page's blocks of text in order, without scripts, styles and whatever the markup declares as furniture."""
+    """The page's blocks of text in order, without scripts, styles and the elements that are never an article's text.
+
+    Link text has no length, nor has a box that is named as an advert, a sidebar or the like. Such a box is left out
+    only where it interrupts one part of the page. Beyond that, the markup only weighs lines and tells parts apart.
+    """
     elements, blocks = _scan(page)
-    _mark_furniture(elements)
-    declares_content = _mark_parts(elements)
-    lines, part = [], None
+    _mark_elements(elements)
+    shown = []
     for block in blocks:
-        shown = [(text, at) for text, at in block if not at.is_furniture and at.is_content == declares_content]
-        if text := _plain("".join(text for text, _ in shown)):
-            holder = shown[0][1].block
-            linked = _plain("".join(text for text, at in shown if at.is_link))
-            own_part = holder.part if holder.is_content or not holder.parent else holder.parent.part
-            lines.append(Line(text, len(text) - len(linked), holder.tag == "h1", part not in (None, own_part)))
-            # A heading belongs to whatever follows it.
-            part = None if holder.tag in _HEADINGS else own_part
-    return lines
+        pieces = [(text, at) for text, at in block if not at.is_stripped]
+        if text := _plain("".join(text for text, _ in pieces)):
+            holder, linked = pieces[0][1].block, _plain("".join(text for text, at in pieces if at.is_link))
+            # A container with bare text is a paragraph of the part around it.
+            is_paragraph = holder.tag in ("div", "td") and holder.chars <= sum(len(text) for text, _ in block)
+            part = holder.parent.part if is_paragraph and not (holder.is_side or holder.is_main) else holder.part
+            shown.append(_Shown(text, 0 if holder.is_side else len(text) - len(linked), holder, part))
+    return [line for part in _parts(_without_insets(shown)) for line in _measure(part)]
 
 
 def _plain(source: str) -> str:
@@ -125,45 +145,106 @@ def _scan(page: str) -> tuple[list[_Element], list[_Block]]:
 
 
 def _open(tag: str, attributes: str, parent: _Element) -> _Element:
-    element = _Element(tag, parent, is_furniture=tag in _FURNITURE, is_link=parent.is_link, is_content=tag == "main")
+    element = _Element(tag, parent, is_stripped=tag in _NEVER_ARTICLE, is_link=parent.is_link, is_main=tag == "main")
     element.block = element if tag in _BLOCKS else parent.block
     if attributes and tag not in ("html", "body"):
         values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-        names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-        words = re.findall("[a-z]+", " ".join(name for name in names if not name.startswith(_STATE_PREFIXES)))
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        element.is_furniture |= hidden or (tag not in _HEADINGS and not _FURNITURE_WORDS.isdisjoint(words))
+        element.classes = values.get("class", "")
+        names = f"{element.classes} {values.get('id', '')}".split()
+        element.is_stripped |= hidden or values.get("role") in _NEVER_ARTICLE_ROLES
+        element.is_side = tag in _BLOCKS and tag not in _HEADINGS and any(map(_names_side_box, names))
         element.is_link |= tag == "a" and "href" in values
-        element.is_content |= values.get("role") == "main"
+        element.is_main |= values.get("role") == "main"
     return element
 
 
-def _mark_furniture(elements: list[_Element]) -> None:
-    """Hand furniture down the tree, except from wrappers around the content and from an article's own title block."""
+def _names_side_box(name: str) -> bool:
+    telling = set(re.findall("[a-z]+", name)) - _LAYOUT_WORDS
+    return bool(telling) and telling <= _SIDE_WORDS
+
+
+def _mark_elements(elements: list[_Element]) -> None:
+    """Sum up what each element holds, then hand weights, parts and what is stripped down the tree."""
+    page = elements[0]
     for element in reversed(elements[1:]):
         element.has_headline |= element.tag == "h1"
-        element.has_content |= element.is_content or (element.tag == "article" and element.has_headline)
+        element.has_content |= element.is_main or (element.tag == "article" and element.has_headline)
         element.parent.has_headline |= element.has_headline
         element.parent.has_content |= element.has_content
         element.parent.chars += element.chars
     for element in elements[1:]:
-        holds_most = element.tag in ("div", "form") and 2 * element.chars > elements[0].chars
-        if element.has_content or (element.has_headline and (holds_most or element.parent.tag == "article")):
-            element.is_furniture = False
-        element.is_furniture |= element.parent.is_furniture
-
-
-def _mark_parts(elements: list[_Element]) -> bool:
-    """Give each element its part of the page, and tell whether the page declares its content, which is one part."""
-    articles = [element for element in elements if element.tag == "article" and not element.is_furniture]
-    if len(articles) > 1:
-        titled = [article for article in articles if article.has_headline]
-        articles = titled or [article for article in articles if article.chars >= _ARTICLE_SHARE * elements[0].chars]
-    content = set(articles or (element for element in elements if element.is_content))
-    for element in elements[1:]:
-        parent = element.parent
+        parent, holds_most = element.parent, 2 * element.chars > page.chars
         # An article within the article is a comment on it.
-        element.is_furniture |= parent.is_furniture or (element.tag == parent.part.tag == "article")
-        element.is_content = parent.is_content or element in content
-        element.part = element if element.tag in _CONTAINERS and not parent.is_content else parent.part
-    return bool(content)
+        element.is_side |= element.tag == parent.part.tag == "article"
+        element.is_stripped |= (element.tag == "form" and not holds_most) or (
+            element.tag == "header" and parent.weight == 1 and parent.part.chars == page.chars
+        )
+        if element.has_content:
+            element.is_stripped = False
+        if element.has_content or (element.has_headline and (holds_most or parent.weight > 1)):
+            element.is_side = False
+        element.is_stripped |= parent.is_stripped
+        element.is_side |= parent.is_side
+        is_declared = element.is_main or element.tag == "article"
+        element.weight = min(parent.weight * _DECLARED_WEIGHT, _DECLARED_WEIGHT**2) if is_declared else parent.weight
+        is_part = is_declared or element.is_side or (element.tag in _CONTAINERS and parent.weight == 1)
+        element.part = element if is_part else parent.part
+
+
+def _without_insets(shown: list[_Shown]) -> list[_Shown]:
+    """The lines without the side boxes that have one part of the page both before and after them."""
+    runs = [list(run) for _, run in groupby(shown, lambda line: line.holder.is_side)]
+    for before, run, after in zip(runs, runs[1:], runs[2:]):
+        if run[0].holder.is_side and (before[-1].part is after[0].part or _goes_on(before[-1:], after[:1])):
+            run.clear()
+    return [line for run in runs for line in run]
+
+
+def _parts(shown: list[_Shown]) -> list[list[_Shown]]:
+    """The lines, cut where their container changes. Whatever a container's own, longer text encloses belongs to it."""
+    runs = [list(run) for _, run in groupby(shown, lambda line: line.part)]
+    before, own = [0, *accumulate(sum(line.length * line.holder.weight for line in run) for run in runs)], Counter()
+    headlines = [0, *accumulate(any(line.holder.tag == "h1" for line in run) for run in runs)]
+    for line in shown:
+        own[line.part] += line.length * line.holder.weight if line.holder.part is line.part else 0
+    last_seen, reach = {}, list(range(len(runs)))
+    for at, run in enumerate(runs):
+        start, last_seen[run[0].part] = last_seen.get(run[0].part, at), at
+        if before[at] - before[start + 1] < own[run[0].part] and headlines[at] == headlines[start + 1]:
+            reach[start] = at
+    parts = [list(run) for run in runs[:1]]
+    for at, (enclosed_to, (previous, run)) in enumerate(zip(accumulate(reach, max), pairwise(runs)), 1):
+        if at <= enclosed_to or _goes_on(previous, run):
+            parts[-1] += run
+        else:
+            parts.append(list(run))
+    return parts
+
+
+def _goes_on(previous: list[_Shown], run: list[_Shown]) -> bool:
+    """Whether lines continue those of another container: as the text under a title, or as one more of like sections."""
+    one, other = previous[0].part, run[0].part
+    if one.is_side or other.is_side or one.weight != other.weight:
+        return False
+    is_nested = one.parent is not None and other.parent is not None and other.parent.part is one
+    if previous[0].holder.tag in _HEADINGS and previous[0].length:
+        is_title = all(line.holder.tag in _HEADINGS or (is_nested and line.holder.tag == "p") for line in previous)
+        if is_title and (is_nested or run[0].holder.tag == "p"):
+            return True
+    if one.parent is not other.parent or one.parent.part.parent is None or one.tag != other.tag or one.tag != "div":
+        return False
+    return one.classes == other.classes and (bool(one.classes) or len(previous) == len(run) == 1)
+
+
+def _measure(part: list[_Shown]) -> list[Line]:
+    """A line of links counts a little where it belongs to the text around it, so that it makes no dive."""
+    prose = [at for at, line in enumerate(part) if line.length >= _PROSE_CHARS or line.holder.tag in _HEADINGS]
+    lines = []
+    for at, (line, following) in enumerate(pairwise([*part, part[-1]])):
+        is_framed = line.part.parent is not None or line.holder.tag == "p"
+        belongs = line.holder.weight > 1 or (bool(prose) and prose[0] <= at and (is_framed or at < prose[-1]))
+        length = max(line.length, int(belongs and not line.holder.is_side))
+        is_headline = line.holder.tag == "h1" and following.holder.tag == "p" and length > 0
+        lines.append(Line(line.text, length, line.holder.weight, is_headline, at == 0))
+    return lines

@@ -2,7 +2,7 @@
 
 Once the markup is stripped, an article is a stretch of long lines, while menus and other parts of the page are short
 lines, links and gaps. The text lengths summed over a sliding window of lines surge where the article begins, and dive
-to nothing where it ends.
+to nothing where it ends. A long comment or sidebar makes such a hill too, so the hill with the most text is taken.
 """
 
 from __future__ import annotations
@@ -27,25 +27,24 @@ class LineBlocks:
     surge: int = 300
 
     def main_lines(self, lines: list[Line]) -> list[str]:
-        """The lines from the foot of the first surge to the dive after the last, except those that lie in a dive."""
+        """All lines from the foot to the dive of the surging hill with the most text; of equal hills, the first."""
         texts, lengths = self._lay_out(lines)
         if not any(lengths):
             return []
         # Sum i covers the window that ends with line i.
         sums = np.convolve(lengths, np.ones(self.window, int))
-        level = min(self.surge, sums.max() / 2)
-        hills = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False)).reshape(-1, 2)
-        surging = [at for at, (foot, dive) in enumerate(hills) if sums[foot:dive].max() >= level]
-        kept = hills[surging[0] : surging[-1] + 1]
-        return [text for foot, dive in kept for text in texts[foot : dive - self.window + 1] if text]
+        feet, dives = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False)).reshape(-1, 2).T
+        surges = np.maximum.reduceat(sums, feet) >= min(self.surge, sums.max() / 2)
+        hill = np.argmax(np.add.reduceat(sums, feet) * surges)
+        return [text for text in texts[feet[hill] : dives[hill] - self.window + 1] if text]
 
     def _lay_out(self, lines: list[Line]) -> tuple[list[str], list[int]]:
-        """Texts and lengths, with a blank window between parts of the page. A headline is a surge by itself."""
+        """Texts and weighed lengths, with a blank window between parts of the page. A headline is a surge by itself."""
         texts, lengths = [], []
         for line in lines:
             gap = self.window if line.opens_part else 0
             texts += [""] * gap + [line.text]
-            lengths += [0] * gap + [max(line.length, self.surge) if line.is_headline else line.length]
+            lengths += [0] * gap + [line.weight * (max(line.length, self.surge) if line.is_headline else line.length)]
         return texts, lengths
 
 

@@ -1,12 +1,14 @@
-"""All pages here are made up."""
+"""All pages here but those of the sample table are made up."""
 
+import re
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from nearlab.llm.html_lines import page_lines
+from nearlab.llm.html_lines import Line, page_lines
 from nearlab.llm.html_text import LineBlocks, extract_main_text
 from tests.compare import rows_of
 from tests.llm.corpus import prose, with_clashing_columns
@@ -21,6 +23,30 @@ def main_text(page: str) -> str:
     return "\n".join(LineBlocks().main_lines(page_lines(page)))
 
 
+def on_a_site(article: str) -> str:
+    """The article among page parts that nothing names, some of them long."""
+    before = f"<div><h1>My site</h1></div><div>Log in</div><div><ul>{LINKS}</ul></div>"
+    after = f"<div>Buy now</div><div><p>{prose(5, 70)}</p></div><div><h3>About</h3><p>{prose(6, 90)}</p></div>"
+    return f"<html><body>{before}{article}{after}<div>Imprint</div></body></html>"
+
+
+def by_sliding_windows(lines: list[Line], window: int, surge: int) -> list[str]:
+    rows = []
+    for line in lines:
+        length = line.weight * (max(line.length, surge) if line.is_headline else line.length)
+        rows += [("", 0)] * (window * line.opens_part) + [(line.text, length)]
+    sums = [sum(length for _, length in rows[max(at - window + 1, 0) : at + 1]) for at in range(len(rows))]
+    hills = []
+    for at in (at for at, (_, length) in enumerate(rows) if length):
+        if hills and all(sums[hills[-1][-1] : at]):
+            hills[-1].append(at)
+        else:
+            hills.append([at])
+    surging = [hill for hill in hills if max(sums[at] for at in hill) >= min(surge, max(sums) / 2)]
+    chosen = max(surging, key=lambda hill: sum(rows[at][1] for at in hill), default=None)
+    return [text for text, _ in rows[chosen[0] : chosen[-1] + 1] if text] if chosen else []
+
+
 @pytest.mark.parametrize(
     "page",
     [
@@ -51,9 +77,58 @@ def test_surge_and_dive_find_the_article_where_the_markup_declares_nothing(page)
     assert main_text(page) == "\n".join(PARAGRAPHS)
 
 
-def test_text_between_two_surges_stays_but_not_a_list_of_links():
-    page = f"<div>{BODY}</div><div><p>Between.</p><ul>{LINKS}</ul></div><div>{BODY}</div>"
-    assert main_text(page) == "\n".join([*PARAGRAPHS, "Between.", *PARAGRAPHS])
+@given(
+    shapes=st.lists(st.tuples(st.sampled_from([0, 0, 1, 40, 200]), st.sampled_from([1, 5]), *[st.booleans()] * 2)),
+    window=st.integers(1, 4),
+)
+def test_the_chosen_lines_are_those_of_plain_sliding_windows(shapes, window):
+    lines = [Line(f"line {at}", *shape) for at, shape in enumerate(shapes)]
+    assert LineBlocks(window, 300).main_lines(lines) == by_sliding_windows(lines, window, 300)
+
+
+def test_surge_and_dive_decide_the_sample_pages_even_with_nothing_but_plain_divs(sample_dir):
+    for page in pq.read_table(f"{sample_dir}/pages.parquet")["html"].to_pylist():
+        plain = re.sub(r"<(/?)(article|nav|footer|div)\b[^>]*>", r"<\1div>", page)
+        chosen = LineBlocks().main_lines(page_lines(page))
+        assert chosen == by_sliding_windows(page_lines(plain), 3, 300)
+        assert len(page_lines(plain)) > len(page_lines(page)) > len(chosen) > 1
+
+
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<main>{}</main>", '<div class="story">{}</div>'])
+@pytest.mark.parametrize(
+    ("inner", "lines"),
+    [
+        (f'<h1>Title</h1><div class="article-body ad-free">{BODY}</div>', ["Title", *PARAGRAPHS]),
+        (f'{BODY}<p>closed at <span class="share-price">42</span> today</p>', [*PARAGRAPHS, "closed at 42 today"]),
+        (f'{BODY}<section id="related-work"><h2>Others</h2><p>Few.</p></section>', [*PARAGRAPHS, "Others", "Few."]),
+        (f'{BODY}<pre>x = 1 <span class="hljs-comment comment"># one</span></pre>', [*PARAGRAPHS, "x = 1 # one"]),
+        (f"<header><h2>Title</h2></header>{BODY}", ["Title", *PARAGRAPHS]),
+        (f'<h1>Title</h1><p>By A. Writer</p><div class="text">{BODY}</div>', ["Title", "By A. Writer", *PARAGRAPHS]),
+        (f"{BODY}<ul>{LINKS}</ul>{BODY}", [*PARAGRAPHS, *(f"Section number {at}" for at in range(6)), *PARAGRAPHS]),
+        (f'{BODY}<p><a href="/report">Read the report</a></p>', [*PARAGRAPHS, "Read the report"]),
+        (f'{BODY}<div class="figure"><p>A caption</p></div>{BODY}', [*PARAGRAPHS, "A caption", *PARAGRAPHS]),
+        (f'{BODY}<div class="notice"><p>Mind this.</p></div>{BODY}', [*PARAGRAPHS, "Mind this.", *PARAGRAPHS]),
+        (f"{BODY}<table><tr><td>1</td><td>2</td></tr></table>", [*PARAGRAPHS, "1", "2"]),
+        (f'<div class="part">{BODY}</div><div class="ad">Sale</div><div class="part">{BODY}</div>', PARAGRAPHS * 2),
+        ("".join(f"<div><p>{paragraph}</p></div>" for paragraph in PARAGRAPHS), PARAGRAPHS),
+        ("<br><br>".join(PARAGRAPHS), PARAGRAPHS),
+        (f'{BODY}<div class="ad-slot">Sale</div><aside>{ASIDE}</aside>{BODY}', PARAGRAPHS * 2),
+        (f'{BODY}<section class="user-comments"><h2>Replies</h2>{f"<p>{ASIDE}</p>" * 30}</section>', PARAGRAPHS),
+    ],
+    ids=lambda value: "" if isinstance(value, list) else value.replace(BODY, "")[:40],
+)
+def test_an_article_loses_nothing_and_gains_nothing_from_the_site_around_it(frame, inner, lines):
+    assert main_text(on_a_site(frame.format(inner))) == "\n".join(lines)
+
+
+def test_a_form_around_the_whole_page_is_only_a_wrapper():
+    page = f"<form>{on_a_site(f'<div><h2>Title</h2>{BODY}</div>')}</form>"
+    assert main_text(page) == main_text(f"<form><h2>Title</h2>{BODY}</form>") == "\n".join(["Title", *PARAGRAPHS])
+
+
+def test_teasers_marked_as_articles_do_not_outweigh_the_text():
+    teasers = "".join(f"<article><h3>More</h3><p>{prose(seed, 12)}</p></article>" for seed in range(9))
+    assert main_text(f"<div>{BODY}</div><div>{teasers}</div>") == "\n".join(PARAGRAPHS)
 
 
 @pytest.mark.parametrize(
