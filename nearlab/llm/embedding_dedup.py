@@ -3,8 +3,9 @@
 Each pass sorts all vectors by the signs of random projections, which brings near ones close together, and compares
 every vector with the next few. Vectors are sorted as sketches of 24 bytes; only those with a close sketch in their
 window are fetched and verified. Where more vectors share their leading signs than a window spans, that crowd is
-compared in full, in tiles. The links of all passes and crowds make the groups. A window sees only part of a large
-group, so the links of each vector are then counted exactly within its group.
+compared in full, in tiles. The verified pairs of all passes and crowds make the groups, and their union gives each
+vector's links. Only pairs of two densely linked vectors never become rows: they join those into clumps, within which
+`link_counts` counts them.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearlab.functions.vectors import value_hash
-from nearlab.llm.components import LINKS, connected_components, smallest_reachable, with_component
+from nearlab.llm.components import connected_components, with_component
+from nearlab.llm.cosines import FINDINGS, Findings, cosines, matrix_of, near_in_pieces, pieces
+from nearlab.llm.link_counts import count_dense_links
 from nearlab.llm.lookups import lookup_side
 from nearlab.llm.minhash import chances_of_at_most
-from nearlab.llm.tasks import binary_slices, flat_bytes
-from nearlab.llm.tiles import tiles_of_open_pairs
+from nearlab.llm.tasks import binary_slices, flat_bytes, list_slices
+from nearlab.llm.tiles import sides_of, tiles_of_open_pairs
 from nearlab.operators.joins import attach, never_broadcast, salted_lookup
 from nearlab.operators.ordering import dense_row_index
 from nearlab.sources.scratch import checkpoint, settle
@@ -35,9 +38,8 @@ _SKETCH_WORDS = 3
 _SKETCH_BITS = 64 * _SKETCH_WORDS
 # The chance that sketches hide a link, as a share of the chance that the passes overlook it.
 _SCREEN_SHARE = 1e-3
-_ROUNDING_MARGIN = 1e-9
-# A vector is shuffled once per tile, so a side of a crowd's tile holds many slabs, but no more than so many numbers.
-_SLABS_PER_SIDE = 16
+# A vector is shuffled once per tile, so a side of a crowd's tile holds a few slabs, but no more than so many numbers.
+_SLABS_PER_SIDE = 4
 _NUMBERS_PER_SIDE = 2**22
 _SCREEN_ROWS = 32
 
@@ -48,8 +50,8 @@ class ProjectionSearch:
 
     A vector is compared with the `window` vectors after it. There are enough passes to overlook a pair right at the
     threshold with at most `miss_chance`, however the other vectors are spread: a dense region costs time, up to the
-    square of its size, but no links. Sorted vectors are compared in blocks of `block_rows`, and crowds and groups in
-    slabs of `slab_rows`; neither changes the result.
+    square of its size, but no links. Sorted vectors are compared in blocks of `block_rows`, and crowds and clumps in
+    slabs of `slab_rows`. A vector that shows `dense_links` links in one task is dense. These three only shape the work.
     """
 
     cosine: float = 0.95
@@ -57,7 +59,8 @@ class ProjectionSearch:
     miss_chance: float = 1e-4
     seed: int = 0
     block_rows: int = 4096
-    slab_rows: int = 1024
+    slab_rows: int = 4096
+    dense_links: int = 32
 
     def __post_init__(self) -> None:
         if not (0 < self.cosine < 1 and 0 < self.miss_chance < 1 and 0 < self.window <= self.block_rows):
@@ -98,31 +101,25 @@ def find_similar_vectors(embeddings: DataFrame, search: ProjectionSearch = Proje
     originals = checkpoint(prints.groupBy("fingerprint").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     copy_ids = prints.select(F.col("vec_id").alias("id")).join(originals, "id", "left_anti")
 
-    distinct, n_vectors = vectors.join(lookup_side(copy_ids), "id", "left_anti"), originals.count()
+    vectors, n_vectors = checkpoint(vectors.join(lookup_side(copy_ids), "id", "left_anti")), originals.count()
     encode = partial(_sign_codes, search.seed, search.passes(n_vectors))
-    codes = distinct.mapInArrow(encode, "size int, sweep int, code bigint, id bigint, sketch binary")
-    suspects = _suspects(codes, search)
-    wanted = _fetch(vectors, suspects.select("id").distinct())
-    components = connected_components(_window_links(suspects, wanted, search))
-
-    crowded = _crowd_suspects(codes, search.signs(n_vectors), components, search)
+    stored = checkpoint(vectors.mapInArrow(encode, "size int, id bigint, sketch binary, codes array<bigint>"))
+    codes = stored.select("size", F.posexplode("codes").alias("sweep", "code"), "id", "sketch")
+    findings = checkpoint(_window_findings(_suspects(codes, search), vectors, search))
+    crowded = _crowd_suspects(codes, search.signs(n_vectors), findings, search)
     if not crowded.isEmpty():
-        wanted = wanted.union(_fetch(vectors, crowded.select("id").subtract(wanted.select("id"))))
-        components = connected_components(components.toDF("a", "b").union(_crowd_links(crowded, wanted, search)))
-
-    members = components.select(F.explode(F.array("node", "component")).alias("id"), "component").distinct()
-    members = members.join(originals.select("id", "copies"), "id").join(never_broadcast(wanted), "id")
-    counts = _count_links(checkpoint(members), search)
+        findings = findings.union(checkpoint(_crowd_findings(crowded, vectors, search)))
 
-    linked = originals.join(counts, "id", "left").where("copies > 1 OR component IS NOT NULL")
+    counts = _count_links(findings, originals.select("id", "copies"), vectors, search)
+    linked = originals.join(counts, "id", "left").where("copies > 1 OR component_id IS NOT NULL")
     found = salted_lookup(prints, linked, ["fingerprint"], spread="vec_id", how="inner").drop("fingerprint")
-    component_id = F.coalesce("component", "id", "vec_id")
+    component_id = F.coalesce("component_id", "id", "vec_id")
     return (
         ids.select("vec_id")
         .join(found, "vec_id", "left")
         .select(
             "vec_id",
-            (F.coalesce("n_near", "copies", F.lit(1)) - 1).alias("n_links"),
+            (F.zeroifnull("n_others") + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
             component_id.alias("component_id"),
             F.col("vec_id").eqNullSafe(component_id).alias("kept"),
         )
@@ -141,8 +138,9 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
 
 
-def _fetch(vectors: DataFrame, ids: DataFrame) -> DataFrame:
-    return checkpoint(vectors.join(lookup_side(ids), "id", "left_semi"))
+def _only(vectors: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The vectors of the wanted ids, so that no others are shuffled."""
+    return vectors.join(lookup_side(wanted.select("id").distinct()), "id", "left_semi")
 
 
 def _suspects(codes: DataFrame, search: ProjectionSearch) -> DataFrame:
@@ -155,8 +153,8 @@ def _suspects(codes: DataFrame, search: ProjectionSearch) -> DataFrame:
     return dense_row_index(codes, ["size", "sweep", "code", "id"], screen).select("id", "row_index")
 
 
-def _window_links(suspects: DataFrame, vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
-    """Links that connect whatever is near and within one window in some pass.
+def _window_findings(suspects: DataFrame, vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """The `FINDINGS` on whatever is near and within one window in some pass.
 
     Blocks are cut by position, so a crowd of vectors with one code is split like any other stretch, and each block
     also gets the first window of the next.
@@ -165,15 +163,15 @@ def _window_links(suspects: DataFrame, vectors: DataFrame, search: ProjectionSea
     block = F.floor(position / search.block_rows)
     blocks = F.when(position % search.block_rows < search.window, F.array(block - 1, block)).otherwise(F.array(block))
     return (
-        suspects.join(never_broadcast(vectors), "id")
+        suspects.join(never_broadcast(_only(vectors, suspects)), "id")
         .select(F.explode(blocks).alias("block"), "row_index", "id", "embedding")
         .groupBy("block")
-        .applyInArrow(lambda block: _links_in_block(block, search), LINKS)
+        .applyInArrow(lambda block: _findings_in_block(block, search), FINDINGS)
     )
 
 
-def _crowd_suspects(codes: DataFrame, signs: int, components: DataFrame, search: ProjectionSearch) -> DataFrame:
-    """Per `crowd`, the `id`, `size` and `component_id` of each member whose sketch is close to one of another group.
+def _crowd_suspects(codes: DataFrame, signs: int, findings: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Per `crowd`, the `id`, `size` and `clump` of each member whose sketch is close to one outside its clump.
 
     A crowd is all vectors that share the leading `signs` of a pass, if they are too many to meet within a window.
     """
@@ -181,10 +179,11 @@ def _crowd_suspects(codes: DataFrame, signs: int, components: DataFrame, search:
     leading = codes.withColumn("code", F.shiftright("code", _CODE_BITS - signs))
     crowds = leading.groupBy(*key).count().where(F.col("count") > search.window + 1)
     numbered = lookup_side(crowds.select(*key, F.monotonically_increasing_id().alias("crowd")), len(key) + 1)
-    members = with_component(leading.join(numbered, key).drop("sweep", "code"), "id", components)
-    narrow = members.drop("sketch")
+    members = leading.join(numbered, key).drop("sweep", "code")
     if numbered.isEmpty():
-        return narrow.limit(0)
+        return members.limit(0)
+    members = _with_clumps(members, findings.where("leader IS NOT NULL"))
+    narrow = members.drop("sketch")
     tiles, schema = _crowd_tiles(checkpoint(members), F.lit(_SKETCH_WORDS), search), narrow.schema
     screened = tiles.groupBy("crowd", "low", "high").applyInArrow(
         lambda tile: _suspects_in_tile(tile, search).select(schema.names), schema
@@ -192,62 +191,47 @@ def _crowd_suspects(codes: DataFrame, signs: int, components: DataFrame, search:
     return checkpoint(screened.distinct())
 
 
-def _crowd_links(suspects: DataFrame, vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
-    """Links that connect whichever groups have near members in one crowd."""
+def _crowd_findings(suspects: DataFrame, vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """The `FINDINGS` on whatever is near and in one crowd, but not in one clump."""
     return (
         _crowd_tiles(suspects, F.col("size"), search)
-        .join(never_broadcast(vectors), "id")
-        .drop("id", "size")
+        .join(never_broadcast(_only(vectors, suspects)), "id")
         .groupBy("crowd", "low", "high")
-        .applyInArrow(lambda tile: _links_in_tile(tile, search), LINKS)
+        .applyInArrow(lambda tile: _findings_in_tile(tile, search), FINDINGS)
     )
 
 
 def _crowd_tiles(members: DataFrame, numbers_per_row: Column, search: ProjectionSearch) -> DataFrame:
-    """Tiles in which any two members of a crowd meet, unless both are in its largest group and so connected already."""
-    groups = members.groupBy("crowd", "component_id").count()
-    largest = groups.groupBy("crowd").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
+    """Tiles in which any two members of a crowd meet, unless both are in its largest clump."""
+    clumps = members.groupBy("crowd", "clump").count()
+    largest = clumps.groupBy("crowd").agg(F.max(F.struct("count", "clump"))["clump"].alias("largest"))
     marked = attach(members, settle(largest), ["crowd"])
     load = F.greatest(F.lit(1 / (_SLABS_PER_SIDE * search.slab_rows)), numbers_per_row / _NUMBERS_PER_SIDE)
-    return tiles_of_open_pairs(marked, "crowd", "id", F.col("component_id") == F.col("largest"), load).drop("largest")
-
-
-def _count_links(members: DataFrame, search: ProjectionSearch) -> DataFrame:
-    """Per member of a group, `id`, `component` and `n_near`: the vectors near it, itself and all copies included.
-
-    The members within half the threshold angle of the group's mean direction, its core, are all near each other and
-    are only counted. The others are compared with the whole group, tile by tile.
-    """
-    members = members.withColumn("unit", _unit(F.col("embedding")))
-    sums = members.select("component", F.posexplode("unit")).groupBy("component", "pos").agg(F.sum("col").alias("sum"))
-    means = sums.groupBy("component").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("mean"))
-    half_angle = math.cos(math.acos(search.cosine) / 2) + _ROUNDING_MARGIN
-    in_core = _dot(F.col("unit"), F.col("mean")) > half_angle * F.sqrt(_dot(F.col("mean"), F.col("mean")))
-    placed = salted_lookup(members, checkpoint(means), ["component"], spread="id")
-    placed = checkpoint(placed.select("component", "id", "embedding", "copies", in_core.alias("in_core")))
-
-    core = placed.where("in_core").select("component", "id", "copies")
-    core_sizes = core.groupBy("component").agg(F.sum("copies").alias("n"))
-    within_core = salted_lookup(core.drop("copies"), core_sizes, ["component"], spread="id")
-    tiles = tiles_of_open_pairs(placed, "component", "id", F.col("in_core"), F.lit(1 / search.slab_rows))
-    compared = tiles.groupBy("component", "low", "high").applyInArrow(
-        lambda tile: _count_in_tile(tile, search.cosine), "component bigint, id bigint, n bigint"
-    )
-    return within_core.unionByName(compared).groupBy("id", "component").agg(F.sum("n").alias("n_near"))
+    return tiles_of_open_pairs(marked, "crowd", "id", F.col("clump") == F.col("largest"), load).drop("largest")
 
 
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+def _with_clumps(rows: DataFrame, dense_links: DataFrame) -> DataFrame:
+    """Add the smallest id that each row reaches through links between dense vectors, as `clump`."""
+    return with_component(rows, "id", connected_components(dense_links)).withColumnRenamed("component_id", "clump")
 
 
-def _unit(vector: Column) -> Column:
-    return F.aggregate(vector, F.lit(0.0), F.hypot, lambda length: F.transform(vector, lambda x: x / length))
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Equally long vectors as rows of doubles, each scaled by a power of two so that its squares cannot overflow."""
-    rows = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+def _count_links(findings: DataFrame, copies: DataFrame, vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Per linked vector its `id`, its `component_id`, and `n_others`: the other vectors near it, with their copies."""
+    distinct = checkpoint(findings.distinct())
+    pairs, marks = distinct.where("leader IS NULL").select("a", "b"), distinct.where("leader IS NOT NULL")
+    counts = []
+    if not marks.isEmpty():
+        dense = checkpoint(marks.groupBy(F.col("a").alias("id")).agg(F.min("leader").alias("leader")))
+        inner = pairs.join(dense.select(F.col("id").alias("a")), "a").join(dense.select(F.col("id").alias("b")), "b")
+        inner = checkpoint(inner.select("a", "b"))
+        members = _with_clumps(dense.join(copies, "id"), marks.select("a", "b").union(inner))
+        needed = _only(vectors, dense.select(F.explode(F.array("id", "leader")).alias("id")))
+        counts.append(count_dense_links(members, needed, search.cosine, search.slab_rows))
+        pairs = pairs.join(inner, ["a", "b"], "left_anti")
+    both_ways = pairs.union(pairs.select("b", "a")).toDF("id", "other")
+    counts.append(both_ways.join(copies.toDF("other", "n"), "other").select("id", "n"))
+    totals = reduce(DataFrame.union, counts).groupBy("id").agg(F.sum("n").alias("n_others"))
+    return with_component(totals, "id", connected_components(distinct))
 
 
 def _by_size(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -255,13 +239,7 @@ def _by_size(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray,
     sizes = pc.list_value_length(vectors).to_numpy()
     for size in np.unique(sizes):
         rows = np.flatnonzero(sizes == size)
-        yield rows, _matrix(vectors.take(rows))
-
-
-def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    products = a @ b.T
-    products /= np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
-    return products
+        yield rows, matrix_of(vectors.take(rows))
 
 
 def _sketches(matrix: np.ndarray, seed: int) -> np.ndarray:
@@ -271,22 +249,21 @@ def _sketches(matrix: np.ndarray, seed: int) -> np.ndarray:
 
 
 def _sign_codes(seed: int, passes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per vector and pass, the signs of its projections as one number, which sorts as the signs do, and its sketch."""
+    """Per vector its sketch, and for each pass the signs of its projections as a number that sorts as they do."""
     place_values = 1 << np.arange(_CODE_BITS)[::-1]
     for batch in batches:
         for rows, matrix in _by_size(batch["embedding"]):
-            sketches = binary_slices(_sketches(matrix, seed).ravel(), np.arange(len(rows) + 1) * _SKETCH_WORDS)
-            for sweep in range(passes):
-                planes = np.random.default_rng([seed, sweep]).standard_normal((matrix.shape[1], _CODE_BITS))
-                yield pa.record_batch(
-                    {
-                        "size": np.full(len(rows), matrix.shape[1], np.int32),
-                        "sweep": np.full(len(rows), sweep, np.int32),
-                        "code": (matrix @ planes > 0) @ place_values,
-                        "id": batch["id"].take(rows),
-                        "sketch": sketches,
-                    }
-                )
+            sources = (np.random.default_rng([seed, sweep]) for sweep in range(passes))
+            signs = (matrix @ source.standard_normal((matrix.shape[1], _CODE_BITS)) > 0 for source in sources)
+            codes, bounds = np.column_stack([own @ place_values for own in signs]), np.arange(len(rows) + 1)
+            yield pa.record_batch(
+                {
+                    "size": np.full(len(rows), matrix.shape[1], np.int32),
+                    "id": batch["id"].take(rows),
+                    "sketch": binary_slices(_sketches(matrix, seed).ravel(), bounds * _SKETCH_WORDS),
+                    "codes": list_slices(codes.ravel(), bounds * passes),
+                }
+            )
 
 
 def _keep_suspects(search: ProjectionSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,60 +295,36 @@ def _are_close(a: np.ndarray, b: np.ndarray, search: ProjectionSearch) -> np.nda
     return np.bitwise_count(a ^ b).sum(axis=0, dtype=np.uint8) <= search.screen
 
 
-def _links_in_block(block: pa.Table, search: ProjectionSearch) -> pa.Table:
+def _findings_in_block(block: pa.Table, search: ProjectionSearch) -> pa.Table:
     block, window = block.sort_by("row_index"), search.window
-    labels = np.arange(block.num_rows)
+    findings = Findings(block["id"].to_numpy(), search.dense_links)
     for rows, matrix in _by_size(block["embedding"]):
         positions, words = block["row_index"].to_numpy()[rows], _sketches(matrix, search.seed).T
         for start in range(0, len(rows), window):
-            near = _cosines(matrix[start:][:window], matrix[start:][: 2 * window]) >= search.cosine
+            near = cosines(matrix[start:][:window], matrix[start:][: 2 * window]) >= search.cosine
             a, b = start + np.array(np.nonzero(np.triu(near, 1)))
             # The ends of a partition come unscreened. Screening every pair keeps the links independent of those ends.
             linked = (positions[b] - positions[a] <= window) & _are_close(words.take(a, 1), words.take(b, 1), search)
-            labels = smallest_reachable(rows[a[linked]], rows[b[linked]], labels)
-    ids = block["id"].to_numpy()
-    return pa.table({"a": ids, "b": ids[labels]}).filter(ids != ids[labels])
-
-
-def _sides(tile: pa.Table) -> list[np.ndarray]:
-    """The positions of the rows on either side of a tile. They are the same if it pairs a slab with itself."""
-    return [np.flatnonzero(tile["slab"].to_numpy() == tile[side][0].as_py()) for side in ("low", "high")]
-
-
-def _pieces(rows: np.ndarray, length: int) -> list[np.ndarray]:
-    return [rows[start : start + length] for start in range(0, len(rows), length)]
+            findings.add(rows[a[linked]], rows[b[linked]])
+    return findings.table()
 
 
 def _suspects_in_tile(tile: pa.Table, search: ProjectionSearch) -> pa.Table:
     words = flat_bytes(tile["sketch"].combine_chunks())[0].view("<u8").reshape(-1, _SKETCH_WORDS).T.copy()
-    groups, (low, high) = tile["component_id"].to_numpy(), _sides(tile)
+    groups, (low, high) = tile["clump"].to_numpy(), sides_of(tile)
     found = np.zeros(tile.num_rows, bool)
     for rows, others in [(low, high)] if np.array_equal(low, high) else [(low, high), (high, low)]:
-        for piece in _pieces(others, _SCREEN_ROWS):
+        for piece in pieces(others, _SCREEN_ROWS):
             close = _are_close(words.take(piece, 1)[:, :, None], words.take(rows, 1)[:, None], search)
             found[rows] = (close & (groups[piece, None] != groups[rows])).any(axis=0)
             rows = rows[~found[rows]]
     return tile.filter(found)
 
 
-def _links_in_tile(tile: pa.Table, search: ProjectionSearch) -> pa.Table:
-    matrix, (low, high) = _matrix(tile["embedding"]), _sides(tile)
-    ids, groups = np.unique(tile["component_id"].to_numpy(), return_inverse=True)
-    labels, is_mirrored = np.arange(len(ids)), np.array_equal(low, high)
-    # Single precision is faster, and rules out only what stays below the threshold whatever its rounding errors.
-    units = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
-    least = search.cosine - (matrix.shape[1] + 2) * np.finfo(np.float32).eps
-    for at, rows in enumerate(_pieces(low, search.slab_rows)):
-        for others in _pieces(high, search.slab_rows)[at if is_mirrored else 0 :]:
-            likely = rows[(units[rows] @ units[others].T).max(axis=1) >= least]
-            a, b = np.nonzero(_cosines(matrix[likely], matrix[others]) >= search.cosine)
-            labels = smallest_reachable(groups[likely[a]], groups[others[b]], labels)
-    return pa.table({"a": ids, "b": ids[labels]}).filter(ids != ids[labels])
-
-
-def _count_in_tile(tile: pa.Table, cosine: float) -> pa.Table:
-    matrix, copies, (low, high) = _matrix(tile["embedding"]), tile["copies"].to_numpy(), _sides(tile)
-    near = _cosines(matrix[low], matrix[high]) >= cosine
-    counts = np.zeros(tile.num_rows, np.int64)
-    counts[low], counts[high] = near @ copies[high], copies[low] @ near
-    return pa.table({"component": tile["component"], "id": tile["id"], "n": counts})
+def _findings_in_tile(tile: pa.Table, search: ProjectionSearch) -> pa.Table:
+    ids, clumps = tile["id"].to_numpy(), tile["clump"].to_numpy()
+    findings = Findings(ids, search.dense_links, is_dense=ids != clumps)
+    for rows, others, near in near_in_pieces(matrix_of(tile["embedding"]), *sides_of(tile), search.cosine):
+        a, b = np.nonzero(near & (clumps[rows, None] != clumps[others]))
+        findings.add(rows[a], others[b])
+    return findings.table()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,22 +14,37 @@ from nearlab.sources.scratch import settle
 def tiles_of_open_pairs(members: DataFrame, group: str, key: str, settled: Column, load: Column) -> DataFrame:
     """Copy members into tiles, so that two of a group meet in exactly one tile unless both are `settled`.
 
-    Open and settled members are hashed by `key` into separate slabs, whose `load` adds up to about 1 each. A tile
-    (`group`, `low`, `high`) pairs an open slab with itself or a later one; `slab` tells its two sides apart. A group
-    that is wholly settled costs nothing, however large it is.
+    A tile (`group`, `low`, `high`) pairs an open slab of `with_slabs` with itself or a later one; `slab` tells its two
+    sides apart. A group that is wholly settled costs nothing, however large it is.
+    """
+    n_partners = F.when(F.col("slab") < F.col("open_slabs"), F.col("all_slabs")).otherwise(F.col("open_slabs"))
+    return (
+        with_slabs(members, group, key, settled, load)
+        .select(*members.columns, "slab", F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("_partner"))
+        .withColumns({"low": F.least("slab", "_partner"), "high": F.greatest("slab", "_partner")})
+        .drop("_partner")
+    )
+
+
+def with_slabs(members: DataFrame, group: str, key: str, settled: Column, load: Column) -> DataFrame:
+    """Hash open and `settled` members by `key` into separate slabs, whose `load` adds up to about 1 each.
+
+    Adds the `slab`, and the group's `open_slabs`, which come first, and `all_slabs`. Wholly settled groups drop out.
     """
     marked = members.withColumns({"_settled": settled, "_load": load})
     sizes = marked.groupBy(group).agg(
-        F.ceil(F.sum(F.when(F.col("_settled"), 0).otherwise(F.col("_load")))).alias("_open_slabs"),
+        F.ceil(F.sum(F.when(F.col("_settled"), 0).otherwise(F.col("_load")))).alias("open_slabs"),
         F.ceil(F.sum(F.when(F.col("_settled"), F.col("_load")).otherwise(0))).alias("_settled_slabs"),
     )
-    n_open, n_settled, lot = F.col("_open_slabs"), F.col("_settled_slabs"), F.xxhash64(key)
+    n_open, n_settled, lot = F.col("open_slabs"), F.col("_settled_slabs"), F.xxhash64(key)
     slab = F.when(F.col("_settled"), n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open))
-    n_partners = F.when(F.col("_settled"), n_open).otherwise(n_open + n_settled)
     return (
         attach(marked, settle(sizes.where(n_open > 0)), [group])
         .where(n_open.isNotNull())
-        .select(*members.columns, slab.alias("slab"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("_partner"))
-        .withColumns({"low": F.least("slab", "_partner"), "high": F.greatest("slab", "_partner")})
-        .drop("_partner")
+        .select(*members.columns, slab.alias("slab"), n_open, (n_open + n_settled).alias("all_slabs"))
     )
+
+
+def sides_of(tile: pa.Table) -> list[np.ndarray]:
+    """The positions of the rows on either side of a tile. They are the same if it pairs a slab with itself."""
+    return [np.flatnonzero(tile["slab"].to_numpy() == tile[side][0].as_py()) for side in ("low", "high")]
