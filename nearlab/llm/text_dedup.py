@@ -2,10 +2,12 @@
 
 1. Documents with equal shingle sets are represented by one of them.
 2. Signatures that share an index key form a bucket. The buckets with the same smallest document, their centre, are
-   merged into a neighbourhood, so two near copies meet once or a few times and not in dozens of buckets.
-3. A neighbourhood is cut into tiles of bounded size. There, signature distances pick the documents whose full shingle
+   merged into a neighbourhood. A pair that meets in several is left to the first of them.
+3. The documents of large neighbourhoods are the crowd, which is regrouped by its rarest shingles. That loses no similar
+   pair, but parts the pages that have only a template in common.
+4. A neighbourhood is cut into tiles of bounded size. There, signature distances pick the documents whose full shingle
    sets are fetched, and those sets confirm just enough links to connect what is connected. Pairs never become rows.
-4. A neighbourhood of several tiles is then mostly one component. Only the documents left outside that component are
+5. A neighbourhood of several tiles is then mostly one component. Only the documents left outside that component are
    compared across tiles, so a huge group of near copies costs time in proportion to its size.
 """
 
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +25,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearlab.llm.components import LINKS, connected_components, with_component
-from nearlab.llm.lookups import lookup_side
+from nearlab.llm.lookups import look_up_hot_keys, lookup_side
 from nearlab.llm.minhash import MinHash, hamming_distances
-from nearlab.llm.tasks import bounds_of, flat_bytes, ids_and_texts, in_portions
+from nearlab.llm.rare_shingles import group_by_rare_shingles
+from nearlab.llm.tasks import bounds_of, flat_bytes, ids_and_texts, in_portions, run_bounds
 from nearlab.llm.tiles import tiles_of_open_pairs
 from nearlab.llm.words import Words, shingle_sets
 from nearlab.operators.joins import attach, never_broadcast, salted_lookup
-from nearlab.sources.scratch import SUMMARY_ROWS, checkpoint, settle
+from nearlab.sources.scratch import checkpoint, settle
 
 TILE_DOCUMENTS = 1024
 
@@ -36,6 +40,10 @@ TILE_DOCUMENTS = 1024
 _SHINGLES_PER_PLACE = 1024
 # A bucket is hot if it holds this many documents of a sample that takes one in so many.
 _HOT_IN_SAMPLE, _SAMPLE_STEP = 16, 64
+# A neighbourhood of more documents than this belongs to the crowd.
+_FEW_DOCUMENTS = 32
+# A document names up to this many of its earlier neighbourhoods, so that a pair can be left to one of those.
+_EARLIER_CENTRES = 8
 _SHINGLE = np.dtype("<i8")
 _TILE = ("centre", "low", "high")
 
@@ -46,8 +54,9 @@ def find_near_duplicates(
     """Group documents (`doc_id`, `text`) that are linked by similar sets of word shingles.
 
     Words are split at ASCII white space, with A-Z lower-cased. Returns per input row `doc_id`, `n_shingles`,
-    `component_id` (the smallest id reachable through links) and `kept` (whether that is its own). Every link is
-    confirmed on the full sets, held as 64-bit hashes; `MinHash.miss_chance` bounds the chance to overlook one.
+    `component_id` (the smallest id reachable through links) and `kept` (whether that is its own). Sets right at the
+    threshold are linked. Every link is confirmed on the full sets, held as 64-bit hashes; `MinHash.miss_chance` bounds
+    the chance to overlook one.
 
     A text with fewer words than a shingle is one shingle. Null and blank texts have none and link with nothing, like
     rows without an id, which are kept with a null component. Rows that repeat an id are one document: they share a
@@ -58,27 +67,33 @@ def find_near_duplicates(
     sketches = checkpoint(texts.mapInArrow(partial(_sketch, minhash), sketch_columns))
     originals, copy_links = _collapse_equal_sets(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
 
-    members = checkpoint(_neighbourhoods(originals, minhash).join(originals, "doc_id"))
     load = F.least(F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1)) / tile_documents, F.lit(1))
-    crowded = settle(members.groupBy("centre").agg(F.ceil(F.sum(load)).alias("slabs")).where("slabs > 1"))
-    members = attach(members, crowded, ["centre"])
-    crowd = members.where("slabs IS NOT NULL").drop("slabs")
-
-    suspects = checkpoint(_screen(_single_slab_tiles(members), minhash))
+    members = checkpoint(_with_sketches(_neighbourhoods(originals, minhash), originals))
+    is_large = ((F.count("*") > _FEW_DOCUMENTS) | (F.sum(load) > 1)).alias("is_large")
+    large = members.groupBy("centre").agg(is_large).where("is_large")
+    members = look_up_hot_keys(members, large, ["centre"], spread="doc_id", how="left")
+    crowd = lookup_side(members.where("is_large").select("doc_id", F.lit(True).alias("in_crowd")).distinct())
+    few = members.where("is_large IS NULL").join(crowd, "doc_id", "left").withColumn("slabs", F.lit(1))
+
+    suspects = checkpoint(_screen(_single_slab_tiles(few), minhash))
     wanted = _by_id(texts, suspects.select("doc_id").union(crowd.select("doc_id")), "left_semi")
     sets = checkpoint(wanted.mapInArrow(partial(_full_sets, minhash), "doc_id bigint, shingles binary"))
-    components = connected_components(copy_links.union(_confirm(suspects, sets, minhash)))
-    if not crowded.isEmpty():
-        tiles = _tiles_across_slabs(with_component(crowd, "doc_id", components), sets, load, minhash)
-        components = connected_components(_confirm(_screen(tiles, minhash), sets, minhash).union(components))
+    links = copy_links.union(_confirm(suspects, sets, minhash))
+    if not crowd.isEmpty():
+        links = links.union(_crowd_links(sets.join(crowd, "doc_id", "left_semi"), originals, load, minhash))
+    components = connected_components(links)
 
     labelled = with_component(sketches.select("doc_id", "n_shingles"), "doc_id", components)
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `find_near_duplicates` keeps."""
-    return _by_id(docs, find_near_duplicates(docs, minhash).where("NOT kept").select("doc_id"), "left_anti")
+def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), versions: DataFrame | None = None) -> DataFrame:
+    """The rows of `docs`, with all their columns, that `find_near_duplicates` keeps.
+
+    `versions` (`doc_id`, `text`) may hold other texts of the same documents, through which they are linked as well.
+    """
+    texts = ids_and_texts(docs) if versions is None else ids_and_texts(docs).union(ids_and_texts(versions))
+    return _by_id(docs, find_near_duplicates(texts, minhash).where("NOT kept").select("doc_id"), "left_anti")
 
 
 def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -105,11 +120,10 @@ def _neighbourhoods(originals: DataFrame, minhash: MinHash) -> DataFrame:
     # Any member can be a bucket's centre. A hot bucket takes one from a sample, and so need not meet in one task.
     sample = keys_of(originals.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE_STEP)) == 0))
     sizes = sample.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("appointed"))
-    hot = settle(sizes.where(F.col("n") >= _HOT_IN_SAMPLE).orderBy(F.desc("n"), "key").limit(SUMMARY_ROWS).drop("n"))
+    hot = sizes.where(F.col("n") >= _HOT_IN_SAMPLE).drop("n")
     bucket = F.when(F.col("appointed").isNull(), F.col("key")).otherwise(F.xxhash64("key", "doc_id"))
     return (
-        keys_of(originals)
-        .join(F.broadcast(hot), "key", "left")
+        look_up_hot_keys(keys_of(originals), hot, ["key"], spread="doc_id", how="left")
         .select(bucket.alias("bucket"), "doc_id", "appointed")
         .withColumn("centre", F.coalesce("appointed", F.min("doc_id").over(Window.partitionBy("bucket"))))
         .where("doc_id != centre")
@@ -118,6 +132,34 @@ def _neighbourhoods(originals: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
+def _with_sketches(members: DataFrame, originals: DataFrame) -> DataFrame:
+    """Add each member's sketch, and the first of the `earlier` centres in whose neighbourhoods it is too."""
+    centres = members.groupBy("doc_id").agg(F.sort_array(F.collect_list("centre")).alias("centres"))
+    first = centres.withColumn("earlier", F.slice("centres", 1, _EARLIER_CENTRES)).join(originals, "doc_id")
+    placed = first.select(*originals.columns, "earlier", F.posexplode("centres").alias("place", "centre"))
+    return placed.withColumn("earlier", F.slice("earlier", 1, "place").cast("array<bigint>")).drop("place")
+
+
+def _crowd_links(sets: DataFrame, originals: DataFrame, load: Column, minhash: MinHash) -> DataFrame:
+    """Links that connect whichever documents with these sets are similar."""
+    shingles = sets.mapInArrow(_shingle_rows, "doc_id bigint, version bigint, size bigint, shingle bigint")
+    members = _with_sketches(group_by_rare_shingles(shingles, minhash.similarity_pct), originals)
+    members = checkpoint(members.withColumn("in_crowd", F.lit(False)))
+    large = settle(members.groupBy("centre").agg(F.ceil(F.sum(load)).alias("slabs")).where("slabs > 1"))
+    members = attach(members, large, ["centre"])
+    links = _confirm(_screen(_single_slab_tiles(members), minhash), sets, minhash)
+    if large.isEmpty():
+        return links
+
+    components = connected_components(links)
+    members = checkpoint(with_component(members.where("slabs IS NOT NULL"), "doc_id", components))
+    sizes = members.groupBy("centre", "component_id").count()
+    largest = sizes.groupBy("centre").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
+    marked = attach(members, settle(largest), ["centre"])
+    tiles = tiles_of_open_pairs(marked, "centre", "doc_id", F.col("component_id") == F.col("largest"), load)
+    return _confirm(_screen(tiles, minhash), sets, minhash).union(components)
+
+
 def _single_slab_tiles(members: DataFrame) -> DataFrame:
     """Deal each neighbourhood into its `slabs` tiles, or one. The centre goes to all of them and ties them together."""
     slabs = F.coalesce("slabs", F.lit(1))
@@ -127,37 +169,13 @@ def _single_slab_tiles(members: DataFrame) -> DataFrame:
     return dealt.withColumns({"low": F.col("slab"), "high": F.col("slab"), "component_id": F.col("doc_id")})
 
 
-def _tiles_across_slabs(crowd: DataFrame, sets: DataFrame, load: Column, minhash: MinHash) -> DataFrame:
-    """Tiles for all pairs in crowded neighbourhoods that could still join two components."""
-    crowd = checkpoint(crowd.join(_loners(crowd, sets, minhash), "doc_id", "left_anti"))
-    sizes = crowd.groupBy("centre", "component_id").count()
-    largest = sizes.groupBy("centre").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
-    marked = attach(crowd, settle(largest), ["centre"])
-    return tiles_of_open_pairs(marked, "centre", "doc_id", F.col("component_id") == F.col("largest"), load)
-
-
-def _loners(crowd: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The documents that share too few shingles with the whole rest of the crowd to be similar to any one of it.
-
-    This clears in linear time a crowd that only has a passage in common.
-    """
-    own = sets.join(crowd.select("doc_id").distinct(), "doc_id", "left_semi")
-    holders = own.mapInArrow(_holders, "shingle bigint, first bigint, last bigint").groupBy("shingle")
-    private = holders.agg(F.min("first").alias("doc_id"), F.max("last").alias("last")).where("doc_id = last")
-    # The sum and the minimum differ only for an id with several texts, where they keep the bound safe.
-    size = F.octet_length("shingles") / _SHINGLE.itemsize
-    sizes = own.groupBy("doc_id").agg(F.sum(size).alias("all"), F.min(size).alias("fewest"))
-    too_few = 100 * (F.col("all") - F.col("count")) < minhash.similarity_pct * F.col("fewest")
-    return private.groupBy("doc_id").count().join(sizes, "doc_id").where(too_few).select("doc_id")
-
-
 def _screen(tiles: DataFrame, minhash: MinHash) -> DataFrame:
     """The rows whose signature is close to that of a document of another component in their tile."""
 
     def keep_close(tile: pa.Table) -> pa.Table:
         return tile.filter((_open_distances(tile, minhash) <= minhash.screen).any(axis=1))
 
-    narrow = tiles.select(*_TILE, "slab", "doc_id", "component_id", "signature")
+    narrow = tiles.select(*_TILE, "slab", "doc_id", "component_id", "signature", "earlier", "in_crowd")
     return narrow.groupBy(*_TILE).applyInArrow(keep_close, narrow.schema.toNullable())
 
 
@@ -197,13 +215,12 @@ def _index_keys(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({"key": keys.ravel(), "doc_id": batch["doc_id"].to_numpy().repeat(keys.shape[1])})
 
 
-def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, each shingle with the first and the last document that has it."""
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches, "shingles"):
         shingles, sizes = _unpack_sets(batch["shingles"])
-        held = pa.table({"shingle": shingles, "doc_id": batch["doc_id"].to_numpy().repeat(sizes)})
-        ends = held.group_by("shingle", use_threads=False).aggregate([("doc_id", "min"), ("doc_id", "max")])
-        yield from ends.rename_columns({"doc_id_min": "first", "doc_id_max": "last"}).to_batches()
+        versions = np.add.reduceat(shingles, bounds_of(sizes)[:-1])
+        per_set = {"doc_id": batch["doc_id"].to_numpy(), "version": versions, "size": sizes}
+        yield pa.record_batch({**{name: own.repeat(sizes) for name, own in per_set.items()}, "shingle": shingles})
 
 
 def _unpack_sets(stored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -215,13 +232,20 @@ def _unpack_sets(stored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _open_distances(tile: pa.Table, minhash: MinHash) -> np.ndarray:
     """Signature distances, made too large for pairs that are connected already or belong to another tile."""
     component, slab = tile["component_id"].to_numpy(), tile["slab"].to_numpy()
-    closed = component[:, None] == component
+    in_crowd, earlier = tile["in_crowd"].fill_null(False).to_numpy(), tile["earlier"].combine_chunks()
+    closed = (component[:, None] == component) | (in_crowd[:, None] & in_crowd)
+    centres = earlier.flatten().to_numpy()
+    rows = pc.list_parent_indices(earlier).to_numpy()[np.argsort(centres)]
+    for start, stop in pairwise(run_bounds(np.sort(centres))):
+        closed[rows[start:stop, None], rows[start:stop]] = True
     if tile["low"][0] != tile["high"][0]:
         closed |= slab[:, None] == slab
     return np.where(closed, minhash.screen + 1, hamming_distances(minhash.unpack(tile["signature"].to_pylist())))
 
 
 def _spanning_links(tile: pa.Table, minhash: MinHash) -> pa.Table:
+    # The centre stands last and goes first, since most members of a large group are similar to it.
+    tile = tile.take(np.argsort(tile["doc_id"].to_numpy() == tile["centre"].to_numpy(), kind="stable"))
     distances = _open_distances(tile, minhash)
     shingles, sizes = _unpack_sets(tile["shingles"].combine_chunks())
     coded = pa.array(shingles).dictionary_encode()
@@ -236,7 +260,7 @@ def _spanning_links(tile: pa.Table, minhash: MinHash) -> pa.Table:
         return others[100 * shared >= minhash.similarity_pct * (sizes[one] + sizes[others] - shared)]
 
     component, links = tile["component_id"].to_numpy().copy(), []
-    for one, row in enumerate(distances):
+    for one, row in reversed(list(enumerate(distances))):
         close = np.flatnonzero(row[:one] <= minhash.screen)
         # The nearest partner usually joins the document to its group, which makes the other comparisons needless.
         waiting, step = close[np.argsort(row[close], kind="stable")], 1
