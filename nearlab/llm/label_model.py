@@ -2,85 +2,97 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
 from nearlab.llm.text_signals import TextBatch
 
-GOOD, ABSTAIN, JUNK = 1, 0, -1
-
-_MAX_STEPS, _CONVERGED = 200, 1e-9
-# Every labeller starts out as if it had been right this often and wrong once, which decides what the data leave open.
-_PRIOR_SUCCESSES = 3
+MAX_STEPS, CONVERGED = 200, 1e-9
+# Junk comes in many kinds, so no one defect is expected in more than this share of it. A labeller that finds no trace
+# of its own defect therefore speaks only weakly for a text.
+MOST_JUNK_WITH_ONE_DEFECT = 0.5
+# Every rule misfires on some language or genre, so a text is in doubt only from this many objections on.
+FEWEST_OBJECTIONS = 2
 
 
 @dataclass(frozen=True)
 class Labeller:
-    """Votes by one signal: good from `good` outwards, junk from `junk` outwards, and not between or on short texts."""
+    """Objects to a text that is long enough and whose signal is at least `above` or at most `below`."""
 
     signal: str
-    good: float
-    junk: float
-    min_words: int
+    above: float = math.inf
+    below: float = -math.inf
+    min_words: int = 0
+    min_bytes: int = 0
 
-    def vote(self, batch: TextBatch) -> np.ndarray:
-        badness = (batch.signals[self.signal] - self.good) / (self.junk - self.good)
-        return np.select([batch.n_words < self.min_words, badness <= 0, badness >= 1], [ABSTAIN, GOOD, JUNK], ABSTAIN)
+    def objects(self, batch: TextBatch) -> np.ndarray:
+        value = batch.signals[self.signal]
+        is_long_enough = (batch.n_words >= max(self.min_words, 1)) & (batch.n_bytes >= self.min_bytes)
+        return is_long_enough & ((value >= self.above) | (value <= self.below))
 
 
 # They overlap on purpose: agreement between labellers is the only evidence of their accuracy.
 LABELLERS = (
-    Labeller("symbols", good=0.02, junk=0.06, min_words=3),
-    Labeller("shouted_words", good=0.1, junk=0.5, min_words=3),
-    Labeller("letterless_words", good=0.05, junk=0.2, min_words=3),
-    Labeller("decorated_words", good=0.05, junk=0.2, min_words=3),
-    Labeller("stop_words", good=0.12, junk=0.05, min_words=20),
-    Labeller("top_word", good=0.15, junk=0.3, min_words=20),
-    Labeller("stuttered_words", good=0.1, junk=0.3, min_words=10),
-    Labeller("word_poverty", good=0.25, junk=0.4, min_words=20),
-    Labeller("repeated_phrases", good=0.2, junk=0.55, min_words=10),
-    Labeller("compressed_size", good=0.35, junk=0.25, min_words=20),
+    Labeller("symbols", above=0.06, min_words=3),
+    Labeller("shouted_words", above=0.5, min_words=3),
+    Labeller("letterless_words", above=0.2, min_words=3),
+    Labeller("decorated_words", above=0.2, min_words=3),
+    Labeller("stop_words", below=0.05, min_words=20),
+    Labeller("top_word", above=0.3, min_words=20),
+    Labeller("stuttered_words", above=0.3, min_words=10),
+    Labeller("word_poverty", above=0.4, min_words=10),
+    Labeller("repeated_words", below=0.02, min_words=100),
+    Labeller("repeated_phrases", above=0.55, min_words=10),
+    Labeller("compressed_size", below=0.25, min_bytes=100),
+    Labeller("digits", above=0.4, min_bytes=100),
+    Labeller("overlong_words", above=0.5, min_bytes=100),
+    Labeller("top_letter", above=0.6, min_bytes=100),
+    Labeller("even_letters", above=0.88, min_bytes=200),
+    Labeller("free_letter_order", above=0.9, min_bytes=200),
 )
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good texts, and per labeller the chance that a vote is right on a good text and on junk."""
+    """The share of good texts, and per labeller the chances that it lets a good text pass and objects to junk."""
 
     good_share: float
     accuracy_on_good: np.ndarray
     accuracy_on_junk: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray) -> LabelModel:
-        """Expectation-maximisation over the distinct rows of votes, given how many texts have each.
+    def fit(cls, objections: np.ndarray, counts: np.ndarray) -> LabelModel:
+        """Expectation-maximisation over the distinct rows of objections, given how many texts have each.
 
-        Labellers are taken to err independently. The search starts by calling junk what two of them call junk.
+        Labellers are taken to err independently, and each share is estimated as if one more text had gone either way.
+        The search starts by calling junk whatever is in doubt.
         """
-        good = ((votes == JUNK).sum(axis=1) < 2).astype(float)
-        for _ in range(_MAX_STEPS):
+        good = (objections.sum(axis=1) < FEWEST_OBJECTIONS).astype(float)
+        for _ in range(MAX_STEPS):
             model = cls(
-                float((counts @ good + 1) / (counts.sum() + 2)),
-                _accuracy(votes, counts * good, GOOD),
-                _accuracy(votes, counts * (1 - good), JUNK),
+                float(_share(counts, good)),
+                _share(counts * good, ~objections),
+                np.minimum(_share(counts * (1 - good), objections), MOST_JUNK_WITH_ONE_DEFECT),
             )
-            before, good = good, model.posterior(votes)
-            if np.allclose(before, good, rtol=0, atol=_CONVERGED):
+            before, good = good, model.posterior(objections)
+            if np.allclose(before, good, rtol=0, atol=CONVERGED):
                 break
         return model
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The chance that a text is good, for each row of votes."""
-        for_good = np.log(self.accuracy_on_good / (1 - self.accuracy_on_junk))
-        for_junk = np.log(self.accuracy_on_junk / (1 - self.accuracy_on_good))
-        prior = np.log(self.good_share / (1 - self.good_share))
-        return logistic(prior + ((votes == GOOD) * for_good - (votes == JUNK) * for_junk).sum(axis=1))
+    def posterior(self, objections: np.ndarray) -> np.ndarray:
+        """The chance that a text is good, for each row of objections."""
+        if_passed = np.log(self.accuracy_on_good / (1 - self.accuracy_on_junk))
+        if_objected = np.log((1 - self.accuracy_on_good) / self.accuracy_on_junk)
+        evidence = np.where(objections, if_objected, if_passed).sum(axis=1)
+        chances = logistic(np.log(self.good_share / (1 - self.good_share)) + evidence)
+        return np.where(objections.sum(axis=1) < FEWEST_OBJECTIONS, 1.0, chances)
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _accuracy(votes: np.ndarray, weights: np.ndarray, truth: int) -> np.ndarray:
-    return (weights @ (votes == truth) + _PRIOR_SUCCESSES) / (weights @ (votes != ABSTAIN) + _PRIOR_SUCCESSES + 1)
+def _share(weights: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+    return (weights @ outcomes + 1) / (weights.sum() + 2)

@@ -1,6 +1,6 @@
 """A quality classifier that needs no labelled documents.
 
-Heuristic labellers vote on every document. Expectation-maximisation estimates their accuracies from how they agree, and
+Heuristic labellers look at every document. Expectation-maximisation estimates their accuracies from how they agree, and
 so the chance that each document is good. Those chances train a linear scorer on hashed features, which also judges the
 documents on which the labellers are silent or divided.
 """
@@ -24,8 +24,8 @@ TRAINING_DOCUMENTS = 24_000
 N_BUCKETS = 2**18
 THRESHOLD = 0.5
 
-# This bounds the combinations of votes that are gathered at about half a million.
-_MAX_LABELLERS = 12
+# This bounds the combinations of objections that are gathered at about half a million.
+_MAX_LABELLERS = 19
 _SHARD_DOCUMENTS, _SHARD_BYTES = 2000, 16 * 2**20
 _STEPS, _LEARNING_RATE, _MOMENTUM, _WEIGHT_DECAY = 150, 1.0, 0.95, 1e-5
 # Weights are added up as whole numbers of this unit, so that the order of adding cannot change them.
@@ -34,8 +34,9 @@ _WEIGHT_UNIT = 2.0**-20
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """What was learnt about the labellers, and the scorer's `weights`: one per bucket, then the intercept."""
+    """The labellers, what was learnt about them, and the scorer's `weights`: one per bucket, then the intercept."""
 
+    labellers: Sequence[Labeller]
     label_model: LabelModel
     weights: np.ndarray
 
@@ -49,29 +50,33 @@ class QualityClassifier:
     ) -> QualityClassifier:
         """Learn from the `text` of documents.
 
-        Votes are counted over all rows. The scorer is fitted on about `training_documents` distinct texts at most,
+        Objections are counted over all rows. The scorer is fitted on about `training_documents` distinct texts at most,
         chosen by their hash, so neither copies nor the order of rows sway it. Null and empty texts teach nothing;
         without any others, every text that has words scores one half.
         """
         if not 2 <= len(labellers) <= _MAX_LABELLERS:
             raise ValueError(f"there must be from 2 to {_MAX_LABELLERS} labellers")
         texts = docs.select("text").where(F.col("text") != "")
-        # A row of votes travels as a number with one ternary digit per labeller.
-        digits = 3 ** np.arange(len(labellers))
-        ballot = _per_text(lambda batch: (_votes(batch, labellers) + 1) @ digits, "long").alias("ballot")
+        # A row of objections travels as a number with one bit per labeller.
+        bits = 1 << np.arange(len(labellers))
+        ballot = _per_text(lambda batch: _objections(batch, labellers) @ bits, "long").alias("ballot")
         tally = texts.select(ballot, F.octet_length("text").alias("size")).groupBy("ballot")
         tally = tally.agg(F.count("*"), F.sum("size")).toArrow().sort_by("ballot")
         ballots, counts, sizes = (column.to_numpy() for column in tally.columns)
-        label_model = LabelModel.fit(ballots[:, None] // digits % 3 - 1, counts)
+        label_model = LabelModel.fit(ballots[:, None] & bits > 0, counts)
 
         share = min(1.0, training_documents / max(counts.sum(), 1))
         shards = max(1, math.ceil(share * max(counts.sum() / _SHARD_DOCUMENTS, sizes.sum() / _SHARD_BYTES)))
 
         def fit_shard(shard: pa.Table) -> pa.Table:
-            own = shard["text"].combine_chunks().sort()
-            batches = [TextBatch(own[portion]) for portion in portions(own)]
-            targets = np.concatenate([label_model.posterior(_votes(batch, labellers)) for batch in batches])
-            weights = _logistic_regression(batches, targets, n_buckets)
+            own, blocks, targets = shard["text"].combine_chunks().sort(), [], []
+            for portion in portions(own):
+                batch = TextBatch(own[portion])
+                objections = _objections(batch, labellers)
+                rows, buckets, values = batch.hashed_features(n_buckets, objections.sum(axis=1))
+                blocks.append((rows + portion.start, buckets, values))
+                targets.append(label_model.posterior(objections))
+            weights = _logistic_regression(*map(np.concatenate, [*zip(*blocks), targets]), n_buckets)
             units = np.rint(weights / (shards * _WEIGHT_UNIT)).astype(np.int64)
             return pa.table({"bucket": np.flatnonzero(units), "units": units[units != 0]})
 
@@ -80,14 +85,14 @@ class QualityClassifier:
         # Each task fits its own shard of the sample, and the scorer is their mean.
         fitted = dealt.groupBy("shard").applyInArrow(fit_shard, "bucket bigint, units bigint")
         buckets, units = (column.to_numpy() for column in fitted.groupBy("bucket").sum("units").toArrow().columns)
-        return cls(label_model, np.bincount(buckets, units * _WEIGHT_UNIT, n_buckets + 1))
+        return cls(labellers, label_model, np.bincount(buckets, units * _WEIGHT_UNIT, n_buckets + 1))
 
     def score(self) -> Column:
         """The chance that the column `text` is good, from the whole text. A null or blank text scores 0."""
-        weights = self.weights
+        weights, labellers = self.weights, self.labellers
 
         def chances(batch: TextBatch) -> np.ndarray:
-            features = batch.hashed_features(len(weights) - 1)
+            features = batch.hashed_features(len(weights) - 1, _objections(batch, labellers).sum(axis=1))
             return np.where(batch.n_words > 0, _predict(weights, *features, len(batch.n_words)), 0.0)
 
         return _per_text(chances, "double")
@@ -117,23 +122,19 @@ def _per_text(compute: Callable[[TextBatch], np.ndarray], kind: str) -> Column:
     return text_quality.asNondeterministic()(F.col("text").cast("string"))
 
 
-def _votes(batch: TextBatch, labellers: Sequence[Labeller]) -> np.ndarray:
-    return np.column_stack([labeller.vote(batch) for labeller in labellers])
+def _objections(batch: TextBatch, labellers: Sequence[Labeller]) -> np.ndarray:
+    return np.column_stack([labeller.objects(batch) for labeller in labellers])
 
 
 def _predict(weights: np.ndarray, rows: np.ndarray, buckets: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return logistic(np.bincount(rows, weights[buckets] * values, n) + weights[-1])
 
 
-def _logistic_regression(batches: list[TextBatch], targets: np.ndarray, n_buckets: int) -> np.ndarray:
+def _logistic_regression(
+    rows: np.ndarray, buckets: np.ndarray, values: np.ndarray, targets: np.ndarray, n_buckets: int
+) -> np.ndarray:
     """The weights whose predictions come closest to the target chances, by accelerated gradient descent."""
-    blocks, n = [], 0
-    for batch in batches:
-        rows, buckets, values = batch.hashed_features(n_buckets)
-        blocks.append((rows + n, buckets, values))
-        n += len(batch.n_words)
-    rows, buckets, values = map(np.concatenate, zip(*blocks))
-    weights, velocity = np.zeros(n_buckets + 1), np.zeros(n_buckets + 1)
+    n, weights, velocity = len(targets), np.zeros(n_buckets + 1), np.zeros(n_buckets + 1)
     for _ in range(_STEPS):
         ahead = weights + _MOMENTUM * velocity
         errors = (_predict(ahead, rows, buckets, values, n) - targets) / n

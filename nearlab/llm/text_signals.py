@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from nearlab.llm.tasks import run_bounds
+from nearlab.llm.tasks import flat_bytes, run_bounds
 from nearlab.llm.words import Words, hash_strings, shingle_sets
 
 # The commonest function words of English, German, French and Spanish.
@@ -30,6 +30,11 @@ _TRAITS = {
     "numeric": r"\pN",
     "sentence_end": r"[.!?]$",
 }
+# Scripts that use no spaces have long words too, so only ASCII ones count.
+_OVERLONG = r"^[!-~]{40,}$"
+# Bytes are told apart by their last five bits. Those of a letter are the same in either case, and a space has 0.
+_LETTERS = 32
+_LATIN_BYTES_PER_CHAR = 1.3
 # A signal sets one feature for each of these levels that it reaches.
 _LEVELS, _LEVEL_VALUE = np.linspace(0.1, 0.9, 9) ** 2, 0.5
 
@@ -40,7 +45,7 @@ class TextBatch:
     def __init__(self, texts: pa.Array) -> None:
         self._texts = texts.fill_null("")
         self._words = Words.of(self._texts)
-        self.n_words = self._words.counts
+        self.n_words, self.n_bytes = self._words.counts, pc.binary_length(self._texts).to_numpy()
         pairs = np.sort(self._words.rows << 32 | self._words.codes)
         bounds = run_bounds(pairs)
         self._rows, self._codes = np.divmod(pairs[bounds[:-1]], 1 << 32)
@@ -53,9 +58,11 @@ class TextBatch:
 
     @cached_property
     def signals(self) -> dict[str, np.ndarray]:
-        """Statistics of each whole text, all scaled to lie mostly between 0 and 1."""
+        """Statistics of each whole text, mostly between 0 and 1. Those that need Latin script are NaN without it."""
         vocabulary, n_words = self._words.vocabulary, np.maximum(self.n_words, 1)
-        word_length = np.maximum(self._mean(pc.utf8_length(vocabulary).to_numpy()), 1)
+        lengths = pc.utf8_length(vocabulary).to_numpy()
+        word_length = np.maximum(self._mean(lengths), 1)
+        is_overlong = pc.match_substring_regex(vocabulary, _OVERLONG).to_numpy(False)
         top_word = np.zeros(len(n_words))
         np.maximum.at(top_word, self._rows, self._shares)
         rows, codes = self._words.rows, self._words.codes
@@ -63,23 +70,36 @@ class TextBatch:
         n_distinct = np.maximum(np.bincount(self._rows, minlength=len(n_words)), 1)
         n_phrases = np.array([max(len(phrases), 1) for phrases in shingle_sets(self._words, 3)])
         compress, encoded = zstandard.ZstdCompressor(level=1).compress, self._texts.cast(pa.large_binary())
+        is_latin = self.n_bytes <= _LATIN_BYTES_PER_CHAR * pc.utf8_length(self._texts).to_numpy()
+        stop_words = self._mean(pc.is_in(self._lower, pa.array(STOP_WORDS)).to_numpy(False))
+        latin = {"stop_words": stop_words, **self._letter_signals()}
         return {
             "symbols": self._mean(pc.count_substring_regex(vocabulary, _SYMBOL).to_numpy()) / word_length,
             "shouted_words": self._mean(self._traits["shouted"]),
             "letterless_words": self._mean(self._traits["letterless"]),
             "decorated_words": self._mean(self._traits["decorated"]),
-            "stop_words": self._mean(pc.is_in(self._lower, pa.array(STOP_WORDS)).to_numpy(False)),
             "top_word": top_word,
             "stuttered_words": np.bincount(rows[1:], is_echo, len(n_words)) / n_words,
             "word_poverty": np.sqrt(n_words) / n_distinct,
+            "repeated_words": 1 - n_distinct / n_words,
             "repeated_phrases": 1 - n_phrases / np.maximum(n_words - 2, 1),
             "compressed_size": np.array([len(compress(raw)) / max(len(raw), 1) for raw in encoded.to_pylist()]),
+            "digits": self._mean(pc.count_substring_regex(vocabulary, "[0-9]").to_numpy()) / word_length,
+            "overlong_words": self._mean(lengths * is_overlong) / word_length,
+            **{name: np.where(is_latin, signal, np.nan) for name, signal in latin.items()},
         }
 
-    def hashed_features(self, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A sparse matrix as rows, buckets and values: lower-cased words, word shapes and the levels of the signals."""
-        n_texts, n_shapes = len(self.n_words), 2 ** len(_TRAITS)
-        blocks = [(self._rows, hash_strings(self._lower)[self._codes], np.sqrt(self._shares))]
+    def hashed_features(self, n_buckets: int, n_objections: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A sparse matrix as rows, buckets and values.
+
+        The features are lower-cased words, pairs of letters, word shapes, the levels of the signals, and how many
+        labellers object. That last one carries over to kinds of junk too rare to be among the training documents.
+        """
+        n_shapes, (rows, pairs, counts) = 2 ** len(_TRAITS), self._letter_pairs
+        blocks = [
+            (self._rows, hash_strings(self._lower)[self._codes], np.sqrt(self._shares)),
+            (rows, _numbered_features("pair", _LETTERS**2)[pairs], np.sqrt(counts / self.n_bytes[rows])),
+        ]
 
         shapes = sum(has.astype(np.int64) << bit for bit, has in enumerate(self._traits.values()))
         shape_shares = np.bincount(self._rows * n_shapes + shapes[self._codes], self._shares)
@@ -89,13 +109,46 @@ class TextBatch:
         for name, signal in self.signals.items():
             rows, level = np.nonzero(signal[:, None] >= _LEVELS)
             blocks.append((rows, _numbered_features(name, len(_LEVELS))[level], np.full(len(rows), _LEVEL_VALUE)))
+        rows, level = np.nonzero(n_objections[:, None] > np.arange(len(self.signals)))
+        blocks.append((rows, _numbered_features("objection", len(self.signals))[level], np.ones(len(rows))))
         rows, hashes, values = map(np.concatenate, zip(*blocks))
         return rows, (hashes % n_buckets).astype(np.int64), values
 
+    @cached_property
+    def _letter_pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's row, each pair of neighbouring bytes in it, and its count. A text begins after a space."""
+        data, bounds = flat_bytes(self._texts)
+        letters = (data % _LETTERS).astype(np.int32)
+        previous = np.roll(letters, 1)
+        previous[bounds[:-1][self.n_bytes > 0]] = 0
+        rows = np.arange(len(self.n_bytes), dtype=np.int32).repeat(self.n_bytes)
+        keys = np.sort((rows * _LETTERS + previous) * _LETTERS + letters)
+        runs = run_bounds(keys)
+        return *np.divmod(keys[runs[:-1]], _LETTERS**2), np.diff(runs)
+
+    def _letter_signals(self) -> dict[str, np.ndarray]:
+        """In any language some letters, and some orders of them, are much likelier than others; not so in noise."""
+        (rows, pairs, counts), n_texts = self._letter_pairs, len(self.n_bytes)
+        letters = np.bincount(rows * _LETTERS + pairs % _LETTERS, counts, n_texts * _LETTERS).reshape(-1, _LETTERS)
+        visible, n_visible = letters[:, 1:], letters[:, 1:].sum(axis=1)
+        same_visible = _chance_of_a_match((visible * (visible - 1)).sum(axis=1), n_visible)
+        same_letter = _chance_of_a_match((letters * (letters - 1)).sum(axis=1), self.n_bytes)
+        same_pair = _chance_of_a_match(np.bincount(rows, counts * (counts - 1), n_texts), self.n_bytes)
+        return {
+            "top_letter": visible.max(axis=1) / np.maximum(n_visible, 1),
+            "even_letters": 1 / (same_visible * np.maximum((visible > 0).sum(axis=1), 1)),
+            "free_letter_order": same_letter**2 / same_pair,
+        }
+
     def _mean(self, per_word: np.ndarray) -> np.ndarray:
         return np.bincount(self._rows, self._shares * per_word[self._codes], len(self.n_words))
 
 
+def _chance_of_a_match(equal_pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The chance that two of `n` things, drawn at random, are equal. It is never 0."""
+    return np.maximum(equal_pairs, 1) / np.maximum(n * (n - 1.0), 1)
+
+
 def _numbered_features(name: str, count: int) -> np.ndarray:
     # The space keeps these apart from words.
     return hash_strings(pa.array([f"{name} {number}" for number in range(count)]))

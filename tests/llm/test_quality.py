@@ -1,14 +1,52 @@
+import math
+import random
+import string
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
+import xxhash
 from pyspark.sql import functions as F
 
-from nearlab.llm.label_model import ABSTAIN, GOOD, JUNK, LABELLERS, LabelModel
+from nearlab.llm.label_model import LABELLERS, LabelModel
 from nearlab.llm.quality import QualityClassifier, drop_low_quality, score_quality
 from nearlab.llm.text_signals import TextBatch
 from tests.compare import rows_of, values_of
 from tests.llm.corpus import documents, prose
 
+# Made-up prose in languages and scripts that the sample corpus lacks.
+FOREIGN_PROSE = [
+    "Вечером мы долго гуляли по старому городу и разговаривали о книгах, которые прочитали этим летом. Река была "
+    "тихой, на набережной горели фонари, а из открытых окон доносилась музыка. Потом пошёл дождь, и нам пришлось "
+    "спрятаться в маленьком кафе, где хозяйка угостила нас горячим чаем с вареньем.",
+    "Illalla kävelimme pitkään vanhassa kaupungissa ja puhuimme kirjoista, jotka olimme lukeneet kesän aikana. Joki "
+    "oli tyyni, rannalla paloivat lyhdyt, ja avoimista ikkunoista kuului musiikkia. Sitten alkoi sataa.",
+    "傍晚我们在老城里走了很久，谈论这个夏天读过的书。河水很平静，岸边亮着路灯，敞开的窗户里传来音乐。"
+    "后来下起了雨，我们只好躲进一家小咖啡馆，老板娘请我们喝了热茶。",
+    "In the evening we walked through the old town and talked about the books that we had read in 2024. The river "
+    "was quiet, lamps burned along the bank, and music came from open windows. Then it began to rain.",
+]
+
+
+def noise(seed: int) -> str:
+    """Made-up random letters, random numbers, a hexadecimal blob, or one letter over and over."""
+    rng = random.Random(seed)
+    kinds = [
+        " ".join("".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 9))) for _ in range(200)),
+        " ".join(str(rng.randrange(10**6)) for _ in range(200)),
+        rng.randbytes(2000).hex(),
+        "a" * (3000 + seed),
+    ]
+    return kinds[seed % len(kinds)]
+
+
+def objections_to(texts: list[str | None]) -> np.ndarray:
+    batch = TextBatch(pa.array(texts))
+    return np.column_stack([labeller.objects(batch) for labeller in LABELLERS])
+
 
 def junk(seed: int) -> str:
     """Deliberately corrupted text, made up for the tests."""
@@ -22,25 +60,95 @@ def junk(seed: int) -> str:
     return kinds[seed % len(kinds)]
 
 
-def test_expectation_maximisation_recovers_planted_accuracies():
+def planted_objections(n: int, on_good: np.ndarray, on_junk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(0)
-    on_good, on_junk = np.array([0.95, 0.9, 0.7, 0.99, 0.55]), np.array([0.9, 0.6, 0.85, 0.7, 0.5])
-    truth = np.where(rng.random((100_000, 1)) < 0.8, GOOD, JUNK)
-    votes = np.where(rng.random((len(truth), 5)) < np.where(truth == GOOD, on_good, on_junk), truth, -truth)
-    votes[rng.random(votes.shape) < 0.2] = ABSTAIN
-    model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    is_good = rng.random(n) < 0.8
+    return is_good, rng.random((n, len(on_good))) < np.where(is_good[:, None], 1 - on_good, on_junk)
+
+
+def test_expectation_maximisation_recovers_planted_accuracies():
+    on_good, on_junk = np.tile([0.99, 0.95, 0.8, 0.999], 4), np.repeat([0.5, 0.45, 0.35, 0.25], 4)
+    is_good, objections = planted_objections(100_000, on_good, on_junk)
+    model = LabelModel.fit(*np.unique(objections, axis=0, return_counts=True))
     assert model.good_share == pytest.approx(0.8, abs=0.01)
     assert model.accuracy_on_good == pytest.approx(on_good, abs=0.02)
     assert model.accuracy_on_junk == pytest.approx(on_junk, abs=0.02)
-    is_good = truth.ravel() == GOOD
-    assert np.mean((model.posterior(votes) > 0.5) == is_good) > np.mean((votes.sum(axis=1) >= 0) == is_good)
+    by_counting = max(np.mean((objections.sum(axis=1) < n) == is_good) for n in range(16))
+    assert np.mean((model.posterior(objections) > 0.5) == is_good) > by_counting
+
+
+def test_expectation_maximisation_on_counts_equals_a_plain_one_row_by_row():
+    objections = planted_objections(300, np.array([0.99, 0.9, 0.95, 0.97]), np.array([0.9, 0.4, 0.3, 0.6]))[1]
+    rows = objections.tolist()
+
+    def rates(weights: list[float]) -> list[float]:
+        return [(math.sumprod(weights, column) + 1) / (sum(weights) + 2) for column in zip(*rows)]
+
+    def likelihood(row: list[bool], chances: list[float]) -> float:
+        return math.prod(chance if objects else 1 - chance for objects, chance in zip(row, chances))
+
+    good = [float(sum(row) < 2) for row in rows]
+    for _ in range(200):
+        share, on_good = (sum(good) + 1) / (len(rows) + 2), rates(good)
+        on_junk = [min(rate, 0.5) for rate in rates([1 - chance for chance in good])]
+        odds = [(1 - share) * likelihood(row, on_junk) / (share * likelihood(row, on_good)) for row in rows]
+        good = [1 / (1 + against) if sum(row) >= 2 else 1.0 for row, against in zip(rows, odds)]
+    model = LabelModel.fit(*np.unique(objections, axis=0, return_counts=True))
+    assert model.posterior(objections) == pytest.approx(good, abs=1e-6)
+    assert [*(1 - model.accuracy_on_good), *model.accuracy_on_junk] == pytest.approx(on_good + on_junk, abs=1e-6)
+
+
+def test_letter_signals_equal_plain_counts():
+    def match(items: list) -> float:
+        return max(sum(n * (n - 1) for n in Counter(items).values()), 1) / (len(items) * (len(items) - 1))
+
+    texts = [prose(1, 80), junk(0), *map(noise, range(4))]
+    signals = TextBatch(pa.array(["", *texts])).signals
+    for at, text in enumerate(texts, 1):
+        letters = [byte % 32 for byte in text.encode()]
+        visible = [letter for letter in letters if letter]
+        assert signals["top_letter"][at] == pytest.approx(max(Counter(visible).values()) / len(visible))
+        assert signals["even_letters"][at] == pytest.approx(1 / match(visible) / len(set(visible)))
+        pairs = list(pairwise([0, *letters]))
+        assert signals["free_letter_order"][at] == pytest.approx(match(letters) ** 2 / match(pairs))
+
+
+def test_scores_equal_a_plain_sum_over_each_texts_features(spark):
+    weights = np.random.default_rng(0).normal(0, 0.2, 1001)
+    symbol = r"""[^\pL\pM\pN.,:;?'’"“”()\-]"""
+    traits = [r"^\P{Ll}*\p{Lu}{2}\P{Ll}*$", r"^[^\pL\pN]+$", symbol * 2, r"\pN", r"[.!?]$"]
+
+    def plain_score(text: str) -> float:
+        words, letters = text.split(), [byte % 32 for byte in text.encode()]
+        shapes = [sum(bool(regex.search(trait, word)) << bit for bit, trait in enumerate(traits)) for word in words]
+        bags = [words, [f"pair {32 * a + b}" for a, b in pairwise([0, *letters])], [f"shape {one}" for one in shapes]]
+        features = {name: math.sqrt(n / len(bag)) for bag in bags for name, n in Counter(bag).items()}
+        for name, (value,) in TextBatch(pa.array([text])).signals.items():
+            features |= {f"{name} {at}": 0.5 for at, level in enumerate(np.linspace(0.1, 0.9, 9)) if value >= level**2}
+        features |= {f"objection {at}": 1 for at in range(objections_to([text]).sum())}
+        # Each spelling of a word is a feature of its own, and they share the weight of the lower-cased word.
+        buckets = [xxhash.xxh3_64_intdigest(name.lower().encode()) % 1000 for name in features]
+        return 1 / (1 + math.exp(-math.sumprod(weights[buckets], features.values()) - weights[-1]))
+
+    rows = list(enumerate([prose(1, 300), "one", *FOREIGN_PROSE, *map(junk, range(4)), *map(noise, range(4))]))
+    scored = documents(spark, rows).select("doc_id", QualityClassifier(LABELLERS, None, weights).score())
+    assert dict(rows_of(scored)) == pytest.approx({doc_id: plain_score(text) for doc_id, text in rows})
 
 
 @pytest.mark.parametrize("seed", range(4))
 def test_several_labellers_notice_each_kind_of_junk_and_none_objects_to_prose(seed):
-    batch = TextBatch(pa.array([junk(seed), prose(seed, 80), "", None]))
-    on_junk, on_prose, *on_nothing = np.column_stack([labeller.vote(batch) for labeller in LABELLERS])
-    assert (on_junk == JUNK).sum() >= 2 and JUNK not in on_prose and not np.any(on_nothing)
+    on_junk, on_noise, *on_others = objections_to([junk(seed), noise(seed), prose(seed, 80), "", None]).sum(axis=1)
+    assert on_junk >= 2 and on_noise >= 3 and not any(on_others)
+
+
+@pytest.mark.parametrize("n_noisy", [4, 160])
+def test_noise_is_rejected_however_rare_and_foreign_prose_is_kept(spark, sample_dir, n_noisy):
+    added = [(-1 - at, text) for at, text in enumerate([*FOREIGN_PROSE, *map(noise, range(n_noisy))])]
+    docs, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
+    extended = docs.select("doc_id", "text").union(documents(spark, added).select("doc_id", "text"))
+    kept = dict(rows_of(score_quality(extended), "doc_id", "kept"))
+    assert [text for doc_id, text in added if kept[doc_id]] == FOREIGN_PROSE
+    assert all(kept[doc_id] == quality for doc_id, quality in rows_of(labels, "doc_id", "quality"))
 
 
 def test_accuracy_on_held_out_documents_whose_labels_it_never_saw(spark, sample_dir):
