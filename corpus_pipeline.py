@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the last return the
-columns that they were given, extra ones included. An empty table stays empty at every stage; the operators' docstrings
-say how null ids, repeated rows and very long texts are treated.
+columns that they were given, extra ones included. An empty table stays empty at every stage, and texts of any length
+count whole. Documents are told apart by id: rows that repeat one are not copies of each other, and all of them go on.
 
 As a script: `spark-submit corpus_pipeline.py <folder of the tables> <output folder>`.
 """
@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from nearlab.llm.decontamination import drop_contaminated
 from nearlab.llm.line_dedup import drop_repeated_lines
+from nearlab.llm.lookups import lookup_side
 from nearlab.llm.packing import pack_pieces
 from nearlab.llm.quality import drop_low_quality
 from nearlab.llm.queries import read_corpus_table, training_pieces
+from nearlab.llm.tasks import ids_and_texts
 from nearlab.llm.text_dedup import drop_near_duplicates
 from nearlab.session import build_session
 from nearlab.sources.digests import folder_digest
+from nearlab.sources.folders import matching_paths
 from nearlab.sources.store import Store
 
 
@@ -38,8 +41,26 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep, of each group of near duplicates, the document with the smallest id. Null and blank texts stay."""
-    return drop_near_duplicates(docs)
+    """Keep, of each group of near duplicates, the document with the smallest id, with all rows that repeat that id.
+
+    The stage before has taken from a near copy the very lines that it shares with its original. So documents are also
+    compared as the folder's `documents` table has them. Null and blank texts stay, and so do rows without an id.
+    """
+    return drop_near_duplicates(docs, versions=_texts_with_their_lost_lines(spark, docs, sf_dir))
+
+
+def _texts_with_their_lost_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame | None:
+    """The folder's text of each document that is now shorter, but still begins with one of its lines."""
+    if not matching_paths(spark, f"{sf_dir}/documents.parquet"):
+        return None
+    opening = F.xxhash64(F.substring_index(F.ltrim("text", F.lit("\n")), "\n", 1))
+    remains = ids_and_texts(docs).where(F.col("text").rlike(r"\S")).select("doc_id", F.octet_length("text"), opening)
+    given = ids_and_texts(read_corpus_table(spark, sf_dir, "documents"))
+    return (
+        given.join(lookup_side(remains.toDF("doc_id", "size", "opening"), len(remains.columns)), "doc_id")
+        .where(F.octet_length("text") > F.col("size"))
+        .where(F.exists(F.split("text", "\n"), lambda line: F.xxhash64(line) == F.col("opening")))
+    )
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +71,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return the token ids of every document, in pieces, each with its place in a training sequence.
 
-    `nearlab.llm.packing.join_sequences` makes whole sequences of these rows. A null text is just the end id.
+    `nearlab.llm.packing.join_sequences` makes whole sequences of these rows. A null text is just the end id, and a
+    repeated row is packed as often as it occurs.
     """
     return pack_pieces(training_pieces(docs))
 
@@ -69,9 +91,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each stage's result is saved as a Parquet table under its name, in `output` or a new shared folder, and the next
     stage reads that table. Given the same `output` and tables again, a stopped run skips the stages it has finished.
+    If the content of a table has changed since, the folder is refused.
     """
     store, docs = Store.at(spark, output), read_corpus_table(spark, sf_dir, "documents")
-    store.reserve(tables=[folder_digest(spark, f"{sf_dir}/{table}.parquet") for table in ("documents", "benchmark")])
+    if output:
+        store.reserve(tables=[folder_digest(spark, f"{sf_dir}/{name}.parquet") for name in ("documents", "benchmark")])
     for name, stage in STAGES:
         docs = store.stage(name, partial(stage, spark, docs, sf_dir))
     return docs

@@ -65,7 +65,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces:
     The sequences that are left with room are then pooled and packed once more. Only lengths go through the pools.
 
     All columns are kept; `sequence_id` and `offset` replace any of those names. A length that is null or not
-    from 1 to `capacity` is an error. No rows give no rows.
+    from 1 to `capacity` is an error. Of equally long pieces in a pool, the one latest in the input is placed first. No
+    rows give no rows.
     """
 
     def in_pools(rows: DataFrame, key: str, work: Callable[[pa.Table, int], pa.Table]) -> DataFrame:

@@ -84,3 +84,13 @@ def test_sequences_give_back_every_document(spark):
 
 def test_no_documents_give_no_sequences(spark):
     assert join_sequences(pack_pieces(cut_pieces(documents(spark, []), vocabulary_path(WORD_VOCABULARY), 0))).isEmpty()
+
+
+def test_of_equally_long_pieces_the_latest_is_placed_first(spark):
+    pieces = spark.createDataFrame([(at, 5) for at in range(4)], "piece int, length long").coalesce(1)
+    assert rows_of(pack_pieces(pieces, capacity=10), "sequence_id", "offset", "piece") == [
+        (0, 0, 3),
+        (0, 5, 2),
+        (1, 0, 1),
+        (1, 5, 0),
+    ]

@@ -1,5 +1,7 @@
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,14 @@ from tests.llm.test_quality import junk
 
 # A made-up benchmark question and a made-up footer.
 QUESTION, FOOTER = prose(1000, 25), prose(1001, 12)
+ODD_ROWS = [
+    (None, prose(1, 50)),
+    *enumerate(ODD_TEXTS),
+    *[(50, prose(2, 50))] * 2,
+    (51, prose(3, 50_000)),
+    *((tied, prose(4, 50)) for tied in (60, 61)),
+    (70, QUESTION),
+]
 
 
 @pytest.fixture
@@ -50,8 +60,46 @@ def test_each_stage_removes_its_own_cases_the_rest_is_packed_and_a_stopped_run_r
         corpus_pipeline.run(spark, data_dir, store.folder)
 
 
-@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
-def test_every_stage_takes_odd_rows_and_an_empty_table(spark, data_dir, stage):
-    rows = [(None, prose(1, 50)), *enumerate(ODD_TEXTS), *[(50, prose(2, 50))] * 2, (51, prose(3, 50_000))]
-    assert {None, 50, 51} <= values_of(stage(spark, documents(spark, rows), data_dir), "doc_id")
+def test_a_near_copy_goes_although_the_lines_that_it_shares_were_removed_first(spark, data_dir):
+    lines = [prose(at, 30) for at in range(12)]
+    edited = [*lines[:5], f"{lines[5]} and more", *lines[6:]]
+    quoting = [*lines[:2], prose(20, 200)]
+    docs = documents(spark, [(at, "\n".join(own)) for at, own in enumerate([lines, edited, quoting])])
+    docs.write.parquet(f"{data_dir}/documents.parquet")
+    cleaned = corpus_pipeline.deduplicate_lines(spark, docs, data_dir)
+    expected = [(0, "\n".join(lines)), (1, edited[5]), (2, quoting[2])]
+    assert rows_of(cleaned, "doc_id", "text") == expected
+    assert rows_of(corpus_pipeline.deduplicate_documents(spark, cleaned, data_dir), "doc_id", "text") == expected[::2]
+
+    strangers = documents(spark, [(0, "Not what the folder has."), (1, "Nor is this.")])
+    assert corpus_pipeline.deduplicate_documents(spark, strangers, data_dir).count() == 2
+
+
+def test_a_table_whose_content_has_changed_is_refused_even_at_the_same_size(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [])
+    file = Path(data_dir, "documents.parquet")
+    pq.write_table(pa.table({"doc_id": [1], "text": ["one"]}), file)
+    size = file.stat().st_size
+    corpus_pipeline.run(spark, data_dir, f"{data_dir}/out")
+    pq.write_table(pa.table({"doc_id": [1], "text": ["two"]}), file)
+    assert file.stat().st_size == size
+    with pytest.raises(ValueError, match="other tables"):
+        corpus_pipeline.run(spark, data_dir, f"{data_dir}/out")
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [("quality_filter", {0, 1, 2}), ("line_dedup", {0, 1, 2, 61}), ("minhash_dedup", {61}), ("decontamination", {70})],
+)
+def test_a_filtering_stage_returns_whole_rows_for_nulls_repeats_ties_and_an_empty_table(spark, data_dir, name, dropped):
+    stage, docs = dict(corpus_pipeline.STAGES)[name], documents(spark, ODD_ROWS)
+    assert rows_of(stage(spark, docs, data_dir)) == [row for row in rows_of(docs) if row[0] not in dropped]
     assert stage(spark, documents(spark, []), data_dir).isEmpty()
+
+
+def test_packing_holds_every_id_of_nulls_repeats_and_ties_and_takes_an_empty_table(spark, data_dir):
+    encoded = [(doc_id, [*library_ids(text), 0]) for doc_id, text in ODD_ROWS]
+    expected = [(doc_id, at, packed(ids[at : at + 2048])) for doc_id, ids in encoded for at in range(0, len(ids), 2048)]
+    pieces = corpus_pipeline.pack(spark, documents(spark, ODD_ROWS), data_dir)
+    assert rows_of(pieces, "doc_id", "start", "ids") == expected
+    assert corpus_pipeline.pack(spark, documents(spark, []), data_dir).isEmpty()
