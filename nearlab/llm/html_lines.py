@@ -22,13 +22,15 @@ _NEVER_ARTICLE_ROLES = frozenset("alertdialog banner complementary contentinfo d
 # A class or id names a side box if it has a word of the first list, and otherwise only words of either.
 _SIDE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent cookie cookies
-    footer header masthead menu nav navbar navigation newsletter pagination popup promo related replies share sidebar
-    signup social sponsored subscribe""".split()
+    footer masthead menu nav navbar navigation newsletter pagination popup promo related replies share sidebar signup
+    social sponsored subscribe""".split()
 )
 _LAYOUT_WORDS = frozenset(
-    """area articles banner bar block bottom box buttons container inline left links list main notice page posts reader
-    right section site slot top unit user widget wrap wrapper""".split()
+    """area article articles bar block bottom box buttons container entry inline left links list main page post posts
+    reader right section site slot top unit user widget wrap wrapper""".split()
 )
+# These name a side box only at the top level of a page. An article has its own header and its own notices.
+_TOP_LEVEL_WORDS = frozenset("alert banner header notice".split())
 
 # Whatever is left open runs to the end of the page, as in a browser, which also keeps the scan linear.
 _MARKUP = re.compile(
@@ -40,9 +42,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _LONG_NUMBER = re.compile(r"(?<=&#)\d{9,}")
-# Text weighs this much more within a `main` element, and again within an `article`.
+# Text weighs this much more within a `main` element, again within an `article`, and again within a story.
 _DECLARED_WEIGHT = 5
-_PROSE_CHARS = 80
+# A line is prose from this length on. A part of that length with the page's headline is a story.
+_PROSE_CHARS, _STORY_CHARS = 80, 300
 
 
 class Line(NamedTuple):
@@ -64,8 +67,10 @@ class _Element:
     classes: str = ""
     is_stripped: bool = False
     is_side: bool = False
+    is_side_at_top: bool = False
     is_link: bool = False
     is_main: bool = False
+    is_whole_page: bool = True
     has_headline: bool = False
     has_content: bool = False
     chars: int = 0
@@ -151,19 +156,19 @@ def _open(tag: str, attributes: str, parent: _Element) -> _Element:
         values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         element.classes = values.get("class", "")
-        names = f"{element.classes} {values.get('id', '')}".split()
         element.is_stripped |= hidden or values.get("role") in _NEVER_ARTICLE_ROLES
-        element.is_side = tag in _BLOCKS and tag not in _HEADINGS and any(map(_names_side_box, names))
+        if tag in _BLOCKS and tag not in _HEADINGS:
+            # A section's id is usually made from its heading, whatever that is about.
+            own_id = values.get("id", "") if tag != "section" or "comments" in values.get("id", "") else ""
+            for name in f"{element.classes} {own_id}".split():
+                if (telling := set(re.findall("[a-z]+", name)) - _LAYOUT_WORDS) <= _SIDE_WORDS | _TOP_LEVEL_WORDS:
+                    element.is_side |= not telling.isdisjoint(_SIDE_WORDS)
+                    element.is_side_at_top |= bool(telling)
         element.is_link |= tag == "a" and "href" in values
         element.is_main |= values.get("role") == "main"
     return element
 
 
-def _names_side_box(name: str) -> bool:
-    telling = set(re.findall("[a-z]+", name)) - _LAYOUT_WORDS
-    return bool(telling) and telling <= _SIDE_WORDS
-
-
 def _mark_elements(elements: list[_Element]) -> None:
     """Sum up what each element holds, then hand weights, parts and what is stripped down the tree."""
     page = elements[0]
@@ -175,11 +180,13 @@ def _mark_elements(elements: list[_Element]) -> None:
         element.parent.chars += element.chars
     for element in elements[1:]:
         parent, holds_most = element.parent, 2 * element.chars > page.chars
+        element.is_whole_page = element.chars == page.chars
+        is_at_top = parent.weight == 1 and parent.part.is_whole_page
+        is_under_title = parent.weight > 1 and parent.part.has_headline and not element.has_headline
         # An article within the article is a comment on it.
-        element.is_side |= element.tag == parent.part.tag == "article"
-        element.is_stripped |= (element.tag == "form" and not holds_most) or (
-            element.tag == "header" and parent.weight == 1 and parent.part.chars == page.chars
-        )
+        element.is_side |= element.tag == parent.part.tag == "article" or (element.is_side_at_top and is_at_top)
+        element.is_stripped |= element.tag == "form" and (is_under_title or not holds_most)
+        element.is_stripped |= element.tag == "header" and is_at_top
         if element.has_content:
             element.is_stripped = False
         if element.has_content or (element.has_headline and (holds_most or parent.weight > 1)):
@@ -207,12 +214,18 @@ def _parts(shown: list[_Shown]) -> list[list[_Shown]]:
     before, own = [0, *accumulate(sum(line.length * line.holder.weight for line in run) for run in runs)], Counter()
     headlines = [0, *accumulate(any(line.holder.tag == "h1" for line in run) for run in runs)]
     for line in shown:
-        own[line.part] += line.length * line.holder.weight if line.holder.part is line.part else 0
+        if line.holder.part is line.part or not line.part.is_whole_page:
+            own[line.part] += line.length * line.holder.weight
     last_seen, reach = {}, list(range(len(runs)))
     for at, run in enumerate(runs):
         start, last_seen[run[0].part] = last_seen.get(run[0].part, at), at
         if before[at] - before[start + 1] < own[run[0].part] and headlines[at] == headlines[start + 1]:
             reach[start] = at
+    if runs:
+        body = max(range(len(runs)), key=lambda at: before[at + 1] - before[at])
+        title = headlines.index(headlines[body + 1]) - 1
+        if 0 <= title < body and _is_lead_in(runs[title:body], runs[body][0]):
+            reach[title] = max(reach[title], body)
     parts = [list(run) for run in runs[:1]]
     for at, (enclosed_to, (previous, run)) in enumerate(zip(accumulate(reach, max), pairwise(runs)), 1):
         if at <= enclosed_to or _goes_on(previous, run):
@@ -222,6 +235,19 @@ def _parts(shown: list[_Shown]) -> list[list[_Shown]]:
     return parts
 
 
+def _is_lead_in(runs: list[list[_Shown]], body: _Shown) -> bool:
+    """Whether a headline, and whatever follows it without a menu, shares less than the whole page with a `body`."""
+    frames, frame = set(), runs[0][0].part
+    while not frame.is_whole_page:
+        frames.add(frame)
+        frame = frame.parent.part
+    frame = body.part
+    while frame not in frames and not frame.is_whole_page:
+        frame = frame.parent.part
+    is_plain = all(line.length and line.holder.weight == body.holder.weight for run in runs for line in run)
+    return frame in frames and is_plain and body.holder.tag not in _HEADINGS
+
+
 def _goes_on(previous: list[_Shown], run: list[_Shown]) -> bool:
     """Whether lines continue those of another container: as the text under a title, or as one more of like sections."""
     one, other = previous[0].part, run[0].part
@@ -232,19 +258,21 @@ def _goes_on(previous: list[_Shown], run: list[_Shown]) -> bool:
         is_title = all(line.holder.tag in _HEADINGS or (is_nested and line.holder.tag == "p") for line in previous)
         if is_title and (is_nested or run[0].holder.tag == "p"):
             return True
-    if one.parent is not other.parent or one.parent.part.parent is None or one.tag != other.tag or one.tag != "div":
+    if one.parent is not other.parent or not one.tag == other.tag == "div" or one.classes != other.classes:
         return False
-    return one.classes == other.classes and (bool(one.classes) or len(previous) == len(run) == 1)
+    are_prose = all(max(line.length for line in lines) >= _PROSE_CHARS for lines in (previous, run))
+    return (are_prose or not one.parent.part.is_whole_page) and (bool(one.classes) or len(previous) == len(run) == 1)
 
 
 def _measure(part: list[_Shown]) -> list[Line]:
     """A line of links counts a little where it belongs to the text around it, so that it makes no dive."""
     prose = [at for at, line in enumerate(part) if line.length >= _PROSE_CHARS or line.holder.tag in _HEADINGS]
-    lines = []
+    is_story = any(line.holder.tag == "h1" for line in part) and sum(line.length for line in part) >= _STORY_CHARS
+    lines, emphasis = [], _DECLARED_WEIGHT if is_story else 1
     for at, (line, following) in enumerate(pairwise([*part, part[-1]])):
         is_framed = line.part.parent is not None or line.holder.tag == "p"
         belongs = line.holder.weight > 1 or (bool(prose) and prose[0] <= at and (is_framed or at < prose[-1]))
         length = max(line.length, int(belongs and not line.holder.is_side))
-        is_headline = line.holder.tag == "h1" and following.holder.tag == "p" and length > 0
-        lines.append(Line(line.text, length, line.holder.weight, is_headline, at == 0))
+        is_headline = line.holder.tag in ("h1", "h2") and following.holder.tag == "p" and length > 0
+        lines.append(Line(line.text, length, line.holder.weight * emphasis, is_headline, at == 0))
     return lines

@@ -104,6 +104,7 @@ def test_surge_and_dive_decide_the_sample_pages_even_with_nothing_but_plain_divs
         (f'{BODY}<pre>x = 1 <span class="hljs-comment comment"># one</span></pre>', [*PARAGRAPHS, "x = 1 # one"]),
         (f"<header><h2>Title</h2></header>{BODY}", ["Title", *PARAGRAPHS]),
         (f'<h1>Title</h1><p>By A. Writer</p><div class="text">{BODY}</div>', ["Title", "By A. Writer", *PARAGRAPHS]),
+        (f"<div><h1>T</h1></div><div>By</div><div><p>So</p></div><div>{BODY}</div>", ["T", "By", "So", *PARAGRAPHS]),
         (f"{BODY}<ul>{LINKS}</ul>{BODY}", [*PARAGRAPHS, *(f"Section number {at}" for at in range(6)), *PARAGRAPHS]),
         (f'{BODY}<p><a href="/report">Read the report</a></p>', [*PARAGRAPHS, "Read the report"]),
         (f'{BODY}<div class="figure"><p>A caption</p></div>{BODY}', [*PARAGRAPHS, "A caption", *PARAGRAPHS]),
@@ -121,11 +122,32 @@ def test_an_article_loses_nothing_and_gains_nothing_from_the_site_around_it(fram
     assert main_text(on_a_site(frame.format(inner))) == "\n".join(lines)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div>Log in</div><div id="text"><div>{0}</div><div class="figure"><p>{1}</p></div><div>{2}</div></div>',
+        "<div><h1>My site</h1><p>All the news</p></div><div>Log in</div><div><p>{0}<h2>{1}</h2><p>{2}</div>",
+        '<div class="section"><p>{0}</div><div class="section"><h2>{1}</h2><p>{2}</div><div>Imprint</div>',
+        '<div class="notice">{3}</div><p>{0}<p>{1}<p>{2}',
+        "<main><article><p>{0}<h1>{1}</h1><p>{2}</article><section><article><p>{3} {3}</article></section></main>",
+        '<article><p>{0}<h1>{1}</h1><p>{2}<div class="post-comments"><p>{3}</div><form><p>{3} {3} {3}</form></article>',
+        '<article><p>{0}<section id="cookies"><p>{1}</section><p>{2}</article>',
+    ],
+)
+def test_layouts_without_one_plain_container_for_the_article(page):
+    assert main_text(page.format(*PARAGRAPHS[:3], ASIDE)) == "\n".join(PARAGRAPHS[:3])
+
+
 def test_a_form_around_the_whole_page_is_only_a_wrapper():
     page = f"<form>{on_a_site(f'<div><h2>Title</h2>{BODY}</div>')}</form>"
     assert main_text(page) == main_text(f"<form><h2>Title</h2>{BODY}</form>") == "\n".join(["Title", *PARAGRAPHS])
 
 
+def test_a_story_under_the_headline_outweighs_a_longer_thread_that_nothing_names():
+    thread = "".join(f"<div><p>{prose(seed, 90)}</p></div>" for seed in range(5))
+    assert main_text(f"<div><h1>Title</h1>{BODY}</div><div>{thread}</div>") == "\n".join(["Title", *PARAGRAPHS])
+
+
 def test_teasers_marked_as_articles_do_not_outweigh_the_text():
     teasers = "".join(f"<article><h3>More</h3><p>{prose(seed, 12)}</p></article>" for seed in range(9))
     assert main_text(f"<div>{BODY}</div><div>{teasers}</div>") == "\n".join(PARAGRAPHS)
