@@ -29,7 +29,7 @@ from nearlab.llm.lookups import look_up_hot_keys, lookup_side
 from nearlab.llm.minhash import MinHash, hamming_distances
 from nearlab.llm.rare_shingles import group_by_rare_shingles
 from nearlab.llm.tasks import bounds_of, flat_bytes, ids_and_texts, in_portions, run_bounds
-from nearlab.llm.tiles import tiles_of_open_pairs
+from nearlab.llm.tiles import apply_to_bundles, tiles_of_open_pairs
 from nearlab.llm.words import Words, shingle_sets
 from nearlab.operators.joins import attach, never_broadcast, salted_lookup
 from nearlab.sources.scratch import checkpoint, settle
@@ -172,18 +172,17 @@ def _single_slab_tiles(members: DataFrame) -> DataFrame:
 def _screen(tiles: DataFrame, minhash: MinHash) -> DataFrame:
     """The rows whose signature is close to that of a document of another component in their tile."""
 
-    def keep_close(tile: pa.Table) -> pa.Table:
-        return tile.filter((_open_distances(tile, minhash) <= minhash.screen).any(axis=1))
+    def keep_close(bundle: pa.Table) -> pa.Table:
+        return bundle.filter((_open_distances(bundle, minhash) <= minhash.screen).any(axis=1))
 
     narrow = tiles.select(*_TILE, "slab", "doc_id", "component_id", "signature", "earlier", "in_crowd")
-    return narrow.groupBy(*_TILE).applyInArrow(keep_close, narrow.schema.toNullable())
+    return apply_to_bundles(narrow, _TILE, keep_close, narrow.schema.toNullable())
 
 
 def _confirm(suspects: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """Links between documents whose sets are similar: per tile, as few as connect the same documents as all would."""
     once_each = never_broadcast(sets.repartition("doc_id").distinct())
-    tiles = suspects.join(once_each, "doc_id").groupBy(*_TILE)
-    return tiles.applyInArrow(lambda tile: _spanning_links(tile, minhash), LINKS)
+    return apply_to_bundles(suspects.join(once_each, "doc_id"), _TILE, partial(_spanning_links, minhash=minhash), LINKS)
 
 
 def _sets_of(batch: pa.RecordBatch, minhash: MinHash) -> list[np.ndarray]:
@@ -229,25 +228,25 @@ def _unpack_sets(stored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(_SHINGLE), np.diff(bounds) // _SHINGLE.itemsize
 
 
-def _open_distances(tile: pa.Table, minhash: MinHash) -> np.ndarray:
-    """Signature distances, made too large for pairs that are connected already or belong to another tile."""
-    component, slab = tile["component_id"].to_numpy(), tile["slab"].to_numpy()
-    in_crowd, earlier = tile["in_crowd"].fill_null(False).to_numpy(), tile["earlier"].combine_chunks()
-    closed = (component[:, None] == component) | (in_crowd[:, None] & in_crowd)
+def _open_distances(tiles: pa.Table, minhash: MinHash) -> np.ndarray:
+    """Signature distances, made too large for pairs that are connected already or are not for their tile to compare."""
+    centre, low, high, slab, component = (tiles[name].to_numpy() for name in (*_TILE, "slab", "component_id"))
+    in_crowd, earlier = tiles["in_crowd"].fill_null(False).to_numpy(), tiles["earlier"].combine_chunks()
+    closed = (centre[:, None] != centre) | (low[:, None] != low) | (high[:, None] != high)
+    closed |= ((slab[:, None] == slab) & (low != high)) | (component[:, None] == component)
+    closed |= in_crowd[:, None] & in_crowd
     centres = earlier.flatten().to_numpy()
     rows = pc.list_parent_indices(earlier).to_numpy()[np.argsort(centres)]
     for start, stop in pairwise(run_bounds(np.sort(centres))):
         closed[rows[start:stop, None], rows[start:stop]] = True
-    if tile["low"][0] != tile["high"][0]:
-        closed |= slab[:, None] == slab
-    return np.where(closed, minhash.screen + 1, hamming_distances(minhash.unpack(tile["signature"].to_pylist())))
+    return np.where(closed, minhash.screen + 1, hamming_distances(minhash.unpack(tiles["signature"].to_pylist())))
 
 
-def _spanning_links(tile: pa.Table, minhash: MinHash) -> pa.Table:
-    # The centre stands last and goes first, since most members of a large group are similar to it.
-    tile = tile.take(np.argsort(tile["doc_id"].to_numpy() == tile["centre"].to_numpy(), kind="stable"))
-    distances = _open_distances(tile, minhash)
-    shingles, sizes = _unpack_sets(tile["shingles"].combine_chunks())
+def _spanning_links(tiles: pa.Table, minhash: MinHash) -> pa.Table:
+    # Centres stand last and go first, since most members of a large group are similar to theirs.
+    tiles = tiles.take(np.argsort(tiles["doc_id"].to_numpy() == tiles["centre"].to_numpy(), kind="stable"))
+    distances = _open_distances(tiles, minhash)
+    shingles, sizes = _unpack_sets(tiles["shingles"].combine_chunks())
     coded = pa.array(shingles).dictionary_encode()
     sets = np.split(coded.indices.to_numpy(), np.cumsum(sizes)[:-1])
     held = np.zeros(len(coded.dictionary), bool)
@@ -259,7 +258,7 @@ def _spanning_links(tile: pa.Table, minhash: MinHash) -> pa.Table:
         shared = np.add.reduceat(found, bounds_of(sizes[others])[:-1], dtype=np.int64)
         return others[100 * shared >= minhash.similarity_pct * (sizes[one] + sizes[others] - shared)]
 
-    component, links = tile["component_id"].to_numpy().copy(), []
+    component, links = tiles["component_id"].to_numpy().copy(), []
     for one, row in reversed(list(enumerate(distances))):
         close = np.flatnonzero(row[:one] <= minhash.screen)
         # The nearest partner usually joins the document to its group, which makes the other comparisons needless.
@@ -270,5 +269,5 @@ def _spanning_links(tile: pa.Table, minhash: MinHash) -> pa.Table:
                     links.append((one, other))
                     component[component == component[other]] = component[one]
             waiting, step = waiting[step:], 8 * step
-    a, b = tile["doc_id"].to_numpy()[np.array(links, int).reshape(-1, 2).T]
+    a, b = tiles["doc_id"].to_numpy()[np.array(links, int).reshape(-1, 2).T]
     return pa.table({"a": a, "b": b})

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nearlab.operators.joins import attach
-from nearlab.sources.scratch import settle
+from nearlab.sources.scratch import settle, task_slots
+
+_BUNDLE_ROWS = 96
 
 
 def tiles_of_open_pairs(members: DataFrame, group: str, key: str, settled: Column, load: Column) -> DataFrame:
@@ -45,6 +50,30 @@ def with_slabs(members: DataFrame, group: str, key: str, settled: Column, load:
     )
 
 
+def apply_to_bundles(
+    tiles: DataFrame, key: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """Like `applyInArrow` on the tiles that a `key` of numbers names, but one call takes many of the small ones."""
+
+    def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held = []
+        for batch in batches:
+            rows, done = pa.Table.from_batches([*held, batch]), 0
+            for start in np.flatnonzero(np.diff([rows[name].to_numpy() for name in key]).any(axis=0)) + 1:
+                if start - done >= _BUNDLE_ROWS:
+                    yield rows[done:start]
+                    done = start
+            held = rows[done:].to_batches()
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle in bundles(batches):
+            yield from work(bundle).to_batches()
+
+    return tiles.repartition(task_slots(tiles.sparkSession), *key).sortWithinPartitions(*key).mapInArrow(run, schema)
+
+
 def sides_of(tile: pa.Table) -> list[np.ndarray]:
     """The positions of the rows on either side of a tile. They are the same if it pairs a slab with itself."""
     return [np.flatnonzero(tile["slab"].to_numpy() == tile[side][0].as_py()) for side in ("low", "high")]
