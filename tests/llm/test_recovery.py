@@ -41,6 +41,8 @@ def test_the_loss_makes_spark_compute_shuffled_rows_again(spark):
         queries.packed_pieces,
         queries.chat_examples,
         queries.repeated_lines,
+        queries.token_alignment,
+        queries.hard_negatives,
     ],
 )
 def test_a_loss_after_every_checkpoint_and_after_the_result_changes_nothing(spark, monkeypatch, query):
