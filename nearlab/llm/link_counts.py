@@ -88,11 +88,13 @@ def _slabs_in_reach(balls: DataFrame, vectors: DataFrame, cosine: float, slab_ro
 
 
 def _count_in_tile(tile: pa.Table, cosine: float) -> pa.Table:
-    copies, counts = tile["copies"].to_numpy(), np.zeros(tile.num_rows, np.int64)
+    # Doubles hold these counts exactly, and are multiplied many times faster than integers.
+    copies, counts = tile["copies"].to_numpy().astype(float), np.zeros(tile.num_rows)
     for rows, others, near in near_in_pieces(matrix_of(tile["embedding"]), *sides_of(tile), cosine):
-        counts[rows] += near @ copies[others]
-        counts[others] += copies[rows] @ near
-    return pa.table({"id": tile["id"], "n": counts}).filter(counts > 0)
+        links = near.astype(float)
+        counts[rows] += links @ copies[others]
+        counts[others] += copies[rows] @ links
+    return pa.table({"id": tile["id"], "n": counts.astype(np.int64)}).filter(counts > 0)
 
 
 def _dot(a: Column, b: Column) -> Column:
