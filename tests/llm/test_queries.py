@@ -69,7 +69,11 @@ def test_stored_tokens_are_those_of_the_library(spark, sample_dir, encoded):
 def test_token_counts_come_from_stored_trees_and_equal_those_of_encoding_again(spark, sample_dir, encoded, tmp_path):
     texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
     edits = {doc_id: [(doc_id % 90, doc_id % 7, " it's new, "), (3, 1, "é")][: doc_id % 3] for doc_id in texts}
-    found = queries.token_counts(spark, sample_dir, lambda docs: with_edits(spark, docs, edits), f"{tmp_path}/trees")
+
+    def edited(docs):
+        return with_edits(spark, docs, edits).withColumnRenamed("changes", "edits")
+
+    found = queries.token_counts(spark, sample_dir, edited, f"{tmp_path}/trees")
     expected = [(doc_id, len(ids), len(library_ids(applied(texts[doc_id], edits[doc_id])))) for doc_id, ids in encoded]
     assert rows_of(found, "doc_id", "n_tokens", "n_tokens_edited") == expected
     assert spark.read.parquet(f"{tmp_path}/trees").where("tree IS NOT NULL").count() == len(texts)
