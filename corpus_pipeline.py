@@ -23,6 +23,7 @@ from nearlab.llm.quality import drop_low_quality
 from nearlab.llm.queries import read_corpus_table, training_pieces
 from nearlab.llm.tasks import ids_and_texts
 from nearlab.llm.text_dedup import drop_near_duplicates
+from nearlab.operators.joins import never_broadcast
 from nearlab.session import build_session
 from nearlab.sources.digests import folder_digest
 from nearlab.sources.folders import matching_paths
@@ -50,17 +51,18 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def _texts_with_their_lost_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame | None:
-    """The folder's text of each document that is now shorter, but still begins with one of its lines."""
+    """The folder's text of each document that now has some of that text's lines, but neither all nor any others."""
     if not matching_paths(spark, f"{sf_dir}/documents.parquet"):
         return None
-    opening = F.xxhash64(F.substring_index(F.ltrim("text", F.lit("\n")), "\n", 1))
-    remains = ids_and_texts(docs).where(F.col("text").rlike(r"\S")).select("doc_id", F.octet_length("text"), opening)
     given = ids_and_texts(read_corpus_table(spark, sf_dir, "documents"))
-    return (
-        given.join(lookup_side(remains.toDF("doc_id", "size", "opening"), len(remains.columns)), "doc_id")
-        .where(F.octet_length("text") > F.col("size"))
-        .where(F.exists(F.split("text", "\n"), lambda line: F.xxhash64(line) == F.col("opening")))
+    hashes = F.transform(F.split("text", "\n"), lambda line: F.hash(line))
+    remains = ids_and_texts(docs).where(F.col("text").rlike(r"\S")).select("doc_id", hashes.alias("now"))
+    shortened = (
+        remains.join(never_broadcast(given.select("doc_id", hashes.alias("before"))), "doc_id")
+        .where((F.size("now") < F.size("before")) & (F.size(F.array_except("now", "before")) == 0))
+        .select("doc_id")
     )
+    return given.join(lookup_side(shortened), "doc_id", "left_semi")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
