@@ -17,6 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from nearlab.llm.sentence_pieces import PieceVocabulary
+from nearlab.llm.span_windows import ends_on_character, spans_in_windows
 from nearlab.llm.tasks import binary_slices, bounds_of, flat_bytes, places_in
 from nearlab.llm.tokenizer import SegmentMemo, safe_cuts, trial_texts
 
@@ -98,8 +99,8 @@ class TokenizerPair:
         # Segments with a safe cut between them go to the libraries together, which saves most of the calls.
         calls = bounds[~self._cuts(data)[bounds] | (np.arange(len(bounds)) % _SEGMENTS_PER_CALL == 0)]
         runs, is_exact, tokens, owners = binary_slices(data, calls).view(pa.string()), True, [], []
-        for flag, (spans, decoded) in enumerate(zip((self._spans_a(runs), self._spans_b(runs)), self._decoded)):
-            ids, starts, ends = _refine(data, decoded, *spans)
+        for flag, (source, decoded) in enumerate(zip((self._spans_a, self._spans_b), self._decoded)):
+            ids, starts, ends = _refine(data, decoded, *spans_in_windows(source, runs))
             owner = bounds.searchsorted(starts, "right") - 1
             covered = np.bincount(owner, (ends - starts) * (ends <= bounds[owner + 1]), len(segments))
             is_exact &= covered == np.diff(bounds)
@@ -110,7 +111,7 @@ class TokenizerPair:
         order = order[is_exact[owner[order]]]
         return binary_slices(np.concatenate(tokens)[order], owner[order].searchsorted(np.arange(len(bounds))))
 
-    def _spans_a(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _spans_a(self, runs: pa.Array) -> np.ndarray:
         """The ids of A, with their character offsets turned into places among the bytes of all runs."""
         encodings = [self._a.encode(run, add_special_tokens=False) for run in runs.to_pylist()]
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int64)
@@ -118,15 +119,15 @@ class TokenizerPair:
         data, bounds = flat_bytes(runs)
         char_starts = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         chars_before = char_starts.searchsorted(bounds[:-1]).repeat(list(map(len, encodings)))
-        return ids, *char_starts[offsets.reshape(-1, 2).T + chars_before]
+        return np.vstack([ids, char_starts[offsets.reshape(-1, 2).T + chars_before]])
 
-    def _spans_b(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _spans_b(self, runs: pa.Array) -> np.ndarray:
         """The ids of B, with the byte spans of its result messages moved to their places among all runs."""
         results = [self._b.encode(_LEAD + run, return_type="proto").pieces for run in runs.to_pylist()]
         fields = chain.from_iterable(map(attrgetter("id", "begin", "end"), chain.from_iterable(results)))
         ids, begins, ends = np.fromiter(fields, np.int64).reshape(-1, 3).T
         shifts, is_own = flat_bytes(runs)[1][:-1].repeat(list(map(len, results))) - len(_LEAD), begins >= len(_LEAD)
-        return ids[is_own], (begins + shifts)[is_own], (ends + shifts)[is_own]
+        return np.vstack([ids, begins + shifts, ends + shifts])[:, is_own]
 
 
 def _refine(
@@ -135,8 +136,7 @@ def _refine(
     """From coarse spans, the ids, true starts and true ends of the tokens whose decoded bytes stand there in `data`."""
     spelled, spelled_bounds = flat_bytes(decoded.take(ids))
     # A token that ends inside a character is measured from the last sure cut before it.
-    is_sure = (begins < ends) & (ends <= np.append(begins[1:], len(data)))
-    last_sure = np.maximum.accumulate(np.arange(len(ids) + 1) * np.append(True, is_sure))
+    last_sure = np.maximum.accumulate(np.arange(len(ids) + 1) * np.append(True, ends_on_character(begins, ends)))
     cuts = np.append(0, ends)[last_sure] + spelled_bounds - spelled_bounds[last_sure]
     fitting = np.flatnonzero((np.diff(cuts) == np.diff(spelled_bounds)) & (cuts[1:] <= len(data)))
     lengths = np.diff(cuts)[fitting]

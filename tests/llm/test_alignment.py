@@ -1,8 +1,10 @@
 import hashlib
+import random
 from collections import Counter
 from functools import cache
 from itertools import accumulate, groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from nearlab.llm import lookups, queries
+from nearlab.llm import lookups, queries, span_windows
 from nearlab.llm.alignment import align_tokens, count_id_pairs, score_links
 from nearlab.llm.token_spans import TokenizerPair
 from nearlab.llm.tokenizer import vocabulary_path
@@ -108,9 +110,7 @@ def aligned(spark, rows):
     return align_tokens(documents(spark, rows), vocabulary_path(BYTE_VOCABULARY), vocabulary_path(PIECE_MODEL))
 
 
-@settings(deadline=None, max_examples=600)
-@given(texts=st.lists(TEXTS, max_size=4))
-def test_refined_spans_of_segments_are_the_bytes_of_the_whole_texts_tokens(texts):
+def assert_spans_of_whole_texts(texts: list[str]) -> None:
     for at, tokens in enumerate(tokenizer_pair().encode(pa.array(["skipped", *texts], pa.string())[1:])):
         expected = [tokens_of(text)[at] for text in texts]
         assert tokens.ids.tolist() == [number for own in expected for number, _ in own]
@@ -118,6 +118,43 @@ def test_refined_spans_of_segments_are_the_bytes_of_the_whole_texts_tokens(texts
         assert tokens.bounds.tolist() == [0, *accumulate(map(len, expected))]
 
 
+@settings(deadline=None, max_examples=600)
+@given(texts=st.lists(TEXTS, max_size=4))
+def test_refined_spans_of_segments_are_the_bytes_of_the_whole_texts_tokens(texts):
+    assert_spans_of_whole_texts(texts)
+
+
+@pytest.mark.parametrize(
+    "pieces",
+    [" ", "a", "-", "0", "ha", " \n\t", "acgt", "aZ19+/", "語言𠜎😀é", ["'", "s", "ll", "'re", "x"], ["the", "ing", "=("]],
+)
+def test_long_runs_are_spliced_from_windows_without_changing_a_token(monkeypatch, pieces):
+    monkeypatch.setattr(span_windows, "WINDOW_BYTES", 512)
+    shuffled = ["".join(random.Random(seed).choices(pieces, k=4000 + seed)) for seed in range(5)]
+    assert_spans_of_whole_texts(["short", *shuffled, f"x{''.join(pieces) * 1501} and on", f"{shuffled[0]}▁"])
+
+
+def test_the_libraries_never_get_more_than_a_window_of_a_blob(monkeypatch):
+    pair, sizes = tokenizer_pair(), []
+    spans_a = pair._spans_a
+
+    def measured(runs: pa.Array) -> np.ndarray:
+        sizes.append(len("".join(runs.to_pylist()).encode()))
+        return spans_a(runs)
+
+    monkeypatch.setattr(pair, "_spans_a", measured)
+    assert_spans_of_whole_texts([random.Random(0).randbytes(100_000).hex()])
+    assert len(sizes) == 4 and max(sizes) <= span_windows.WINDOW_BYTES
+
+
+def test_windows_that_share_no_token_grow_until_they_hold_the_run(monkeypatch):
+    def one_token(runs: pa.Array) -> np.ndarray:
+        return np.array([[7], [0], [len(runs[0].as_py())]])
+
+    monkeypatch.setattr(span_windows, "WINDOW_BYTES", 512)
+    assert span_windows.spans_in_windows(one_token, pa.array(["a" * 3000])).tolist() == [[7], [0], [3000]]
+
+
 def test_a_text_that_a_tokenizer_changes_costs_its_neighbours_nothing():
     texts = ["ends with▁", "  indented", "again▁", "x\r"]
     for at, tokens in enumerate(tokenizer_pair().encode(pa.array(texts))):
