@@ -16,7 +16,8 @@ _CONTAINERS = frozenset("article aside dialog div footer form header main menu n
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _OTHER_BLOCKS = "address blockquote br caption center details dl figcaption figure hr ol p pre section summary table ul"
 _BLOCKS = _HEADINGS | _CONTAINERS | _CLOSED_BY_SIBLING | frozenset(_OTHER_BLOCKS.split())
-_NEVER_ARTICLE = frozenset("aside button dialog footer iframe menu nav select svg template".split())
+_EMBEDDED = "audio canvas iframe object svg video"
+_NEVER_ARTICLE = frozenset(f"aside button dialog footer menu nav select template {_EMBEDDED}".split())
 _NEVER_ARTICLE_ROLES = frozenset("alertdialog banner complementary contentinfo dialog navigation search".split())
 
 # A class or id names a side box if it has a word of the first list, and otherwise only words of either.
@@ -31,16 +32,24 @@ _LAYOUT_WORDS = frozenset(
 )
 # These name a side box only at the top level of a page. An article has its own header and its own notices.
 _TOP_LEVEL_WORDS = frozenset("alert banner header notice".split())
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
+# Headings of a comment thread. The `bare` word counts only at the top level, since an article may have such a section.
+_THREAD_HEADING = re.compile(
+    r"(\d+|readers?'?|user) (comments?|reply|replies)|(comments|replies) \(\d+\)|leave a (comment|reply)"
+    r"|(?P<bare>comments|replies)",
+    re.IGNORECASE,
+)
 
 # Whatever is left open runs to the end of the page, as in a browser, which also keeps the scan linear.
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    | <(?P<raw>noscript|script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<raw>noscript|script|style|textarea|title)(?=[\s/>])(?![^<>]*/>).*?(?:</(?P=raw)\s*>|\Z)
     | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
     | <[!?/][^>]*+(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_WORD = re.compile(r"\w")
 _LONG_NUMBER = re.compile(r"(?<=&#)\d{9,}")
 # Text weighs this much more within a `main` element, again within an `article`, and again within a story.
 _DECLARED_WEIGHT = 5
@@ -70,10 +79,13 @@ class _Element:
     is_side_at_top: bool = False
     is_link: bool = False
     is_main: bool = False
+    opens_parent: bool = False
     is_whole_page: bool = True
     has_headline: bool = False
     has_content: bool = False
     chars: int = 0
+    # Those of the characters that stand neither in a heading nor in an inner article.
+    body_chars: int = 0
     weight: int = 1
 
 
@@ -92,10 +104,12 @@ class _Shown(NamedTuple):
 def page_lines(page: str) -> list[Line]:
     """The page's blocks of text in order, without scripts, styles and the elements that are never an article's text.
 
-    Link text has no length, nor has a box that is named as an advert, a sidebar or the like. Such a box is left out
-    only where it interrupts one part of the page. Beyond that, the markup only weighs lines and tells parts apart.
+    Link text has no length, nor have the signs between the links of a menu, nor a box that is named as an advert, a
+    sidebar or the like. Such a box is left out only where it interrupts one part of the page. Beyond that, the markup
+    only weighs lines and tells parts apart.
     """
     elements, blocks = _scan(page)
+    _mark_threads(blocks)
     _mark_elements(elements)
     shown = []
     for block in blocks:
@@ -105,7 +119,8 @@ def page_lines(page: str) -> list[Line]:
             # A container with bare text is a paragraph of the part around it.
             is_paragraph = holder.tag in ("div", "td") and holder.chars <= sum(len(text) for text, _ in block)
             part = holder.parent.part if is_paragraph and not (holder.is_side or holder.is_main) else holder.part
-            shown.append(_Shown(text, 0 if holder.is_side else len(text) - len(linked), holder, part))
+            is_menu = bool(linked) and not _WORD.search(_plain("".join(text for text, at in pieces if not at.is_link)))
+            shown.append(_Shown(text, 0 if holder.is_side or is_menu else len(text) - len(linked), holder, part))
     return [line for part in _parts(_without_insets(shown)) for line in _measure(part)]
 
 
@@ -142,6 +157,7 @@ def _scan(page: str) -> tuple[list[_Element], list[_Block]]:
             if (inside == "p" and tag in _BLOCKS) or (inside == tag and tag in _CLOSED_BY_SIBLING):
                 current = close(inside, current)
             current = _open(tag, match["attributes"], current)
+            current.opens_parent = elements[-1] is current.parent and not current.parent.chars
             elements.append(current)
             n_open[tag] += 1
     blocks[-1].append((page[position:], current))
@@ -152,8 +168,11 @@ def _scan(page: str) -> tuple[list[_Element], list[_Block]]:
 def _open(tag: str, attributes: str, parent: _Element) -> _Element:
     element = _Element(tag, parent, is_stripped=tag in _NEVER_ARTICLE, is_link=parent.is_link, is_main=tag == "main")
     element.block = element if tag in _BLOCKS else parent.block
+    # The footer of a quotation or a figure names its source.
+    element.is_stripped &= not (tag == "footer" and parent.tag in ("blockquote", "figure"))
     if attributes and tag not in ("html", "body"):
-        values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+        lower = attributes if attributes.islower() else _CAMEL_HUMP.sub("-", attributes).lower()
+        values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(lower)}
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         element.classes = values.get("class", "")
         element.is_stripped |= hidden or values.get("role") in _NEVER_ARTICLE_ROLES
@@ -169,22 +188,37 @@ def _open(tag: str, attributes: str, parent: _Element) -> _Element:
     return element
 
 
+def _mark_threads(blocks: list[_Block]) -> None:
+    """A container that opens with the heading of a comment thread is a side box, whatever it is named."""
+    for block in filter(None, blocks):
+        heading = block[0][1].block
+        if heading.tag in _HEADINGS and heading.opens_parent and heading.parent.tag in ("div", "section"):
+            if heading.tag != "h1" and (match := _THREAD_HEADING.fullmatch(_plain("".join(text for text, _ in block)))):
+                heading.parent.is_side |= not match["bare"]
+                heading.parent.is_side_at_top = True
+
+
 def _mark_elements(elements: list[_Element]) -> None:
     """Sum up what each element holds, then hand weights, parts and what is stripped down the tree."""
     page = elements[0]
+    for element in elements:
+        element.body_chars = element.chars
     for element in reversed(elements[1:]):
         element.has_headline |= element.tag == "h1"
         element.has_content |= element.is_main or (element.tag == "article" and element.has_headline)
         element.parent.has_headline |= element.has_headline
         element.parent.has_content |= element.has_content
         element.parent.chars += element.chars
+        element.parent.body_chars += 0 if element.tag in _HEADINGS or element.tag == "article" else element.body_chars
     for element in elements[1:]:
         parent, holds_most = element.parent, 2 * element.chars > page.chars
         element.is_whole_page = element.chars == page.chars
         is_at_top = parent.weight == 1 and parent.part.is_whole_page
         is_under_title = parent.weight > 1 and parent.part.has_headline and not element.has_headline
-        # An article within the article is a comment on it.
-        element.is_side |= element.tag == parent.part.tag == "article" or (element.is_side_at_top and is_at_top)
+        # An article within the article is a comment on it, unless that has no text but such entries, like a live blog.
+        is_inner = element.tag == parent.part.tag == "article"
+        is_entry = is_inner and parent.part.body_chars < _PROSE_CHARS
+        element.is_side |= (is_inner and not is_entry) or (element.is_side_at_top and is_at_top)
         element.is_stripped |= element.tag == "form" and (is_under_title or not holds_most)
         element.is_stripped |= element.tag == "header" and is_at_top
         if element.has_content:
@@ -193,7 +227,7 @@ def _mark_elements(elements: list[_Element]) -> None:
             element.is_side = False
         element.is_stripped |= parent.is_stripped
         element.is_side |= parent.is_side
-        is_declared = element.is_main or element.tag == "article"
+        is_declared = element.is_main or (element.tag == "article" and not is_entry)
         element.weight = min(parent.weight * _DECLARED_WEIGHT, _DECLARED_WEIGHT**2) if is_declared else parent.weight
         is_part = is_declared or element.is_side or (element.tag in _CONTAINERS and parent.weight == 1)
         element.part = element if is_part else parent.part
@@ -260,6 +294,9 @@ def _goes_on(previous: list[_Shown], run: list[_Shown]) -> bool:
             return True
     if one.parent is not other.parent or not one.tag == other.tag == "div" or one.classes != other.classes:
         return False
+    share_headline = one.parent.has_headline and not (one.has_headline or one.parent.part.is_whole_page)
+    if share_headline and previous[0].holder.tag == run[0].holder.tag in _HEADINGS:
+        return True
     are_prose = all(max(line.length for line in lines) >= _PROSE_CHARS for lines in (previous, run))
     return (are_prose or not one.parent.part.is_whole_page) and (bool(one.classes) or len(previous) == len(run) == 1)
 
@@ -267,11 +304,13 @@ def _goes_on(previous: list[_Shown], run: list[_Shown]) -> bool:
 def _measure(part: list[_Shown]) -> list[Line]:
     """A line of links counts a little where it belongs to the text around it, so that it makes no dive."""
     prose = [at for at, line in enumerate(part) if line.length >= _PROSE_CHARS or line.holder.tag in _HEADINGS]
-    is_story = any(line.holder.tag == "h1" for line in part) and sum(line.length for line in part) >= _STORY_CHARS
+    headline = next((at for at, line in enumerate(part) if line.holder.tag == "h1"), None)
+    is_story = headline is not None and sum(line.length for line in part) >= _STORY_CHARS
     lines, emphasis = [], _DECLARED_WEIGHT if is_story else 1
     for at, (line, following) in enumerate(pairwise([*part, part[-1]])):
         is_framed = line.part.parent is not None or line.holder.tag == "p"
-        belongs = line.holder.weight > 1 or (bool(prose) and prose[0] <= at and (is_framed or at < prose[-1]))
+        is_declared = line.holder.weight > 1 and at >= (headline or 0)
+        belongs = is_declared or (bool(prose) and prose[0] <= at and (is_framed or at < prose[-1]))
         length = max(line.length, int(belongs and not line.holder.is_side))
         is_headline = line.holder.tag in ("h1", "h2") and following.holder.tag == "p" and length > 0
         lines.append(Line(line.text, length, line.holder.weight * emphasis, is_headline, at == 0))

@@ -115,6 +115,13 @@ def test_surge_and_dive_decide_the_sample_pages_even_with_nothing_but_plain_divs
         ("<br><br>".join(PARAGRAPHS), PARAGRAPHS),
         (f'{BODY}<div class="ad-slot">Sale</div><aside>{ASIDE}</aside>{BODY}', PARAGRAPHS * 2),
         (f'{BODY}<section class="user-comments"><h2>Replies</h2>{f"<p>{ASIDE}</p>" * 30}</section>', PARAGRAPHS),
+        (f'{BODY}<div class="adSlot">Sale</div>{BODY}<div id="commentList"><p>{ASIDE}</p></div>', PARAGRAPHS * 2),
+        (f"{BODY}<section><h2>3 Comments</h2><p>{ASIDE}</p></section>", PARAGRAPHS),
+        (f"{BODY}<div><h3>Reader comments</h3>{f'<p>{ASIDE}</p>' * 30}</div>", PARAGRAPHS),
+        (f"{BODY}<section><h2>Comments</h2><p>Use #.</p></section>", [*PARAGRAPHS, "Comments", "Use #."]),
+        (f"{BODY}<blockquote>So.<footer>Kim</footer></blockquote>{BODY}", [*PARAGRAPHS, "So.", "Kim", *PARAGRAPHS]),
+        (f'{BODY}<svg><title/></svg><script src="a.js" /><video>No video support.</video>{BODY}', PARAGRAPHS * 2),
+        (f"<h1>T</h1><div><h2>A</h2>{BODY}</div><div><h2>B</h2><p>So</p></div>", ["T", "A", *PARAGRAPHS, "B", "So"]),
     ],
     ids=lambda value: "" if isinstance(value, list) else value.replace(BODY, "")[:40],
 )
@@ -138,6 +145,22 @@ def test_layouts_without_one_plain_container_for_the_article(page):
     assert main_text(page.format(*PARAGRAPHS[:3], ASIDE)) == "\n".join(PARAGRAPHS[:3])
 
 
+def test_the_entries_of_a_live_blog_are_its_text():
+    entries = "".join(f"<article><p>{paragraph}</p></article>" for paragraph in PARAGRAPHS)
+    page = on_a_site(f"<article><h1>Title</h1><p>By A. Writer</p>{entries}</article>")
+    assert main_text(page) == "\n".join(["Title", "By A. Writer", *PARAGRAPHS])
+
+
+@pytest.mark.parametrize("menu", [f"<ul>{LINKS}</ul>", '<div><a href="/">Home</a> &gt; <a href="/n">News</a></div>'])
+def test_a_menu_above_the_headline_goes_even_inside_the_main_element(menu):
+    assert main_text(f"<main>{menu}<h1>Title</h1>{BODY}</main>") == "\n".join(["Title", *PARAGRAPHS])
+
+
+def test_a_thread_that_only_its_heading_names_loses_to_a_shorter_article():
+    page = f"<div>{BODY}</div><div><h3>Comments</h3><div><p>{prose(7, 2000)}</p></div></div>"
+    assert main_text(page) == "\n".join(PARAGRAPHS)
+
+
 def test_a_form_around_the_whole_page_is_only_a_wrapper():
     page = f"<form>{on_a_site(f'<div><h2>Title</h2>{BODY}</div>')}</form>"
     assert main_text(page) == main_text(f"<form><h2>Title</h2>{BODY}</form>") == "\n".join(["Title", *PARAGRAPHS])
