@@ -21,7 +21,9 @@ STOP_WORDS = """
 """.split()
 
 # A symbol is anything but a letter, a digit and the punctuation of ordinary sentences.
-_SYMBOL = r"""[^\pL\pM\pN.,:;?'’"“”()\-]"""
+_SYMBOL = r"""[^\pL\pM\pN.,:;?'’"“”()\-。，、：；？「」（）]"""
+# Scripts without spaces are cut into stretches of about the length of their words.
+_UNSPACED_WORD = r"([\p{Han}\p{Hiragana}\p{Katakana}ー]{1,2}[。，、：；？！」）]*|[\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]{5})"
 # The shape of a word is the set of these patterns that it matches.
 _TRAITS = {
     "shouted": r"^\P{Ll}*\p{Lu}{2}\P{Ll}*$",
@@ -30,7 +32,7 @@ _TRAITS = {
     "numeric": r"\pN",
     "sentence_end": r"[.!?]$",
 }
-# Scripts that use no spaces have long words too, so only ASCII ones count.
+# Some languages have very long words too, so only ASCII ones count.
 _OVERLONG = r"^[!-~]{40,}$"
 # Bytes are told apart by their last five bits. Those of a letter are the same in either case, and a space has 0.
 _LETTERS = 32
@@ -44,7 +46,7 @@ class TextBatch:
 
     def __init__(self, texts: pa.Array) -> None:
         self._texts = texts.fill_null("")
-        self._words = Words.of(self._texts)
+        self._words = Words.of(pc.replace_substring_regex(self._texts, _UNSPACED_WORD, r"\1 "))
         self.n_words, self.n_bytes = self._words.counts, pc.binary_length(self._texts).to_numpy()
         pairs = np.sort(self._words.rows << 32 | self._words.codes)
         bounds = run_bounds(pairs)

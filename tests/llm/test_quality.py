@@ -29,6 +29,13 @@ FOREIGN_PROSE = [
     "In the evening we walked through the old town and talked about the books that we had read in 2024. The river "
     "was quiet, lamps burned along the bank, and music came from open windows. Then it began to rain.",
 ]
+UNSPACED_PROSE = [
+    FOREIGN_PROSE[2],
+    "夕方、私たちは古い町をゆっくり歩きながら、この夏に読んだ本について話しました。川は静かで、岸には明かりがともり、"
+    "開いた窓から音楽が聞こえてきました。やがて雨が降り出したので、小さなカフェに入ってコーヒーを飲みました。",
+    "ตอนเย็นเราเดินเล่นในเมืองเก่าและคุยกันเรื่องหนังสือที่ได้อ่านในฤดูร้อนนี้ แม่น้ำสงบและมีโคมไฟส่องสว่างอยู่ริมฝั่ง "
+    "ต่อมาฝนเริ่มตกเราจึงเข้าไปหลบในร้านกาแฟเล็กๆ",
+]
 
 
 def noise(seed: int) -> str:
@@ -115,11 +122,12 @@ def test_letter_signals_equal_plain_counts():
 
 def test_scores_equal_a_plain_sum_over_each_texts_features(spark):
     weights = np.random.default_rng(0).normal(0, 0.2, 1001)
-    symbol = r"""[^\pL\pM\pN.,:;?'’"“”()\-]"""
+    symbol = r"""[^\pL\pM\pN.,:;?'’"“”()\-。，]"""
     traits = [r"^\P{Ll}*\p{Lu}{2}\P{Ll}*$", r"^[^\pL\pN]+$", symbol * 2, r"\pN", r"[.!?]$"]
 
     def plain_score(text: str) -> float:
-        words, letters = text.split(), [byte % 32 for byte in text.encode()]
+        words = regex.sub(r"\p{Han}{1,2}[。，]*", r"\g<0> ", text).split()
+        letters = [byte % 32 for byte in text.encode()]
         shapes = [sum(bool(regex.search(trait, word)) << bit for bit, trait in enumerate(traits)) for word in words]
         bags = [words, [f"pair {32 * a + b}" for a, b in pairwise([0, *letters])], [f"shape {one}" for one in shapes]]
         features = {name: math.sqrt(n / len(bag)) for bag in bags for name, n in Counter(bag).items()}
@@ -151,6 +159,13 @@ def test_noise_is_rejected_however_rare_and_foreign_prose_is_kept(spark, sample_
     assert all(kept[doc_id] == quality for doc_id, quality in rows_of(labels, "doc_id", "quality"))
 
 
+def test_scripts_without_spaces_are_judged_rightly_by_a_classifier_that_never_saw_them(spark, sample_dir):
+    classifier = QualityClassifier.fit(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    looping = [text[:12] * 80 for text in UNSPACED_PROSE]
+    docs = documents(spark, list(enumerate(UNSPACED_PROSE + looping)))
+    assert values_of(docs.where(classifier.score() >= 0.5), "text") == set(UNSPACED_PROSE)
+
+
 def test_accuracy_on_held_out_documents_whose_labels_it_never_saw(spark, sample_dir):
     docs, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
     classifier = QualityClassifier.fit(docs.join(labels, "doc_id", "left_anti"))
