@@ -7,6 +7,7 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for job in (study, explore, prepare, ingest, fit):
         job.add_argument("--features", nargs="+", help="for CSV files, by default the columns that most files have")
+    for job in (study, explore, prepare, ingest):
+        job.add_argument("--record-lines", type=int, default=1, help="the most lines that one CSV record may take")
     for job in (study, explore, prepare, fit):
         job.add_argument("--seed", type=int, default=SEED)
         job.add_argument("--max-k", type=int, default=MAX_NEIGHBOURS, help="the most neighbours to try")
@@ -70,12 +73,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run_csv_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    protocol = _protocol(options, _csv_features(spark, options))
+    protocol = replace(_protocol(options, _csv_features(spark, options)), record_lines=options.record_lines)
     return _CSV_JOBS[options.command](spark, options.csv_folder, options.out_folder, protocol)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return ingest_csv(options.csv_folder, Store(spark, options.out_folder), _csv_features(spark, options))
+    store, features = Store(spark, options.out_folder), _csv_features(spark, options)
+    return ingest_csv(options.csv_folder, store, features, options.record_lines)
 
 
 def _fit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -105,7 +109,7 @@ def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 
 def _csv_features(spark: SparkSession, options: argparse.Namespace) -> list[str]:
-    columns = options.features or usual_columns(spark, options.csv_folder)
+    columns = options.features or usual_columns(spark, options.csv_folder, options.record_lines)
     return [name for name in columns if name not in ("id", "diagnosis")]
 
 

@@ -61,7 +61,10 @@ class Grid:
 
 @dataclass(frozen=True)
 class Protocol:
-    """What a job may vary. A `recall` below 1 trades that share of the true neighbours for a cheaper search."""
+    """What a job may vary. A `recall` below 1 trades that share of the true neighbours for a cheaper search.
+
+    `record_lines` is the most lines that a record of a CSV file may take, if its quoted cells hold line breaks.
+    """
 
     features: tuple[str, ...] = FEATURES
     grid: Grid = Grid()
@@ -70,6 +73,7 @@ class Protocol:
     folds: int = FOLDS
     iterations: int = BOOTSTRAP_ITERATIONS
     recall: float = 1.0
+    record_lines: int = 1
 
     def __post_init__(self) -> None:
         if not self.features:

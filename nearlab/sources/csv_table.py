@@ -22,7 +22,9 @@ _OWN_COLUMNS = ("upload_id", "line_no", "fault", "faulty_text")
 _READERS = {LongType(): to_integer, DoubleType(): to_numeric, StringType(): missing_to_null}
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, folder: str, schema: StructType | str | None = None, record_lines: int = 1
+) -> DataFrame:
     """One row per record of all files, with `upload_id`, `line_no` and every column that any header names.
 
     Columns take their type from `schema`. The others are long, double or string, as all their cells allow. Missing
@@ -31,9 +33,11 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str | None =
 
     A line that cannot be read in full keeps its `faulty_text` beside a `fault`. A malformed line has only nulls for
     cells; with the fault "mistyped_cell", only the cells that do not fit `schema` are null.
+
+    If quoted cells hold line breaks, set `record_lines` to the most lines that one record may take.
     """
     given = {field.name: field.dataType for field in _as_struct(schema)}
-    files, names = CsvFiles.read(spark, folder), _distinct_names(F.col("header"))
+    files, names = CsvFiles.read(spark, folder, record_lines), _distinct_names(F.col("header"))
     columns = list(dict.fromkeys([*given, *_files_per_column(files.headers().select(names.alias("header")))]))
     cells = F.when(F.col("reason").isNull(), F.transform("positions", lambda position: F.get("cells", position)))
     lines = files.lines(columns, names).withColumn("cells", cells)
@@ -48,11 +52,10 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str | None =
     return table.select("upload_id", "line_no", *named, "fault", "faulty_text")
 
 
-def usual_columns(spark: SparkSession, folder: str) -> list[str]:
+def usual_columns(spark: SparkSession, folder: str, record_lines: int = 1) -> list[str]:
     """The named columns that more than half of the files with a header have. A warning lists all others."""
-    openings = read_lines(spark.read, folder).where((F.col("block") == 0) & (F.col("text") != ""))
-    first_lines = openings.withColumn("seq", F.monotonically_increasing_id()).groupBy("path")
-    headers = checkpoint(first_lines.agg(split_cells(F.min_by("text", "seq")).alias("header")).dropna())
+    found = CsvFiles.read(spark, folder, record_lines).headers() if record_lines > 1 else _first_lines(spark, folder)
+    headers = checkpoint(found.dropna())
     n_files, files_per_column = headers.count(), _files_per_column(headers)
     usual = [name for name, n in files_per_column.items() if name and 2 * n > n_files]
     if not usual:
@@ -62,6 +65,13 @@ def usual_columns(spark: SparkSession, folder: str) -> list[str]:
     return usual
 
 
+def _first_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells of each file's first non-empty line, as `header`."""
+    openings = read_lines(spark.read, folder).where((F.col("block") == 0) & (F.col("text") != ""))
+    per_file = openings.withColumn("seq", F.monotonically_increasing_id()).groupBy("path")
+    return per_file.agg(split_cells(F.min_by("text", "seq")).alias("header"))
+
+
 def _as_struct(schema: StructType | str | None) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema or StructType()
 
