@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ import pyarrow.compute as pc
 import zstandard
 
 from nearlab.llm.tasks import flat_bytes, run_bounds
-from nearlab.llm.words import Words, hash_strings, shingle_sets
+from nearlab.llm.words import Words, count_shingles, hash_strings
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = """
@@ -34,6 +36,8 @@ _TRAITS = {
 }
 # Some languages have very long words too, so only ASCII ones count.
 _OVERLONG = r"^[!-~]{40,}$"
+# Most words are a few letters, the last in lower case. None of the patterns above can match those.
+_USUAL = r"^[A-Za-zÀ-ÖØ-öø-ÿ]{0,30}[a-zß-öø-ÿ],?$"
 # Bytes are told apart by their last five bits. Those of a letter are the same in either case, and a space has 0.
 _LETTERS = 32
 _LATIN_BYTES_PER_CHAR = 1.3
@@ -52,11 +56,11 @@ class TextBatch:
         bounds = run_bounds(pairs)
         self._rows, self._codes = np.divmod(pairs[bounds[:-1]], 1 << 32)
         self._shares = np.diff(bounds) / self.n_words[self._rows]
-        self._lower = pc.utf8_lower(self._words.vocabulary)
-        self._traits = {
-            name: pc.match_substring_regex(self._words.vocabulary, pattern).to_numpy(False)
-            for name, pattern in _TRAITS.items()
-        }
+        vocabulary = self._words.vocabulary
+        self._lower = pc.utf8_lower(vocabulary)
+        self._unusual_codes = np.flatnonzero(~pc.match_substring_regex(vocabulary, _USUAL).to_numpy(False))
+        self._unusual = vocabulary.take(self._unusual_codes)
+        self._traits = {name: self._search(pc.match_substring_regex, pattern) for name, pattern in _TRAITS.items()}
 
     @cached_property
     def signals(self) -> dict[str, np.ndarray]:
@@ -64,19 +68,19 @@ class TextBatch:
         vocabulary, n_words = self._words.vocabulary, np.maximum(self.n_words, 1)
         lengths = pc.utf8_length(vocabulary).to_numpy()
         word_length = np.maximum(self._mean(lengths), 1)
-        is_overlong = pc.match_substring_regex(vocabulary, _OVERLONG).to_numpy(False)
+        is_overlong = self._search(pc.match_substring_regex, _OVERLONG)
         top_word = np.zeros(len(n_words))
         np.maximum.at(top_word, self._rows, self._shares)
         rows, codes = self._words.rows, self._words.codes
         is_echo = (codes[1:] == codes[:-1]) & (rows[1:] == rows[:-1])
         n_distinct = np.maximum(np.bincount(self._rows, minlength=len(n_words)), 1)
-        n_phrases = np.array([max(len(phrases), 1) for phrases in shingle_sets(self._words, 3)])
+        n_phrases = np.maximum(count_shingles(self._words, 3), 1)
         compress, encoded = zstandard.ZstdCompressor(level=1).compress, self._texts.cast(pa.large_binary())
         is_latin = self.n_bytes <= _LATIN_BYTES_PER_CHAR * pc.utf8_length(self._texts).to_numpy()
         stop_words = self._mean(pc.is_in(self._lower, pa.array(STOP_WORDS)).to_numpy(False))
         latin = {"stop_words": stop_words, **self._letter_signals()}
         return {
-            "symbols": self._mean(pc.count_substring_regex(vocabulary, _SYMBOL).to_numpy()) / word_length,
+            "symbols": self._mean(self._search(pc.count_substring_regex, _SYMBOL)) / word_length,
             "shouted_words": self._mean(self._traits["shouted"]),
             "letterless_words": self._mean(self._traits["letterless"]),
             "decorated_words": self._mean(self._traits["decorated"]),
@@ -86,7 +90,7 @@ class TextBatch:
             "repeated_words": 1 - n_distinct / n_words,
             "repeated_phrases": 1 - n_phrases / np.maximum(n_words - 2, 1),
             "compressed_size": np.array([len(compress(raw)) / max(len(raw), 1) for raw in encoded.to_pylist()]),
-            "digits": self._mean(pc.count_substring_regex(vocabulary, "[0-9]").to_numpy()) / word_length,
+            "digits": self._mean(self._search(pc.count_substring_regex, "[0-9]")) / word_length,
             "overlong_words": self._mean(lengths * is_overlong) / word_length,
             **{name: np.where(is_latin, signal, np.nan) for name, signal in latin.items()},
         }
@@ -103,7 +107,7 @@ class TextBatch:
             (rows, _numbered_features("pair", _LETTERS**2)[pairs], np.sqrt(counts / self.n_bytes[rows])),
         ]
 
-        shapes = sum(has.astype(np.int64) << bit for bit, has in enumerate(self._traits.values()))
+        shapes = sum(has << bit for bit, has in enumerate(self._traits.values()))
         shape_shares = np.bincount(self._rows * n_shapes + shapes[self._codes], self._shares)
         rows, shape = np.divmod(present := np.flatnonzero(shape_shares), n_shapes)
         blocks.append((rows, _numbered_features("shape", n_shapes)[shape], np.sqrt(shape_shares[present])))
@@ -120,13 +124,15 @@ class TextBatch:
     def _letter_pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's row, each pair of neighbouring bytes in it, and its count. A text begins after a space."""
         data, bounds = flat_bytes(self._texts)
-        letters = (data % _LETTERS).astype(np.int32)
+        letters = (data & (_LETTERS - 1)).astype(np.uint16)
         previous = np.roll(letters, 1)
         previous[bounds[:-1][self.n_bytes > 0]] = 0
-        rows = np.arange(len(self.n_bytes), dtype=np.int32).repeat(self.n_bytes)
-        keys = np.sort((rows * _LETTERS + previous) * _LETTERS + letters)
-        runs = run_bounds(keys)
-        return *np.divmod(keys[runs[:-1]], _LETTERS**2), np.diff(runs)
+        keys, pairs, counts = previous * _LETTERS + letters, [], []
+        for start, end in pairwise(bounds.tolist()):
+            tally = np.bincount(keys[start:end])
+            pairs.append((tally > 0).nonzero()[0])
+            counts.append(tally[pairs[-1]])
+        return np.arange(len(pairs)).repeat(list(map(len, pairs))), np.concatenate(pairs), np.concatenate(counts)
 
     def _letter_signals(self) -> dict[str, np.ndarray]:
         """In any language some letters, and some orders of them, are much likelier than others; not so in noise."""
@@ -142,6 +148,12 @@ class TextBatch:
             "free_letter_order": same_letter**2 / same_pair,
         }
 
+    def _search(self, kernel: Callable[[pa.Array, str], pa.Array], pattern: str) -> np.ndarray:
+        """Per distinct word, the matches of a pattern that no usual word has."""
+        found = np.zeros(len(self._words.vocabulary), np.int64)
+        found[self._unusual_codes] = kernel(self._unusual, pattern).to_numpy(False)
+        return found
+
     def _mean(self, per_word: np.ndarray) -> np.ndarray:
         return np.bincount(self._rows, self._shares * per_word[self._codes], len(self.n_words))
 

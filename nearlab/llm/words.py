@@ -35,9 +35,19 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 
 def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
     """Per text, the distinct 64-bit hashes of its runs of `size` words, sorted. Fewer words, if any, make one run."""
+    return _run_sets(words, size, hash_strings(words.vocabulary))
+
+
+def count_shingles(words: Words, size: int) -> np.ndarray:
+    """The sizes of the `shingle_sets`. No set leaves the batch, so random numbers can stand in for word hashes."""
+    numbers = np.random.default_rng(0).integers(2**64, size=len(words.vocabulary), dtype=np.uint64)
+    return np.fromiter(map(len, _run_sets(words, size, numbers)), np.int64)
+
+
+def _run_sets(words: Words, size: int, hashes: np.ndarray) -> list[np.ndarray]:
     # Zeros between the texts keep runs apart and fill up the single run of a short text.
     spaced = np.zeros(len(words.codes) + (len(words.counts) + 1) * size, np.uint64)
-    spaced[np.arange(len(words.codes)) + words.rows * size] = hash_strings(words.vocabulary)[words.codes]
+    spaced[np.arange(len(words.codes)) + words.rows * size] = hashes[words.codes]
     runs = np.zeros(len(spaced) - size, np.uint64)
     for place in range(size):
         runs += spaced[place : place - size] * np.uint64(xxhash.xxh3_64_intdigest(b"", place) | 1)

@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import regex
 import xxhash
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nearlab.llm.label_model import LABELLERS, LabelModel
 from nearlab.llm.quality import QualityClassifier, drop_low_quality, score_quality
-from nearlab.llm.text_signals import TextBatch
+from nearlab.llm.text_signals import _OVERLONG, _SYMBOL, _TRAITS, _USUAL, TextBatch
 from tests.compare import rows_of, values_of
 from tests.llm.corpus import documents, prose
 
@@ -200,3 +201,20 @@ def test_blank_repeated_and_long_documents(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, " ")]])
 def test_nothing_to_learn_from(spark, rows):
     assert rows_of(score_quality(documents(spark, rows))) == [(1, 0.0, False)] * len(rows)
+
+
+def test_no_word_that_is_passed_over_as_usual_could_match_a_pattern():
+    signs = [chr(code) for code in range(0x21, 0x180)]
+    short = [a + b + end for a in signs for b in signs for end in ("", "z,")]
+    words = pa.array(short + ["a" * n for n in range(60)])
+    usual = words.filter(pc.match_substring_regex(words, _USUAL))
+    assert len(usual) > 10_000
+    for pattern in [*_TRAITS.values(), _SYMBOL, _OVERLONG]:
+        assert not pc.any(pc.match_substring_regex(usual, pattern)).as_py()
+
+
+def test_repeated_phrases_equal_a_plain_count():
+    texts = [prose(1, 3000), junk(3), "a b a b a b", "a a a a", "two words"]
+    phrases = [list(zip(words, words[1:], words[2:])) or [tuple(words)] for words in map(str.split, texts)]
+    expected = [1 - len(set(own)) / len(own) for own in phrases]
+    assert TextBatch(pa.array(texts)).signals["repeated_phrases"] == pytest.approx(expected)
