@@ -21,6 +21,8 @@ WAYS = {
     "nested regions": {"cell_rows": 30, "probed_cell_rows": 64, "block_bytes": 16_000, "fan_out": 6},
     "salted regions": {"cell_rows": 70, "block_bytes": 30_000, "task_rows": 5},
     "one salted block": {"broadcast_bytes": 0, "task_rows": 5},
+    "stored cells": {"cell_rows": 70, "broadcast_bytes": 0, "shuffled_bytes": 0},
+    "stored regions": {"cell_rows": 30, "block_bytes": 16_000, "fan_out": 6, "shuffled_bytes": 0},
 }
 
 
