@@ -162,3 +162,12 @@ def test_unpacking_fails_if_the_tasks_write_to_disks_of_their_own(spark, tmp_pat
     table = spark.createDataFrame([(1, "a"), (2, "b")], "upload_id long, csv_text string")
     with pytest.raises(FileNotFoundError, match="0 of 2 files"):
         uploads.unpack_uploads(table, str(tmp_path / "files"))
+
+
+def test_many_small_files_share_a_task(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(100 * cores):
+        (tmp_path / f"upload_id={number}.csv").write_text(f"id\n{number}\n")
+    records = CsvFiles.read(spark, tmp_path).records(["id"])
+    assert records.rdd.getNumPartitions() <= cores + 1
+    assert sorted(records.collect()) == [(number, 2, str(number)) for number in range(100 * cores)]
