@@ -52,9 +52,10 @@ class NeighbourSearch:
         if not set(ps) <= set(METRICS):
             raise ValueError(f"p must be one of {METRICS}, not {ps}")
         queries = self._with_group(queries)
-        # A query costs far more to search than to shuffle.
-        spread = queries.repartition(task_slots(queries.sparkSession), F.xxhash64(*queries.columns))
-        return self._strategy.search(self._scaled(spread), ps)
+        # A query costs far more to search than to shuffle. A stored search deals its queries out by itself.
+        if not isinstance(self._strategy, StoredSearch):
+            queries = queries.repartition(task_slots(queries.sparkSession), F.xxhash64(*queries.columns))
+        return self._strategy.search(self._scaled(queries), ps)
 
     def _scaled(self, rows: DataFrame) -> DataFrame:
         return self._scaler.transform(rows) if self._scaler else rows
