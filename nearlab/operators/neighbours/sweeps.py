@@ -7,13 +7,17 @@ is one single-precision matrix product for either metric.
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
-_TILE_QUERIES = 96
-_TILE_ROWS = 1024
+# BLAS multiplies square tiles this small without first copying them. A stack of them stays in the processor's cache.
+_TILE = 64
+_STACK_TILES = 32
+_THINNED_PAIRS = 1024
 # Candidates are handed on as soon as there are this many.
 _HELD_PAIRS = 2**18
 # In units of the cell's extent. Every row is within the longest reach of a query that was pulled in this far.
@@ -47,22 +51,10 @@ class Sweep(ABC):
         if not len(rows):
             return
         n_needed = np.searchsorted(places[rows], horizons[asking], side="right")
-        terms, weights = self.terms.take(rows, axis=0), self._weights(points.take(asking, axis=0), reach[asking])
-        held, n_held = [], 0
-        for first in range(0, len(asking), _TILE_QUERIES):
-            tile = slice(first, first + _TILE_QUERIES)
-            needed = terms[: n_needed[tile][-1]]
-            for start in range(0, len(needed), _TILE_ROWS):
-                excess = needed[start : start + _TILE_ROWS] @ weights[tile].T
-                if len(hits := _few_true(excess <= 0)):
-                    row, query = np.divmod(hits, excess.shape[1])
-                    held.append((asking[tile][query], rows[start:][row]))
-                    n_held += len(hits)
-                if n_held >= _HELD_PAIRS:
-                    yield self._thinned(points, reach, *map(np.concatenate, zip(*held)))
-                    held, n_held = [], 0
-        if held:
-            yield self._thinned(points, reach, *map(np.concatenate, zip(*held)))
+        terms = _in_tiles(self.terms, rows)
+        weights = _in_tiles(self._weights(points.take(asking, axis=0), reach[asking]), np.arange(len(asking)))
+        for query, row in _not_positive(terms, weights, n_needed):
+            yield self._thinned(points, reach, asking[query], rows[row])
 
     def _thinned(self, points: np.ndarray, reach: np.ndarray, query: np.ndarray, row: np.ndarray) -> Pairs:
         """The pairs that also pass a tighter bound, if there is one."""
@@ -125,8 +117,8 @@ class ManhattanSweep(Sweep):
 
     def _thinned(self, points: np.ndarray, reach: np.ndarray, query: np.ndarray, row: np.ndarray) -> Pairs:
         lengths = np.empty(len(query), np.float32)
-        for start in range(0, len(query), _TILE_ROWS):
-            part = slice(start, start + _TILE_ROWS)
+        for start in range(0, len(query), _THINNED_PAIRS):
+            part = slice(start, start + _THINNED_PAIRS)
             gaps = points.take(query[part], axis=0)
             gaps -= self.rows.take(row[part], axis=0)
             lengths[part] = _row_sums(np.abs(gaps, out=gaps))
@@ -134,14 +126,47 @@ class ManhattanSweep(Sweep):
         return query[close], row[close]
 
 
-def _few_true(marks: np.ndarray) -> np.ndarray:
-    """`np.flatnonzero` for marks of which nearly all are false, and are skipped eight at a time."""
-    if marks.size % 8:
-        return np.flatnonzero(marks)
-    words = marks.ravel().view(np.uint64)
-    marked = np.flatnonzero(words != 0)
-    within = np.flatnonzero(words[marked].view(bool))
-    return marked[within >> 3] << 3 | within & 7
+def _not_positive(terms: np.ndarray, weights: np.ndarray, n_needed: np.ndarray) -> Iterator[Pairs]:
+    """The (query, row) pairs whose product is at most 0. Each query needs an ascending number of the first rows."""
+    products, marks = (_aligned((_STACK_TILES, _TILE, _TILE), kind) for kind in (np.float32, bool))
+    columns = _aligned((weights.shape[2], _TILE), np.float32)
+    # Nearly all marks are false, so they are skipped eight at a time.
+    words, places, contents, n_held = marks.reshape(_STACK_TILES, -1).view(np.uint64), [], [], 0
+
+    def held_pairs() -> Pairs:
+        within = np.flatnonzero(np.concatenate(contents).view(bool))
+        place = np.concatenate(places)[within >> 3] << 3 | within & 7
+        line = place // _TILE
+        tile = line // (len(terms) * _TILE)
+        return place + (tile - line) * _TILE, line - tile * (len(terms) * _TILE)
+
+    for tile, asking in enumerate(weights):
+        columns[:] = asking.T
+        needed = terms[: math.ceil(n_needed[: (tile + 1) * _TILE][-1] / _TILE)]
+        for start in range(0, len(needed), _STACK_TILES):
+            n = min(_STACK_TILES, len(needed) - start)
+            np.less_equal(np.matmul(needed[start : start + n], columns, out=products[:n]), 0, out=marks[:n])
+            marked = (words[:n] != 0).ravel().nonzero()[0]
+            contents.append(words.take(marked))
+            places.append(marked + (tile * len(terms) + start) * words.shape[1])
+            if (n_held := n_held + 8 * len(marked)) >= _HELD_PAIRS:
+                yield held_pairs()
+                places, contents, n_held = [], [], 0
+    if n_held:
+        yield held_pairs()
+
+
+def _in_tiles(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Some `rows` of a matrix as a stack of tiles. The last is filled up with NaN, which passes no comparison."""
+    padded = np.empty((math.ceil(len(rows) / _TILE) * _TILE, matrix.shape[1]), matrix.dtype)
+    matrix.take(rows, axis=0, out=padded[: len(rows)], mode="clip")
+    padded[len(rows) :] = np.nan
+    return padded.reshape(-1, _TILE, matrix.shape[1])
+
+
+def _aligned(shape: tuple[int, ...], kind: type) -> np.ndarray:
+    """`np.empty` that starts on a cache line, as Arrow's buffers do."""
+    return np.frombuffer(pa.allocate_buffer(math.prod(shape) * np.dtype(kind).itemsize), kind).reshape(shape)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:

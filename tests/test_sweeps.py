@@ -79,3 +79,13 @@ def test_few_rows_are_measured_even_where_most_cells_are_within_reach(monkeypatc
     assert lists_of(found, len(queries))[::50] == expected
     assert cells.within_reach(queries, found.radius(len(queries), 5), p).mean() > 0.5
     assert sum(measured) < 0.05 * len(queries) * len(vectors)
+
+
+@pytest.mark.parametrize(("n_rows", "n_queries"), [(1, 1), (64, 64), (65, 129), (4200, 70)])
+def test_tiles_give_each_pair_once_and_none_of_their_padding(monkeypatch, n_rows, n_queries):
+    monkeypatch.setattr(sweeps, "_HELD_PAIRS", 100_000)
+    random = np.random.default_rng(5)
+    terms, weights = (random.integers(-3, 4, (n, 5)).astype(np.float32) for n in (n_rows, n_queries))
+    tiles = (sweeps._in_tiles(matrix, np.arange(len(matrix))) for matrix in (terms, weights))
+    found = np.hstack(list(sweeps._not_positive(*tiles, np.full(n_queries, n_rows))) or [np.empty((2, 0))])
+    assert sorted(found.T.tolist()) == np.argwhere(weights @ terms.T <= 0).tolist()
