@@ -90,16 +90,21 @@ class _IndexFiles:
                         near = opened.nearest(queries[among], self._k, p, radius[among])
                         found[slot] = Matches.best([found[slot], near.among(among)], self._k)
 
+        def radii_so_far() -> np.ndarray:
+            return np.stack([best.radius(len(queries), self._k) for best in found])
+
         for region, (among,) in self._home_regions(group, queries):
             homes[among] = region
             visit(region, [among] * len(ps), np.full((len(ps), len(queries)), np.inf))
-        radii = np.stack([at_home.radius(len(queries), self._k) for at_home in found])
+        radii = radii_so_far()
 
         def within_reach(parts: Cells, slot: int, among: np.ndarray) -> np.ndarray:
             return parts.within_reach(queries[among], radii[slot, among], ps[slot])
 
         for region, visitors in self._descend(group, queries, [np.arange(len(queries))] * len(ps), within_reach):
-            visit(region, [among[homes[among] != region] for among in visitors], radii)
+            # An unknown radius stays unknown, or an approximate answer would depend on the order of the regions.
+            tightened = np.where(np.isfinite(radii), radii_so_far(), radii)
+            visit(region, [among[homes[among] != region] for among in visitors], tightened)
         return found
 
     def _home_regions(self, group: str, queries: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -122,7 +127,8 @@ class _IndexFiles:
             return
         parts = parts_of(_read(division), queries.shape[1])
         chosen = [choose(parts, slot, among) for slot, among in enumerate(searches)]
-        for part in range(len(parts)):
+        # The most wanted parts go first, as they do most to tighten the radii.
+        for part in np.argsort(-sum(marks.sum(axis=0) for marks in chosen)).tolist():
             arriving = [among[marks[:, part]] for among, marks in zip(searches, chosen)]
             if any(map(len, arriving)):
                 yield from self._descend(group, queries, arriving, choose, part_number(region, part, self._fan_out))
