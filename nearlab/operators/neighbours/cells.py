@@ -49,6 +49,11 @@ class Cells:
         """The cell that each vector lies in."""
         return np.concatenate([self._remoteness(vectors[part]).argmin(axis=1) for part in chunks(len(vectors))])
 
+    def around(self, vectors: np.ndarray, n: int) -> np.ndarray:
+        """The `n` cells whose centres are nearest to the middle of the vectors."""
+        with np.errstate(all="ignore"):
+            return self._remoteness(vectors.sum(axis=0, keepdims=True) / len(vectors))[0].argsort()[:n]
+
     def within_reach(self, queries: np.ndarray, radius: np.ndarray, p: int) -> np.ndarray:
         """At [query, cell]: whether the cell may hold a row within the query's `radius`.
 

@@ -31,6 +31,7 @@ _ROW_OVERHEAD_BYTES = 64
 # Regions come out uneven, so they aim at this share of a block.
 _REGION_FILL = 0.7
 _TEAM_ROWS = 1024
+_FIRST_CELLS = 5
 _CONTENTS = {"vectors": np.float64, "ids": np.int64, "labels": np.int32, "draws": np.int32}
 _DIVISIONS = "_group string, _region bigint, centres binary, probes array<bigint>"
 _CELLS = "_group string, _region bigint, _part int, cell bigint, centre binary, probes array<bigint>, " + ", ".join(
@@ -196,16 +197,24 @@ class OpenBlock:
                 if len(visitors) and len(rows.ids):
                     yield rows.nearest(queries[visitors], k, p, radius[visitors]).among(visitors)
 
-        def search_around(at_home: Matches) -> Iterator[Matches]:
-            yield at_home
-            bound, teams = np.minimum(radius, at_home.radius(len(queries), k)), _teams(queries)
-            reached = self._cells.within_reach(queries, bound, p) & ~starts_in
-            for rows, visits in zip(self._contents, np.ascontiguousarray(reached.T)):
+        def search_around(so_far: Matches, cells: np.ndarray) -> Iterator[Matches]:
+            yield so_far
+            bound = np.minimum(radius, so_far.radius(len(queries), k))
+            for rows, visits in zip(self._contents, np.ascontiguousarray(cells.T)):
                 visitors = [some for team in teams if len(some := team[visits[team]])]
                 if visitors and len(rows.ids):
                     yield rows.within(queries, visitors, k, p, bound)
 
-        return Matches.best_of_stream(search_around(Matches.best_of_stream(search_homes(), k)), k)
+        found, teams = Matches.best_of_stream(search_homes(), k), _teams(queries)
+        reached = self._cells.within_reach(queries, np.minimum(radius, found.radius(len(queries), k)), p) & ~starts_in
+        # Most neighbours lie in the few cells around a team, so these go first and tighten the radius for the others.
+        first = np.zeros_like(reached)
+        for team in teams:
+            first[np.ix_(team[~np.isfinite(radius[team])], self._cells.around(queries[team], _FIRST_CELLS))] = True
+        for cells in (reached & first, reached & ~first):
+            if cells.any():
+                found = Matches.best_of_stream(search_around(found, cells), k)
+        return found
 
 
 def _teams(queries: np.ndarray) -> list[np.ndarray]:

@@ -89,3 +89,25 @@ def test_tiles_give_each_pair_once_and_none_of_their_padding(monkeypatch, n_rows
     tiles = (sweeps._in_tiles(matrix, np.arange(len(matrix))) for matrix in (terms, weights))
     found = np.hstack(list(sweeps._not_positive(*tiles, np.full(n_queries, n_rows))) or [np.empty((2, 0))])
     assert sorted(found.T.tolist()) == np.argwhere(weights @ terms.T <= 0).tolist()
+
+
+@pytest.mark.parametrize("p", [1, 2])
+def test_the_nearest_cells_tighten_the_radius_for_the_others(monkeypatch, p):
+    random, radii = np.random.default_rng(3), []
+    vectors, queries = random.normal(size=(4000, 12)), random.normal(0.3, 0.1, (20, 12))
+    cells = Cells.fit(vectors[:2048], len(vectors))
+    stored = [
+        {"cell": cell, "centre": cells.centres[cell].tobytes(), "probes": cells.probes, "ids": ids.tobytes()}
+        | {"vectors": vectors[ids].tobytes()}
+        | dict.fromkeys(["labels", "draws"], np.ones(len(ids), np.int32).tobytes())
+        for cell, ids in enumerate(split_by(cells.home(vectors), len(cells)))
+    ]
+
+    def recording_within(block, asked, teams, k, p, radius, within=Block.within):
+        radii.append(radius.copy())
+        return within(block, asked, teams, k, p, radius)
+
+    monkeypatch.setattr(Block, "within", recording_within)
+    found = OpenBlock(pa.Table.from_pylist(stored)).nearest(queries, 20, p, np.full(len(queries), np.inf))
+    assert lists_of(found, len(queries)) == [brute_force(query, vectors, range(4000), 20, p) for query in queries]
+    assert (radii[len(radii) // 2] < radii[0]).all()
