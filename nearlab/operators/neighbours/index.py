@@ -30,7 +30,8 @@ BLOCK = [*REGION, "_part"]
 _ROW_OVERHEAD_BYTES = 64
 # Regions come out uneven, so they aim at this share of a block.
 _REGION_FILL = 0.7
-_TEAM_ROWS = 1024
+# Teams are twice as large once there are enough of them, since each team sorts and copies a cell's rows anew.
+_TEAM_ROWS, _ENOUGH_TEAMS = 1024, 5
 _FIRST_CELLS = 5
 _CONTENTS = {"vectors": np.float64, "ids": np.int64, "labels": np.int32, "draws": np.int32}
 _DIVISIONS = "_group string, _region bigint, centres binary, probes array<bigint>"
@@ -221,7 +222,8 @@ def _teams(queries: np.ndarray) -> list[np.ndarray]:
     """The positions of queries that lie close together. They decide how fast a search is, never its result."""
     if len(queries) < 2 * _TEAM_ROWS:
         return [np.arange(len(queries))]
-    sample = np.random.default_rng(0).permutation(queries[:: _TEAM_ROWS // SAMPLE_ROWS_PER_CELL])
+    team_rows = np.clip(len(queries) // _ENOUGH_TEAMS, _TEAM_ROWS, 2 * _TEAM_ROWS)
+    sample = np.random.default_rng(0).permutation(queries[:: team_rows // SAMPLE_ROWS_PER_CELL])
     teams = Cells.fit(sample, len(queries))
     return split_by(teams.home(queries), len(teams))
 
