@@ -62,7 +62,7 @@ class Index:
         self._recall = recall ** (1 / (depth + 1))
 
         # Of rows with equal values, only the k with the smallest ids can ever be neighbours.
-        if depth:
+        if depth or self.n_bytes > limits.broadcast_bytes:
             candidates = _without_spare_copies(train, k)
         else:
             candidates = first_per_key(train.repartition("_group"), ["_group", *value_hash("features")], ["id"], k)

@@ -1,6 +1,8 @@
 import numpy as np
+from pyspark.sql import functions as F
 
-from nearlab.operators.neighbours import NeighbourSearch, index
+from nearlab.operators.neighbours import NeighbourSearch, SearchLimits, index
+from nearlab.operators.scaling import MinMaxScaler
 from tests.test_neighbours import TRAIN
 
 
@@ -18,3 +20,12 @@ def test_training_rows_are_checkpointed_once_and_without_spare_copies(spark, sea
     monkeypatch.setattr(index, "checkpoint", recording_checkpoint)
     NeighbourSearch(spark.createDataFrame([(at, 0, v.tolist(), 1, 1) for at, v in enumerate(vectors)], TRAIN), 5)
     assert copies == [list(range(1005))]
+
+
+def test_a_large_index_of_whole_groups_is_prepared_before_the_groups_are_gathered(spark):
+    rows = [(at, 0, [float(min(at, 30))], 1, 1) for at in range(60)]
+    train = spark.createDataFrame(rows, TRAIN).withColumn("_group", F.lit(""))
+    cells = index.Index(train, MinMaxScaler.fit(train).transform, 5, 1.0, SearchLimits(broadcast_bytes=0)).cells
+    after_the_shuffle, _, before = cells._jdf.queryExecution().executedPlan().toString().partition("Exchange")
+    assert "zip_with" in before and "zip_with" not in after_the_shuffle and "Window" not in after_the_shuffle
+    assert sorted(np.frombuffer(cells.first().ids, np.int64)) == list(range(35))
