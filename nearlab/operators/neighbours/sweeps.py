@@ -14,9 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# BLAS multiplies square tiles this small without first copying them. A stack of them stays in the processor's cache.
-_TILE = 64
-_STACK_TILES = 32
+# Rows and queries come in tiles that fill whole vector registers.
+_TILE = 8
+# A product is large enough to repay BLAS for copying its operands, and small enough to stay in the processor's cache.
+_STRIP_ROWS, _STRIP_QUERIES, _LEAST_PAIRS = 256, 512, 2**14
 _THINNED_PAIRS = 1024
 # Candidates are handed on as soon as there are this many.
 _HELD_PAIRS = 2**18
@@ -128,34 +129,44 @@ class ManhattanSweep(Sweep):
 
 def _not_positive(terms: np.ndarray, weights: np.ndarray, n_needed: np.ndarray) -> Iterator[Pairs]:
     """The (query, row) pairs whose product is at most 0. Each query needs an ascending number of the first rows."""
-    products, marks = (_aligned((_STACK_TILES, _TILE, _TILE), kind) for kind in (np.float32, bool))
-    columns = _aligned((weights.shape[2], _TILE), np.float32)
+    terms, weights = (tiles.reshape(-1, tiles.shape[2]) for tiles in (terms, weights))
+    products, marks = (_aligned((_STRIP_ROWS * _STRIP_QUERIES,), kind) for kind in (np.float32, bool))
     # Nearly all marks are false, so they are skipped eight at a time.
-    words, places, contents, n_held = marks.reshape(_STACK_TILES, -1).view(np.uint64), [], [], 0
+    words, places, contents, n_held = marks.view(np.uint64), [], [], 0
 
     def held_pairs() -> Pairs:
         within = np.flatnonzero(np.concatenate(contents).view(bool))
-        place = np.concatenate(places)[within >> 3] << 3 | within & 7
-        line = place // _TILE
-        tile = line // (len(terms) * _TILE)
-        return place + (tile - line) * _TILE, line - tile * (len(terms) * _TILE)
-
-    for tile, asking in enumerate(weights):
-        columns[:] = asking.T
-        needed = terms[: math.ceil(n_needed[: (tile + 1) * _TILE][-1] / _TILE)]
-        for start in range(0, len(needed), _STACK_TILES):
-            n = min(_STACK_TILES, len(needed) - start)
-            np.less_equal(np.matmul(needed[start : start + n], columns, out=products[:n]), 0, out=marks[:n])
-            marked = (words[:n] != 0).ravel().nonzero()[0]
+        place = np.concatenate(places)[within >> 3] | within & 7
+        return place >> 32, place & 0xFFFFFFFF
+
+    for queries, rows in _strips(n_needed):
+        asking, strip = weights[queries], terms[rows]
+        n = len(asking) * len(strip)
+        np.matmul(asking, strip.T, out=products[:n].reshape(len(asking), -1))
+        np.less_equal(products[:n], 0, out=marks[:n])
+        marked = (words[: n // 8] != 0).nonzero()[0]
+        if len(marked):
+            query = marked // (len(strip) // 8)
             contents.append(words.take(marked))
-            places.append(marked + (tile * len(terms) + start) * words.shape[1])
-            if (n_held := n_held + 8 * len(marked)) >= _HELD_PAIRS:
-                yield held_pairs()
-                places, contents, n_held = [], [], 0
+            places.append(query * (2**32 - len(strip)) + marked * 8 + (queries.start << 32 | rows.start))
+        if (n_held := n_held + 8 * len(marked)) >= _HELD_PAIRS:
+            yield held_pairs()
+            places, contents, n_held = [], [], 0
     if n_held:
         yield held_pairs()
 
 
+def _strips(n_needed: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Disjoint (queries, rows) of whole tiles: each strip of rows with only those queries that get as far as it."""
+    start, end = 0, math.ceil(n_needed[-1] / _TILE) * _TILE
+    while start < end:
+        first = int(n_needed.searchsorted(start, side="right")) // _TILE * _TILE
+        height = max(_STRIP_ROWS, _LEAST_PAIRS // (len(n_needed) - first + _TILE) // _TILE * _TILE)
+        for query in range(first, len(n_needed), _STRIP_QUERIES):
+            yield slice(query, query + _STRIP_QUERIES), slice(start, min(start + height, end))
+        start += height
+
+
 def _in_tiles(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Some `rows` of a matrix as a stack of tiles. The last is filled up with NaN, which passes no comparison."""
     padded = np.empty((math.ceil(len(rows) / _TILE) * _TILE, matrix.shape[1]), matrix.dtype)
