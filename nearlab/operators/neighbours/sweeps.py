@@ -19,6 +19,7 @@ _TILE = 8
 # A product is large enough to repay BLAS for copying its operands, and small enough to stay in the processor's cache.
 _STRIP_ROWS, _STRIP_QUERIES, _LEAST_PAIRS = 256, 512, 2**14
 _THINNED_PAIRS = 1024
+_LINE_STEPS, _LINE_SAMPLE_ROWS = 6, 256
 # Candidates are handed on as soon as there are this many.
 _HELD_PAIRS = 2**18
 # In units of the cell's extent. Every row is within the longest reach of a query that was pulled in this far.
@@ -46,7 +47,7 @@ class Sweep(ABC):
         points = self._in_units(queries - self.origin)
         reach = np.fmin(np.where(np.isfinite(self.unit), radius / self.unit, np.inf), _LONGEST_REACH)
         reach = (reach + self.rounding * (reach + _row_sums(np.abs(points))) + 1e-15).astype(np.float32)
-        line = self._line(-points.mean(axis=0))
+        line = self._line(points, reach)
         places, horizons = self.rows @ line - self._row_error, points @ line + reach
         rows, asking = _ascending(places, places <= horizons.max()), _ascending(horizons, horizons >= places.min())
         if not len(rows):
@@ -69,8 +70,8 @@ class Sweep(ABC):
         return points.clip(-_FURTHEST_QUERY, _FURTHEST_QUERY, out=points)
 
     @abstractmethod
-    def _line(self, heading: np.ndarray) -> np.ndarray:
-        """A direction near `heading` along which no step counts for more than its length."""
+    def _line(self, points: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """A direction from the queries to the rows, along which no step counts for more than its length."""
 
     @abstractmethod
     def _weights(self, points: np.ndarray, reach: np.ndarray) -> np.ndarray:
@@ -85,7 +86,8 @@ class EuclideanSweep(Sweep):
         norms = _row_sums(self.rows * self.rows) * (1 - self.rounding)
         self.terms = np.column_stack([self.rows, norms, np.ones_like(norms)])
 
-    def _line(self, heading: np.ndarray) -> np.ndarray:
+    def _line(self, points: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        heading = -points.mean(axis=0)
         return heading / max(np.linalg.norm(heading), 1e-15)
 
     def _weights(self, points: np.ndarray, reach: np.ndarray) -> np.ndarray:
@@ -105,9 +107,22 @@ class ManhattanSweep(Sweep):
         above = np.maximum(self.rows, 0)
         self.terms = np.column_stack([above, self.rows - above, self.rows > 0, np.ones(len(above), np.float32)])
         self._deviation = np.maximum(2 * above.mean(axis=0), 1e-20)
-
-    def _line(self, heading: np.ndarray) -> np.ndarray:
-        return (heading / self._deviation).clip(-1, 1)
+        self._covariance = _covariance(self.rows)
+
+    def _line(self, points: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """Any slopes from -1 to 1 are safe. These climb to where a typical pair is the most deviations out of reach."""
+        heading, covariance = -points.mean(axis=0), self._covariance + _covariance(points)
+        line = straight = (2 * heading / self._deviation).clip(-1, 1)
+        deviations, typical_reach = np.sqrt(covariance.diagonal()) + 1e-20, np.median(reach)
+        for _ in range(_LINE_STEPS):
+            pull = covariance @ line
+            spread = np.sqrt(line @ pull)
+            penalty = max((line @ heading - typical_reach) / spread, 0.5) / spread
+            uphill = heading - penalty * pull
+            step = (line + uphill / deviations).clip(-1, 1) - line
+            # Where features vary together a whole step would overshoot, so it ends where the climb levels off.
+            line = (line + step * np.fmin(step @ uphill / (penalty * (step @ covariance @ step)), 1)).clip(-1, 1)
+        return line if np.isfinite(line).all() else straight
 
     def _weights(self, points: np.ndarray, reach: np.ndarray) -> np.ndarray:
         # A slope changes its sign where the query passes the typical row of that side, one deviation from the mean.
@@ -180,6 +195,13 @@ def _aligned(shape: tuple[int, ...], kind: type) -> np.ndarray:
     return np.frombuffer(pa.allocate_buffer(math.prod(shape) * np.dtype(kind).itemsize), kind).reshape(shape)
 
 
+def _covariance(matrix: np.ndarray) -> np.ndarray:
+    """An estimate from evenly spaced rows."""
+    sample = matrix[:: max(len(matrix) // _LINE_SAMPLE_ROWS, 1)]
+    centred = sample - sample.mean(axis=0)
+    return centred.T @ centred / len(sample)
+
+
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
     # For short rows, a product is several times as fast as a sum along them.
     return matrix @ np.ones(matrix.shape[1], matrix.dtype)
