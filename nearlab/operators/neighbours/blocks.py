@@ -48,7 +48,8 @@ class Matches(NamedTuple):
         tied = order[in_a_tie]
         order[in_a_tie] = tied[np.lexsort((pairs.id[tied], pairs.distance[tied], pairs.query[tied]))]
         query = pairs.query[order]
-        kept = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+        # A pair is among its query's first k if the pair k places before it belongs to another query.
+        kept = np.concatenate([order[:k], order[k:][query[k:] != query[:-k]]])
         return Matches(*(column[kept] for column in pairs))
 
     @staticmethod
@@ -62,6 +63,12 @@ class Matches(NamedTuple):
             n_unsorted += len(part.query)
         return Matches.best(held, k)
 
+    def merged(self, other: Matches, k: int) -> Matches:
+        """Of two results of `best`: the best of both. Nothing is sorted again if either is empty."""
+        if len(self.query) and len(other.query):
+            return Matches.best([self, other], k)
+        return self if len(self.query) else other
+
     def among(self, positions: np.ndarray) -> Matches:
         """Of the matches of the queries at some `positions` of a batch: the same, numbered as in the whole batch."""
         return self._replace(query=positions[self.query])

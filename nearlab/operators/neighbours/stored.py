@@ -88,7 +88,7 @@ class _IndexFiles:
                 for slot, (p, among, radius) in enumerate(zip(ps, visitors, radii)):
                     if len(among):
                         near = opened.nearest(queries[among], self._k, p, radius[among])
-                        found[slot] = Matches.best([found[slot], near.among(among)], self._k)
+                        found[slot] = found[slot].merged(near.among(among), self._k)
 
         def radii_so_far() -> np.ndarray:
             return np.stack([best.radius(len(queries), self._k) for best in found])
