@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Sequence
 
@@ -30,6 +31,7 @@ class Cells:
         self._offsets = centres - self._origin
         self._norms = (self._offsets**2).sum(axis=1)
         self._slopes: dict[tuple[int, int], np.ndarray] = {}
+        self._conversion_error = 0.0
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_rows: int, k: int = 1, recall: float = 1.0) -> Cells:
@@ -45,6 +47,13 @@ class Cells:
     def __len__(self) -> int:
         return len(self.centres)
 
+    def converted(self, stretch: np.ndarray, shift: np.ndarray) -> Cells:
+        """The same cells for vectors and radii in other units, where `vector * stretch + shift` is in the centres'."""
+        cells = copy.copy(self)
+        cells._origin, cells._offsets, cells._slopes = (self._origin - shift) / stretch, self._offsets * stretch, {}
+        cells._conversion_error = 1e-12 * (np.abs(self._offsets) * (1 + np.abs(shift))).sum(axis=1).max()
+        return cells
+
     def home(self, vectors: np.ndarray) -> np.ndarray:
         """The cell that each vector lies in."""
         return np.concatenate([self._remoteness(vectors[part]).argmin(axis=1) for part in chunks(len(vectors))])
@@ -67,7 +76,7 @@ class Cells:
             slopes = np.stack([self._slope(home, p) for home in remoteness.argmin(axis=1)])
             with np.errstate(all="ignore"):
                 extent = np.abs(queries[part] - self._origin).sum(axis=1, keepdims=True) + limit
-                rounding = 1e-9 * (extent**2 + self._norms.max())
+                rounding = 1e-9 * (extent**2 + self._norms.max()) + self._conversion_error
                 excluded = remoteness - remoteness.min(axis=1, keepdims=True) > slopes * limit + rounding
             if probes < len(self):
                 last_probe = np.partition(remoteness, probes - 1, axis=1)[:, probes - 1, None]

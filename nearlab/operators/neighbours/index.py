@@ -7,7 +7,7 @@ block. Spark moves queries and blocks. Within a block the rows lie in finer cell
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from nearlab.operators.neighbours.blocks import Block, Matches, block_columns, s
 from nearlab.operators.neighbours.cells import SAMPLE_ROWS_PER_CELL, Cells, chunks
 from nearlab.operators.neighbours.limits import SearchLimits
 from nearlab.operators.neighbours.tiles import meet
+from nearlab.operators.neighbours.views import FoldView, Frame
 from nearlab.sources.scratch import checkpoint, settle
 
 REGION = ["_group", "_region"]
@@ -49,10 +50,20 @@ class Index:
     """
 
     def __init__(
-        self, train: DataFrame, scale: Callable[[DataFrame], DataFrame], k: int, recall: float, limits: SearchLimits
+        self,
+        train: DataFrame,
+        scale: Callable[[DataFrame], DataFrame],
+        k: int,
+        recall: float,
+        limits: SearchLimits,
+        shared: Frame | None = None,
     ) -> None:
-        """`train` has `_group`, `id`, `label`, `draws` and `features`, which have yet to pass through `scale`."""
+        """`train` has `_group`, `id`, `label`, `draws` and `features`, which have yet to pass through `scale`.
+
+        An index for several folds keeps each row's `_fold`, too, and places the rows as they lie in the `shared` frame.
+        """
         self.k, self.limits, self.levels = k, limits, []
+        self._place, fold = (shared.scale, ["_fold"]) if shared else (np.asarray, [])
         n_rows, self.n_groups, largest_group, row_bytes = _measure(train)
         self.n_bytes = n_rows * row_bytes
         block_rows = max(limits.block_bytes // row_bytes, 1)
@@ -63,10 +74,11 @@ class Index:
 
         # Of rows with equal values, only the k with the smallest ids can ever be neighbours.
         if depth or self.n_bytes > limits.broadcast_bytes:
-            candidates = _without_spare_copies(train, k)
+            candidates = _without_spare_copies(train, k, fold)
         else:
-            candidates = first_per_key(train.repartition("_group"), ["_group", *value_hash("features")], ["id"], k)
-        rows = at_the_top(scale(candidates).select("_group", "id", "label", "draws", "features"))
+            value = ["_group", *fold, *value_hash("features")]
+            candidates = first_per_key(train.repartition("_group"), value, ["id"], k)
+        rows = at_the_top(scale(candidates).select("_group", "id", "label", "draws", "features", *fold))
         rows = rows.withColumns({"_shuffle": F.xxhash64("id"), "_part": F.lit(0)})
         if depth:
             rows = checkpoint(rows)
@@ -80,7 +92,7 @@ class Index:
 
     def step_down(self, rows: DataFrame, divisions: DataFrame, key: str, choose: Choice | None = None) -> DataFrame:
         """Move the rows of each divided region into the parts that `choose` marks, or else into the one they lie in."""
-        fan_out = self.limits.fan_out
+        fan_out, place = self.limits.fan_out, self._place
 
         def route(division: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = None
@@ -88,7 +100,10 @@ class Index:
                 row, region = np.arange(len(chunk)), chunk["_region"].to_numpy()
                 if len(division):
                     parts = parts or parts_of(division, width=len(chunk["features"][0]))
-                    row, part = np.nonzero(choose(parts, chunk)) if choose else (row, parts.home(vectors_of(chunk)))
+                    if choose:
+                        row, part = np.nonzero(choose(parts, chunk))
+                    else:
+                        part = parts.home(place(vectors_of(chunk)))
                     region = part_number(region[row], part, fan_out)
                 offsets = np.searchsorted(row, np.arange(len(chunk) + 1)).astype(np.int32)
                 yield chunk.append_column("_regions", pa.ListArray.from_arrays(offsets, region))
@@ -108,12 +123,12 @@ class Index:
         """`step_down` for training rows. If the centres are few enough to broadcast, the rows stay where they are."""
         if (divisions.agg(F.sum(F.length("centres"))).first()[0] or 0) > self.limits.broadcast_bytes:
             return self.step_down(rows, divisions, "id")
-        fan_out = self.limits.fan_out
+        fan_out, place = self.limits.fan_out, self._place
         by_group = rows.sparkSession.sparkContext.broadcast(dict(groups_in(divisions.toArrow())))
 
         @F.arrow_udf("bigint")
         def home(groups: pa.Array, regions: pa.Array, features: pa.Array) -> pa.Array:
-            before, vectors = regions.to_numpy(), vectors_of(pa.record_batch([features], ["features"]))
+            before, vectors = regions.to_numpy(), place(vectors_of(pa.record_batch([features], ["features"])))
             after = before.copy()
             for group, members in groups_in(pa.table({"_group": groups, "position": np.arange(len(groups))})):
                 if (divided := by_group.value.get(group)) is not None:
@@ -131,11 +146,11 @@ class Index:
 
     def _divide(self, rows: DataFrame, block_rows: int, levels_left: int) -> DataFrame:
         """One row per region that is larger than a block, with the centres of its parts."""
-        k, recall, fan_out = self.k, self._recall, self.limits.fan_out
+        k, recall, fan_out, place = self.k, self._recall, self.limits.fan_out, self._place
 
         def fit(sample: pa.Table) -> pa.Table:
             shuffled = sample.sort_by("_shuffle")[: sample["_sample_rows"][0].as_py()]
-            parts = Cells.fit(vectors_of(shuffled), sample["_size"][0].as_py(), k, recall)
+            parts = Cells.fit(place(vectors_of(shuffled)), sample["_size"][0].as_py(), k, recall)
             region = {name: sample[name][:1] for name in REGION}
             return pa.table({**region, "centres": [parts.centres.tobytes()], "probes": [parts.probes]})
 
@@ -152,30 +167,34 @@ class Index:
         )
 
     def _cut_into_cells(self, rows: DataFrame, cell_rows: int) -> DataFrame:
-        k, recall = self.k, self._recall
+        k, recall, place, has_folds = self.k, self._recall, self._place, "_fold" in rows.columns
 
         def cut(block: pa.Table) -> pa.Table:
-            columns = block_columns(block.sort_by("_shuffle"))
-            sample_rows = max(1, len(block) // cell_rows) * SAMPLE_ROWS_PER_CELL
-            cells = Cells.fit(columns[0][:sample_rows], len(block), k, recall)
-            members = split_by(cells.home(columns[0]), len(cells))
+            block = block.sort_by("_shuffle")
+            columns = dict(zip(_CONTENTS, block_columns(block)))
+            if has_folds:
+                columns["folds"] = block["_fold"].to_numpy()
+            vectors, sample_rows = columns["vectors"], max(1, len(block) // cell_rows) * SAMPLE_ROWS_PER_CELL
+            cells = Cells.fit(place(vectors[:sample_rows]), len(block), k, recall)
+            homes = np.concatenate([cells.home(place(vectors[some])) for some in chunks(len(block))])
+            members = split_by(homes, len(cells))
             return pa.table(
                 {
                     **{name: pa.repeat(block[name][0], len(cells)) for name in BLOCK},
                     "cell": np.arange(len(cells)),
                     "centre": [centre.tobytes() for centre in cells.centres],
                     "probes": [cells.probes] * len(cells),
-                    **{name: [column[own].tobytes() for own in members] for name, column in zip(_CONTENTS, columns)},
+                    **{name: [column[own].tobytes() for own in members] for name, column in columns.items()},
                 }
             )
 
-        return rows.groupBy(*BLOCK).applyInArrow(cut, _CELLS)
+        return rows.groupBy(*BLOCK).applyInArrow(cut, f"{_CELLS}, folds binary" if has_folds else _CELLS)
 
 
 class OpenBlock:
     """A block's rows of `Index.cells`, ready to be searched by a task."""
 
-    def __init__(self, stored: pa.Table) -> None:
+    def __init__(self, stored: pa.Table, view: FoldView | None = None) -> None:
         order = np.argsort(stored["cell"].to_numpy())
 
         def arrays(name: str, kind: type) -> list[np.ndarray]:
@@ -185,10 +204,13 @@ class OpenBlock:
         width = self._cells.centres.shape[1]
         contents = zip(*(arrays(name, kind) for name, kind in _CONTENTS.items()))
         self._contents = [Block(vectors.reshape(-1, width), *others) for vectors, *others in contents]
+        if view:
+            self._cells = view.cells(self._cells)
+            self._contents = list(map(view.rows, self._contents, arrays("folds", np.int32)))
 
     def nearest(self, queries: np.ndarray, k: int, p: int, radius: np.ndarray) -> Matches:
         """Each query's `k` nearest rows within its `radius`: from its home cell, then from the others within reach."""
-        if len(self._cells) == 1:
+        if len(self._cells) == 1 and len(self._contents[0].ids):
             return self._contents[0].nearest(queries, k, p, radius)
         # A query that brings no radius gets one from its home cell.
         starts_in = (self._cells.home(queries)[:, None] == np.arange(len(self._cells))) & ~np.isfinite(radius)[:, None]
@@ -233,9 +255,9 @@ def at_the_top(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_region", F.lit(0).cast("bigint"))
 
 
-def _without_spare_copies(train: DataFrame, k: int) -> DataFrame:
+def _without_spare_copies(train: DataFrame, k: int, within: Sequence[str] = ()) -> DataFrame:
     """The `k` rows with the smallest ids of each group's equal vectors. Only ids and hashes are shuffled for that."""
-    value = ["_group", "_value"]
+    value = ["_group", *within, "_value"]
     hashed = train.withColumn("_value", F.struct(*value_hash("features")))
     first = first_per_key(hashed.select(*value, "id"), value, ["id"], k + 1)
     by_id = Window.partitionBy(*value).orderBy("id")
@@ -252,7 +274,11 @@ def _measure(train: DataFrame) -> tuple[int, int, int, int]:
     n_rows, n_groups, largest_group, narrowest, widest = totals.fillna(0).first()
     if narrowest < max(widest, 0):
         raise ValueError("feature vectors must have equal lengths and no missing values")
-    return n_rows, n_groups, largest_group, widest * 8 + _ROW_OVERHEAD_BYTES
+    return n_rows, n_groups, largest_group, bytes_per_row(widest)
+
+
+def bytes_per_row(width: int) -> int:
+    return width * 8 + _ROW_OVERHEAD_BYTES
 
 
 def part_number(region: int | np.ndarray, part: int | np.ndarray, fan_out: int) -> int | np.ndarray:

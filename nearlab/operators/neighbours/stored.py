@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 from pathlib import Path
 
@@ -17,8 +17,12 @@ from nearlab.operators.neighbours.batches import answer, portions
 from nearlab.operators.neighbours.blocks import Matches, vectors_of
 from nearlab.operators.neighbours.cells import Cells
 from nearlab.operators.neighbours.index import Index, OpenBlock, cells_of, part_number, parts_of
+from nearlab.operators.neighbours.views import FoldView
 from nearlab.sources.scratch import task_slots
 
+# The only group of an index that several folds share.
+ALL_FOLDS = ""
+
 # Each value is a whole cell of numbers, which neither compress nor repeat. Small row groups spare the writer's memory.
 _PARQUET_OPTIONS = {
     "compression": "none",
@@ -34,10 +38,11 @@ class StoredSearch:
 
     It holds one block and the best neighbours so far. So neither queries nor lists of neighbours are copied per block,
     and what is shuffled and written grows only in proportion to the input. `folder` must be mounted on every executor.
+    If several folds share the index, `views` says how each group of queries sees it.
     """
 
-    def __init__(self, index: Index, folder: str) -> None:
-        self._files = _IndexFiles(Path(folder), index.k, index.limits.fan_out, bool(index.levels))
+    def __init__(self, index: Index, folder: str, views: Mapping[str, FoldView] | None = None) -> None:
+        self._files = _IndexFiles(Path(folder), index.k, index.limits.fan_out, bool(index.levels), views)
         _write(index.cells, f"file://{folder}/cells", "_part")
         if index.levels:
             _write(reduce(DataFrame.unionByName, index.levels), f"file://{folder}/divisions")
@@ -63,8 +68,11 @@ class StoredSearch:
 class _IndexFiles:
     """A task's view of a stored index, which has a folder per region."""
 
-    def __init__(self, folder: Path, k: int, fan_out: int, is_divided: bool) -> None:
+    def __init__(
+        self, folder: Path, k: int, fan_out: int, is_divided: bool, views: Mapping[str, FoldView] | None = None
+    ) -> None:
         self._folder, self._k, self._fan_out, self._is_divided = folder, k, fan_out, is_divided
+        self._views = views or {}
 
     def has_rows(self, group: str) -> bool:
         return bool(self._division(group, 0) or self._blocks(group, 0))
@@ -75,7 +83,8 @@ class _IndexFiles:
         for region, (among,) in self._home_regions(group, queries):
             regions[among] = region
             for block in self._blocks(group, region)[:1]:
-                cells[among] = cells_of(_read(block, ["cell", "centre", "probes"])).home(queries[among])
+                stored = cells_of(_read(block, ["cell", "centre", "probes"]))
+                cells[among] = self._seen_by(group, stored).home(queries[among])
         return regions, cells
 
     def nearest(self, group: str, queries: np.ndarray, ps: Sequence[int]) -> list[Matches]:
@@ -84,7 +93,7 @@ class _IndexFiles:
 
         def visit(region: int, visitors: Sequence[np.ndarray], radii: np.ndarray) -> None:
             for block in self._blocks(group, region) if any(map(len, visitors)) else ():
-                opened = OpenBlock(_read(block))
+                opened = OpenBlock(_read(block), self._views.get(group))
                 for slot, (p, among, radius) in enumerate(zip(ps, visitors, radii)):
                     if len(among):
                         near = opened.nearest(queries[among], self._k, p, radius[among])
@@ -125,7 +134,7 @@ class _IndexFiles:
         if not (division := self._division(group, region)):
             yield region, searches
             return
-        parts = parts_of(_read(division), queries.shape[1])
+        parts = self._seen_by(group, parts_of(_read(division), queries.shape[1]))
         chosen = [choose(parts, slot, among) for slot, among in enumerate(searches)]
         # The most wanted parts go first, as they do most to tighten the radii.
         for part in np.argsort(-sum(marks.sum(axis=0) for marks in chosen)).tolist():
@@ -133,6 +142,9 @@ class _IndexFiles:
             if any(map(len, arriving)):
                 yield from self._descend(group, queries, arriving, choose, part_number(region, part, self._fan_out))
 
+    def _seen_by(self, group: str, cells: Cells) -> Cells:
+        return self._views[group].cells(cells) if group in self._views else cells
+
     def _division(self, group: str, region: int) -> Path | None:
         return path if self._is_divided and (path := self._path("divisions", group, region)).exists() else None
 
@@ -143,7 +155,8 @@ class _IndexFiles:
         # A missing folder means a region without rows only if the table as a whole can be seen.
         if not (self._folder / table / "_SUCCESS").exists():
             raise FileNotFoundError(f"the neighbour index in {self._folder} cannot be reached from this executor")
-        return self._folder / table / f"region={hashlib.sha256(group.encode()).hexdigest()}-{region}"
+        owner = ALL_FOLDS if group in self._views else group
+        return self._folder / table / f"region={hashlib.sha256(owner.encode()).hexdigest()}-{region}"
 
 
 def _write(table: DataFrame, folder: str, *within_region: str) -> None:

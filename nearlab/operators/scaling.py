@@ -62,7 +62,11 @@ class MinMaxScaler:
     def transform(self, rows: DataFrame, column: str = "features") -> DataFrame:
         """Scale an array column. It becomes null for a row whose group has no bounds."""
         scaled = rescale(F.col(column), F.col("_origins"), F.col("_units"))
-        return attach(rows, self._bounds, self._by).withColumn(column, scaled).drop("_origins", "_units")
+        return self.with_bounds(rows).withColumn(column, scaled).drop("_origins", "_units")
+
+    def with_bounds(self, rows: DataFrame) -> DataFrame:
+        """Add the arrays `_origins` and `_units` of each row's group, which `transform` subtracts and divides by."""
+        return attach(rows, self._bounds, self._by)
 
 
 def minmax_scale(rows: DataFrame, fit_on: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:

@@ -16,6 +16,7 @@ from nearlab.functions.vectors import name_at
 from nearlab.functions.votes import ballots, winner, winners_by_k
 from nearlab.operators.metrics import COUNTS, confusion_counts
 from nearlab.operators.neighbours import NeighbourSearch
+from nearlab.operators.neighbours.folds import FoldSearch
 from nearlab.operators.ranking import CONFIG, config_columns, leaderboard, planned_fits, score_log
 from nearlab.operators.sampling import bootstrap_assign, bootstrap_expand, kfold_assign, kfold_expand
 from nearlab.operators.scaling import MinMaxScaler
@@ -24,13 +25,21 @@ from nearlab.sources.scratch import checkpoint
 
 
 class SplitSearch:
-    """Each split of `by`, scaled, with the rows whose `role` is "train" indexed for up to `k` neighbours."""
+    """Each split of `by`, scaled, with the rows whose `role` is "train" indexed for up to `k` neighbours.
 
-    def __init__(self, splits: DataFrame, k: int, protocol: Protocol, by: Sequence[str] = ()) -> None:
+    `all_folds` says that the splits are a whole result of `kfold_expand`, so that they can share one index.
+    """
+
+    def __init__(
+        self, splits: DataFrame, k: int, protocol: Protocol, by: Sequence[str] = (), all_folds: bool = False
+    ) -> None:
         scaler, is_train = MinMaxScaler.for_splits(splits, protocol.scaling, by), F.col("role") == "train"
         self.k = k
-        self._search = NeighbourSearch(splits.where(is_train), k, by, protocol.recall, scaler)
         self._others = splits.where(~is_train).select(*by, "role", "id", "label", "features")
+        # An approximate answer depends on the cells, so there each fold keeps its own.
+        can_share = all_folds and list(by) == ["fold"] and protocol.recall == 1 and "draws" not in splits.columns
+        shared = FoldSearch.if_large(self._others, k, scaler) if can_share else None
+        self._search = shared or NeighbourSearch(splits.where(is_train), k, by, protocol.recall, scaler)
 
     def neighbours(self, ps: Sequence[int]) -> DataFrame:
         """The `neighbours` of each split's other rows among its training rows, for each exponent `p`."""
@@ -49,9 +58,11 @@ def grid_predictions(found: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def split_scores(splits: DataFrame, split: str, protocol: Protocol, by: Sequence[str] = ()) -> DataFrame:
+def split_scores(
+    splits: DataFrame, split: str, protocol: Protocol, by: Sequence[str] = (), all_folds: bool = False
+) -> DataFrame:
     """The `score_log` of the whole grid on ready-made splits, which the column `split` numbers."""
-    found = SplitSearch(splits, max(protocol.grid.ks), protocol, [*by, split]).neighbours(protocol.grid.ps)
+    found = SplitSearch(splits, max(protocol.grid.ks), protocol, [*by, split], all_folds).neighbours(protocol.grid.ps)
     return score_log(grid_predictions(found, protocol.grid), split=split, by=by)
 
 
@@ -63,7 +74,7 @@ def assign_folds(rows: DataFrame, protocol: Protocol, by: Sequence[str] = ()) ->
 def cv_scores(rows: DataFrame, protocol: Protocol = Protocol(), by: Sequence[str] = ()) -> DataFrame:
     """`n_scored` and `f1` per group, configuration and `fold`, for rows of `id`, `label` and `features`."""
     assigned = checkpoint(assign_folds(rows, protocol, by))
-    return split_scores(kfold_expand(assigned, protocol.folds), "fold", protocol, by)
+    return split_scores(kfold_expand(assigned, protocol.folds), "fold", protocol, by, all_folds=True)
 
 
 def bootstrap_scores(rows: DataFrame, protocol: Protocol = Protocol()) -> DataFrame:
