@@ -81,7 +81,8 @@ class Index:
         rows = at_the_top(scale(candidates).select("_group", "id", "label", "draws", "features", *fold))
         rows = rows.withColumns({"_shuffle": F.xxhash64("id"), "_part": F.lit(0)})
         if depth:
-            rows = checkpoint(rows)
+            # One level needs all the vectors only twice, which is not worth a copy of them.
+            rows = checkpoint(rows) if depth > 1 else rows
             for levels_left in range(depth, 0, -1):
                 self.levels.append(checkpoint(self._divide(rows, block_rows, levels_left)))
                 rows = self._send_home(rows, self.levels[-1])
